@@ -26,6 +26,7 @@ _TYPE_NAMES = {
     T.StringType: "str",
 }
 _FAMILIES = {"int64": NUMBER, "float64": NUMBER, "decimal": NUMBER, "bool": BOOLEAN, "str": TEXT}
+_TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 @dataclass(frozen=True, eq=False)
@@ -128,40 +129,43 @@ class Bounds:
 
 
 class CheckedTable:
-    """A frame whose columns are looked up ignoring case, with NaN as null and dates and times as ``YYYY-MM-DD``.
+    """A table whose columns are looked up ignoring case, with NaN as null and dates and times as ``YYYY-MM-DD``.
 
-    ``order_by`` names the column that gives the rows their order, for the checks that need one.
+    Its fields are expressions over ``frame``, which holds the converted values next to the original columns. So a
+    value is converted once, however many checks read it. ``order_by`` names the column that gives the rows an order.
     """
 
-    def __init__(self, frame: DataFrame, order_by: str | None = None):
-        self.frame = frame
-        self.names = [name.upper() for name in frame.columns]
+    def __init__(self, table: DataFrame, order_by: str | None = None):
+        self.names = [name.upper() for name in table.columns]
         self._order_by = order_by
-        self._declared = dict(zip(self.names, frame.schema.fields, strict=True))
+        self._declared = dict(zip(self.names, table.schema.fields, strict=True))
         self._fields: dict[str, Field] = {}
+        converted = {}
+        for position, (name, declared) in enumerate(self._declared.items()):
+            value, data_type, alias = column_named(declared.name), declared.dataType, f"_checked_{position}"
+            if isinstance(data_type, _TIME_TYPES):
+                converted[alias], data_type = day_text(value), T.StringType()
+            elif isinstance(data_type, (T.FloatType, T.DoubleType)):
+                # Adding zero turns a negative zero into the ordinary one.
+                converted[alias], data_type = F.when(~F.isnan(value), value + 0.0), T.DoubleType()
+            self._fields[name] = Field(name, F.col(alias) if alias in converted else value, data_type)
+        self.frame = table.withColumns(converted)
 
     def field(self, name: object) -> Field:
-        declared = self._declaration(name)
-        if declared.name not in self._fields:
-            value, data_type = _without_nan(declared)
-            if isinstance(data_type, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-                value, data_type = day_text(value), T.StringType()
-            self._fields[declared.name] = Field(declared.name.upper(), value, data_type)
-        return self._fields[declared.name]
+        if not isinstance(name, str) or name.upper() not in self._fields:
+            raise RuleError(f"unknown column {name!r}")
+        return self._fields[name.upper()]
 
     def fields(self, names: object) -> list[Field]:
         return [self.field(name) for name in as_list(names, allow_empty=False)]
 
     def order(self) -> Column:
-        """The order column, at full precision."""
+        """The order column. A time keeps its full precision here."""
         if self._order_by is None:
             raise RuleError("the check depends on row order, but no order column was given")
-        return _without_nan(self._declaration(self._order_by))[0]
-
-    def _declaration(self, name: object) -> T.StructField:
-        if not isinstance(name, str) or name.upper() not in self._declared:
-            raise RuleError(f"unknown column {name!r}")
-        return self._declared[name.upper()]
+        field = self.field(self._order_by).require_equality()
+        declared = self._declared[field.name]
+        return column_named(declared.name) if isinstance(declared.dataType, _TIME_TYPES) else field.value
 
 
 def family_of(constant: object) -> str | None:
@@ -205,14 +209,6 @@ def _plain(constant):
     return as_number(constant) if family_of(constant) == NUMBER else constant
 
 
-def _without_nan(declared: T.StructField) -> tuple[Column, T.DataType]:
-    value = column_named(declared.name)
-    if isinstance(declared.dataType, (T.FloatType, T.DoubleType)):
-        # Adding zero turns a negative zero into the ordinary one.
-        return F.when(~F.isnan(value), value + 0.0), T.DoubleType()
-    return value, declared.dataType
-
-
 def _has_equality(data_type: T.DataType) -> bool:
     if isinstance(data_type, T.ArrayType):
         return _has_equality(data_type.elementType)

@@ -1,53 +1,69 @@
 """Reading dates and times from text. No result depends on the session's time zone, and bad text never raises."""
 
 import re
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayline.errors import RuleError
-from assayline.functions.expressions import any_of
 
 _MONTHS = "january february march april may june july august september october november december".split()
 _WEEKDAYS = "monday tuesday wednesday thursday friday saturday sunday".split()
-_SHORT_MONTHS = [name[:3] for name in _MONTHS]
 
-# What each percent code of a date format accepts.
+
+def _month_codes(numbers: Sequence[int]) -> dict[str, str]:
+    names = [_MONTHS[number - 1] for number in numbers]
+    return {
+        "m": "|".join(f"0?{number}" if number < 10 else str(number) for number in numbers),
+        "b": f"(?i:{'|'.join(name[:3] for name in names)})",
+        "B": f"(?i:{'|'.join(names)})",
+    }
+
+
+# What each percent code of a date format accepts whatever the year and month.
 _FORMAT_CODES = {
     "Y": "(?!0000)[0-9]{4}",
     "y": "[0-9]{2}",
-    "m": "1[0-2]|0?[1-9]",
-    "b": f"(?i:{'|'.join(_SHORT_MONTHS)})",
-    "B": f"(?i:{'|'.join(_MONTHS)})",
-    "d": "3[01]|[12][0-9]|0?[1-9]",
-    "j": "36[0-6]|3[0-5][0-9]|[12][0-9]{2}|0?[1-9][0-9]|0{0,2}[1-9]",
+    **_month_codes(range(1, 13)),
+    "d": "0?[1-9]|1[0-9]|2[0-8]",
+    "j": "0{0,2}[1-9]|0?[1-9][0-9]|[12][0-9]{2}|3[0-5][0-9]|36[0-5]",
     "a": f"(?i:{'|'.join(name[:3] for name in _WEEKDAYS)})",
     "A": f"(?i:{'|'.join(_WEEKDAYS)})",
-    "H": "2[0-3]|[01]?[0-9]",
-    "I": "1[0-2]|0?[1-9]",
+    "H": "[01]?[0-9]|2[0-3]",
+    "I": "0?[1-9]|1[0-2]",
     "p": "(?i:am|pm)",
     "M": "[0-5]?[0-9]",
     "S": "[0-5]?[0-9]",
     "f": "[0-9]{1,6}",
-    "z": "Z|[+-](?:2[0-3]|[01][0-9]):?[0-5][0-9]",
+    "z": "Z|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9]",
     "Z": "(?i:utc|gmt)",
 }
 
-# The forms that count as a date when a rule names no format, each with the shape it must have on top, if any.
+# The days that always exist; the 29th and 30th outside February; the 31st of long months; a leap year's extra day.
+_MULTIPLE_OF_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_CALENDAR_CASES = [
+    {},
+    {"d": "29|30", **_month_codes([1, *range(3, 13)])},
+    {"d": "31", **_month_codes([1, 3, 5, 7, 8, 10, 12])},
+    {"d": "29", "j": "366", "Y": f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00", "y": f"00|{_MULTIPLE_OF_FOUR}"},
+]
+
+# The forms that count as a date when a rule names no format. A lookahead demands two digits where one is ambiguous.
 _COMMON_FORMATS = {
-    "%Y-%m-%d": None,
-    "%Y/%m/%d": None,
-    "%m/%d/%Y": None,
-    "%d/%m/%Y": None,
-    "%Y%m%d": r"^\d{8}",
-    "%d %b %Y": None,
-    "%Y-%m-%dT%H:%M:%S": r"\d\d:\d\d:\d\d",
-    "%Y-%m-%d %H:%M:%S": r"\d\d:\d\d:\d\d",
+    "%Y-%m-%d": "",
+    "%Y/%m/%d": "",
+    "%m/%d/%Y": "",
+    "%d/%m/%Y": "",
+    "%Y%m%d": r"(?=\d{8})",
+    "%d %b %Y": "",
+    "%Y-%m-%dT%H:%M:%S": r"(?=[\d-]++T\d\d:\d\d:\d\d)",
+    "%Y-%m-%d %H:%M:%S": r"(?=[\d-]++ \d\d:\d\d:\d\d)",
 }
 
 _ISO_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+_ISO_OFFSET = r"[+-]\d\d(:?\d\d)?"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -74,10 +90,8 @@ def epoch_micros(clock: Column) -> Column:
 
 def iso_time(text: Column) -> Column:
     """ISO 8601 text as a zone-less UTC timestamp; null if unreadable. Text without an offset is taken as UTC."""
-    zoned = F.when(text.rlike(rf"{_ISO_CLOCK}{_ISO_OFFSET}\z"), text).when(
-        text.rlike(rf"{_ISO_CLOCK}\z"), F.concat(text, F.lit("Z"))
-    )
-    return utc_clock(zoned.try_cast("timestamp"))
+    is_utc, has_offset = text.rlike(rf"{_ISO_CLOCK}Z?\z"), text.rlike(rf"{_ISO_CLOCK}{_ISO_OFFSET}\z")
+    return F.when(is_utc, text.try_cast("timestamp_ntz")).when(has_offset, utc_clock(text.try_cast("timestamp")))
 
 
 def day_text(moment: Column) -> Column:
@@ -87,54 +101,25 @@ def day_text(moment: Column) -> Column:
 
 def fits_format(text: Column, date_format: str) -> Column:
     """Whether the whole text fits a percent-style format and names a real Gregorian date."""
-    pattern, groups = _format_pattern(date_format)
-
-    def part(code: str) -> Column:
-        return F.regexp_extract(text, pattern, groups[code])
-
-    # Parts that the format lacks get values which rule out no date: a leap year, a long month, its first day.
-    year, month, day = F.lit("2000"), F.lit("1"), F.lit("1")
-    for code in groups:
-        if code == "Y":
-            year = part(code)
-        elif code == "y":
-            year = F.concat(F.lit("20"), part(code))
-        elif code == "m":
-            month = part(code)
-        elif code in "bB":
-            month = F.find_in_set(F.lower(F.substring(part(code), 1, 3)), F.lit(",".join(_SHORT_MONTHS)))
-        elif code == "d":
-            day = part(code)
-    exists = _is_date(year, month, day)
-    if "j" in groups:
-        exists &= (part("j") != "366") | _is_date(year, F.lit("2"), F.lit("29"))
-    return text.rlike(pattern) & exists
+    return text.rlike(rf"\A(?:{_format_pattern(date_format)})\z")
 
 
 def is_common_date(text: Column) -> Column:
     """Whether the text, without outer spaces, is a real date in one of the common forms."""
-    trimmed = F.trim(text)
-    return any_of(
-        fits_format(trimmed, date_format) & (trimmed.rlike(shape) if shape else F.lit(True))
-        for date_format, shape in _COMMON_FORMATS.items()
-    )
-
-
-def _is_date(year: Column, month: Column, day: Column) -> Column:
-    return F.concat_ws("-", year, month, day).try_cast("date").isNotNull()
+    forms = (f"{shape}(?:{_format_pattern(date_format)})" for date_format, shape in _COMMON_FORMATS.items())
+    return text.rlike(rf"\A *+(?:{'|'.join(forms)}) *+\z")
 
 
-def _format_pattern(date_format: str) -> tuple[str, dict[str, int]]:
-    """A regular expression for the format, and the number of the group that captures each percent code."""
-    groups: dict[str, int] = {}
+def _format_pattern(date_format: str) -> str:
+    """A regular expression for the real dates of a format, with one alternative per case of the calendar."""
+    pieces = re.findall(r"(?s)%.?|.", date_format)
+    codes = [piece[1:] for piece in pieces if piece.startswith("%") and piece != "%%"]
+    if len(set(codes)) < len(codes) or not set(codes) <= set(_FORMAT_CODES):
+        raise RuleError(f"the format {date_format!r} has an unknown or repeated code")
 
-    def piece(match: re.Match) -> str:
-        code = match.group(1)
-        if code is None or code == "%":
-            return rf"\x{{{ord(match.group()[0]):x}}}"
-        if code not in _FORMAT_CODES or code in groups:
-            raise RuleError(f"unknown or repeated code %{code} in the format {date_format!r}")
-        groups[code] = len(groups) + 1
-        return f"({_FORMAT_CODES[code]})"
+    def spell(accepted: dict[str, str]) -> str:
+        return "".join(
+            f"(?:{accepted[piece[1:]]})" if piece[1:] in codes else rf"\x{{{ord(piece[0]):x}}}" for piece in pieces
+        )
 
-    return "^" + re.sub(r"(?s)%(.?)|.", piece, date_format) + r"\z", groups
+    return "|".join(dict.fromkeys(spell(_FORMAT_CODES | case) for case in _CALENDAR_CASES))

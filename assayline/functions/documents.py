@@ -1,57 +1,108 @@
-"""Values of exported documents, in which object ids are ``{"$oid": ...}`` and times are ``{"$date": ...}``."""
+"""Fields of exported documents, in which object ids are ``{"$oid": ...}`` and times are ``{"$date": ...}``.
+
+Fields are read as Spark reads any JSON into a string: a string decoded, and everything else as compact JSON in stored
+order. That takes one parse, and a value's look tells its type, unless a string imitates another type. Only the few
+lines that may hold such a string are parsed a second time, into a variant that knows the types.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from assayline.functions.dates import iso_time
-from assayline.functions.json_text import member, members, respell_scientific
-from assayline.functions.text import NULL_TEXT, boolean_text, float_text, time_text
+from assayline.functions.expressions import any_of, let
+from assayline.functions.json_text import members, respell_scientific, strict_json, strict_parse
+from assayline.functions.text import NULL_TEXT, float_text, time_text
+
+# Signs of a string that looks like a boolean, an object, an array or a double, or of an escape that could hide one.
+_IMITATION_TEXTS = ['"true"', '"false"', '"{', '"[']
+_IMITATION_PATTERNS = [r'\.\d++E-?\d++"', r"\\u00[2-7]"]
 
-# Spark's variant types of the two wrappers that stand for a plain value.
-OBJECT_ID_TYPE = "OBJECT<`$oid`: STRING>"
-DATE_TYPE = "OBJECT<`$date`: STRING>"
 
+def read_fields(line: Column, paths: Sequence[Sequence[str]]) -> Column:
+    """An array with the value at each path of exact names; null if the line is not a JSON object."""
+    top_names = list(dict.fromkeys(path[0] for path in paths))
+    # Spark looks up struct fields ignoring case, so names that differ only in case are given numbers instead.
+    numbered = _strings([str(number) for number in range(len(top_names))])
 
-def field_at(document: Column, names: Sequence[str]) -> Column:
-    """The variant reached by descending through objects by exact names; null if anything else is in the way."""
-    if all(name.isidentifier() for name in names):
-        return member(document, "$." + ".".join(names))
-    for name in names:
-        document = members(document)[name]
-    return document
+    def pick(top_level: Column) -> Column:
+        values = []
+        for first, *deeper in paths:
+            value = top_level[str(top_names.index(first))]
+            for name in deeper:
+                value = F.from_json(_if_object(value), _strings([name]))[name]
+            values.append(value)
+        return F.when(top_level.isNotNull(), F.array(*values))
 
+    return let(strict_parse(line, _strings(top_names)).cast(numbered), pick)
 
-def field_as_written(line: Column, names: Column) -> Column:
-    """The JSON text at an array of names, read from the line itself so that objects keep their stored order."""
 
-    def descend(text: Column, name: Column) -> Column:
-        entries = F.map_entries(F.from_json(text, "map<string,string>"))
-        return F.try_element_at(F.filter(entries, lambda entry: entry["key"] == name), F.lit(-1))["value"]
+def object_entries(value: Column) -> Column:
+    """The ``key`` and ``value`` of each field of an object, a repeated key once; empty for anything else."""
 
-    return F.aggregate(names, line, descend)
+    def last_of_each(entries: Column) -> Column:
+        keys = entries["key"]
+        return F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
 
+    entries = F.reverse(F.map_entries(F.from_json(_if_object(value), "map<string,string>")))
+    return F.coalesce(let(entries, last_of_each), F.array())
 
-def field_time(value: Column) -> Column:
-    """The time in a ``$date`` wrapper, or null."""
-    return iso_time(member(value, "$['$date']", "string"))
 
+def true_types(line: Column) -> Column:
+    """The line as a variant if it may hold a string that imitates another type, else null."""
+    signs = [*map(line.contains, _IMITATION_TEXTS), *map(line.rlike, _IMITATION_PATTERNS)]
+    return F.when(any_of(signs), strict_json(line))
 
-def field_text(value: Column, spark_type: Column, as_written: Column) -> Column:
-    """The text form of a document's value, spelled as :func:`~assayline.functions.text.text_form` spells a cell.
 
-    ``spark_type`` is the variant's ``schema_of_variant``. A variant sorts keys, drops the sign of zero and cannot tell
-    a huge integer from a huge double. Only such values fall back on ``as_written``, which parses the line again.
-    """
-    number = member(value, "$", "double")
-    is_float = spark_type.startswith("DECIMAL") | (spark_type == "DOUBLE")
-    from_variant = (
-        F.when(spark_type.isNull() | (spark_type == "VOID"), NULL_TEXT)
-        .when(spark_type.isin("STRING", "BIGINT", "ARRAY<STRING>", "ARRAY<VOID>"), member(value, "$", "string"))
-        .when(spark_type == OBJECT_ID_TYPE, member(value, "$['$oid']", "string"))
-        .when(spark_type == DATE_TYPE, time_text(field_time(value)))
-        .when(spark_type == "BOOLEAN", boolean_text(member(value, "$", "boolean")))
-        .when(is_float & (number != 0) & ~F.abs(number).between(1e18, 1e308), float_text(number.cast("string")))
+def field_text(value: Column, names: Column, typed_line: Column) -> Column:
+    """The text form of the value read at ``names``, spelled as ``text_form`` spells a cell of a table."""
+    by_look = (
+        F.when(value.startswith('{"$oid":"'), _unwrap(value, "$oid"))
+        .when(value.startswith('{"$date":"'), let(_wrapped_time(value).cast("string"), time_text))
+        .when(value == "true", "True")
+        .when(value == "false", "False")
+    )
+    is_json_with_doubles = value.contains("E") & value.rlike(r"^(?:[{\[]|-?\d\.\d+E-?\d+\z)")
+    return F.coalesce(
+        F.when(typed_line.isNotNull(), let(_type_at(typed_line, names), lambda kind: _text_by_type(value, kind))),
+        by_look,
+        F.when(is_json_with_doubles, respell_scientific(value, float_text)),
+        value,
+        F.lit(NULL_TEXT),
     )
-    return F.coalesce(from_variant, respell_scientific(as_written, float_text))
+
+
+def field_time(value: Column, names: Column, typed_line: Column) -> Column:
+    """The time in the ``$date`` wrapper read at ``names``, or null."""
+    is_object = typed_line.isNull() | _type_at(typed_line, names).startswith("OBJECT")
+    return F.when(is_object, _wrapped_time(value))
+
+
+def _strings(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _if_object(value: Column) -> Column:
+    return let(value, lambda text: F.when(text.startswith("{"), text))
+
+
+def _type_at(typed_line: Column, names: Column) -> Column:
+    return F.schema_of_variant(F.aggregate(names, typed_line, lambda parent, name: members(parent)[name]))
+
+
+def _text_by_type(value: Column, kind: Column) -> Column:
+    """A string is itself, and what was read out of the inside of a string does not exist."""
+    return F.when(kind.isNull(), NULL_TEXT).when(kind == "STRING", value)
+
+
+def _unwrap(value: Column, wrapper: str) -> Column:
+    """The string in an object whose only key is ``wrapper``; null for any other value."""
+    opening = f'{{"{wrapper}":"'
+    inside = F.substring(value, len(opening) + 1, F.length(value) - len(opening) - 2)
+    return F.when(value.startswith(opening), let(inside, lambda text: F.when(~text.contains('"'), text)))
+
+
+def _wrapped_time(value: Column) -> Column:
+    return let(_unwrap(value, "$date"), iso_time)

@@ -22,9 +22,9 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def only_if_present(value: Column) -> Column:
-    """Select ``value`` and drop the rows where it is null. A filter would be pushed down and compute it again."""
-    return F.explode(F.array_compact(F.array(value)))
+def computed_once(value: Column) -> Column:
+    """``value`` as a column that no later filter is pushed beneath, which would compute it a second time."""
+    return F.explode(F.array(value))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

@@ -2,7 +2,6 @@
 
 import json
 import operator
-from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,43 +26,53 @@ _LIMITS = {
     "maxItems": ("array", operator.le),
 }
 
-# How the Spark type of a variant begins, for each JSON type.
-_TYPE_PREFIXES = {
-    "null": ["VOID"],
-    "boolean": ["BOOLEAN"],
-    "string": ["STRING"],
-    "number": ["BIGINT", "DECIMAL", "DOUBLE"],
-    "array": ["ARRAY"],
-    "object": ["OBJECT"],
-}
+_JSON_TYPES = ("null", "boolean", "string", "number", "array", "object")
 
 
-@dataclass(frozen=True)
 class _Value:
-    variant: Column
-    spark_type: Column
-    fields: Column
+    """A variant that has been taken apart once, so that each keyword only has to compare."""
+
+    def __init__(self, parts: Column):
+        self.variant, self.json_type = parts["variant"], parts["json_type"]
+        self.fields, self.text, self.number = parts["fields"], parts["text"], parts["number"]
+
+    @staticmethod
+    def take_apart(variant: Column) -> Column:
+        def name_of(spark_type: Column) -> Column:
+            named = F.when(spark_type == "STRING", "string").when(spark_type == "BOOLEAN", "boolean")
+            return named.when(spark_type == "VOID", "null").when(spark_type.startswith("ARRAY"), "array").otherwise("number")
+
+        def parts(fields: Column) -> Column:
+            return let(
+                F.when(fields.isNotNull(), "object").otherwise(let(F.schema_of_variant(variant), name_of)),
+                lambda json_type: F.struct(
+                    variant.alias("variant"),
+                    json_type.alias("json_type"),
+                    fields.alias("fields"),
+                    F.when(json_type == "string", member(variant, "$", "string")).alias("text"),
+                    F.when(json_type == "number", member(variant, "$", "double")).alias("number"),
+                ),
+            )
+
+        return let(members(variant), parts)
 
     def has_type(self, name: object) -> Column:
         if name == "integer":
-            return self.has_type("number") & (self.magnitude("number") % 1 == 0)
-        if not isinstance(name, str) or name not in _TYPE_PREFIXES:
+            return self.has_type("number") & (self.number % 1 == 0)
+        if name not in _JSON_TYPES:
             raise RuleError(f"unknown JSON type {name!r}")
-        return any_of(self.spark_type.startswith(prefix) for prefix in _TYPE_PREFIXES[name])
-
-    def text(self) -> Column:
-        return member(self.variant, "$", "string")
+        return self.json_type == name
 
     def magnitude(self, json_type: str) -> Column:
         if json_type == "number":
-            return member(self.variant, "$", "double")
-        return F.length(self.text()) if json_type == "string" else F.size(elements(self.variant))
+            return self.number
+        return F.length(self.text) if json_type == "string" else F.size(elements(self.variant))
 
     def equals(self, constant: object) -> Column:
         if isinstance(constant, str):
-            return self.has_type("string") & (self.text() == constant)
+            return self.text.eqNullSafe(constant)
         if type(constant) in (int, float):
-            return self.has_type("number") & (self.magnitude("number") == float(constant))
+            return self.number.eqNullSafe(float(constant))
         return F.to_json(self.variant) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
 
 
@@ -74,19 +83,12 @@ def matches_schema(variant: Column, schema: object) -> Column:
     if not isinstance(schema, dict):
         raise RuleError(f"a JSON schema must be an object, not {schema!r}")
 
-    def describe(bound: Column) -> Column:
-        def with_fields(fields: Column) -> Column:
-            spark_type = F.when(fields.isNotNull(), "OBJECT").otherwise(F.schema_of_variant(bound))
-            return F.struct(bound.alias("variant"), spark_type.alias("spark_type"), fields.alias("fields"))
-
-        return let(members(bound), with_fields)
-
-    def judge(described: Column) -> Column:
-        value = _Value(described["variant"], described["spark_type"], described["fields"])
+    def judge(parts: Column) -> Column:
+        value = _Value(parts)
         keywords = [keyword for keyword in schema if keyword not in _ANNOTATIONS]
         return value.variant.isNotNull() & all_of(_meets(value, keyword, schema) for keyword in keywords)
 
-    return let(let(variant, describe), judge)
+    return let(let(variant, _Value.take_apart), judge)
 
 
 def _meets(value: _Value, keyword: str, schema: dict) -> Column:
@@ -100,7 +102,7 @@ def _meets(value: _Value, keyword: str, schema: dict) -> Column:
         case "const", constant:
             return value.equals(constant)
         case "pattern", pattern:
-            return ~value.has_type("string") | contains_pattern(value.text(), pattern)
+            return ~value.has_type("string") | contains_pattern(value.text, pattern)
         case "required", list(names) if all(isinstance(name, str) for name in names):
             return value.fields.isNull() | all_of(value.fields[name].isNotNull() for name in names)
         case "properties", dict(properties):

@@ -1,28 +1,55 @@
-"""Strict parsing of JSON text into variants, and one canonical way to write it back."""
+"""Strict parsing of JSON text, and one canonical way to write it back."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
 from assayline.functions.expressions import finite, let
 from assayline.session import accept_repeated_json_keys
 
+_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+
 # Spark spells very large and very small doubles like 1.25E7.
 _SCIENTIFIC = r"-?\d\.\d+E-?\d+"
 _TOKEN = rf'(?s)"(?:[^"\\]++|\\.)*+"|{_SCIENTIFIC}|.'
 
 
+def strict_parse(text: Column, layout: DataType) -> Column:
+    """``text`` read as ``layout``; null unless it is exactly one JSON value that fits. A repeated key's last counts."""
+    return _read_sealed(text, layout, lambda value: value)
+
+
+def is_json(text: Column) -> Column:
+    """Whether ``text`` is exactly one JSON value by RFC 8259."""
+    return _read_sealed(text, StringType(), lambda _: F.lit(True)).isNotNull()
+
+
 def strict_json(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON value, else null. Of a repeated key the last counts.
+    """``text`` as a variant if it is exactly one JSON value, else null. Of a repeated key the last counts."""
+    accept_repeated_json_keys(SparkSession.active())
+    return strict_parse(text, VariantType())
+
 
-    Spark's parser stops after the first value and ignores what follows. So the text is parsed as the first element
-    of a pair whose second element is the text's own hash: that is reached only if nothing was left over.
+def _read_sealed(text: Column, layout: DataType, take: Callable[[Column], Column]) -> Column:
+    """Parse ``text`` between two keys that are its own hash.
+
+    Spark's parsers stop after the first value and ignore the rest. But the two keys come out next to each other only
+    if one whole value and nothing else lies between them, and no text can forge them.
     """
-    accept_repeated_json_keys(SparkSession.active())
-    seal = F.xxhash64(text)
-    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    return let(pair, lambda parsed: F.when(member(parsed, "$[1]", "bigint") == seal, member(parsed, "$[0]")))
+    seal = F.xxhash64(text).cast("string")
+    envelope = StructType([StructField("sealed", MapType(StringType(), layout)), StructField("corrupt", StringType())])
+
+    def read(key: Column) -> Column:
+        def unseal(parsed: Column) -> Column:
+            is_intact = parsed["corrupt"].isNull() & (F.map_keys(parsed["sealed"]) == F.array(key, key))
+            return F.when(is_intact, take(parsed["sealed"][key]))
+
+        sealed = F.concat(F.lit('{"sealed":{"'), key, F.lit('":'), text, F.lit(',"'), key, F.lit('":null}}'))
+        return let(F.from_json(sealed, envelope, _STRICT_OPTIONS), unseal)
+
+    return let(seal, read)
 
 
 def member(value: Column, path: str, as_type: str = "variant") -> Column:
@@ -40,10 +67,6 @@ def elements(value: Column, path: str = "$") -> Column:
     return member(value, path, "array<variant>")
 
 
-def is_object(value: Column) -> Column:
-    return member(value, "$", "struct<>").isNotNull()
-
-
 def json_number(value: Column) -> Column:
     """A JSON number as a double; null for anything else, such as the string ``"5"``."""
     return finite(F.to_json(value).try_cast("double"))

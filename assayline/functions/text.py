@@ -25,13 +25,13 @@ def text_form(value: Column, data_type: T.DataType) -> Column:
     ``2024-01-02 03:04:05.120000``, and nested values are JSON in stored order.
     """
     if isinstance(data_type, T.BooleanType):
-        text = boolean_text(value)
+        text = F.when(value, "True").when(~value, "False")
     elif isinstance(data_type, (T.DoubleType, T.FloatType)):
         text = float_text(value.cast("string"))
     elif isinstance(data_type, T.TimestampNTZType):
-        text = time_text(value)
+        text = time_text(value.cast("string"))
     elif isinstance(data_type, T.TimestampType):
-        text = time_text(utc_clock(value))
+        text = time_text(utc_clock(value).cast("string"))
     elif isinstance(data_type, T.BinaryType):
         text = F.lower(F.hex(value))
     elif isinstance(data_type, _NESTED):
@@ -54,10 +54,6 @@ def from_text_form(text: Column, data_type: T.DataType) -> Column:
     return F.when(text_form(value, data_type) == text, value)
 
 
-def boolean_text(flag: Column) -> Column:
-    return F.when(flag, "True").when(~flag, "False")
-
-
 def float_text(spelled: Column) -> Column:
     """Turn Spark's spelling of a double into a plain decimal. Below 1e-4 and from 1e16 the exponent stays."""
     return (
@@ -72,10 +68,9 @@ def float_text(spelled: Column) -> Column:
     )
 
 
-def time_text(clock: Column) -> Column:
-    """A zone-less timestamp with six fraction digits, or none if they are all zero."""
-    text = clock.cast("string")
-    return F.when(text.contains("."), F.rpad(text, F.instr(text, ".") + 6, "0")).otherwise(text)
+def time_text(spelled: Column) -> Column:
+    """Fill the fraction in Spark's spelling of a timestamp, if there is one, up to six digits."""
+    return F.when(spelled.contains("."), F.rpad(spelled, 26, "0")).otherwise(spelled)
 
 
 def normalize_text(text: Column) -> Column:

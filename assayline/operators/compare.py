@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from assayline.errors import BadMappingsError
 from assayline.functions.expressions import column_named, sum_or_zero
 from assayline.functions.text import NULL_LIKE, normalize_text, text_form, values_equivalent
-from assayline.operators.documents import parse_documents, with_field_texts
+from assayline.operators.documents import document_texts
 from assayline.operators.lookup import Lookup
 from assayline.operators.mappings import ColumnMapping
 from assayline.session import materialize, materialize_and_measure
@@ -36,7 +36,7 @@ def column_text(table: DataFrame, name: str) -> Column:
     return text_form(column_named(field.name), field.dataType)
 
 
-def with_column_texts(table: DataFrame, columns: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
+def row_texts(table: DataFrame, columns: Sequence[str], keep: Sequence[Column] = ()) -> DataFrame:
     """The copy as ``object_id`` and ``texts``, and any further columns to ``keep``."""
     texts = F.array(*(column_text(table, name) for name in columns))
     return table.select(column_text(table, KEY).alias(KEY), texts.alias("texts"), *keep)
@@ -64,8 +64,8 @@ class Comparison:
     @classmethod
     def of(cls, lines: DataFrame, table: DataFrame, mapping: ColumnMapping) -> "Comparison":
         """Compare the lines of an export with a table."""
-        rows = with_column_texts(table, mapping.columns)
-        return cls(with_field_texts(parse_documents(lines), mapping.fields), rows, mapping.columns)
+        rows = row_texts(table, mapping.columns)
+        return cls(document_texts(lines, mapping.fields), rows, mapping.columns)
 
     def differences(self) -> DataFrame:
         """Every distinct key, column and two texts of a pair that are not equivalent."""
@@ -123,7 +123,7 @@ def key_counts(documents: DataFrame, rows: DataFrame) -> DataFrame:
 
 def key_coverage(lines: DataFrame, table: DataFrame) -> DataFrame:
     """The keys that a comparison of cells hides: those that one side lacks and those that repeat."""
-    documents = parse_documents(lines).where(F.col(KEY).isNotNull())
+    documents = document_texts(lines, []).where(F.col(KEY).isNotNull())
     in_source, in_target = F.col("source_count"), F.col("target_count")
     status = F.when(in_target == 0, "missing_in_target").when(in_source == 0, "missing_in_source").otherwise("repeated")
     counts = key_counts(documents, table.select(column_text(table, KEY).alias(KEY)))
@@ -170,7 +170,8 @@ def _count_agreement(texts: DataFrame) -> DataFrame:
     spellings = merge(texts, [normalized.alias("text")], "identical", [])
     meaning = F.when(F.col("text").isin(*NULL_LIKE), "").otherwise(F.col("text"))
     meanings = merge(spellings, [meaning.alias("text")], "alike", ["identical"])
-    return merge(meanings, [], "equivalent", ["identical", "alike"]).select(
+    cells = merge(meanings, [], "equivalent", ["identical", "alike"])
+    return cells.where(pairs > 0).select(
         *CELL,
         "identical",
         (F.col("alike") - F.col("identical")).alias("same_normalized"),

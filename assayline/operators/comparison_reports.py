@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.functions.dates import time_literal, utc_clock
-from assayline.functions.documents import field_at, field_time
-from assayline.functions.expressions import column_named, let, sum_or_zero
-from assayline.operators.compare import AGREEMENT_CLASSES, CELL, KEY, Comparison, with_column_texts
-from assayline.operators.documents import parse_documents, with_field_texts
+from assayline.functions.expressions import column_named, sum_or_zero
+from assayline.operators.compare import AGREEMENT_CLASSES, CELL, KEY, Comparison, row_texts
+from assayline.operators.documents import document_texts
 from assayline.operators.lookup import Lookup
 from assayline.operators.mappings import ColumnMapping
 from assayline.session import materialize_and_measure
@@ -25,15 +24,14 @@ def compare_changed(
 
     All documents and rows of such a key take part, older ones too. The line counts are those of the whole export.
     """
-    document_time = let(field_at(F.col("parsed"), changed_field.split(".")), field_time)
-    parsed = with_field_texts(parse_documents(lines), mapping.fields).select(KEY, "texts", document_time.alias("changed"))
+    parsed = document_texts(lines, mapping.fields, changed_field).select(KEY, "texts", "time")
     documents, counts = materialize_and_measure(parsed, lines=F.count("*"), documents=F.count(KEY))
     row_time = column_named(changed_column)
     if table.select(row_time).schema[0].dataType == T.TimestampType():
         row_time = utc_clock(row_time)
-    rows = with_column_texts(table, mapping.columns, keep=[row_time.try_cast("timestamp_ntz").alias("changed")])
+    rows = row_texts(table, mapping.columns, keep=[row_time.try_cast("timestamp_ntz").alias("time")])
 
-    is_recent = F.coalesce(F.col("changed") > time_literal(since), F.lit(True))
+    is_recent = F.coalesce(F.col("time") > time_literal(since), F.lit(True))
     touched = Lookup(documents.union(rows).where(is_recent & F.col(KEY).isNotNull()).select(KEY).distinct(), [KEY])
     comparison = Comparison(touched.join(documents, "left_semi"), touched.join(rows, "left_semi"), mapping.columns)
     comparison.document_count = counts["documents"]
@@ -47,8 +45,8 @@ def sampled_rates(lines: DataFrame, table: DataFrame, mapping: ColumnMapping, fr
     A key's hash decides whether it is taken, so both sides and every rerun agree, and only the sample is shuffled.
     """
     is_chosen = F.shiftrightunsigned(F.xxhash64(KEY), 11) < fraction * 2**53
-    documents = with_field_texts(parse_documents(lines).where(is_chosen), mapping.fields)
-    comparison = Comparison(documents, with_column_texts(table, mapping.columns).where(is_chosen), mapping.columns)
+    documents = document_texts(lines, mapping.fields).where(is_chosen)
+    comparison = Comparison(documents, row_texts(table, mapping.columns).where(is_chosen), mapping.columns)
     differing = [
         F.struct(F.lit(column).alias("target_column"), F.count_if(F.array_contains("differing", column)).alias("keys"))
         for column in mapping.columns

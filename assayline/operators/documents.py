@@ -5,49 +5,57 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayline.functions.documents import field_as_written, field_at, field_text
-from assayline.functions.expressions import let, only_if_present
-from assayline.functions.json_text import is_object, members, strict_json
+from assayline.functions.documents import field_text, field_time, object_entries, read_fields, true_types
+from assayline.functions.expressions import computed_once, let
+from assayline.functions.json_text import is_json, members, strict_json
 from assayline.operators.lookup import Lookup
 from assayline.session import materialize
 
 ID_FIELD = "_id"
 
 
-def parse_documents(lines: DataFrame) -> DataFrame:
-    """Add each ``document`` as the variant ``parsed``, and the text form of its id as ``object_id``.
+def document_texts(lines: DataFrame, fields: Sequence[str], time_field: str | None = None) -> DataFrame:
+    """Add each ``document``'s id as ``object_id`` and its ``fields``, names or dotted paths, as the array ``texts``.
 
-    Both are null for a line that is not a JSON object.
+    All are in text form, and both columns are null for a line that is not a JSON object. With a ``time_field``, the
+    time it holds is added as ``time``.
     """
-    parsed = lines.withColumn("parsed", _as_document(F.col("document")))
-    keyed = with_field_texts(parsed, [ID_FIELD])
-    object_id = F.when(F.col("parsed").isNotNull(), F.col("texts")[0]).alias("object_id")
-    # Going through a generator keeps Spark from parsing the line again for each filter that follows.
-    return keyed.select(*lines.columns, F.inline(F.array(F.struct("parsed", object_id))))
+    paths = [field.split(".") for field in (ID_FIELD, *fields)]
+    time_paths = [time_field.split(".")] if time_field else []
+    line, values, typed = F.col("document"), F.col("_values"), F.col("_typed")
+    parsed = lines.withColumns({"_values": read_fields(line, paths + time_paths), "_typed": true_types(line)})
+
+    texts = F.transform(values, lambda value, index: field_text(value, F.lit(paths + time_paths)[index], typed))
+    times = [field_time(values[len(paths)], F.lit(names), typed).alias("time") for names in time_paths]
+    return parsed.withColumn("_texts", computed_once(F.when(values.isNotNull(), texts))).select(
+        *lines.columns, F.col("_texts")[0].alias("object_id"), F.slice("_texts", 2, len(fields)).alias("texts"), *times
+    )
 
 
-def with_field_texts(documents: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Add ``texts``, the text forms of the given names or dotted paths, to parsed documents."""
-    paths = [field.split(".") for field in fields]
-    values = {f"_field_{index}": field_at(F.col("parsed"), path) for index, path in enumerate(paths)}
-    types = {f"{name}_type": F.schema_of_variant(name) for name in values}
-    texts = [
-        field_text(F.col(name), F.col(f"{name}_type"), field_as_written(F.col("document"), F.lit(path)))
-        for name, path in zip(values, paths, strict=True)
-    ]
-    return documents.withColumns(values).withColumns(types).select(*documents.columns, F.array(*texts).alias("texts"))
+def shallow_fields(lines: DataFrame) -> DataFrame:
+    """The ``object_id``, ``names`` and ``text`` of every field of every document, down to the second level.
 
+    In place of its id, each document has one row whose ``names`` are null.
+    """
+    line = F.col("document")
 
-def shallow_fields(documents: DataFrame) -> DataFrame:
-    """The ``object_id``, ``names`` and ``text`` of every field of parsed documents, down to the second level.
+    def with_children(entry: Column) -> Column:
+        def listed(children: Column) -> Column:
+            inner = F.transform(children, lambda child: _field(F.array(entry["key"], child["key"]), child["value"]))
+            own = F.array(_field(F.array(entry["key"]), entry["value"]))
+            return F.when(_wrapper_type(children["key"]).isNull(), F.concat(own, inner)).otherwise(own)
 
-    The id is listed too, so that each document gives at least one row; its ``names`` are null.
-    """
-    top_level = F.filter(_children(_root()), lambda field: field["names"][0] != ID_FIELD)
-    fields = let(top_level, lambda top: F.concat(F.array(F.lit(None)), top, _next_level(top)))
-    listed = documents.select("object_id", "document", F.explode(fields).alias("field")).select("*", "field.*")
-    text = field_text(F.col("value"), F.col("type"), field_as_written(F.col("document"), F.col("names")))
-    return listed.withColumn("type", F.schema_of_variant("value")).select("object_id", "names", text.alias("text"))
+        return let(object_entries(entry["value"]), listed)
+
+    top_level = F.filter(object_entries(line), lambda entry: entry["key"] != ID_FIELD)
+    fields = F.array_append(F.flatten(F.transform(top_level, with_children)), F.lit(None))
+    return (
+        document_texts(lines, [])
+        .where(F.col("object_id").isNotNull())
+        .withColumn("typed", true_types(line))
+        .select("object_id", "typed", F.inline(fields))
+        .select("object_id", "names", field_text(F.col("value"), F.col("names"), F.col("typed")).alias("text"))
+    )
 
 
 def field_census(export: DataFrame, mappings: DataFrame) -> DataFrame:
@@ -55,21 +63,22 @@ def field_census(export: DataFrame, mappings: DataFrame) -> DataFrame:
 
     Documents of one shape have the same paths and types. They are counted first, and one of each shape is walked.
     """
-    documents = export.withColumn("parsed", only_if_present(_as_document(F.col("document"))))
+    line = F.col("document")
     # A shape does not tell a very long integer from a very long double, so such documents stand for themselves.
-    long_number = F.when(F.col("document").rlike(r":\s*+-?\d{19}"), F.col("document"))
+    long_number = F.when(line.rlike(r":\s*+-?\d{19}"), line)
     shapes = (
-        documents.groupBy("collection_name", F.schema_of_variant("parsed").alias("shape"), long_number)
-        .agg(F.count("*").alias("documents"), F.any_value("document").alias("document"))
-        .withColumn("parsed", strict_json(F.col("document")))
+        export.withColumn("shape", computed_once(F.schema_of_variant(strict_json(line))))
+        .where(F.col("shape").startswith("OBJECT"))
+        .groupBy("collection_name", "shape", long_number)
+        .agg(F.count("*").alias("documents"), F.any_value(line).alias("document"))
     )
 
     def describe(field: Column) -> Column:
         return F.struct(F.array_join(field["names"], ".").alias("field_path"), _json_type(field).alias("json_type"))
 
-    depth_bound = F.regexp_count("shape", F.lit("OBJECT<"))
+    fields = _all_fields(strict_json(line), depth_bound=F.regexp_count("shape", F.lit("OBJECT<")))
     # The null entry counts the documents themselves.
-    described = F.array_append(F.array_distinct(F.transform(_all_fields(depth_bound), describe)), F.lit(None))
+    described = F.array_append(F.array_distinct(F.transform(fields, describe)), F.lit(None))
     counts = materialize(
         shapes.select("collection_name", "documents", F.inline(described))
         .groupBy("collection_name", "field_path", "json_type")
@@ -90,56 +99,45 @@ def field_census(export: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
-def _as_document(line: Column) -> Column:
-    return let(strict_json(line), lambda value: F.when(is_object(value), value))
-
-
-# A field is a struct of ``names``, its path from the root, and ``value``, a variant.
-
+def _field(names: Column, value: Column) -> Column:
+    return F.struct(names.alias("names"), value.alias("value"))
 
-def _root() -> Column:
-    return F.struct(F.array().cast("array<string>").alias("names"), F.col("parsed").alias("value"))
 
+def _wrapper_type(keys: Column) -> Column:
+    """The plain type that an object with these keys stands for, if any."""
+    return F.when(keys == F.lit(["$oid"]), "object_id").when(keys == F.lit(["$date"]), "date")
 
-def _children(field: Column) -> Column:
-    def child(entry: Column) -> Column:
-        return F.struct(F.array_append(field["names"], entry["key"]).alias("names"), entry["value"].alias("value"))
-
-    return F.transform(F.map_entries(members(field["value"])), child)
 
+def _object_type(value: Column) -> Column:
+    return let(F.map_keys(members(value)), lambda keys: _wrapper_type(keys).when(keys.isNotNull(), "object"))
 
-def _next_level(fields: Column) -> Column:
-    return F.flatten(F.transform(F.filter(fields, lambda field: _object_type(field["value"]) == "object"), _children))
 
+def _all_fields(document: Column, depth_bound: Column) -> Column:
+    """Every field of a variant at any depth, gathered level by level. Arrays and wrappers are not entered."""
 
-def _all_fields(depth_bound: Column) -> Column:
-    """Every field at any depth, gathered level by level. Arrays are not entered."""
+    def children(field: Column) -> Column:
+        entries = F.map_entries(members(field["value"]))
+        return F.transform(entries, lambda entry: _field(F.array_append(field["names"], entry["key"]), entry["value"]))
 
     def descend(levels: Column, _: Column) -> Column:
-        deepest = F.element_at(levels, -1)
-        return F.when(F.size(deepest) > 0, F.array_append(levels, _next_level(deepest))).otherwise(levels)
-
-    return F.flatten(F.aggregate(F.sequence(F.lit(1), depth_bound), F.array(_children(_root())), descend))
-
+        objects = F.filter(F.element_at(levels, -1), lambda field: _object_type(field["value"]) == "object")
+        return F.array_append(levels, F.flatten(F.transform(objects, children)))
 
-def _object_type(value: Column) -> Column:
-    """``object_id`` or ``date`` for those wrappers, ``object`` for any other object, and null for the rest."""
-
-    def classify(keys: Column) -> Column:
-        wrapper = F.when(keys == F.lit(["$oid"]), "object_id").when(keys == F.lit(["$date"]), "date")
-        return wrapper.when(keys.isNotNull(), "object")
-
-    return let(F.map_keys(members(value)), classify)
+    top_level = children(_field(F.array().cast("array<string>"), document))
+    return F.flatten(F.aggregate(F.sequence(F.lit(1), depth_bound), F.array(top_level), descend))
 
 
 def _json_type(field: Column) -> Column:
+    def step_into(parent: Column, name: Column) -> Column:
+        return F.map_from_entries(object_entries(parent))[name]
+
     spark_type = F.schema_of_variant(field["value"])
-    is_integer = (spark_type == "BIGINT") | field_as_written(F.col("document"), field["names"]).rlike(r"^-?\d+$")
+    as_written = F.aggregate(field["names"], F.col("document"), step_into)
     plain_type = (
         F.when(spark_type.startswith("ARRAY"), "array")
         .when(spark_type.isin("STRING", "BOOLEAN"), F.lower(spark_type))
         .when(spark_type == "VOID", "null")
-        .when(is_integer, "integer")
+        .when((spark_type == "BIGINT") | as_written.rlike(r"^-?\d+$"), "integer")
         .otherwise("double")
     )
     return F.coalesce(_object_type(field["value"]), plain_type)

@@ -6,7 +6,7 @@ counts share one shuffle, and so do those that need sorted order. Each pass read
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,7 @@ from assayline.functions.json_text import compact_json, json_number, member
 from assayline.operators.frequencies import ValueCounts, stack_numbers
 from assayline.operators.lookup import with_group_aggregates
 from assayline.operators.ordering import order_breaks, order_statistics
+from assayline.session import materialize, side_by_side
 from assayline.sources.tables import spread
 
 CheckId = int | str
@@ -43,21 +44,26 @@ def evaluate(
     ``observed_number`` if that is one finite number; and ``details``, a map of further counts.
     """
     table = CheckedTable(frame, order_by)
-    return evaluate_measures(frame, {check_id: check.bind(table) for check_id, check in checks.items()}, by)
+    return evaluate_measures(table, {check_id: check.bind(table) for check_id, check in checks.items()}, by)
 
 
-def evaluate_measures(frame: DataFrame, measures: Mapping[CheckId, Measure], by: Sequence[str] = ()) -> DataFrame:
-    """Like :func:`evaluate`, for checks that are already bound to the frame."""
+def evaluate_measures(table: CheckedTable, measures: Mapping[CheckId, Measure], by: Sequence[str] = ()) -> DataFrame:
+    """Like :func:`evaluate`, for checks that are already bound to the table."""
     if not measures:
-        return evaluate_measures(frame, {0: SchemaFact(Outcome(F.lit(True)))}, by).limit(0)
+        return evaluate_measures(table, {0: SchemaFact(Outcome(F.lit(True)))}, by).limit(0)
 
     # Groups go by names of their own, so that no column of the table can clash with a working column.
     groups = {f"_group_{index}": name for index, name in enumerate(by)}
-    grouped = frame.withColumns({alias: column_named(name) for alias, name in groups.items()})
+    grouped = table.frame.withColumns({alias: column_named(name) for alias, name in groups.items()})
     passes = defaultdict(dict)
     for check_id, measure in measures.items():
-        passes[_pass_for(measure)][check_id] = measure
-    results = [run(grouped, shared, list(groups)) for (run, *_), shared in passes.items()]
+        passes[(_scan,) if grouped.isStreaming else _pass_for(measure)][check_id] = measure
+    plans = [partial(take, grouped, shared, list(groups)) for (take, *_), shared in passes.items()]
+    if len(plans) == 1:
+        results = [plans[0]()]
+    else:
+        # As one query, all passes would be planned again whenever a stage of any of them ends.
+        results = side_by_side(grouped.sparkSession, [lambda plan=plan: materialize(plan()) for plan in plans])
 
     observed = member(F.col("observed"), "$[0]")
     return reduce(DataFrame.union, results).select(
@@ -90,6 +96,9 @@ def _pass_for(measure: Measure) -> tuple:
             return (_count_values,)
         case Ranks():
             return (_find_ranks,)
+        case RowCondition(is_costly=True):
+            # Spark generates no code for a stage that parses JSON, which would slow every other check in it.
+            return _scan, "costly"
     return (_scan,)
 
 

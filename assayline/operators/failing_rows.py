@@ -17,12 +17,12 @@ from assayline.operators.ordering import order_breaks
 
 def with_failed_checks(frame: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
     """Every row unchanged, with ``failed_checks``, the sorted names of the row checks it fails, and ``failed_count``."""
-    rows, measures = _bind_row_checks(frame, checks)
-    names = []
+    checked, measures = _bind_row_checks(frame, checks)
+    rows, names = checked, []
     for index, (name, measure) in enumerate(sorted(measures.items())):
         if isinstance(measure, Uniqueness):
             keys = {f"_unique_{index}_{place}": field.value for place, field in enumerate(measure.fields)}
-            values = frame.withColumns(keys).where(any_of(F.col(key).isNotNull() for key in keys))
+            values = checked.withColumns(keys).where(any_of(F.col(key).isNotNull() for key in keys))
             repeated = values.groupBy(*keys).agg((F.count("*") > 1).alias(f"_repeated_{index}"))
             fails = F.col(f"_repeated_{index}")
             rows = Lookup(repeated.where(fails), list(keys)).join(rows.withColumns(keys), "left")
@@ -104,4 +104,4 @@ def _bind_row_checks(frame: DataFrame, checks: Mapping[str, Check]) -> tuple[Dat
             needs |= measure.needs
         elif not isinstance(measure, Uniqueness):
             raise RuleError(f"{checks[name]!r} does not single out rows")
-    return (with_group_aggregates(frame, [], needs) if needs else frame), measures
+    return (with_group_aggregates(table.frame, [], needs) if needs else table.frame), measures

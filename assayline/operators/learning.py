@@ -10,8 +10,8 @@ from assayline.checks.fields import NUMBER, CheckedTable, exact
 from assayline.functions.dates import time_literal
 from assayline.functions.expressions import column_named, finite, kl_divergence, sum_or_zero
 from assayline.functions.text import canonical_text
-from assayline.operators.compare import KEY, with_column_texts
-from assayline.operators.documents import parse_documents, shallow_fields
+from assayline.operators.compare import KEY, row_texts
+from assayline.operators.documents import shallow_fields
 from assayline.operators.frequencies import stack_numbers
 from assayline.operators.lookup import Lookup
 from assayline.operators.ordering import order_statistics
@@ -24,13 +24,14 @@ _ROW_COUNT_CHECK = "expect_table_row_count_to_be_between"
 
 def learn_bounds(baseline: DataFrame, columns: Sequence[str], tail: float) -> DataFrame:
     """For each column the tightest bounds that leave at most ``tail`` of the baseline's values beyond either one."""
-    fields = [field.require(NUMBER) for field in CheckedTable(baseline).fields(columns)]
+    table = CheckedTable(baseline)
+    fields = [field.require(NUMBER) for field in table.fields(columns)]
 
     def cut_off(count: Column) -> Column:
         return F.floor(F.lit(exact(tail)) * count)
 
     positions = [cut_off, lambda count: count - 1 - cut_off(count)]
-    return order_statistics(stack_numbers(baseline, fields), ["slot"], F.col("number"), positions).select(
+    return order_statistics(stack_numbers(table.frame, fields), ["slot"], F.col("number"), positions).select(
         F.lit([field.name for field in fields])[F.col("slot")].alias("column_name"),
         F.col("value_count").alias("baseline_count"),
         F.col("values")[0].alias("min_value"),
@@ -40,11 +41,12 @@ def learn_bounds(baseline: DataFrame, columns: Sequence[str], tail: float) -> Da
 
 def value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
     """How many values each column has."""
+    table = CheckedTable(frame)
     counts = [
         F.struct(F.lit(field.name).alias("column_name"), F.count(field.value).alias("value_count"))
-        for field in CheckedTable(frame).fields(columns)
+        for field in table.fields(columns)
     ]
-    return frame.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return table.frame.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
 def bounds_as_rules(bounds: DataFrame, table_name: str) -> DataFrame:
@@ -151,13 +153,13 @@ def propose_mappings(lines: DataFrame, table: DataFrame, columns: Sequence[str])
     # Every document and every cell with a value is also counted under the empty text. Their matches are the support.
     is_document = F.col("names").isNull()
     fields = (
-        shallow_fields(parse_documents(lines).where(F.col(KEY).isNotNull()))
+        shallow_fields(lines)
         .groupBy(KEY, "names", F.when(is_document, "").otherwise(canonical_text(F.col("text"))).alias("text"))
         .agg(F.count("*").alias("documents"))
     )
     named = F.arrays_zip(F.lit([column.upper() for column in columns]).alias("target_column"), F.col("texts").alias("text"))
     cells = (
-        with_column_texts(table, columns)
+        row_texts(table, columns)
         .select(KEY, F.inline(named))
         .withColumn("text", canonical_text(F.col("text")))
         .where(F.col("text") != "")

@@ -21,13 +21,13 @@ def describe_columns(frame: DataFrame) -> DataFrame:
 def as_checked(frame: DataFrame) -> DataFrame:
     """The rows as the checks see them: NaN as null, and dates and times as day text."""
     table = CheckedTable(frame)
-    return frame.select(*(table.field(name).value.alias(name) for name in frame.columns))
+    return table.frame.select(*(table.field(name).value.alias(name) for name in frame.columns))
 
 
 def profile_columns(frame: DataFrame, rules: DataFrame, table_name: str) -> DataFrame:
     """Exact statistics of every column from one scan, and how many stored rules name the column."""
     table = CheckedTable(frame)
-    counts = ValueCounts(frame, ([field] for field in table.fields(table.names)))
+    counts = ValueCounts(table.frame, ([field] for field in table.fields(table.names)))
     number, text = counts.value_as(NUMBER, "double"), counts.value_as(TEXT, "string")
     frequency = F.col("frequency")
 
@@ -59,7 +59,7 @@ def profile_columns(frame: DataFrame, rules: DataFrame, table_name: str) -> Data
 def value_frequencies(frame: DataFrame, columns: list[str]) -> DataFrame:
     """Every distinct value of the columns as text, with its ``frequency``. Nulls are left out."""
     table = CheckedTable(frame)
-    counts = ValueCounts(frame, ([field] for field in table.fields(columns)))
+    counts = ValueCounts(table.frame, ([field] for field in table.fields(columns)))
     return counts.frame.where(counts.has_value).select(*_name_and_text(counts), "frequency")
 
 
@@ -69,8 +69,9 @@ def most_common_values(frame: DataFrame, columns: list[str]) -> DataFrame:
     A column without values gives one row with a null value and counts of zero.
     """
     # A row of nulls changes no count of values, but makes every column show up even if the table is empty.
-    padded = frame.unionByName(frame.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)
-    counts = ValueCounts(padded, ([field] for field in CheckedTable(frame).fields(columns)))
+    blank = frame.sparkSession.range(1, numPartitions=1).select()
+    table = CheckedTable(frame.unionByName(blank, allowMissingColumns=True))
+    counts = ValueCounts(table.frame, ([field] for field in table.fields(columns)))
     is_mode = counts.has_value & (F.col("frequency") == F.col("top_frequency"))
     modes = counts.with_summary().where(is_mode | F.col("top_frequency").isNull())
     sizes = [F.coalesce(name, F.lit(0)) for name in ("top_frequency", "mode_count")]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import percent
-from assayline.functions.json_text import elements, member
+from assayline.functions.json_text import compact_json
 from assayline.operators.ordering import running_totals
 from assayline.operators.run_records import (
     PLACE_IN_RUN,
@@ -22,8 +22,8 @@ _RUN_ORDER = ["run_time", "run_id"]
 
 def evaluated_counts(raw: DataFrame) -> DataFrame:
     """How many rules each validation says it evaluated, next to the number of results it holds."""
-    stated = member(F.col("validation"), "$.statistics.evaluated_expectations", "bigint")
-    held = F.coalesce(F.array_size(elements(F.col("validation"), "$.results")), F.lit(0)).cast("bigint")
+    stated = F.col("validation.statistics.evaluated_expectations")
+    held = F.coalesce(F.array_size("validation.results"), F.lit(0)).cast("bigint")
     return (
         validations(runs(raw))
         .select(*RUN_KEY, "validation_index", stated.alias("evaluated_expectations"), held.alias("result_count"))
@@ -46,7 +46,7 @@ def results_by_type(raw: DataFrame, which: str = "first") -> DataFrame:
         '{"config":%s,"observed":%s,"runtime":%s,"success":%s}',
         "expectation_config",
         "observed_value",
-        "runtime_json",
+        compact_json(F.col("written_time")),
         "success_status",
     )
     in_order = F.sort_array(F.collect_list(F.struct(*PLACE_IN_RUN, entry.alias("entry"))))["entry"]

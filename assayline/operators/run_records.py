@@ -11,10 +11,11 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from assayline.functions.dates import as_utc, iso_time
-from assayline.functions.expressions import let, only_if_present, percent
-from assayline.functions.json_text import compact_json, elements, member, members, strict_json
+from assayline.functions.expressions import computed_once, let, percent
+from assayline.functions.json_text import compact_json, member, members, strict_json, strict_parse
 from assayline.operators.rules import NO_COLUMN
 
 RUN_KEY = ["table_name", "run_id"]
@@ -22,6 +23,13 @@ RULE_KEY = ["table_name", "expectation_type", "column_name"]
 PLACE_IN_RUN = ["validation_index", "result_index"]
 CLEAN_COLUMNS = ["expectation_type", "runtime", "expectation_config", "observed_value", "success_status"]
 
+# The parts of a result that are read: all that matter, or only its verdict.
+_RESULT = (
+    "struct<success: variant, expectation_config: struct<expectation_type: string, kwargs: variant>, "
+    "result: struct<observed_value: variant, unexpected_count: bigint>, meta: struct<rule_id: int, column_name: string>>"
+)
+_VERDICT = "struct<success: variant>"
+
 
 def pack_run(results: DataFrame, run_time: datetime) -> DataFrame:
     """One raw-log row from one suite's evaluated checks and their ``expectation``, ``column_name`` and ``kwargs``."""
@@ -57,8 +65,8 @@ def pack_run(results: DataFrame, run_time: datetime) -> DataFrame:
 
 def runs(raw: DataFrame) -> DataFrame:
     """The records that are runs, with their ``run_time`` in UTC. Repeated records stay repeated."""
-    written = member(strict_json(F.col("run_id")), "$.run_time", "string")
-    return raw.withColumn("run_time", only_if_present(let(written, iso_time)))
+    written = strict_parse(F.col("run_id"), DataType.fromDDL("run_time string"))["run_time"]
+    return raw.withColumn("run_time", computed_once(let(written, iso_time))).where(F.col("run_time").isNotNull())
 
 
 def select_runs(raw: DataFrame, which: Literal["latest", "first"]) -> DataFrame:
@@ -71,33 +79,32 @@ def select_runs(raw: DataFrame, which: Literal["latest", "first"]) -> DataFrame:
     return chosen.select("table_name", "record.*")
 
 
-def validations(run_rows: DataFrame) -> DataFrame:
-    """One row per validation of each run, with its ``validation_index`` and the ``validation`` as a variant."""
-    exploded = F.posexplode(_validations()).alias("validation_index", "validation")
+def validations(run_rows: DataFrame, result_layout: str = _VERDICT) -> DataFrame:
+    """One row per validation of each run, with its ``validation_index`` and the ``validation`` as a struct."""
+    exploded = F.posexplode(_validations(result_layout)).alias("validation_index", "validation")
     return run_rows.select(*RUN_KEY, "run_time", exploded)
 
 
 def results(run_rows: DataFrame) -> DataFrame:
     """One row per result of each run: its place, the rule it belongs to and the columns of the clean log."""
-    result, written_time = F.col("result"), F.col("written_time")
-    settings = F.map_filter(members(result, "$.expectation_config.kwargs"), lambda name, _: name != "batch_id")
-    column_name = member(result, "$.expectation_config.kwargs.column", "string")
+    written_time, kwargs = F.col("written_time"), F.col("result.expectation_config.kwargs")
+    settings = F.map_filter(members(kwargs), lambda name, _: name != "batch_id")
     return (
-        validations(run_rows)
-        .withColumn("written_time", member(F.col("validation"), "$.meta.run_id.run_time"))
-        .withColumn("runtime", let(member(written_time, "$", "string"), iso_time))
-        .select("*", F.posexplode(elements(F.col("validation"), "$.results")).alias("result_index", "result"))
+        validations(run_rows, _RESULT)
+        .withColumn("written_time", F.col("validation.meta.run_id.run_time"))
+        .withColumn("runtime", let(written_time.cast("string"), iso_time))
+        .select("*", F.posexplode("validation.results").alias("result_index", "result"))
         .select(
             *RUN_KEY,
             "run_time",
             *PLACE_IN_RUN,
-            member(result, "$.expectation_config.expectation_type", "string").alias("expectation_type"),
-            F.coalesce(column_name, F.lit(NO_COLUMN)).alias("column_name"),
+            "result.expectation_config.expectation_type",
+            F.coalesce(member(kwargs, "$.column", "string"), F.lit(NO_COLUMN)).alias("column_name"),
             "runtime",
-            compact_json(written_time).alias("runtime_json"),
+            "written_time",
             compact_json(F.coalesce(settings, F.create_map())).alias("expectation_config"),
-            compact_json(member(result, "$.result.observed_value")).alias("observed_value"),
-            _succeeded(result).alias("success_status"),
+            compact_json(F.col("result.result.observed_value")).alias("observed_value"),
+            _succeeded(F.col("result")).alias("success_status"),
             "result",
         )
     )
@@ -117,9 +124,9 @@ def run_totals(raw: DataFrame) -> DataFrame:
     """One row per run, with the number of its results that were ``evaluated`` and ``successful``."""
 
     def verdicts(validation: Column) -> Column:
-        return F.coalesce(F.transform(elements(validation, "$.results"), _succeeded), F.array())
+        return F.coalesce(F.transform(validation["results"], _succeeded), F.array())
 
-    every_verdict = F.coalesce(F.flatten(F.transform(_validations(), verdicts)), F.array())
+    every_verdict = F.coalesce(F.flatten(F.transform(_validations(_VERDICT), verdicts)), F.array())
     return (
         runs(raw)
         .withColumn("verdicts", every_verdict)
@@ -134,11 +141,17 @@ def run_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def _validations() -> Column:
-    return elements(strict_json(F.col("run_validation")))
+def _validations(result_layout: str) -> Column:
+    """A record with a part of the wrong type takes the slower way through a variant, which nulls only that part."""
+    layout = (
+        "array<struct<meta: struct<run_id: struct<run_time: variant>>, "
+        f"statistics: struct<evaluated_expectations: bigint>, results: array<{result_layout}>>>"
+    )
+    text = F.col("run_validation")
+    return F.coalesce(strict_parse(text, DataType.fromDDL(layout)), member(strict_json(text), "$", layout))
 
 
 def _succeeded(result: Column) -> Column:
     """Only JSON ``true`` counts. A cast to boolean would also accept ``1`` and ``"yes"``."""
-    success = member(result, "$.success")
-    return F.coalesce(member(success, "$", "boolean") & (F.schema_of_variant(success) == "BOOLEAN"), F.lit(False))
+    success = result["success"]
+    return F.coalesce((F.schema_of_variant(success) == "BOOLEAN") & success.try_cast("boolean"), F.lit(False))

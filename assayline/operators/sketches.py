@@ -22,13 +22,14 @@ def approx_cardinality(frame: DataFrame) -> DataFrame:
         )
         for field in table.fields(table.names)
     ]
-    return _one_row_each(frame, entries).withColumn("proportion_estimate", F.try_divide("distinct_estimate", "value_count"))
+    return _one_row_each(table.frame, entries).withColumn("proportion_estimate", F.try_divide("distinct_estimate", "value_count"))
 
 
 def approx_quantiles(
     frame: DataFrame, columns: Sequence[str], quantiles: Sequence[float], rank_error: float = 0.0005
 ) -> DataFrame:
     """For each column and quantile, a value whose rank is off by at most ``rank_error`` of the column's values."""
+    table = CheckedTable(frame)
     wanted = F.lit([float(quantile) for quantile in quantiles])
     entries = [
         F.struct(
@@ -36,14 +37,15 @@ def approx_quantiles(
             F.count(field.value).alias("value_count"),
             F.percentile_approx(field.value.cast("double"), wanted, round(1 / rank_error)).alias("estimates"),
         )
-        for field in CheckedTable(frame).fields(columns)
+        for field in table.fields(columns)
     ]
-    each = _one_row_each(frame, entries).select("*", F.posexplode(wanted).alias("place", "quantile"))
+    each = _one_row_each(table.frame, entries).select("*", F.posexplode(wanted).alias("place", "quantile"))
     return each.select("column_name", "quantile", "value_count", F.col("estimates")[F.col("place")].alias("estimate"))
 
 
 def approx_frequent_values(frame: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """Every value that holds ``share`` of its column's values, and none that holds less than half of that."""
+    table = CheckedTable(frame)
     # The sketch overcounts by at most 3.5 / tracked of the values, which is under a quarter of the share.
     reported, tracked = round(2 / share) + 1, round(20 / share)
     entries = [
@@ -54,10 +56,10 @@ def approx_frequent_values(frame: DataFrame, columns: Sequence[str], share: floa
                 "approx_top_k", F.when(field.value.isNotNull(), field.as_text()), F.lit(reported), F.lit(tracked)
             ).alias("top"),
         )
-        for field in CheckedTable(frame).fields(columns)
+        for field in table.fields(columns)
     ]
     return (
-        _one_row_each(frame, entries)
+        _one_row_each(table.frame, entries)
         .select("column_name", "value_count", F.inline("top").alias("frequent_value", "frequency_estimate"))
         .where(F.col("frequent_value").isNotNull() & (F.col("frequency_estimate") >= 0.75 * share * F.col("value_count")))
         .select("column_name", "frequent_value", "value_count", "frequency_estimate")

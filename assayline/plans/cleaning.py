@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assayline.checks import Check
 from assayline.operators.compare import KEY, Comparison
-from assayline.operators.documents import parse_documents, with_field_texts
+from assayline.operators.documents import document_texts
 from assayline.operators.failing_rows import with_failed_checks
 from assayline.operators.mappings import ColumnMapping
 from assayline.operators.repair import apply_repairs, plan_repairs
@@ -32,7 +32,7 @@ class Repair(NamedTuple):
 def load_documents(lines: DataFrame, mapping: ColumnMapping, destination: str) -> Split:
     """Write an export's keys and mapped fields as a flat table of text, and its unreadable lines to a quarantine."""
     is_readable = F.col(KEY).isNotNull()
-    parsed = with_field_texts(parse_documents(lines), mapping.fields)
+    parsed = document_texts(lines, mapping.fields)
     parsed = materialize(parsed.select(KEY, "texts", F.when(~is_readable, F.col("document")).alias("document")))
     fields = [F.col("texts")[index].alias(column) for index, column in enumerate(mapping.columns)]
     return Split(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayline import schemas
 from assayline.checks.fields import CheckedTable
 from assayline.errors import RuleError
-from assayline.functions.json_text import json_number, member
+from assayline.functions.json_text import json_number
 from assayline.operators import run_records
 from assayline.operators.evaluate import evaluate_measures
 from assayline.operators.rules import Rule, load_rules
@@ -42,25 +42,24 @@ class Suite:
     """A table's stored rules, bound to its columns. A broken rule is set aside in ``skipped`` and stops nothing."""
 
     def __init__(self, frame: DataFrame, rules: DataFrame, table_name: str, order_by: str | None = None):
-        self.frame = frame
+        self._table = CheckedTable(frame, order_by)
         self.skipped: dict[Rule, str] = {}
         self._measures = {}
-        table = CheckedTable(frame, order_by)
         for rule in load_rules(rules, table_name):
             try:
-                self._measures[rule] = rule.check().bind(table)
+                self._measures[rule] = rule.check().bind(self._table)
             except RuleError as error:
                 self.skipped[rule] = str(error)
 
     def evaluate(self) -> DataFrame:
         """The evaluated checks, with the rule id as ``check_id`` and each rule's name, column and ``kwargs``."""
-        results = evaluate_measures(self.frame, {rule.rule_id: measure for rule, measure in self._measures.items()})
+        results = evaluate_measures(self._table, {rule.rule_id: measure for rule, measure in self._measures.items()})
         rows = [
             (rule.rule_id, rule.expectation, rule.column_name, json.dumps(rule.check().kwargs()))
             for rule in self._measures
         ]
         layout = "check_id int, expectation string, column_name string, kwargs string"
-        return results.join(F.broadcast(literal_table(self.frame.sparkSession, rows, layout)), "check_id")
+        return results.join(F.broadcast(literal_table(results.sparkSession, rows, layout)), "check_id")
 
 
 class TableValidation:
@@ -118,15 +117,14 @@ def validate_table(
 
 
 def _outcomes(results: DataFrame, skipped: dict[Rule, str]) -> DataFrame:
-    result = F.col("result")
     evaluated = results.select(
-        member(result, "$.meta.rule_id", "int").alias("rule_id"),
+        "result.meta.rule_id",
         F.col("expectation_type").alias("expectation"),
-        member(result, "$.meta.column_name", "string").alias("column_name"),
+        "result.meta.column_name",
         F.when(F.col("success_status"), "passed").otherwise("failed").alias("outcome"),
-        member(result, "$.result.unexpected_count", "bigint").alias("unexpected_count"),
+        "result.result.unexpected_count",
         F.nullif(F.col("observed_value"), F.lit("null")).alias("observed_value"),
-        json_number(member(result, "$.result.observed_value")).alias("observed_number"),
+        json_number(F.col("result.result.observed_value")).alias("observed_number"),
     )
     rows = [(rule.rule_id, rule.expectation, rule.column_name, "skipped", why) for rule, why in skipped.items()]
     layout = "rule_id int, expectation string, column_name string, outcome string, reason string"

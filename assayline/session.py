@@ -19,7 +19,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_CONCURRENT_JOBS = 4
+_CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 

@@ -70,9 +70,10 @@ class Log:
 
     def read(self, *batches: str) -> DataFrame:
         """The rows of the named batches, or of the whole log, as of now."""
-        folders = [self.folder / batch for batch in batches] or [self.folder]
+        # Batches are listed one by one because Spark takes two scans of the same folder to hold the same rows.
+        present = [batch for batch in batches if self.has(batch)] if batches else self.batches()
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(folder.path for folder in folders if folder.exists()))
+        return reader.parquet(*(f"{self.path}/{batch}" for batch in present))
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The log as a stream: what it holds, and then each batch as it is appended."""

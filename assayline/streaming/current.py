@@ -41,12 +41,12 @@ def update_daily_results(
     rows: DataFrame, destination: str, checkpoint: str, checks: Mapping[str, Check], time_column: str
 ) -> KeyedLog:
     """The result of each check for each day of ``time_column``. The checks must need no more than a single scan."""
-    table = CheckedTable(rows)
+    table = CheckedTable(rows.withColumn("_day", column_named(time_column).cast("date")))
     measures = {name: check.bind(table) for name, check in checks.items()}
     for name, measure in measures.items():
         if not isinstance(measure, Aggregate) and not (isinstance(measure, RowCondition) and not measure.needs):
             raise RuleError(f"{checks[name]!r} needs all rows at once, so it cannot follow a stream")
-    results = evaluate_measures(rows.withColumn("_day", column_named(time_column).cast("date")), measures, by=["_day"])
+    results = evaluate_measures(table, measures, by=["_day"])
     named = results.withColumnsRenamed({"_day": "day", "check_id": "check_name"})
     return _maintain(named, ["day", "check_name"], destination, checkpoint)
 
