@@ -1,5 +1,6 @@
 """Checks on a statistic of a whole column. They ignore nulls, and fail when the statistic does not exist."""
 
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column
@@ -14,13 +15,13 @@ from assayline.functions.expressions import all_of, array_total, finite, kl_dive
 
 # An observed value is one cell of one row, so a longer list cannot be shown there. It is then left out as a whole,
 # never cut. Verdicts and counts stay exact, and ``operators.profile`` gives any number of values as rows.
-LISTING_SETTING = "spark.assayline.maxListedValues"
-_DEFAULT_LISTED_VALUES = 100_000
+LISTING_SETTING = "spark.assayline.maxListedBytes"
+_DEFAULT_LISTED_BYTES = 16 << 20
 
 
 def _bounded(field: Field, statistic: Column, data_type: T.DataType, bounds: Bounds) -> Aggregate:
     missing_count = F.count_if(field.value.isNull())
-    return Aggregate(Outcome(bounds.hold(statistic, data_type), missing_count, observed=statistic))
+    return Aggregate(Outcome(bounds.hold(statistic, data_type), missing_count, observed=statistic), field.family == TEXT)
 
 
 @check
@@ -91,8 +92,10 @@ def expect_column_quantile_values_to_be_between(table, column, quantile_ranges):
         in_range = all_of(bounds.hold(value, T.DoubleType()) for bounds, value in zip(ranges, values, strict=True))
         return in_range, F.struct(F.lit(quantiles).alias("quantiles"), F.array(*values).alias("values"))
 
-    positions = [lambda count, share=exact(quantile): F.bround(F.lit(share) * (count - 1)) for quantile in quantiles]
-    return Ranks(table.field(column).require(NUMBER), positions, judge)
+    def place(quantile: float, count: Column) -> Column:
+        return F.bround(F.lit(str(quantile)).cast("decimal(17,16)") * (count - 1))
+
+    return Ranks(table.field(column).require(NUMBER), [partial(place, quantile) for quantile in quantiles], judge)
 
 
 @check
@@ -130,7 +133,7 @@ def expect_column_most_common_value_to_be_in_set(table, column, value_set, ties_
         is_mode = values.present & (values.frequency == F.col("top_frequency"))
         mode_count = F.count_if(is_mode)
         success = (F.count_if(is_mode & values.field.is_in(expected)) > 0) & (F.lit(ties_okay) | (mode_count == 1))
-        modes = _listed(table, values, is_mode, F.col("mode_count"))
+        modes = _listed(table, values, is_mode, F.col("mode_bytes"))
         return _counted(values, success, modes, mode_count=mode_count)
 
     return ValueListing([table.field(column).require(NUMBER, TEXT, BOOLEAN)], judge)
@@ -159,7 +162,7 @@ def _distinct_values(table, column, value_set, forbidden: list[str]) -> ValueLis
     def judge(values: CountedValues) -> Outcome:
         shared = F.count_if(values.present & values.field.is_in(expected))
         counts = {"extra_count": F.count_if(values.present) - shared, "absent_count": set_size - shared}
-        observed = _listed(table, values, values.present, F.col("distinct_count"))
+        observed = _listed(table, values, values.present, F.col("distinct_bytes"))
         return _counted(values, all_of(counts[name] == 0 for name in forbidden), observed, **counts)
 
     return ValueListing([table.field(column).require(NUMBER, TEXT, BOOLEAN)], judge)
@@ -170,11 +173,11 @@ def _counted(values: CountedValues, success: Column, observed: Column, **details
     return Outcome(success, values.rows_where(values.absent), observed=observed, details=details)
 
 
-def _listed(table, values: CountedValues, wanted: Column, length: Column) -> Column:
-    """The wanted values in order, gathered only if their number, which is known beforehand, allows it."""
-    limit = int(table.frame.sparkSession.conf.get(LISTING_SETTING, str(_DEFAULT_LISTED_VALUES)))
-    gathered = F.collect_list(F.when(wanted & (length <= limit), values.field.value))
-    return F.when(F.count_if(wanted) <= limit, F.sort_array(gathered))
+def _listed(table, values: CountedValues, wanted: Column, size: Column) -> Column:
+    """The wanted values in order, gathered only if their size, which is known beforehand, allows it."""
+    limit = int(table.frame.sparkSession.conf.get(LISTING_SETTING, str(_DEFAULT_LISTED_BYTES)))
+    gathered = F.collect_list(F.when(wanted & (size <= limit), values.field.value))
+    return F.when(F.count_if(wanted & (size > limit)) == 0, F.sort_array(gathered))
 
 
 @check

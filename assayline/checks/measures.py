@@ -31,7 +31,8 @@ class Outcome:
 class RowCondition:
     """A test of each row by itself. ``needs`` are table-wide aggregates that the test reads as columns.
 
-    A row in which all the fields are null is skipped, unless the test ``judges_nulls``.
+    A row in which all the fields are null is skipped, unless the test ``judges_nulls``. A test ``is_costly`` if it
+    searches or parses text.
     """
 
     fields: Sequence[Field]
@@ -55,9 +56,10 @@ class RowCondition:
 
 @dataclass(frozen=True, eq=False)
 class Aggregate:
-    """A statistic that one scan yields."""
+    """A statistic that one scan yields. It ``is_costly`` if its running value is text."""
 
     outcome: Outcome
+    is_costly: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,7 +95,7 @@ class Uniqueness(Frequencies):
 
 @dataclass(frozen=True, eq=False)
 class ValueListing(Frequencies):
-    """Frequencies whose rows also carry their column's ``distinct_count``, ``top_frequency`` and ``mode_count``."""
+    """Frequencies whose rows also carry a summary of their column; see ``ValueCounts.with_summary``."""
 
 
 @dataclass(frozen=True, eq=False)

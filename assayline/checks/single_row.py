@@ -3,6 +3,7 @@
 A row is skipped when all the checked columns are null, except by the two checks that are about nulls.
 """
 
+from dataclasses import replace
 from functools import reduce
 from itertools import combinations
 
@@ -80,25 +81,25 @@ def expect_column_values_to_match_regex_list(table, column, regex_list, match_on
         raise RuleError(f"match_on must be 'any' or 'all', not {match_on!r}")
     field = table.field(column)
     matches = [contains_pattern(field.as_text(), regex) for regex in as_list(regex_list, allow_empty=False)]
-    return RowCondition([field], all_of(matches) if match_on == "all" else any_of(matches))
+    return RowCondition([field], all_of(matches) if match_on == "all" else any_of(matches), is_costly=True)
 
 
 @check
 def expect_column_values_to_not_match_regex_list(table, column, regex_list):
     matching = expect_column_values_to_match_regex_list(table, column, regex_list)
-    return RowCondition(matching.fields, ~matching.passes)
+    return replace(matching, passes=~matching.passes)
 
 
 @check
 def expect_column_values_to_match_strftime_format(table, column, strftime_format):
     field = table.field(column).require(TEXT)
-    return RowCondition([field], fits_format(field.value, *as_texts([strftime_format])))
+    return RowCondition([field], fits_format(field.value, *as_texts([strftime_format])), is_costly=True)
 
 
 @check
 def expect_column_values_to_be_dateutil_parseable(table, column):
     field = table.field(column).require(TEXT)
-    return RowCondition([field], is_common_date(field.value))
+    return RowCondition([field], is_common_date(field.value), is_costly=True)
 
 
 @check

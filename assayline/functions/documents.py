@@ -44,7 +44,8 @@ def object_entries(value: Column) -> Column:
 
     def last_of_each(entries: Column) -> Column:
         keys = entries["key"]
-        return F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+        firsts = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
+        return F.when(F.size(F.array_distinct(keys)) < F.size(entries), firsts).otherwise(entries)
 
     entries = F.reverse(F.map_entries(F.from_json(_if_object(value), "map<string,string>")))
     return F.coalesce(let(entries, last_of_each), F.array())

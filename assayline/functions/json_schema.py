@@ -11,69 +11,37 @@ from assayline.functions.expressions import all_of, any_of, let
 from assayline.functions.json_text import elements, member, members
 from assayline.functions.patterns import contains_pattern
 
-# Keywords that describe a schema and constrain nothing.
-_ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format"}
-
-# Keywords that bound a number, a string's length or an array's size: the type they apply to, and the comparison.
-_LIMITS = {
-    "minimum": ("number", operator.ge),
-    "maximum": ("number", operator.le),
-    "exclusiveMinimum": ("number", operator.gt),
-    "exclusiveMaximum": ("number", operator.lt),
-    "minLength": ("string", operator.ge),
-    "maxLength": ("string", operator.le),
-    "minItems": ("array", operator.ge),
-    "maxItems": ("array", operator.le),
+_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+_EVERY_TYPE = ["object", "array", "string", "number", "boolean", "null"]
+
+# Each supported keyword: the type of value that it constrains, if only one, and what its own argument may be.
+_KEYWORDS = {
+    "type": (None, (str, list)),
+    "enum": (None, (list,)),
+    "const": (None, (*_JSON_TYPES, type(None))),
+    "allOf": (None, (list,)),
+    "anyOf": (None, (list,)),
+    "oneOf": (None, (list,)),
+    "not": (None, (dict, bool)),
+    "required": ("object", (list,)),
+    "properties": ("object", (dict,)),
+    "additionalProperties": ("object", (dict, bool)),
+    "items": ("array", (dict, bool)),
+    "minItems": ("array", (int,)),
+    "maxItems": ("array", (int,)),
+    "pattern": ("string", (str,)),
+    "minLength": ("string", (int,)),
+    "maxLength": ("string", (int,)),
+    "minimum": ("number", (int, float)),
+    "maximum": ("number", (int, float)),
+    "exclusiveMinimum": ("number", (int, float)),
+    "exclusiveMaximum": ("number", (int, float)),
 }
 
-_JSON_TYPES = ("null", "boolean", "string", "number", "array", "object")
-
-
-class _Value:
-    """A variant that has been taken apart once, so that each keyword only has to compare."""
-
-    def __init__(self, parts: Column):
-        self.variant, self.json_type = parts["variant"], parts["json_type"]
-        self.fields, self.text, self.number = parts["fields"], parts["text"], parts["number"]
-
-    @staticmethod
-    def take_apart(variant: Column) -> Column:
-        def name_of(spark_type: Column) -> Column:
-            named = F.when(spark_type == "STRING", "string").when(spark_type == "BOOLEAN", "boolean")
-            return named.when(spark_type == "VOID", "null").when(spark_type.startswith("ARRAY"), "array").otherwise("number")
-
-        def parts(fields: Column) -> Column:
-            return let(
-                F.when(fields.isNotNull(), "object").otherwise(let(F.schema_of_variant(variant), name_of)),
-                lambda json_type: F.struct(
-                    variant.alias("variant"),
-                    json_type.alias("json_type"),
-                    fields.alias("fields"),
-                    F.when(json_type == "string", member(variant, "$", "string")).alias("text"),
-                    F.when(json_type == "number", member(variant, "$", "double")).alias("number"),
-                ),
-            )
-
-        return let(members(variant), parts)
-
-    def has_type(self, name: object) -> Column:
-        if name == "integer":
-            return self.has_type("number") & (self.number % 1 == 0)
-        if name not in _JSON_TYPES:
-            raise RuleError(f"unknown JSON type {name!r}")
-        return self.json_type == name
-
-    def magnitude(self, json_type: str) -> Column:
-        if json_type == "number":
-            return self.number
-        return F.length(self.text) if json_type == "string" else F.size(elements(self.variant))
+# Keywords that describe a schema and constrain nothing.
+_ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default", "examples", "format"}
 
-    def equals(self, constant: object) -> Column:
-        if isinstance(constant, str):
-            return self.text.eqNullSafe(constant)
-        if type(constant) in (int, float):
-            return self.number.eqNullSafe(float(constant))
-        return F.to_json(self.variant) == F.to_json(F.parse_json(F.lit(json.dumps(constant))))
+_COMPARISONS = {"min": operator.ge, "max": operator.le, "exclusiveMin": operator.gt, "exclusiveMax": operator.lt}
 
 
 def matches_schema(variant: Column, schema: object) -> Column:
@@ -82,49 +50,98 @@ def matches_schema(variant: Column, schema: object) -> Column:
         return variant.isNotNull() & F.lit(schema)
     if not isinstance(schema, dict):
         raise RuleError(f"a JSON schema must be an object, not {schema!r}")
-
-    def judge(parts: Column) -> Column:
-        value = _Value(parts)
-        keywords = [keyword for keyword in schema if keyword not in _ANNOTATIONS]
-        return value.variant.isNotNull() & all_of(_meets(value, keyword, schema) for keyword in keywords)
-
-    return let(let(variant, _Value.take_apart), judge)
-
-
-def _meets(value: _Value, keyword: str, schema: dict) -> Column:
-    match keyword, schema[keyword]:
-        case "type", str(name):
-            return value.has_type(name)
-        case "type", list(names):
-            return any_of(map(value.has_type, names))
-        case "enum", list(constants):
-            return any_of(map(value.equals, constants))
-        case "const", constant:
-            return value.equals(constant)
-        case "pattern", pattern:
-            return ~value.has_type("string") | contains_pattern(value.text, pattern)
-        case "required", list(names) if all(isinstance(name, str) for name in names):
-            return value.fields.isNull() | all_of(value.fields[name].isNotNull() for name in names)
-        case "properties", dict(properties):
-            return all_of(
-                value.fields[name].isNull() | matches_schema(value.fields[name], inner)
-                for name, inner in properties.items()
-            )
-        case "additionalProperties", inner if isinstance(declared := schema.get("properties", {}), dict):
-            others = F.map_values(F.map_filter(value.fields, lambda name, _: ~name.isin(list(declared))))
-            return value.fields.isNull() | F.forall(others, lambda other: matches_schema(other, inner))
-        case "items", inner:
-            items_match = F.forall(elements(value.variant), lambda item: matches_schema(item, inner))
-            return ~value.has_type("array") | items_match
-        case "allOf", list(schemas):
-            return all_of(matches_schema(value.variant, inner) for inner in schemas)
-        case "anyOf", list(schemas):
-            return any_of(matches_schema(value.variant, inner) for inner in schemas)
-        case "oneOf", list(schemas):
-            return sum((matches_schema(value.variant, inner).cast("int") for inner in schemas), F.lit(0)) == 1
-        case "not", inner:
-            return ~matches_schema(value.variant, inner)
-        case _, limit if keyword in _LIMITS and type(limit) in (int, float):
-            json_type, compare = _LIMITS[keyword]
-            return ~value.has_type(json_type) | compare(value.magnitude(json_type), float(limit))
-    raise RuleError(f"unsupported JSON schema keyword or value: {keyword!r}")
+    schema = {keyword: argument for keyword, argument in schema.items() if keyword not in _ANNOTATIONS}
+    for keyword, argument in schema.items():
+        if keyword not in _KEYWORDS or type(argument) not in _KEYWORDS[keyword][1]:
+            raise RuleError(f"unsupported JSON schema keyword or value: {keyword!r}")
+
+    def judge(value: Column) -> Column:
+        has_an_allowed_form = any_of(_matches_as(value, json_type, schema) for json_type in _allowed_types(schema))
+        return all_of([has_an_allowed_form, *_combinations(value, schema)])
+
+    return let(variant, judge)
+
+
+def _allowed_types(schema: dict) -> list[str]:
+    """The types that ``type``, ``enum`` and ``const`` leave possible. No row is tested for any other."""
+    named = schema.get("type", _EVERY_TYPE)
+    named = [named] if isinstance(named, str) else named
+    if unknown := [name for name in named if name not in (*_EVERY_TYPE, "integer")]:
+        raise RuleError(f"unknown JSON types {unknown}")
+    return [name for name in named if all(_choices(schema, name))]
+
+
+def _choices(schema: dict, json_type: str) -> list[list]:
+    """For ``enum`` and for ``const``, if given, the constants that a value of this type could equal."""
+    lists = [schema["enum"]] if "enum" in schema else []
+    lists += [[schema["const"]]] if "const" in schema else []
+    wanted = "number" if json_type == "integer" else json_type
+    return [[item for item in items if _JSON_TYPES.get(type(item), "null") == wanted] for items in lists]
+
+
+def _matches_as(variant: Column, json_type: str, schema: dict) -> Column:
+    base_type = "number" if json_type == "integer" else json_type
+
+    def judge(value: Column) -> Column:
+        conditions = [value.isNotNull()]
+        if json_type == "integer":
+            conditions.append(value % 1 == 0)
+        for constants in _choices(schema, json_type):
+            if base_type in ("string", "number"):
+                conditions.append(value.isin([item if base_type == "string" else float(str(item)) for item in constants]))
+            else:
+                spellings = (F.to_json(F.parse_json(F.lit(json.dumps(item)))) for item in constants)
+                conditions.append(F.to_json(variant).isin(*spellings))
+        applicable = (keyword for keyword in schema if _KEYWORDS[keyword][0] == base_type)
+        return all_of([*conditions, *(_meets(value, keyword, schema) for keyword in applicable)])
+
+    return let(_read_as(variant, base_type), judge)
+
+
+def _read_as(variant: Column, json_type: str) -> Column:
+    """The variant as a Spark value if it has the JSON type, else null."""
+    spark_type = F.schema_of_variant(variant)
+    match json_type:
+        case "object":
+            return members(variant)
+        case "array":
+            return elements(variant)
+        case "string":
+            return F.when(spark_type == "STRING", member(variant, "$", "string"))
+        case "number":
+            is_number = F.substring_index(spark_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
+            return F.when(is_number, member(variant, "$", "double"))
+    return F.when(spark_type == ("BOOLEAN" if json_type == "boolean" else "VOID"), variant)
+
+
+def _meets(value: Column, keyword: str, schema: dict) -> Column:
+    argument = schema[keyword]
+    match keyword:
+        case "required":
+            return all_of(value[str(name)].isNotNull() for name in argument)
+        case "properties":
+            return all_of(value[name].isNull() | matches_schema(value[name], inner) for name, inner in argument.items())
+        case "additionalProperties":
+            others = F.map_filter(value, lambda name, _: ~name.isin(list(schema.get("properties", {}))))
+            return F.forall(F.map_values(others), lambda other: matches_schema(other, argument))
+        case "items":
+            return F.forall(value, lambda item: matches_schema(item, argument))
+        case "pattern":
+            return contains_pattern(value, argument)
+    size = F.size(value) if keyword.endswith("Items") else F.length(value) if keyword.endswith("Length") else value
+    compare = next(compare for prefix, compare in _COMPARISONS.items() if keyword.startswith(prefix))
+    return compare(size, float(str(argument)))
+
+
+def _combinations(value: Column, schema: dict) -> list[Column]:
+    def each(keyword: str) -> list[Column]:
+        return [matches_schema(value, inner) for inner in schema.get(keyword, [])]
+
+    conditions = each("allOf")
+    if "anyOf" in schema:
+        conditions.append(any_of(each("anyOf")))
+    if "oneOf" in schema:
+        conditions.append(sum((matches.cast("int") for matches in each("oneOf")), F.lit(0)) == 1)
+    if "not" in schema:
+        conditions.append(~matches_schema(value, schema["not"]))
+    return conditions

@@ -1,5 +1,6 @@
 """Strict parsing of JSON text, and one canonical way to write it back."""
 
+import secrets
 from collections.abc import Callable
 
 from pyspark.sql import Column, SparkSession
@@ -9,7 +10,12 @@ from pyspark.sql.types import DataType, MapType, StringType, StructField, Struct
 from assayline.functions.expressions import finite, let
 from assayline.session import accept_repeated_json_keys
 
-_STRICT_OPTIONS = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
+_STRICT_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "corrupt",
+}
+_SEAL = secrets.token_hex(8)
 
 # Spark spells very large and very small doubles like 1.25E7.
 _SCIENTIFIC = r"-?\d\.\d+E-?\d+"
@@ -33,23 +39,19 @@ def strict_json(text: Column) -> Column:
 
 
 def _read_sealed(text: Column, layout: DataType, take: Callable[[Column], Column]) -> Column:
-    """Parse ``text`` between two keys that are its own hash.
+    """Parse ``text`` between two keys that no text can know.
 
     Spark's parsers stop after the first value and ignore the rest. But the two keys come out next to each other only
-    if one whole value and nothing else lies between them, and no text can forge them.
+    if one whole value and nothing else lies between them.
     """
-    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit(f'{{"sealed":{{"{_SEAL}":'), text, F.lit(f',"{_SEAL}":null}}}}'))
     envelope = StructType([StructField("sealed", MapType(StringType(), layout)), StructField("corrupt", StringType())])
 
-    def read(key: Column) -> Column:
-        def unseal(parsed: Column) -> Column:
-            is_intact = parsed["corrupt"].isNull() & (F.map_keys(parsed["sealed"]) == F.array(key, key))
-            return F.when(is_intact, take(parsed["sealed"][key]))
+    def unseal(parsed: Column) -> Column:
+        is_intact = parsed["corrupt"].isNull() & (F.map_keys(parsed["sealed"]) == F.lit([_SEAL, _SEAL]))
+        return F.when(is_intact, take(parsed["sealed"][_SEAL]))
 
-        sealed = F.concat(F.lit('{"sealed":{"'), key, F.lit('":'), text, F.lit(',"'), key, F.lit('":null}}'))
-        return let(F.from_json(sealed, envelope, _STRICT_OPTIONS), unseal)
-
-    return let(seal, read)
+    return let(F.from_json(sealed, envelope, _STRICT_OPTIONS), unseal)
 
 
 def member(value: Column, path: str, as_type: str = "variant") -> Column:

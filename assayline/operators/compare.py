@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from assayline.errors import BadMappingsError
 from assayline.functions.expressions import column_named, sum_or_zero
 from assayline.functions.text import NULL_LIKE, normalize_text, text_form, values_equivalent
-from assayline.operators.documents import document_texts
+from assayline.operators.documents import document_texts, parse_export
 from assayline.operators.lookup import Lookup
 from assayline.operators.mappings import ColumnMapping
-from assayline.session import materialize, materialize_and_measure
+from assayline.session import materialize
 
 KEY = "object_id"
 CELL = [KEY, "column_difference"]
@@ -43,29 +43,23 @@ def row_texts(table: DataFrame, columns: Sequence[str], keep: Sequence[Column] =
 
 
 class Comparison:
-    """Two sides that are ready to be compared. The documents are parsed once, when this is built.
+    """Two sides that are ready to be compared. Building it counts their keys, so each side is read more than once.
 
     Ordinary keys take one join of whole rows. Crowded keys, such as a missing id that a third of the rows share, are
     never joined row by row: each of their cells is first reduced to its distinct texts and their counts.
     """
 
     def __init__(self, documents: DataFrame, rows: DataFrame, columns: Sequence[str]):
+        self.documents, self.rows = documents.select(KEY, "texts"), rows.select(KEY, "texts")
         self.columns = list(columns)
-        stored, counts = materialize_and_measure(
-            documents.select(KEY, "texts"), lines=F.count("*"), documents=F.count(KEY)
-        )
-        self.document_count = counts["documents"]
-        self.unreadable_count = counts["lines"] - counts["documents"]
-        self.documents = stored.where(F.col(KEY).isNotNull())
-        self.rows = rows.select(KEY, "texts")
         pairs = F.greatest("source_count", F.lit(1.0)) * F.greatest("target_count", F.lit(1.0))
-        self._crowded = Lookup(key_counts(self.documents, self.rows).where(pairs > _MAX_PAIRS_PER_KEY).select(KEY), [KEY])
+        self._crowded = Lookup(key_counts(documents, rows).where(pairs > _MAX_PAIRS_PER_KEY).select(KEY), [KEY])
 
     @classmethod
     def of(cls, lines: DataFrame, table: DataFrame, mapping: ColumnMapping) -> "Comparison":
         """Compare the lines of an export with a table."""
         rows = row_texts(table, mapping.columns)
-        return cls(document_texts(lines, mapping.fields), rows, mapping.columns)
+        return cls(parse_export(lines, mapping.fields).documents, rows, mapping.columns)
 
     def differences(self) -> DataFrame:
         """Every distinct key, column and two texts of a pair that are not equivalent."""

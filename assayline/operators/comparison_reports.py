@@ -10,33 +10,34 @@ from pyspark.sql import types as T
 from assayline.functions.dates import time_literal, utc_clock
 from assayline.functions.expressions import column_named, sum_or_zero
 from assayline.operators.compare import AGREEMENT_CLASSES, CELL, KEY, Comparison, row_texts
-from assayline.operators.documents import document_texts
+from assayline.operators.documents import document_texts, parse_export
 from assayline.operators.lookup import Lookup
 from assayline.operators.mappings import ColumnMapping
-from assayline.session import materialize_and_measure
+from assayline.session import materialize
 from assayline.sources.tables import literal_table
 
 
 def compare_changed(
-    lines: DataFrame, table: DataFrame, mapping: ColumnMapping, since: datetime, changed_field: str, changed_column: str
+    documents: DataFrame, table: DataFrame, columns: Sequence[str], time_column: str, since: datetime
 ) -> Comparison:
-    """Compare only keys with a document or row that changed after ``since``, or whose time of change is unknown.
+    """Compare only the keys with a document whose ``time``, or a row whose ``time_column``, is after ``since``.
 
-    All documents and rows of such a key take part, older ones too. The line counts are those of the whole export.
+    An unknown time counts as a change. All documents and rows of a changed key take part, older ones too.
     """
-    parsed = document_texts(lines, mapping.fields, changed_field).select(KEY, "texts", "time")
-    documents, counts = materialize_and_measure(parsed, lines=F.count("*"), documents=F.count(KEY))
-    row_time = column_named(changed_column)
+    row_time = column_named(time_column)
     if table.select(row_time).schema[0].dataType == T.TimestampType():
         row_time = utc_clock(row_time)
-    rows = row_texts(table, mapping.columns, keep=[row_time.try_cast("timestamp_ntz").alias("time")])
-
+    rows = row_texts(table, columns, keep=[row_time.try_cast("timestamp_ntz").alias("time")])
     is_recent = F.coalesce(F.col("time") > time_literal(since), F.lit(True))
-    touched = Lookup(documents.union(rows).where(is_recent & F.col(KEY).isNotNull()).select(KEY).distinct(), [KEY])
-    comparison = Comparison(touched.join(documents, "left_semi"), touched.join(rows, "left_semi"), mapping.columns)
-    comparison.document_count = counts["documents"]
-    comparison.unreadable_count = counts["lines"] - counts["documents"]
-    return comparison
+    changed = Lookup(documents.unionByName(rows).where(is_recent).select(KEY).distinct(), [KEY])
+    return Comparison(*(materialize(changed.join(side, "left_semi")) for side in (documents, rows)), columns)
+
+
+def compare_few(lines: DataFrame, table: DataFrame, mapping: ColumnMapping) -> Comparison:
+    """Compare a small part of a collection. If its keys can be broadcast, the rest of the table is never shuffled."""
+    documents, rows = parse_export(lines, mapping.fields).documents, row_texts(table, mapping.columns)
+    keys = Lookup(documents.select(KEY).distinct(), [KEY])
+    return Comparison(documents, keys.join(rows, "left_semi") if keys.is_small else rows, mapping.columns)
 
 
 def sampled_rates(lines: DataFrame, table: DataFrame, mapping: ColumnMapping, fraction: float) -> DataFrame:
@@ -44,8 +45,8 @@ def sampled_rates(lines: DataFrame, table: DataFrame, mapping: ColumnMapping, fr
 
     A key's hash decides whether it is taken, so both sides and every rerun agree, and only the sample is shuffled.
     """
-    is_chosen = F.shiftrightunsigned(F.xxhash64(KEY), 11) < fraction * 2**53
-    documents = document_texts(lines, mapping.fields).where(is_chosen)
+    is_chosen = F.col(KEY).isNotNull() & (F.shiftrightunsigned(F.xxhash64(KEY), 11) < fraction * 2**53)
+    documents = materialize(document_texts(lines, mapping.fields).where(is_chosen).select(KEY, "texts"))
     comparison = Comparison(documents, row_texts(table, mapping.columns).where(is_chosen), mapping.columns)
     differing = [
         F.struct(F.lit(column).alias("target_column"), F.count_if(F.array_contains("differing", column)).alias("keys"))

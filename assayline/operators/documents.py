@@ -1,6 +1,7 @@
 """Reading keys and fields out of schemaless documents, and finding out which fields they hold."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +10,17 @@ from assayline.functions.documents import field_text, field_time, object_entries
 from assayline.functions.expressions import computed_once, let
 from assayline.functions.json_text import is_json, members, strict_json
 from assayline.operators.lookup import Lookup
-from assayline.session import materialize
+from assayline.session import materialize, materialize_and_measure
 
 ID_FIELD = "_id"
 
 
+class ParsedExport(NamedTuple):
+    documents: DataFrame
+    document_count: int
+    unreadable_count: int
+
+
 def document_texts(lines: DataFrame, fields: Sequence[str], time_field: str | None = None) -> DataFrame:
     """Add each ``document``'s id as ``object_id`` and its ``fields``, names or dotted paths, as the array ``texts``.
 
@@ -32,6 +39,14 @@ def document_texts(lines: DataFrame, fields: Sequence[str], time_field: str | No
     )
 
 
+def parse_export(lines: DataFrame, fields: Sequence[str], time_field: str | None = None) -> ParsedExport:
+    """Parse an export once and keep the result, so that later passes read only the wanted texts."""
+    parsed = document_texts(lines.select("document"), fields, time_field).drop("document")
+    stored, counts = materialize_and_measure(parsed, lines=F.count("*"), documents=F.count("object_id"))
+    documents = stored.where(F.col("object_id").isNotNull())
+    return ParsedExport(documents, counts["documents"], counts["lines"] - counts["documents"])
+
+
 def shallow_fields(lines: DataFrame) -> DataFrame:
     """The ``object_id``, ``names`` and ``text`` of every field of every document, down to the second level.
 
@@ -39,16 +54,19 @@ def shallow_fields(lines: DataFrame) -> DataFrame:
     """
     line = F.col("document")
 
-    def with_children(entry: Column) -> Column:
-        def listed(children: Column) -> Column:
-            inner = F.transform(children, lambda child: _field(F.array(entry["key"], child["key"]), child["value"]))
-            own = F.array(_field(F.array(entry["key"]), entry["value"]))
-            return F.when(_wrapper_type(children["key"]).isNull(), F.concat(own, inner)).otherwise(own)
+    def children(parent: Column) -> Column:
+        def listed(entries: Column) -> Column:
+            inner = F.transform(entries, lambda entry: _field(F.array(parent["key"], entry["key"]), entry["value"]))
+            return F.when(_wrapper_type(entries["key"]).isNull(), inner).otherwise(F.array())
+
+        return let(object_entries(parent["value"]), listed)
 
-        return let(object_entries(entry["value"]), listed)
+    def two_levels(entries: Column) -> Column:
+        objects = F.filter(entries, lambda entry: entry["value"].startswith("{"))
+        top_level = F.transform(entries, lambda entry: _field(F.array(entry["key"]), entry["value"]))
+        return F.concat(F.array(F.lit(None)), top_level, F.flatten(F.transform(objects, children)))
 
-    top_level = F.filter(object_entries(line), lambda entry: entry["key"] != ID_FIELD)
-    fields = F.array_append(F.flatten(F.transform(top_level, with_children)), F.lit(None))
+    fields = let(F.filter(object_entries(line), lambda entry: entry["key"] != ID_FIELD), two_levels)
     return (
         document_texts(lines, [])
         .where(F.col("object_id").isNotNull())

@@ -1,7 +1,8 @@
 """Evaluating a suite of checks against a frame, as a whole or group by group.
 
-Row checks, simple statistics and schema checks share one scan, however many there are. Checks that need value
-counts share one shuffle, and so do those that need sorted order. Each pass reads only the columns it uses.
+Checks that need the same kind of work share one pass, however many there are: a scan for plain conditions and
+statistics, a scan for those that search or parse text, a shuffle for value counts and one for sorted order. Each pass
+reads only the columns it uses. A single pass stays a lazy plan; several are run at once, side by side.
 """
 
 from collections import defaultdict
@@ -96,10 +97,8 @@ def _pass_for(measure: Measure) -> tuple:
             return (_count_values,)
         case Ranks():
             return (_find_ranks,)
-        case RowCondition(is_costly=True):
-            # Spark generates no code for a stage that parses JSON, which would slow every other check in it.
-            return _scan, "costly"
-    return (_scan,)
+    # Spark generates no code for a stage that parses JSON or aggregates text, which would slow all the other checks.
+    return _scan, measure.is_costly
 
 
 def _scan(frame: DataFrame, measures: Mapping[CheckId, Measure], groups: list[str]) -> DataFrame:

@@ -54,13 +54,21 @@ class ValueCounts:
         return CountedValues(first, F.col("frequency"), present=own & has_value, absent=own & ~has_value)
 
     def with_summary(self) -> DataFrame:
-        """``frame`` with each subject's ``distinct_count``, ``top_frequency`` and ``mode_count`` on all its rows."""
+        """``frame`` with a summary of each subject on all its rows.
+
+        That is its ``top_frequency``, the ``mode_count`` of values that reach it, and about how many bytes a list
+        would take of those values (``mode_bytes``) or of all its values (``distinct_bytes``).
+        """
         keys = [*self.by, "slot"]
         groups = [column_named(name) for name in keys]
         frequency = F.when(self.has_value, F.col("frequency")).alias("frequency")
-        spectrum = self.frame.groupBy(*groups, frequency).agg(F.count_if(self.has_value).alias("value_count"))
+        size = 16 + F.octet_length(F.concat_ws("", *self._holders.values()))
+        spectrum = self.frame.groupBy(*groups, frequency).agg(
+            F.count_if(self.has_value).alias("value_count"), F.sum(size).alias("bytes")
+        )
         summary = spectrum.groupBy(*groups).agg(
-            F.sum("value_count").alias("distinct_count"),
+            F.sum("bytes").alias("distinct_bytes"),
+            F.max_by("bytes", "frequency").alias("mode_bytes"),
             F.max("frequency").alias("top_frequency"),
             F.max_by("value_count", "frequency").alias("mode_count"),
         )

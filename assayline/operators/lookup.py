@@ -35,10 +35,14 @@ class Lookup:
     def is_empty(self) -> bool:
         return self.measures["rows"] == 0
 
+    @property
+    def is_small(self) -> bool:
+        limit = self.frame.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES))
+        return self.measures["bytes"] <= int(limit)
+
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows`` joined to the lookup by ``inner``, ``left``, ``left_semi`` or ``left_anti``."""
-        limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_BROADCAST_BYTES)))
-        if self.measures["bytes"] <= limit:
+        if self.is_small:
             return join_null_safe(rows, F.broadcast(self.frame), self.keys, how)
 
         key_hash = F.xxhash64(*map(column_named, self.keys))

@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayline.functions.expressions import column_named, sum_or_zero
+from assayline.functions.expressions import any_of, column_named, sum_or_zero
 from assayline.operators.lookup import Lookup, join_null_safe
 from assayline.session import materialize
 
@@ -23,8 +23,11 @@ def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str],
     groups = [column_named(key) for key in keys]
     ranged, parts = _ranges_with_offsets(frame.withColumns(amounts), groups, order, list(amounts))
     so_far = Window.partitionBy(*groups, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [(F.col(f"{name}_before") + F.sum(name).over(so_far)).alias(name) for name in amounts]
-    return join_null_safe(ranged, parts, [*keys, _RANGE]).select(*map(column_named, frame.columns), *totals)
+    totals = [(F.zeroifnull(f"{name}_before") + F.sum(name).over(so_far)).alias(name) for name in amounts]
+    # Only the first key of a range can have begun earlier, so at most one row per range has anything to carry in.
+    carried = parts.where(any_of(F.col(f"{name}_before") != 0 for name in amounts))
+    offset = join_null_safe(ranged, F.broadcast(carried), [*keys, _RANGE], "left")
+    return offset.select(*map(column_named, frame.columns), *totals)
 
 
 def order_statistics(frame: DataFrame, keys: Sequence[str], value: Column, positions: Sequence[Position]) -> DataFrame:

@@ -9,6 +9,7 @@ from assayline.checks.fields import NUMBER, CheckedTable
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
+_MIN_SKETCHING_TASKS = 4096
 
 
 def approx_cardinality(frame: DataFrame) -> DataFrame:
@@ -95,4 +96,6 @@ def _distinct_sketch(value: Column) -> Column:
 
 
 def _one_row_each(frame: DataFrame, entries: list[Column]) -> DataFrame:
-    return frame.agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    # One task merges the sketches of all the others, so their number must follow the cluster and not the input.
+    tasks = max(_MIN_SKETCHING_TASKS, frame.sparkSession.sparkContext.defaultParallelism)
+    return frame.coalesce(tasks).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

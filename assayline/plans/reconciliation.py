@@ -1,5 +1,6 @@
 """Reconciling collections with their warehouse copies, and logging the cells that differ."""
 
+import logging
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import datetime
@@ -13,13 +14,16 @@ from pyspark.sql import functions as F
 from assayline import schemas
 from assayline.errors import EmptySourceError, ReconcileError
 from assayline.functions.dates import as_utc, time_literal
-from assayline.operators.compare import Comparison
+from assayline.operators.compare import Comparison, row_texts
 from assayline.operators.comparison_reports import compare_changed
-from assayline.operators.mappings import ColumnMapping, load_mapping
+from assayline.operators.documents import parse_export
+from assayline.operators.mappings import load_mapping
 from assayline.session import side_by_side
 from assayline.sources.logs import Log, batch_name
 from assayline.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ReconcileReport:
@@ -51,16 +55,43 @@ class Reconciler:
     """Reconciles into one difference log. ``read_collection`` and ``read_table`` find the two sides by name.
 
     A call's differences are logged wholly or not at all. A call that has logged under a run time is not made again.
+    ``changed_field`` and ``changed_column`` tell an incremental run when a document or a row last changed.
     """
 
     mappings: DataFrame
     log: Log
     read_collection: Callable[[str], DataFrame]
     read_table: Callable[[str], DataFrame]
+    changed_field: str = "updatedAt"
+    changed_column: str = "loaded_at"
+
+    def run(
+        self, collection: str, target_table: str, run_time: datetime, since: datetime | None = None
+    ) -> ReconcileReport:
+        """Compare a collection, or only its keys that changed ``since`` a time.
+
+        Raises ``ReconcileError`` for missing or bad mappings and for an export without documents.
+        """
+        batch = batch_name(run_time, collection, target_table)
+        if self.log.has(batch):
+            return ReconcileReport(collection, target_table, "differences", self.log.read(batch).count())
 
-    def run(self, collection: str, target_table: str, run_time: datetime) -> ReconcileReport:
-        """Compare a whole collection. Raises ``ReconcileError`` for missing or bad mappings and for an empty export."""
-        return self._reconcile(collection, target_table, run_time, Comparison.of)
+        mapping = load_mapping(self.mappings, collection)
+        table = self.read_table(target_table)
+        mapping.require_columns(table.columns)
+        export = parse_export(self.read_collection(collection), mapping.fields, self.changed_field if since else None)
+        if not export.document_count:
+            raise EmptySourceError(f"the export holds no document of {collection}")
+        if since:
+            comparison = compare_changed(export.documents, table, mapping.columns, self.changed_column, since)
+        else:
+            comparison = Comparison(export.documents, row_texts(table, mapping.columns), mapping.columns)
+
+        count = self.log.append(batch, stamp(comparison.differences(), collection, run_time))
+        status = "differences" if count else "clean"
+        report = ReconcileReport(collection, target_table, status, count, export.unreadable_count)
+        logger.info("%s", report.message)
+        return report
 
     def run_all(self, calls: Iterable[tuple[str, str]], run_time: datetime) -> list[ReconcileReport]:
         """Reconcile several pairs of collection and table. A call that fails is reported and stops no other."""
@@ -71,18 +102,13 @@ class Reconciler:
             except ReconcileError as error:
                 return ReconcileReport(collection, target_table, error.status, error=str(error))
             except (PySparkException, Py4JJavaError, OSError) as error:
+                logger.exception("Reconciling %s with %s failed", collection, target_table)
                 return ReconcileReport(collection, target_table, ReconcileError.status, error=str(error))
 
         return side_by_side(self.log.spark, [partial(attempt, *call) for call in dict.fromkeys(calls)])
 
     def run_incremental(
-        self,
-        collection: str,
-        target_table: str,
-        run_time: datetime,
-        finished_runs: Log,
-        changed_field: str = "updatedAt",
-        changed_column: str = "loaded_at",
+        self, collection: str, target_table: str, run_time: datetime, finished_runs: Log
     ) -> ReconcileReport:
         """Compare only the keys that changed on either side since the last of the ``finished_runs``.
 
@@ -93,32 +119,10 @@ class Reconciler:
             & (F.col("target_table") == target_table)
             & (F.col("timestamp_checked") < time_literal(run_time))
         )
-        since = earlier.agg(F.max("timestamp_checked")).first()[0]
-        changed = partial(compare_changed, since=since, changed_field=changed_field, changed_column=changed_column)
-        report = self._reconcile(collection, target_table, run_time, changed if since else Comparison.of)
+        report = self.run(collection, target_table, run_time, since=earlier.agg(F.max("timestamp_checked")).first()[0])
         mark_finished(finished_runs, collection, target_table, run_time)
         return report
 
-    def _reconcile(
-        self,
-        collection: str,
-        target_table: str,
-        run_time: datetime,
-        compare: Callable[[DataFrame, DataFrame, ColumnMapping], Comparison],
-    ) -> ReconcileReport:
-        batch = batch_name(run_time, collection, target_table)
-        if self.log.has(batch):
-            return ReconcileReport(collection, target_table, "differences", self.log.read(batch).count())
-        mapping = load_mapping(self.mappings, collection)
-        table = self.read_table(target_table)
-        mapping.require_columns(table.columns)
-        comparison = compare(self.read_collection(collection), table, mapping)
-        if not comparison.document_count:
-            raise EmptySourceError(f"the export holds no document of {collection}")
-        count = self.log.append(batch, stamp(comparison.differences(), collection, run_time))
-        status = "differences" if count else "clean"
-        return ReconcileReport(collection, target_table, status, count, comparison.unreadable_count)
-
 
 def mark_finished(finished_runs: Log, collection: str, target_table: str, run_time: datetime) -> None:
     """Note that everything up to ``run_time`` has been compared, so that the next incremental run starts there."""

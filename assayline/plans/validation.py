@@ -1,6 +1,7 @@
 """Validating a catalog table against its stored rules, and logging the run."""
 
 import json
+import logging
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -18,6 +19,8 @@ from assayline.sources.catalog import TableLog, qualified
 from assayline.sources.logs import batch_name
 from assayline.sources.tables import literal_table
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ValidationReport:
@@ -92,7 +95,9 @@ class TableValidation:
         record = self.raw.read(batch).withColumn("table_name", F.lit(self.table.upper()))
         results = run_records.results(run_records.runs(record))
         self.clean.append(batch, results)
-        return ValidationReport(self.raw.name, self.clean.name, skipped, _outcomes(results, skipped))
+        report = ValidationReport(self.raw.name, self.clean.name, skipped, _outcomes(results, skipped))
+        logger.info("%s", report.message)
+        return report
 
     def record(self, run_time: datetime) -> dict[Rule, str]:
         """The first half of a run: evaluate the rules and append the raw record. Returns the skipped rules."""

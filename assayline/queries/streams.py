@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from assayline import schemas
 from assayline.queries.warehouse import COPIED_COLLECTIONS, RECIPIENT, REDEMPTION_CHECKS, RUN_TIME, Warehouse
 from assayline.sources.logs import Log
+from assayline.sources.tables import spread
 from assayline.streaming import appending, current
 from assayline.streaming.replay import replay
 
@@ -61,5 +62,5 @@ def stream_reconcile(spark: SparkSession, folder: str) -> DataFrame:
         appending.reconcile_arrivals(export, log, checkpoint, copies, warehouse.table("column_mappings"), RUN_TIME)
         return log
 
-    logged = replay(warehouse.table("collection_docs"), job).read()
+    logged = replay(spread(warehouse.table("collection_docs")), job).read()
     return logged.select("source", "object_id", "column_difference", "value_source", "value_target")

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,17 +20,41 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The default manager of streaming checkpoints starts several processes for each file that it renames on a local disk.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _CONCURRENT_JOBS = 8
 
 Result = TypeVar("Result")
 
 
-def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session(master: str | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("assayline").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if master and _is_local(master) else SETTINGS
+    builder = SparkSession.builder.appName("assayline").config(map={**defaults, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def accept_repeated_json_keys(spark: SparkSession) -> None:
     """Make variant parsing keep the last of a repeated key. By default it rejects the whole document."""
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -40,7 +65,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not _is_local(context.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="assayline-")
     if not context.getCheckpointDir():
@@ -73,3 +98,7 @@ def materialize_and_measure(frame: DataFrame, **measures: Column) -> tuple[DataF
     observation = Observation()
     stored = materialize(frame.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
+
+
+def _is_local(master: str) -> bool:
+    return master.partition("[")[0] == "local"

@@ -7,7 +7,8 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.operators.compare import DIFFERENCE, Comparison
+from assayline.operators.compare import DIFFERENCE
+from assayline.operators.comparison_reports import compare_few
 from assayline.operators.mappings import load_mapping
 from assayline.plans.flattening import catch_up
 from assayline.plans.reconciliation import stamp
@@ -30,7 +31,7 @@ def reconcile_arrivals(
     identity = ["source", *DIFFERENCE]
 
     def compare(batch: DataFrame, collection: str) -> DataFrame:
-        comparison = Comparison.of(collection_lines(batch, collection), copies[collection], routes[collection])
+        comparison = compare_few(collection_lines(batch, collection), copies[collection], routes[collection])
         return stamp(comparison.differences(), collection, run_time)
 
     def log_new_differences(batch: DataFrame, _: int) -> None:

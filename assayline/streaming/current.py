@@ -24,7 +24,7 @@ from assayline.streaming.runner import keep_current
 
 def update_alerts(differences: DataFrame, destination: str, checkpoint: str, recipient: str) -> KeyedLog:
     """One alert per logged run. Its count grows if more of the run's rows arrive."""
-    return _maintain(with_message(logged_runs(differences), recipient), RUN, destination, checkpoint)
+    return _maintain(with_message(logged_runs(differences), recipient), RUN, destination, checkpoint, many_keys=False)
 
 
 def update_cell_register(differences: DataFrame, destination: str, checkpoint: str) -> KeyedLog:
@@ -48,7 +48,7 @@ def update_daily_results(
             raise RuleError(f"{checks[name]!r} needs all rows at once, so it cannot follow a stream")
     results = evaluate_measures(table, measures, by=["_day"])
     named = results.withColumnsRenamed({"_day": "day", "check_id": "check_name"})
-    return _maintain(named, ["day", "check_name"], destination, checkpoint)
+    return _maintain(named, ["day", "check_name"], destination, checkpoint, many_keys=False)
 
 
 def update_duplicate_keys(rows: DataFrame, destination: str, checkpoint: str, key: str, time_column: str) -> KeyedLog:
@@ -61,7 +61,9 @@ def update_duplicate_keys(rows: DataFrame, destination: str, checkpoint: str, ke
     return _maintain(keys.where(F.col("copies") > 1), [key], destination, checkpoint)
 
 
-def _maintain(aggregate: DataFrame, keys: Sequence[str], destination: str, checkpoint: str) -> KeyedLog:
+def _maintain(
+    aggregate: DataFrame, keys: Sequence[str], destination: str, checkpoint: str, many_keys: bool = True
+) -> KeyedLog:
     table = KeyedLog(aggregate.sparkSession, destination, aggregate.schema, keys)
-    keep_current(aggregate, table, checkpoint)
+    keep_current(aggregate, table, checkpoint, many_keys)
     return table

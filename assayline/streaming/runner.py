@@ -4,10 +4,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from assayline.session import accept_repeated_json_keys
+from assayline.session import accept_repeated_json_keys, settings
 from assayline.sources.folders import Folder
 from assayline.sources.logs import KeyedLog
 
+# Spark keeps a stream's state on the heap by default, which cannot hold one entry for each key of a large table.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
     """Give ``handle`` each batch that ``checkpoint`` has not seen. After a stop it may get the last one again."""
@@ -17,11 +25,12 @@ def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int],
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def keep_current(aggregate: DataFrame, table: KeyedLog, checkpoint: str) -> None:
+def keep_current(aggregate: DataFrame, table: KeyedLog, checkpoint: str, many_keys: bool) -> None:
     """Upsert into ``table`` the rows of a streaming aggregate that each batch changes.
 
     There is no watermark, so a row counts however late it is. The batch numbers are the table's versions, so the table
-    and the checkpoint belong together: to start over, take a new one of each.
+    and the checkpoint belong together: to start over, take a new one of each. ``many_keys`` says that the number of
+    keys grows with the number of rows.
     """
     if not table.is_empty() and not (Folder(aggregate.sparkSession, checkpoint) / "offsets").exists():
         raise ValueError(f"the table already has rows, but {checkpoint} is not the checkpoint that wrote them")
@@ -33,4 +42,5 @@ def keep_current(aggregate: DataFrame, table: KeyedLog, checkpoint: str) -> None
         else:
             table.upsert(batch_id, changed)
 
-    drain(aggregate, checkpoint, upsert, mode="update")
+    with settings(aggregate.sparkSession, _STATE_ON_DISK if many_keys else {}):
+        drain(aggregate, checkpoint, upsert, mode="update")

@@ -3,9 +3,8 @@ import uuid
 
 import pytest
 
-from assayline.session import build_session
+from assayline.session import build_session, settings
 from assayline.sources.catalog import create_namespace
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")

@@ -7,8 +7,9 @@ import pytest
 
 from assayline import CATALOGUE, Check, RuleError, evaluate
 from assayline.checks.distribution import LISTING_SETTING
+from assayline.session import settings
 from tests import brute_force
-from tests.support import assert_rows, settings, table
+from tests.support import assert_rows, table
 
 NAN = float("nan")
 LAYOUT = (

@@ -14,8 +14,9 @@ from assayline.functions.json_schema import matches_schema
 from assayline.functions.json_text import compact_json, is_json, strict_json
 from assayline.functions.patterns import contains_pattern
 from assayline.functions.text import from_text_form, text_form, values_equivalent
+from assayline.session import settings
 from tests import brute_force
-from tests.support import apply, settings
+from tests.support import apply
 
 TEXT_FORMS = {
     "boolean": {True: "True", False: "False"},

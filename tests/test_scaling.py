@@ -11,8 +11,9 @@ from assayline import Check, evaluate
 from assayline.operators.lookup import BROADCAST_SETTING, Lookup
 from assayline.operators.ordering import order_breaks, order_statistics, running_totals
 from assayline.queries.warehouse import REDEMPTION_CHECKS, Warehouse
+from assayline.session import settings
 from assayline.sources.tables import spread
-from tests.support import assert_rows, settings, table
+from tests.support import assert_rows, table
 
 
 def plan_of(frame, capsys) -> str:
