@@ -21,7 +21,8 @@ _DEFAULT_LISTED_BYTES = 16 << 20
 
 def _bounded(field: Field, statistic: Column, data_type: T.DataType, bounds: Bounds) -> Aggregate:
     missing_count = F.count_if(field.value.isNull())
-    return Aggregate(Outcome(bounds.hold(statistic, data_type), missing_count, observed=statistic), field.family == TEXT)
+    outcome = Outcome(bounds.hold(statistic, data_type), missing_count, observed=statistic)
+    return Aggregate(outcome, is_costly=field.family == TEXT)
 
 
 @check
@@ -57,7 +58,9 @@ def expect_column_mean_to_be_between(table, column, min_value=None, max_value=No
 
 
 @check
-def expect_column_stdev_to_be_between(table, column, min_value=None, max_value=None, strict_min=False, strict_max=False):
+def expect_column_stdev_to_be_between(
+    table, column, min_value=None, max_value=None, strict_min=False, strict_max=False
+):
     """The deviation is the sample one, which divides by n - 1."""
     field = table.field(column).require(NUMBER)
     bounds = Bounds(NUMBER, min_value, max_value, strict_min, strict_max)
@@ -65,7 +68,9 @@ def expect_column_stdev_to_be_between(table, column, min_value=None, max_value=N
 
 
 @check
-def expect_column_median_to_be_between(table, column, min_value=None, max_value=None, strict_min=False, strict_max=False):
+def expect_column_median_to_be_between(
+    table, column, min_value=None, max_value=None, strict_min=False, strict_max=False
+):
     """The exact median: the middle value, or the mean of the two middle ones."""
     bounds = Bounds(NUMBER, min_value, max_value, strict_min, strict_max)
 

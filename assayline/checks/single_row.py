@@ -47,7 +47,9 @@ def expect_column_values_to_not_be_in_set(table, column, value_set):
 
 
 @check
-def expect_column_values_to_be_between(table, column, min_value=None, max_value=None, strict_min=False, strict_max=False):
+def expect_column_values_to_be_between(
+    table, column, min_value=None, max_value=None, strict_min=False, strict_max=False
+):
     field = table.field(column)
     bounds = Bounds(field.family, min_value, max_value, strict_min, strict_max)
     return RowCondition([field], bounds.hold(field.value, field.data_type))

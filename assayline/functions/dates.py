@@ -47,7 +47,12 @@ _CALENDAR_CASES = [
     {},
     {"d": "29|30", **_month_codes([1, *range(3, 13)])},
     {"d": "31", **_month_codes([1, 3, 5, 7, 8, 10, 12])},
-    {"d": "29", "j": "366", "Y": f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00", "y": f"00|{_MULTIPLE_OF_FOUR}"},
+    {
+        "d": "29",
+        "j": "366",
+        "Y": f"[0-9]{{2}}{_MULTIPLE_OF_FOUR}|{_MULTIPLE_OF_FOUR}00",
+        "y": f"00|{_MULTIPLE_OF_FOUR}",
+    },
 ]
 
 # The forms that count as a date when a rule names no format. A lookahead demands two digits where one is ambiguous.

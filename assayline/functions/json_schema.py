@@ -88,7 +88,8 @@ def _matches_as(variant: Column, json_type: str, schema: dict) -> Column:
             conditions.append(value % 1 == 0)
         for constants in _choices(schema, json_type):
             if base_type in ("string", "number"):
-                conditions.append(value.isin([item if base_type == "string" else float(str(item)) for item in constants]))
+                scalars = constants if base_type == "string" else [float(str(item)) for item in constants]
+                conditions.append(value.isin(scalars))
             else:
                 spellings = (F.to_json(F.parse_json(F.lit(json.dumps(item)))) for item in constants)
                 conditions.append(F.to_json(variant).isin(*spellings))

@@ -88,7 +88,7 @@ def plain_decimal(scientific: Column) -> Column:
 
 
 def respell_scientific(json: Column, respell: Callable[[Column], Column]) -> Column:
-    """Apply ``respell`` to each number in scientific notation within JSON that Spark wrote. Strings stay as they are."""
+    """Apply ``respell`` to each number in scientific notation within JSON that Spark wrote, but not inside strings."""
 
     def rewrite(text: Column) -> Column:
         tokens = F.transform(

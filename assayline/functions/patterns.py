@@ -82,7 +82,8 @@ def _translate(compiled: re.Pattern) -> str:
             case "escape":
                 return escape(match.group())
             case "members":
-                return "[" + match["negated"] + re.sub(rf"(?s){_ESCAPE}|[\[\]&# ]", class_member, match["members"]) + "]"
+                members = re.sub(rf"(?s){_ESCAPE}|[\[\]&# ]", class_member, match["members"])
+                return f"[{match['negated']}{members}]"
             case "group":
                 return "("
             case "same_as":

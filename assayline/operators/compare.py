@@ -80,7 +80,8 @@ class Comparison:
             .otherwise("different")
         )
         cells = self._paired_cells(self._ordinary_pairs()).withColumn("class", agreement_class)
-        tallies = cells.select(*CELL, *((F.col("class") == name).cast("bigint").alias(name) for name in AGREEMENT_CLASSES))
+        counts = [(F.col("class") == name).cast("bigint").alias(name) for name in AGREEMENT_CLASSES]
+        tallies = cells.select(*CELL, *counts)
         return tallies if self._crowded.is_empty else tallies.union(_count_agreement(self._crowded_texts()))
 
     def differing_columns(self) -> DataFrame:
@@ -127,7 +128,9 @@ def key_coverage(lines: DataFrame, table: DataFrame) -> DataFrame:
 def _side_counts(documents: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     both = documents.select(*keys, F.lit(True).alias("is_source")).union(rows.select(*keys, F.lit(False)))
     is_source = F.col("is_source")
-    return both.groupBy(*keys).agg(F.count_if(is_source).alias("source_count"), F.count_if(~is_source).alias("target_count"))
+    return both.groupBy(*keys).agg(
+        F.count_if(is_source).alias("source_count"), F.count_if(~is_source).alias("target_count")
+    )
 
 
 def _text_combinations(texts: DataFrame) -> DataFrame:

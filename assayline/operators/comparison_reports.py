@@ -52,7 +52,8 @@ def sampled_rates(lines: DataFrame, table: DataFrame, mapping: ColumnMapping, fr
         F.struct(F.lit(column).alias("target_column"), F.count_if(F.array_contains("differing", column)).alias("keys"))
         for column in mapping.columns
     ]
-    totals = comparison.differing_columns().agg(F.count("*").alias("sampled_keys"), F.array(*differing).alias("columns"))
+    paired = comparison.differing_columns()
+    totals = paired.agg(F.count("*").alias("sampled_keys"), F.array(*differing).alias("columns"))
     return totals.select("sampled_keys", F.inline("columns")).select(
         "target_column",
         "sampled_keys",

@@ -76,7 +76,8 @@ def value_patterns(log: DataFrame) -> DataFrame:
         .groupBy(*column, _cause(F.col("value_source"), F.col("value_target")).alias("cause"))
         .agg(F.count("*").alias("difference_count"), F.count_distinct("object_id").alias("object_count"))
     )
-    return causes.withColumn("share", F.col("difference_count") / F.sum("difference_count").over(Window.partitionBy(*column)))
+    column_total = F.sum("difference_count").over(Window.partitionBy(*column))
+    return causes.withColumn("share", F.col("difference_count") / column_total)
 
 
 def cell_register(log: DataFrame) -> DataFrame:

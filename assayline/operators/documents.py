@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.documents import field_text, field_time, object_entries, read_fields, true_types
 from assayline.functions.expressions import computed_once, let
-from assayline.functions.json_text import is_json, members, strict_json
+from assayline.functions.json_text import members, strict_json
 from assayline.operators.lookup import Lookup
 from assayline.session import materialize, materialize_and_measure
 

@@ -16,7 +16,7 @@ from assayline.operators.ordering import order_breaks
 
 
 def with_failed_checks(frame: DataFrame, checks: Mapping[str, Check]) -> DataFrame:
-    """Every row unchanged, with ``failed_checks``, the sorted names of the row checks it fails, and ``failed_count``."""
+    """Every row unchanged, with the sorted names of its ``failed_checks`` and their ``failed_count``."""
     checked, measures = _bind_row_checks(frame, checks)
     rows, names = checked, []
     for index, (name, measure) in enumerate(sorted(measures.items())):
@@ -45,7 +45,9 @@ def top_unexpected_values(frame: DataFrame, checks: Mapping[str, Check], limit:
         unique = isinstance(measure, Uniqueness)
         is_suspect = any_of(field.value.isNotNull() for field in measure.fields) if unique else measure.fails
         value = F.concat_ws(", ", *(field.as_text() for field in measure.fields))
-        suspect = F.struct(F.lit(name).alias("check_name"), value.alias("unexpected_value"), F.lit(unique).alias("unique"))
+        suspect = F.struct(
+            F.lit(name).alias("check_name"), value.alias("unexpected_value"), F.lit(unique).alias("unique")
+        )
         suspects.append(F.when(is_suspect, suspect))
     offenders = (
         rows.select(F.inline(F.array(*suspects)))

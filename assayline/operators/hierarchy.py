@@ -43,7 +43,7 @@ def ancestry(table: DataFrame, key: str, parent: str) -> DataFrame:
 
 def _extend(open_paths: DataFrame, known: Lookup) -> DataFrame:
     """Continue each path with the known path of the node at its end."""
-    heads = open_paths.select(F.col("node").alias("start"), F.col("end_id").alias("node"), F.col("depth").alias("walked"))
+    heads = open_paths.select("node", "end_id", "depth").toDF("start", "node", "walked")
     return known.join(heads, "left").select(
         F.col("start").alias("node"),
         F.when(F.col("depth").isNull(), "dangling").otherwise(F.col("status")).alias("status"),

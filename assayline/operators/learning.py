@@ -118,7 +118,9 @@ def forecast_row_counts(raw: DataFrame, cutoff: datetime, min_runs: int = 5, tol
     )
     is_training = F.col("run_time") < time_literal(cutoff)
     models = _fit_growth(history.where(is_training)).where(F.col("training_runs") >= min_runs)
-    expected = F.exp(F.greatest(F.lit(-700.0), F.least(F.col("intercept") + F.col("slope") * F.col("day"), F.lit(700.0))))
+    level = F.col("intercept") + F.col("slope") * F.col("day")
+    # However far ahead a run lies, its forecast must stay a positive, finite double.
+    expected = F.exp(F.greatest(F.lit(-700.0), F.least(level, F.lit(700.0))))
     return (
         Lookup(models, ["table_name"])
         .join(history.where(~is_training))
@@ -130,7 +132,8 @@ def forecast_row_counts(raw: DataFrame, cutoff: datetime, min_runs: int = 5, tol
 def _fit_growth(training: DataFrame) -> DataFrame:
     middle = order_statistics(training, ["table_name"], F.col("level"), [lambda count: F.floor(count / 2)])
     medians = middle.select("table_name", F.col("row_count").alias("training_runs"), F.col("values")[0].alias("median"))
-    usual = Lookup(medians, ["table_name"]).join(training).where(F.abs(F.col("level") - F.col("median")) <= F.ln(F.lit(1.5)))
+    is_usual = F.abs(F.col("level") - F.col("median")) <= F.ln(F.lit(1.5))
+    usual = Lookup(medians, ["table_name"]).join(training).where(is_usual)
 
     def mean(term: Column) -> Column:
         # Sums of decimals do not depend on the order of the rows, so every rerun fits the very same line.
@@ -154,10 +157,12 @@ def propose_mappings(lines: DataFrame, table: DataFrame, columns: Sequence[str])
     is_document = F.col("names").isNull()
     fields = (
         shallow_fields(lines)
-        .groupBy(KEY, "names", F.when(is_document, "").otherwise(canonical_text(F.col("text"))).alias("text"))
+        .groupBy(KEY, "names", canonical_text(F.col("text")).alias("text"))
         .agg(F.count("*").alias("documents"))
+        .withColumn("is_support", is_document)
     )
-    named = F.arrays_zip(F.lit([column.upper() for column in columns]).alias("target_column"), F.col("texts").alias("text"))
+    targets = [column.upper() for column in columns]
+    named = F.arrays_zip(F.lit(targets).alias("target_column"), F.col("texts").alias("text"))
     cells = (
         row_texts(table, columns)
         .select(KEY, F.inline(named))
@@ -166,14 +171,16 @@ def propose_mappings(lines: DataFrame, table: DataFrame, columns: Sequence[str])
         .withColumn("text", F.explode(F.array("text", F.lit(""))))
         .groupBy(KEY, "target_column", "text")
         .agg(F.count("*").alias("rows"))
+        .withColumn("is_support", F.col("text") == "")
     )
     agreements = (
-        fields.join(cells, [KEY, "text"])
+        fields.join(cells, [KEY, "text", "is_support"])
         .groupBy("target_column", "names")
-        .agg(sum_or_zero(F.when(is_document | (F.col("text") != ""), F.col("documents") * F.col("rows"))).alias("pairs"))
+        .agg(F.sum(F.col("documents") * F.col("rows")).alias("pairs"))
     )
-    every_column = literal_table(table.sparkSession, [[column.upper()] for column in columns], "target_column string")
-    best = F.min(F.when(~is_document, F.struct((-F.col("pairs")).alias("loss"), F.array_join("names", ".").alias("path"))))
+    every_column = literal_table(table.sparkSession, [[target] for target in targets], "target_column string")
+    candidate = F.struct((-F.col("pairs")).alias("loss"), F.array_join("names", ".").alias("path"))
+    best = F.min(F.when(~is_document, candidate))
     return (
         agreements.unionByName(every_column, allowMissingColumns=True)
         .groupBy("target_column")

@@ -52,7 +52,11 @@ def order_statistics(frame: DataFrame, keys: Sequence[str], value: Column, posit
     return (
         candidates.withColumn("_reached", start + F.sum("_values").over(so_far))
         .groupBy(*groups)
-        .agg(F.max("_rows_total").alias("row_count"), F.max(total).alias("value_count"), F.array(*found).alias("values"))
+        .agg(
+            F.max("_rows_total").alias("row_count"),
+            F.max(total).alias("value_count"),
+            F.array(*found).alias("values"),
+        )
     )
 
 

@@ -100,7 +100,8 @@ def rule_status(raw: DataFrame) -> DataFrame:
 def rule_stability(raw: DataFrame) -> DataFrame:
     """How often each rule failed, how often its verdict flipped, and its longest and current failing streak."""
     failed = F.col("failed")
-    verdicts = rule_results(raw).groupBy(*RULE_KEY, *_RUN_ORDER).agg(F.bool_or(~F.col("success_status")).alias("failed"))
+    any_failure = F.bool_or(~F.col("success_status"))
+    verdicts = rule_results(raw).groupBy(*RULE_KEY, *_RUN_ORDER).agg(any_failure.alias("failed"))
     # Runs with the same number of passes so far are one pass and the failing streak after it.
     stretches = (
         running_totals(verdicts, RULE_KEY, _RUN_ORDER, passes=(~failed).cast("int"))

@@ -26,7 +26,8 @@ CLEAN_COLUMNS = ["expectation_type", "runtime", "expectation_config", "observed_
 # The parts of a result that are read: all that matter, or only its verdict.
 _RESULT = (
     "struct<success: variant, expectation_config: struct<expectation_type: string, kwargs: variant>, "
-    "result: struct<observed_value: variant, unexpected_count: bigint>, meta: struct<rule_id: int, column_name: string>>"
+    "result: struct<observed_value: variant, unexpected_count: bigint>, "
+    "meta: struct<rule_id: int, column_name: string>>"
 )
 _VERDICT = "struct<success: variant>"
 

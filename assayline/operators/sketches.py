@@ -19,11 +19,15 @@ def approx_cardinality(frame: DataFrame) -> DataFrame:
         F.struct(
             F.lit(field.name).alias("column_name"),
             F.count(field.value).alias("value_count"),
-            F.least(F.hll_sketch_estimate(_distinct_sketch(field.value)), F.count(field.value)).alias("distinct_estimate"),
+            F.hll_sketch_estimate(_distinct_sketch(field.value)).alias("distinct_estimate"),
         )
         for field in table.fields(table.names)
     ]
-    return _one_row_each(table.frame, entries).withColumn("proportion_estimate", F.try_divide("distinct_estimate", "value_count"))
+    return (
+        _one_row_each(table.frame, entries)
+        .withColumn("distinct_estimate", F.least("distinct_estimate", "value_count"))
+        .withColumn("proportion_estimate", F.try_divide("distinct_estimate", "value_count"))
+    )
 
 
 def approx_quantiles(
@@ -62,7 +66,8 @@ def approx_frequent_values(frame: DataFrame, columns: Sequence[str], share: floa
     return (
         _one_row_each(table.frame, entries)
         .select("column_name", "value_count", F.inline("top").alias("frequent_value", "frequency_estimate"))
-        .where(F.col("frequent_value").isNotNull() & (F.col("frequency_estimate") >= 0.75 * share * F.col("value_count")))
+        .where(F.col("frequent_value").isNotNull())
+        .where(F.col("frequency_estimate") >= 0.75 * share * F.col("value_count"))
         .select("column_name", "frequent_value", "value_count", "frequency_estimate")
     )
 

@@ -10,7 +10,9 @@ from assayline.operators.run_records import RUN_KEY, flatten, flatten_all
 from assayline.sources.logs import Log, unique_batch_name
 
 
-def flatten_run(raw: DataFrame, destination: Log, which: Literal["latest", "first"] = "latest", batch: str | None = None) -> int:
+def flatten_run(
+    raw: DataFrame, destination: Log, which: Literal["latest", "first"] = "latest", batch: str | None = None
+) -> int:
     """Append the results of each table's latest or first run, and return the number of rows.
 
     A raw log without a ``table_name`` is that of a single table. Every call appends, unless it repeats a ``batch``.

@@ -70,7 +70,8 @@ def complete_mappings(
 ) -> DataFrame:
     """Look for the field behind each column that no mapping targets, and store the convincing finds as mappings."""
     names = [name.upper() for name in table.columns if name.lower() != KEY]
-    targets = mappings.dropna().where(F.col("collection_name") == collection).select(F.upper("target_column").alias("name"))
+    own = mappings.dropna().where(F.col("collection_name") == collection)
+    targets = own.select(F.upper("target_column").alias("name"))
     mapped = {row.name for row in targets.where(F.col("name").isin(names)).distinct().collect()}
     found = learning.propose_mappings(lines, table, [name for name in names if name not in mapped])
     found = materialize(found.select(F.lit(collection).alias("collection_name"), "*"))

@@ -45,7 +45,8 @@ WITH unexpected(check_name, unexpected_value) AS (
     SELECT 'channel_in_set', channel FROM redemptions WHERE channel NOT IN {CHANNELS}
     UNION ALL SELECT 'quantity_in_range', quantity::VARCHAR FROM redemptions WHERE quantity NOT BETWEEN 1 AND 10
     UNION ALL (
-        SELECT 'voucher_unique', voucher_id FROM redemptions QUALIFY count(voucher_id) OVER (PARTITION BY voucher_id) > 1))
+        SELECT 'voucher_unique', voucher_id FROM redemptions
+        QUALIFY count(voucher_id) OVER (PARTITION BY voucher_id) > 1))
 SELECT check_name, row_number() OVER (PARTITION BY check_name ORDER BY count(*) DESC, unexpected_value)::INT AS rank,
     unexpected_value, count(*) AS frequency, count(*) / sum(count(*)) OVER (PARTITION BY check_name) AS share
 FROM unexpected GROUP BY check_name, unexpected_value QUALIFY rank <= 20
@@ -85,7 +86,8 @@ FROM trimmed QUALIFY cuts = max(cuts) OVER (PARTITION BY currency)
 """
 
 TAXONOMY_ANCESTRY = """
-WITH RECURSIVE nodes AS (SELECT object_id, min(parent_id) AS parent FROM taxonomies WHERE object_id IS NOT NULL GROUP BY 1),
+WITH RECURSIVE nodes AS (
+    SELECT object_id, min(parent_id) AS parent FROM taxonomies WHERE object_id IS NOT NULL GROUP BY object_id),
 reached(object_id, status, end_id, depth) AS (
     SELECT object_id, if(parent IS NULL, 'rooted', 'dangling'), coalesce(parent, object_id), (parent IS NOT NULL)::INT
     FROM nodes WHERE parent IS NULL OR parent NOT IN (SELECT object_id FROM nodes)

@@ -37,7 +37,8 @@ SELECT * FROM difference_log QUALIFY timestamp_checked = max(timestamp_checked)
 
 ALERT_HISTORY = f"""
 WITH windows AS (
-    SELECT source, scheduled_time, lag(scheduled_time) OVER (PARTITION BY source ORDER BY scheduled_time) AS window_start
+    SELECT source, scheduled_time,
+        lag(scheduled_time) OVER (PARTITION BY source ORDER BY scheduled_time) AS window_start
     FROM alert_evaluations WHERE succeeded)
 SELECT windows.*, count(timestamp_checked) AS runs_in_window, count(timestamp_checked) > 0 AS fired,
     max(timestamp_checked) AS latest_checked, arg_max(difference_count, timestamp_checked) AS difference_count

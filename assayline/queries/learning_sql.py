@@ -24,7 +24,8 @@ FROM shares JOIN weights USING (bin) GROUP BY day
 LEARN_COLUMN_MAPPINGS = f"""
 WITH {PAIRS},
 top_level AS (
-    SELECT source, object_id, unnest(json_keys(body)) AS field_path, unnest(json_extract(body, '$.*')) AS child FROM docs),
+    SELECT source, object_id, unnest(json_keys(body)) AS field_path, unnest(json_extract(body, '$.*')) AS child
+    FROM docs),
 candidates AS (
     SELECT source, object_id, field_path, {normalized(field_text("child"))} AS spelled
     FROM (
@@ -39,7 +40,8 @@ unmapped AS (
 filled AS (
     SELECT source, object_id, target_column, {normalized("cells[target_column]")} AS spelled
     FROM copies JOIN unmapped USING (source) WHERE spelled NOT IN {NULL_LIKE}),
-supported AS (SELECT source, target_column, count(*) AS pairs FROM filled JOIN docs USING (source, object_id) GROUP BY ALL),
+supported AS (
+    SELECT source, target_column, count(*) AS pairs FROM filled JOIN docs USING (source, object_id) GROUP BY ALL),
 best AS (
     SELECT source, target_column, field_path, count(*) AS agreements
     FROM filled JOIN candidates USING (source, object_id, spelled) GROUP BY source, target_column, field_path

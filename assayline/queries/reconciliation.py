@@ -63,7 +63,8 @@ def reconcile_daily_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Make all of a day's reconciliations into one log, and report how each ended."""
     reports = Warehouse(spark, folder).new_reconciler().run_all(_DAILY_CALLS, RUN_TIME)
     rows = [(report.collection, report.target_table, report.status, report.difference_count) for report in reports]
-    return literal_table(spark, rows, "collection_name string, target_table string, status string, difference_count bigint")
+    layout = "collection_name string, target_table string, status string, difference_count bigint"
+    return literal_table(spark, rows, layout)
 
 
 def reconcile_incremental(spark: SparkSession, folder: str) -> DataFrame:

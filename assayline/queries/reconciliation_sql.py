@@ -158,7 +158,8 @@ fields(source, field_path, json_type, body) AS (
     FROM (
         SELECT source, field_path, unnest(json_keys(body)) AS name, unnest(json_extract(body, '$.*')) AS child
         FROM fields WHERE json_type = 'object'))
-SELECT source AS collection_name, field_path, json_type, count(*) AS document_count, count(*) / any_value(total) AS share,
+SELECT source AS collection_name, field_path, json_type, count(*) AS document_count,
+    count(*) / any_value(total) AS share,
     (source, field_path) IN (SELECT (source, source_column) FROM mappings) AS is_mapped
 FROM fields JOIN (SELECT source, count(*) AS total FROM docs GROUP BY source) USING (source)
 WHERE field_path IS NOT NULL GROUP BY source, field_path, json_type

@@ -21,7 +21,7 @@ def _unique(rows: str, columns: str) -> tuple[str, str, str]:
 
 
 def _monotonic(column: str, operator: str) -> tuple[str, str, str]:
-    rows = f"(SELECT redemption_id, CASE WHEN redemption_id IS NOT NULL THEN {column} END AS checked FROM {REDEMPTIONS})"
+    rows = f"(SELECT redemption_id, if(redemption_id IS NULL, NULL, {column}) AS checked FROM {REDEMPTIONS})"
     direction = "ASC" if operator.startswith(">") else "DESC"
     previous = f"lag(checked) OVER (PARTITION BY checked IS NULL ORDER BY redemption_id, checked {direction})"
     return rows, "checked", f"coalesce(checked {operator} {previous}, true)"
@@ -155,7 +155,11 @@ CHECK_PAIR_SET = _count_failures(
 )
 
 CHECK_MULTICOLUMN_SUM = _count_failures(
-    (REDEMPTIONS, "tenant_share agent_share platform_share", "list_sum([tenant_share, agent_share, platform_share]) = 100"),
+    (
+        REDEMPTIONS,
+        "tenant_share agent_share platform_share",
+        "list_sum([tenant_share, agent_share, platform_share]) = 100",
+    ),
     (REDEMPTIONS, "tenant_share platform_share", "list_sum([tenant_share, platform_share]) = 100"),
 )
 

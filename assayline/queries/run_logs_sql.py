@@ -94,6 +94,7 @@ days AS (
         UNION ALL BY NAME
         SELECT timestamp_checked::DATE AS day, source FROM difference_log)
     GROUP BY day)
-SELECT *, sum(result_count - failed_results) OVER seven_days / nullif(sum(result_count) OVER seven_days, 0) AS pass_rate_7d
+SELECT *,
+    sum(result_count - failed_results) OVER seven_days / nullif(sum(result_count) OVER seven_days, 0) AS pass_rate_7d
 FROM days WINDOW seven_days AS (ORDER BY day RANGE INTERVAL 6 DAYS PRECEDING)
 """

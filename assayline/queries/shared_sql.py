@@ -107,7 +107,8 @@ docs AS MATERIALIZED (
 copies AS MATERIALIZED (
     SELECT 'vouchers' AS source, coalesce(object_id, 'None') AS object_id, loaded_at, MAP {{
         'TENANT_ID': tenant_id::VARCHAR, 'CODE': code, 'STATUS': status, 'QUANTITY': quantity::VARCHAR,
-        'FACE_VALUE': face_value::VARCHAR, 'IS_ACTIVE': CASE is_active WHEN true THEN 'True' WHEN false THEN 'False' END,
+        'FACE_VALUE': face_value::VARCHAR,
+        'IS_ACTIVE': CASE is_active WHEN true THEN 'True' WHEN false THEN 'False' END,
         'EXPIRES_AT': {time_text("expires_at")}, 'OWNER_EMAIL': owner_email, 'OWNER_KIND': owner_kind,
         'TAXONOMY_ID': taxonomy_id, 'TAGS': to_json(tags)::VARCHAR, 'NOTE': note,
         'LOADED_AT': {time_text("loaded_at")}}} AS cells

@@ -11,7 +11,7 @@ from assayline.operators.profile import most_common_values
 from assayline.queries.warehouse import CHANNELS, Warehouse, union_all
 
 _CURRENCIES = ["BRL", "EUR", "JPY", "MXN", "USD"]
-_TAXONOMY_COLUMNS = ["OBJECT_ID", "PARENT_ID", "TITLE", "SLUG", "SORT_RANK", "WEIGHT", "VALID_FROM", "STYLE", "LOADED_AT"]
+_TAXONOMY_COLUMNS = "OBJECT_ID PARENT_ID TITLE SLUG SORT_RANK WEIGHT VALID_FROM STYLE LOADED_AT".split()
 _QUANTILE_RANGES = {0.0: [None, 5], 0.25: [10, 25], 0.5: [20, 40], 0.75: [35, None], 1.0: [100, None]}
 
 

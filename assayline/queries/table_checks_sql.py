@@ -56,9 +56,10 @@ WITH sorted AS (
 observed AS (
     SELECT column_name, share::DOUBLE AS quantile,
         list_sort(numbers)[round_even(share::DOUBLE * (list_count(numbers) - 1), 0)::BIGINT + 1] AS observed_value,
-        coalesce(observed_value BETWEEN coalesce(low, observed_value) AND coalesce(high, observed_value), false) AS in_range
+        observed_value IS NOT NULL AND (observed_value BETWEEN low AND high) IS NOT FALSE AS in_range
     FROM sorted,
-        (VALUES (0, NULL, 5), (0.25, 10, 25), (0.5, 20, 40), (0.75, 35, NULL), (1, 100, NULL)) AS ranges(share, low, high))
+        (VALUES (0, NULL, 5), (0.25, 10, 25), (0.5, 20, 40), (0.75, 35, NULL), (1, 100, NULL))
+            AS ranges(share, low, high))
 SELECT *, bool_and(in_range) OVER (PARTITION BY column_name) AS success FROM observed
 """
 
@@ -117,7 +118,7 @@ def _bin_divergence(column: str, edges: list[float], weights_with_tails: list[fl
 
 CHECK_KL_CATEGORIES = _numbered(
     _category_divergence("currency", {"BRL": 0.2, "EUR": 0.3, "JPY": 0.05, "MXN": 0.1, "USD": 0.35}, 0.05),
-    _category_divergence("currency", {"BRL": 0.18, "EUR": 0.18, "JPY": 0.18, "MXN": 0.18, "USD": 0.18, "XTS": 0.1}, 0.1),
+    _category_divergence("currency", dict.fromkeys(["BRL", "EUR", "JPY", "MXN", "USD"], 0.18) | {"XTS": 0.1}, 0.1),
     _category_divergence("channel", {"web": 0.45, "app": 0.3, "store": 0.2, "phone": 0.05}, 0.1),
 )
 
@@ -163,7 +164,7 @@ def _names(table: str, demand: str, observed: str = "to_json(found)") -> str:
     FROM (SELECT list(upper(column_name)) AS found FROM (DESCRIBE {table}))"""
 
 
-_TAXONOMY_COLUMNS = ["OBJECT_ID", "PARENT_ID", "TITLE", "SLUG", "SORT_RANK", "WEIGHT", "VALID_FROM", "STYLE", "LOADED_AT"]
+_TAXONOMY_COLUMNS = "OBJECT_ID PARENT_ID TITLE SLUG SORT_RANK WEIGHT VALID_FROM STYLE LOADED_AT".split()
 CHECK_COLUMN_NAMES = _numbered(
     _names("taxonomies", f"found = {_TAXONOMY_COLUMNS}"),
     _names("taxonomies", f"found = {_TAXONOMY_COLUMNS[::-1]}"),

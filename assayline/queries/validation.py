@@ -50,7 +50,7 @@ def validate_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     return (
         run_history.run_statistics(raw)
         .join(clean_rows, ["table_name", "run_time"], "left")
-        .select("table_name", "run_time", "run_status", "evaluated", "successful", "unsuccessful", "success_percent", "clean_rows")
+        .drop("run_id", "success", "matches_status")
         .fillna(0, ["clean_rows"])
     )
 
@@ -76,10 +76,12 @@ def lint_rules(spark: SparkSession, folder: str) -> DataFrame:
     return rules.lint(warehouse.table("expectation_rules"), columns)
 
 
-def _validations(spark: SparkSession, folder: str, tables: list[str], order_by: str | None = None) -> list[TableValidation]:
+def _validations(
+    spark: SparkSession, folder: str, tables: list[str], order_by: str | None = None
+) -> list[TableValidation]:
     """Register the tables and their rules, in place, in a new namespace that also takes the logs."""
     schema = Warehouse(spark, folder).new_namespace()
-    for name, stored_as in {f"{schema}_expectations": "expectation_rules", **{table: table for table in tables}}.items():
+    for name, stored_as in [(f"{schema}_expectations", "expectation_rules"), *((table, table) for table in tables)]:
         spark.catalog.createTable(f"{schema}.{name}", Folder(spark, table_path(folder, stored_as)).uri(), "parquet")
     database = spark.catalog.currentCatalog()
     return [TableValidation(spark, database, schema, table, order_by, log_schema=schema) for table in tables]

@@ -37,7 +37,8 @@ class TableLog(Log):
         if replace or not path:
             path = f"{spark.catalog.getDatabase(namespace).locationUri}/{table.lower()}-{uuid.uuid4().hex}"
             Folder(spark, path).create()
-            spark.catalog.createTable(self.name, path, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true")
+            layout = StructType.fromDDL(schema)
+            spark.catalog.createTable(self.name, path, "parquet", layout, recursiveFileLookup="true")
         super().__init__(spark, path, schema)
 
     def append(self, batch: str, rows: DataFrame, split_by: Sequence[str] = ()) -> int:

@@ -32,7 +32,8 @@ def spread(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     cores = spark.sparkContext.defaultParallelism
     files = [] if frame.isStreaming else frame.inputFiles()
-    if 0 < len(files) <= min(cores // 2, _FEW_FILES) and all(Folder(spark, unquote(path)).size() <= _ROW_GROUP_BYTES for path in files):
+    are_few = 0 < len(files) <= min(cores // 2, _FEW_FILES)
+    if are_few and all(Folder(spark, unquote(path)).size() <= _ROW_GROUP_BYTES for path in files):
         return frame.repartition(cores)
     return frame
 

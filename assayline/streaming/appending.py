@@ -24,7 +24,12 @@ def flatten_arrivals(raw_runs: DataFrame, history: Log, checkpoint: str) -> None
 
 
 def reconcile_arrivals(
-    export: DataFrame, log: Log, checkpoint: str, copies: Mapping[str, DataFrame], mappings: DataFrame, run_time: datetime
+    export: DataFrame,
+    log: Log,
+    checkpoint: str,
+    copies: Mapping[str, DataFrame],
+    mappings: DataFrame,
+    run_time: datetime,
 ) -> None:
     """Compare arriving documents with the ``copies`` of their collections, and log the differences that are new."""
     routes = {name: load_mapping(mappings, name).require_columns(copy.columns) for name, copy in copies.items()}

@@ -82,7 +82,8 @@ def matches_schema(value, schema) -> bool:
     if "string" in types:
         return bool(re.search(schema.get("pattern", ""), value))
     if "object" in types:
-        inner = [matches_schema(value[name], part) for name, part in schema.get("properties", {}).items() if name in value]
+        properties = schema.get("properties", {})
+        inner = [matches_schema(value[name], part) for name, part in properties.items() if name in value]
         return all(inner) and all(name in value for name in schema.get("required", []))
     return True
 
@@ -238,7 +239,7 @@ _ROW_CHECKS = {
     "values_to_match_strftime_format": fits_format,
     "values_to_be_dateutil_parseable": lambda text: any(fits_format(text.strip(" "), form) for form in _COMMON_FORMATS),
     "values_to_be_json_parseable": parse_json,
-    "values_to_match_json_schema": lambda text, schema: any(matches_schema(value, schema) for value in parse_json(text)),
+    "values_to_match_json_schema": lambda text, schema: any(matches_schema(item, schema) for item in parse_json(text)),
     "pair_values_to_be_equal": lambda pair: pair[0] == pair[1],
     "pair_values_a_to_be_greater_than_b": lambda pair, or_equal=False: (
         None not in pair and _within(pair[0], pair[1], strict_low=not or_equal)

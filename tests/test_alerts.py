@@ -44,7 +44,8 @@ def test_a_day_is_recorded_only_after_its_alerts_and_only_once(spark, tmp_path,
     watch(evaluations, "c", datetime(2024, 3, 31))
 
     def run():
-        return run_day(date(2024, 4, 1), reconciler, [("c", "t")], evaluations, outbox, "team@example.com", ZoneInfo("Asia/Tokyo"))
+        tokyo = ZoneInfo("Asia/Tokyo")
+        return run_day(date(2024, 4, 1), reconciler, [("c", "t")], evaluations, outbox, "team@example.com", tokyo)
 
     def refuse(*_):
         raise OSError("the alert table is unreachable")

@@ -102,7 +102,7 @@ def odd_rows(count: int) -> list[dict]:
 
 
 def expected_findings(rows: list[dict]) -> list[tuple]:
-    findings = [(number, *brute_force.judge(rows, name, arguments, "id")) for number, (name, *arguments) in enumerate(SUITE)]
+    findings = [(number, *brute_force.judge(rows, rule[0], list(rule[1:]), "id")) for number, rule in enumerate(SUITE)]
     return [(*finding[:3], None if finding[3] is None else float(finding[3])) for finding in findings]
 
 
@@ -156,7 +156,8 @@ def test_infinite_values_leave_no_mean_and_no_z_scores(spark):
         "max": Check("expect_column_max_to_be_between", "x", 0),
     }
     results = evaluate(table(spark, "x double", [(1.0,), (2.0,), (float("inf"),)]), checks)
-    assert_rows(results.select(*FINDINGS), [("mean", False, None, None), ("z", False, 3, None), ("max", True, None, None)])
+    expected = [("mean", False, None, None), ("z", False, 3, None), ("max", True, None, None)]
+    assert_rows(results.select(*FINDINGS), expected)
 
 
 def test_a_list_too_long_for_one_cell_is_left_out_but_still_judged_exactly(spark):

@@ -13,7 +13,8 @@ from tests.support import assert_rows, table
 
 def test_accepted_and_quarantined_rows_add_up_to_the_input(spark, small_tables, tmp_path, as_if_large):
     redemptions = Warehouse(spark, small_tables).table("redemptions")
-    checks = REDEMPTION_CHECKS | UNIQUE_ID_CHECK | {"usual": Check("expect_column_value_z_scores_to_be_less_than", "billed", 2)}
+    usual = Check("expect_column_value_z_scores_to_be_less_than", "billed", 2)
+    checks = REDEMPTION_CHECKS | UNIQUE_ID_CHECK | {"usual": usual}
     for _ in range(2):
         accepted, quarantined = quarantine_rows(redemptions, checks, str(tmp_path))
     assert accepted.dtypes == redemptions.dtypes

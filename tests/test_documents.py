@@ -2,8 +2,6 @@ import json
 import random
 from datetime import datetime
 
-from pyspark.sql import functions as F
-
 from assayline import schemas
 from assayline.operators.documents import document_texts, field_census, shallow_fields
 from assayline.operators.mappings import ColumnMapping
@@ -56,7 +54,8 @@ def test_only_a_real_date_wrapper_is_a_time(spark):
 
 def test_shallow_fields_stop_at_wrappers_and_at_the_second_level(spark):
     document = '{"_id":1,"a":0,"a":{"b":{"c":1.50}},"t":{"$oid":"ab"},"l":[{"x":1}]}'
-    expected = [(None, "None"), (["a"], '{"b":{"c":1.5}}'), (["a", "b"], '{"c":1.5}'), (["t"], "ab"), (["l"], '[{"x":1}]')]
+    texts = {"a": '{"b":{"c":1.5}}', "a.b": '{"c":1.5}', "t": "ab", "l": '[{"x":1}]'}
+    expected = [(None, "None"), *((path.split("."), text) for path, text in texts.items())]
     assert_rows(shallow_fields(lines(spark, [document, *UNREADABLE])).select("names", "text"), expected)
 
 
@@ -69,7 +68,8 @@ def test_the_census_counts_each_path_and_type_once_per_document(spark):
     ]
     export = table(spark, schemas.EXPORT, [("c", line) for line in documents + UNREADABLE])
     mappings = table(spark, schemas.MAPPINGS, [("c", "n", "N"), ("c", "n", "N"), ("c", "t", None), ("C", "l", "L")])
-    paths = {"a": "object", "a.b": "object", "a.b.c": "object", "a.b.c.d": "double", "t": "date", "l": "array", "N": "null"}
+    paths = dict.fromkeys(["a", "a.b", "a.b.c"], "object")
+    paths |= {"a.b.c.d": "double", "t": "date", "l": "array", "N": "null"}
     expected = [*paths.items(), ("n", "integer"), ("n", "double")]
     assert_rows(field_census(export, mappings), [("c", path, kind, 1, 0.25, path == "n") for path, kind in expected])
 
@@ -85,6 +85,6 @@ def test_loading_sets_unreadable_lines_aside_unchanged(spark, tmp_path):
 
 
 def test_documents_can_come_from_any_data_source(spark, tmp_path):
-    spark.range(1).select(F.col("id").alias("_id"), F.struct(F.lit(1.5).alias("x")).alias("o")).write.orc(str(tmp_path / "c"))
+    table(spark, "_id int, o struct<x: double>", [(0, {"x": 1.5})]).write.orc(str(tmp_path / "c"))
     documents = read_connector(spark, "orc", path=str(tmp_path / "c"))
     assert_rows(document_texts(documents, ["o.x"]).drop("document"), [("0", ["1.5"])])

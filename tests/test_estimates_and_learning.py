@@ -51,7 +51,7 @@ def test_quantiles(spark, medium_tables, exact):
 def test_frequent_values(spark, medium_tables, exact):
     rows = estimates.approx_frequent_values(spark, medium_tables).collect()
     for name in ("VOUCHER_ID", "USER_ID", "TENANT_ID", "DETAILS"):
-        counts = Counter(value for (value,) in exact(f"SELECT {name}::VARCHAR FROM redemptions WHERE {name} IS NOT NULL"))
+        counts = Counter(value for (value,) in exact(f"SELECT {name}::VARCHAR FROM redemptions") if value is not None)
         total = counts.total()
         reported = {row.frequent_value: row for row in rows if row.column_name == name}
         assert {value for value, count in counts.items() if count >= 0.01 * total} <= set(reported)

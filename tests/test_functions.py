@@ -50,16 +50,20 @@ def test_text_forms_read_back_as_their_values_in_any_time_zone(spark, type_name)
 def test_doubles_take_their_shortest_plain_spelling(spark):
     chance = random.Random(1)
     numbers = [float(f"{10 ** chance.uniform(-3.9, 15.9):.{chance.randint(1, 17)}g}") for _ in range(5000)]
-    assert apply(spark, lambda value: text_form(value, DataType.fromDDL("double")), numbers, "double") == list(map(repr, numbers))
+    found = apply(spark, lambda value: text_form(value, DataType.fromDDL("double")), numbers, "double")
+    assert found == list(map(repr, numbers))
 
 
-@pytest.mark.parametrize(("type_name", "text"), [("int", "1.0"), ("double", "25"), ("boolean", "TRUE"), ("decimal(6,2)", "1.5")])
+@pytest.mark.parametrize(
+    ("type_name", "text"), [("int", "1.0"), ("double", "25"), ("boolean", "TRUE"), ("decimal(6,2)", "1.5")]
+)
 def test_other_spellings_do_not_convert(spark, type_name, text):
     assert apply(spark, lambda value: from_text_form(value, DataType.fromDDL(type_name)), [text]) == [None]
 
 
 def test_equivalence_ignores_only_case_outer_space_and_the_spelling_of_null(spark):
-    texts = ["Abc", " abc\t", "　ABC\x1f", "a bc", "", " ", "None", "NaN", "NULL", "NaT", "0", "1", "1.0", "É", "é", "é"]
+    texts = ["Abc", " abc\t", "　ABC\x1f", "a bc", "É", "é", "é"]
+    texts += ["", " ", "None", "NaN", "NULL", "NaT", "0", "1", "1.0"]
     pairs = list(product(texts, repeat=2))
     found = apply(spark, lambda pair: values_equivalent(pair[0], pair[1]), pairs, "array<string>")
     assert found == [brute_force.agreement_class(*pair) != "different" for pair in pairs]
@@ -115,7 +119,8 @@ def test_patterns_match_as_they_do_in_python(spark):
         r"\N{DIGIT ONE}",
         "(?x) a [ ] b  # spaced",
     ]
-    texts = ["", "a", "aa", "aaa", "a\n", "a\r", "a\nb", "a b", "é", "é", "٣", "½", "1", "\x1c", "\xa0", "&", "]", "a{x", "\b", "\0"]
+    texts = ["", "a", "aa", "aaa", "a\n", "a\r", "a\nb", "a b", "1", "&", "]", "a{x"]
+    texts += ["é", "é", "٣", "½", "\x1c", "\xa0", "\b", "\0"]
     found = apply(spark, lambda text: F.array(*(contains_pattern(text, pattern) for pattern in patterns)), texts)
     for text, matches in zip(texts, found, strict=True):
         assert dict(zip(patterns, matches, strict=True)) == {p: bool(re.search(p, text)) for p in patterns}, repr(text)

@@ -47,7 +47,8 @@ def rough_tables(small_tables, tmp_path_factory) -> str:
             rows = pa.concat_tables([rows, rows.take(pa.array(repeats, pa.int64()))])
         if name not in NULLABLE:
             return rows
-        blanked = [{key: None if chance.random() < 0.03 else value for key, value in row.items()} for row in rows.to_pylist()]
+        records = rows.to_pylist()
+        blanked = [{key: None if chance.random() < 0.03 else value for key, value in row.items()} for row in records]
         return pa.Table.from_pylist(blanked, rows.schema)
 
     return rewritten(small_tables, tmp_path_factory.mktemp("rough"), roughen)

@@ -46,7 +46,11 @@ DIFFERENCES = [("k2", "Left", "Right", "CODE"), ("k2", "2", "20", "QUANTITY"), (
 def reconciler(spark, tmp_path, exports: dict, copy, mapping_rows=MAPPING_ROWS) -> Reconciler:
     log = Log(spark, str(tmp_path / "log"), schemas.DIFFERENCES)
     mappings = table(spark, schemas.MAPPINGS, mapping_rows)
-    return Reconciler(mappings, log, lambda name: lines(spark, exports[name]), lambda name: copy if name == "copy" else spark.table(name))
+
+    def read_table(name: str):
+        return copy if name == "copy" else spark.table(name)
+
+    return Reconciler(mappings, log, lambda name: lines(spark, exports[name]), read_table)
 
 
 def test_a_run_logs_its_differences_once(spark, tmp_path):
@@ -90,7 +94,10 @@ def test_missing_and_conflicting_mappings_are_refused(spark, rows, error):
 def test_incremental_runs_take_only_what_changed_since_the_last_finished_one(spark, tmp_path):
     old, tomorrow = NOW - timedelta(days=9), NOW + timedelta(days=1)
     times = {"still": old, "edited": NOW + timedelta(hours=1), "reloaded": old, "on_the_edge": NOW}
-    documents = [json.dumps({"_id": key, "qty": 1, "updatedAt": {"$date": f"{time.isoformat()}Z"}}) for key, time in times.items()]
+    documents = [
+        json.dumps({"_id": key, "qty": 1, "updatedAt": {"$date": f"{time.isoformat()}Z"}})
+        for key, time in times.items()
+    ]
     rows = [(key, None, 2, tomorrow if key == "reloaded" else old) for key in [*times, "undated"]]
     copy = table(spark, f"{COPY}, loaded_at timestamp_ntz", rows)
     job = reconciler(spark, tmp_path, {"vouchers": [*documents, '{"_id":"undated","qty":1}']}, copy)
@@ -106,10 +113,15 @@ def test_crowded_keys_give_what_pairing_every_row_would(spark, as_if_large, monk
     monkeypatch.setattr(compare, "_TILE_SIDE", 3)
     chance = random.Random(5)
     keys, codes = [None] * 12 + ["a", "b", "c", "d"], [None, "", "null", "x", "X ", "y", "z"]
-    documents = [{"_id": chance.choice(keys), "code": chance.choice(codes), "qty": chance.randrange(9)} for _ in range(90)]
+
+    def records(names: list[str], count: int) -> list[dict]:
+        return [dict(zip(names, map(chance.choice, (keys, codes, range(9))), strict=True)) for _ in range(count)]
+
+    documents = records(["_id", "code", "qty"], 90)
     documents += [{"_id": "unpaired", "qty": 1}] * 1100
-    rows = [{"object_id": chance.choice(keys), "code": chance.choice(codes), "quantity": chance.randrange(9)} for _ in range(80)]
-    comparison = Comparison.of(lines(spark, map(json.dumps, documents)), table(spark, COPY, map(dict.values, rows)), MAPPING)
+    rows = records(["object_id", "code", "quantity"], 80)
+    copy = table(spark, COPY, map(dict.values, rows))
+    comparison = Comparison.of(lines(spark, map(json.dumps, documents)), copy, MAPPING)
 
     cells = brute_force.paired_cells(documents, rows, dict(zip(MAPPING.fields, MAPPING.columns, strict=True)))
     differences = {cell for cell in cells if brute_force.agreement_class(*cell[1:3]) == "different"}
@@ -131,10 +143,11 @@ def test_a_repair_changes_only_cells_that_differ_and_are_safe(spark, tmp_path):
         {"_id": "two", "code": "v2", "qty": 1},
         {"code": "keyless", "qty": 1},
     ]
-    rows = [("fix", "old", 5), ("fix", "old", 5), ("fix", " NEW", None), ("float", "c", 1), ("two", "v1", 2), (None, "k", 1)]
+    rows = [("fix", "old", 5)] * 2 + [("fix", " NEW", None), ("float", "c", 1), ("two", "v1", 2), (None, "k", 1)]
     repair = repair_copy(lines(spark, map(json.dumps, documents)), table(spark, COPY, rows), MAPPING, str(tmp_path))
     assert_rows(repair.table, [("fix", "new", None)] * 2 + [rows[2], rows[3], ("two", "v1", 1), rows[5]])
-    assert Counter(row.action for row in repair.audit.collect()) == Counter(updated=2, ambiguous=2, cleared=1, unconvertible=1)
+    actions = [("updated", 2), ("ambiguous", 2), ("cleared", 1), ("unconvertible", 1)]
+    assert_rows(repair.audit.groupBy("action").count(), actions)
 
 
 def test_a_second_repair_changes_nothing(spark, small_tables, tmp_path):
@@ -157,5 +170,6 @@ def test_a_sample_estimates_the_rates_of_the_whole(spark, medium_tables):
     for row in sample:
         keys, rate = truth[row.target_column].sampled_keys, truth[row.target_column].rate_estimate
         assert abs(row.sampled_keys - keys / 10) <= 1.5 * math.sqrt(keys) + 1
-        assert abs(row.rate_estimate - rate) <= 5 * math.sqrt(rate * (1 - rate) / row.sampled_keys) + 3 / row.sampled_keys
+        margin = 5 * math.sqrt(rate * (1 - rate) / row.sampled_keys) + 3 / row.sampled_keys
+        assert abs(row.rate_estimate - rate) <= margin
     assert_rows(sampled_reconcile(spark, medium_tables), sample)

@@ -41,19 +41,24 @@ def test_unreadable_records_are_runs_without_results(spark):
     # Made up for the test: documents that are deliberately cut, followed by junk, or no array.
     texts = ['[{"results": [{}', '[{"results": [{}]}] x', '{"results": [{}]}', "[]"]
     raw = raw_log(spark, *(record("2024-01-02T12:00:00Z", None, str(n), text) for n, text in enumerate(texts)))
-    assert_rows(run_history.run_statistics(raw).select("evaluated", "success_percent", "success"), [(0, None, True)] * 4)
+    statistics = run_history.run_statistics(raw)
+    assert_rows(statistics.select("evaluated", "success_percent", "success"), [(0, None, True)] * 4)
 
 
 def test_catching_up_adds_late_runs_and_nothing_twice(spark, tmp_path):
     old, new = record("2024-01-01T00:00:00Z", [result(True)] * 2), record("2024-02-01T00:00:00Z", [result(False)])
     history = Log(spark, str(tmp_path), schemas.RESULT_HISTORY)
-    assert [catch_up(raw_log(spark, *records), history) for records in ([new], [old, old, new], [old, new])] == [1, 2, 0]
+    arrivals = [new], [old, old, new], [old, new]
+    assert [catch_up(raw_log(spark, *records), history) for records in arrivals] == [1, 2, 0]
     assert history.read().count() == 3
 
 
 def test_a_long_history_of_one_table_is_followed_across_ranges(spark, as_if_large):
     chance = random.Random(6)
-    history = [(NOON + timedelta(hours=n // 3), f"{n:03}", chance.random() < 0.4, chance.choice([1, 1, 2, None])) for n in range(200)]
+    history = [
+        (NOON + timedelta(hours=n // 3), f"{n:03}", chance.random() < 0.4, chance.choice([1, 1, 2, None]))
+        for n in range(200)
+    ]
     records = [
         record(f"{time.isoformat()}Z", [result(True, limit=limit), result(passed, limit=3)] if limit else [], name)
         for time, name, passed, limit in history

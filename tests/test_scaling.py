@@ -38,7 +38,8 @@ def test_a_lookup_joins_like_a_plain_join(spark, how, limit):
 
 
 def test_a_hot_key_is_spread_over_tasks_when_the_lookup_is_large(spark, as_if_large):
-    rows = spark.range(64_000, numPartitions=64).select(F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("id"))
+    half_zeros = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id"))
+    rows = spark.range(64_000, numPartitions=64).withColumn("id", half_zeros)
     joined = Lookup(spark.range(64_000), ["id"]).join(rows)
     per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(per_task) == 64_000
@@ -72,7 +73,8 @@ def test_order_breaks_are_found_inside_and_between_ranges(spark, as_if_large, di
     rows = uneven_rows(300) + [("hot", 7, 3)] * 200
     frame = table(spark, "key string, at int, n int", rows).repartition(6)
     with settings(spark, {"spark.sql.shuffle.partitions": "60"}):
-        found = order_breaks(frame, ["key"], F.col("at"), F.col("n"), direction < 0, lambda a, b: F.abs(a - b)).collect()
+        breaks = order_breaks(frame, ["key"], F.col("at"), F.col("n"), direction < 0, lambda a, b: F.abs(a - b))
+        found = breaks.collect()
     expected = []
     for key, row_count in Counter(row[0] for row in rows).items():
         sequence = sorted((at, n * direction) for own, at, n in rows if own == key and None not in (at, n))

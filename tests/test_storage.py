@@ -13,7 +13,8 @@ from tests.support import assert_rows, table
 
 def test_a_failed_append_leaves_nothing_and_can_be_repeated(spark, tmp_path):
     log = Log(spark, str(tmp_path), "id long")
-    failing = spark.range(100, numPartitions=4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop")).alias("id"))
+    all_but_the_last = F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("stop"))
+    failing = spark.range(100, numPartitions=4).withColumn("id", all_but_the_last)
     with pytest.raises(PySparkException):
         log.append("first", failing)
     assert log.read().isEmpty()
@@ -49,7 +50,8 @@ def test_a_keyed_log_keeps_the_newest_row_of_each_key_across_compaction(spark, t
 def test_set_up_keeps_tables_unless_asked_and_never_deletes_their_files(spark, namespace):
     mappings = table(spark, schemas.MAPPINGS, [("c", "a", "A"), ("c", "a", "A"), (None, None, None)])
     first = init_tables(spark, namespace, mappings)
-    first.differences.append("old", table(spark, schemas.DIFFERENCES, [("k", "a", "b", "A", datetime(2024, 1, 1), "c")]))
+    earlier = table(spark, schemas.DIFFERENCES, [("k", "a", "b", "A", datetime(2024, 1, 1), "c")])
+    first.differences.append("earlier", earlier)
 
     def counts():
         return [spark.table(f"{namespace}.{name}").count() for name in ("differences", "mappings")]

@@ -1,4 +1,5 @@
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -35,8 +36,8 @@ def deliver(spark, tmp_path, monkeypatch):
 
 def test_an_alert_grows_with_late_rows_and_is_never_doubled(deliver):
     cell = ("k", "a", "b", "CODE", MONDAY, "vouchers")
-    alerts = deliver(schemas.DIFFERENCES, [[cell] * 2, [cell]], lambda *args: current.update_alerts(*args, "team@example.com"))
-    (alert,) = alerts.collect()
+    job = partial(current.update_alerts, recipient="team@example.com")
+    (alert,) = deliver(schemas.DIFFERENCES, [[cell] * 2, [cell]], job).collect()
     assert alert.difference_count == 3
     assert " 3 " in alert.body
 
@@ -63,7 +64,8 @@ def test_a_difference_found_again_is_not_logged_again(spark, deliver):
 
     def job(stream, destination, checkpoint):
         log = Log(spark, destination, schemas.DIFFERENCES)
-        appending.reconcile_arrivals(stream, log, checkpoint, copies, table(spark, schemas.MAPPINGS, [("c", "n", "N")]), MONDAY)
+        mappings = table(spark, schemas.MAPPINGS, [("c", "n", "N")])
+        appending.reconcile_arrivals(stream, log, checkpoint, copies, mappings, MONDAY)
         return log
 
     first, second = ("c", '{"_id":"k","n":1}'), ("c", '{"_id":"k","n":"x","n":"true"}')
@@ -81,5 +83,6 @@ def test_a_table_refuses_a_checkpoint_that_is_not_its_own(spark, tmp_path):
 
 def test_checks_that_need_all_rows_cannot_follow_a_stream(spark, tmp_path):
     stream = Log(spark, str(tmp_path / "inbox"), "id long, at timestamp_ntz").stream()
+    checks = {"id": Check("expect_column_values_to_be_unique", "id")}
     with pytest.raises(RuleError):
-        current.update_daily_results(stream, "unused", "unused", {"id": Check("expect_column_values_to_be_unique", "id")}, "at")
+        current.update_daily_results(stream, "unused", "unused", checks, "at")

@@ -47,7 +47,7 @@ def test_arguments_are_bound_by_the_first_key_that_is_present(spark):
         ("A", [], None),
         ("A", None, None),
     ]
-    rules = [(f"T{n}", column, "x", json.dumps({"expectedValues": given})) for n, (column, given, _) in enumerate(cases)]
+    rules = [(f"T{n}", case[0], "x", json.dumps({"expectedValues": case[1]})) for n, case in enumerate(cases)]
     # Made up for the test: parameters that are deliberately malformed.
     broken = [("BROKEN", "A", "x", parameters) for parameters in ("[]", "{oops", "{} x", None)]
     found = bind_arguments(table(spark, schemas.RULES, rules + broken)).select("table_name", "arguments")
@@ -67,8 +67,8 @@ def test_a_run_is_logged_nested_and_flat_without_its_broken_rules(spark, namespa
     assert_rows(
         spark.table(report.clean_table),
         [
-            ("expect_column_values_to_be_between", NOW, '{"column":"AGE","max_value":120,"min_value":0}', "null", False),
-            ("expect_table_row_count_to_equal", NOW, '{"value":3}', "3", True),
+            (RULES[0][2], NOW, '{"column":"AGE","max_value":120,"min_value":0}', "null", False),
+            (RULES[1][2], NOW, '{"value":3}', "3", True),
         ],
     )
 
@@ -103,7 +103,7 @@ def test_stored_suites_agree_with_brute_force(spark, small_tables, query, name,
     rows = pq.read_table(f"{small_tables}/{name}.parquet").to_pylist()
     rules = load_rules(Warehouse(spark, small_tables).table("expectation_rules"), name)
     outcomes = sorted(query(spark, small_tables).collect())
-    assert [outcome[:3] for outcome in outcomes] == [(rule.rule_id, rule.expectation, rule.column_name) for rule in rules]
+    assert [row[:3] for row in outcomes] == [(rule.rule_id, rule.expectation, rule.column_name) for rule in rules]
     assert sum(outcome.outcome == "skipped" for outcome in outcomes) == skipped
     for rule, (*_, outcome, unexpected_count, observed) in zip(rules, outcomes, strict=True):
         if outcome != "skipped":
