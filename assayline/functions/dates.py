@@ -67,8 +67,9 @@ _COMMON_FORMATS = {
     "%Y-%m-%d %H:%M:%S": r"(?=[\d-]++ \d\d:\d\d:\d\d)",
 }
 
-_ISO_CLOCK = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?"
-_ISO_OFFSET = r"[+-]\d\d(:?\d\d)?"
+_ISO_MINUTE = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d"
+_ISO_UTC = rf"{_ISO_MINUTE}(:\d\d(\.\d+)?Z?)?\z"
+_ISO_ZONED = rf"{_ISO_MINUTE}(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 
 
 def as_utc(moment: datetime) -> datetime:
@@ -95,8 +96,10 @@ def epoch_micros(clock: Column) -> Column:
 
 def iso_time(text: Column) -> Column:
     """ISO 8601 text as a zone-less UTC timestamp; null if unreadable. Text without an offset is taken as UTC."""
-    is_utc, has_offset = text.rlike(rf"{_ISO_CLOCK}Z?\z"), text.rlike(rf"{_ISO_CLOCK}{_ISO_OFFSET}\z")
-    return F.when(is_utc, text.try_cast("timestamp_ntz")).when(has_offset, utc_clock(text.try_cast("timestamp")))
+    is_utc, has_offset = text.rlike(_ISO_UTC), text.rlike(_ISO_ZONED)
+    # Spark reads an offset only after seconds, which ISO 8601 allows to be left out.
+    complete = F.regexp_replace(text, r"^(.{16})(?=[Z+-])", "$1:00")
+    return F.when(is_utc, text.try_cast("timestamp_ntz")).when(has_offset, utc_clock(complete.try_cast("timestamp")))
 
 
 def day_text(moment: Column) -> Column:

@@ -17,9 +17,12 @@ from assayline.functions.json_text import members, respell_scientific, strict_js
 from assayline.functions.text import NULL_TEXT, float_text, time_text
 
 # Signs of a string that looks like a boolean, an object, an array or a double, or of an escape that could hide one.
-_IMITATION_TEXTS = ['"true"', '"false"', '"{', '"[']
+_IMITATION_TEXTS = ['"true"', '"false"', '"{', '"[', "Infinity"]
 _IMITATION_PATTERNS = [r'\.\d++E-?\d++"', r"\\u00[2-7]"]
 
+# How Spark spells a number that is too large for a double, at the top level and inside an object.
+_OVERFLOWED = ['"Infinity"', '"-Infinity"', "Infinity", "-Infinity"]
+
 
 def read_fields(line: Column, paths: Sequence[Sequence[str]]) -> Column:
     """An array with the value at each path of exact names; null if the line is not a JSON object."""
@@ -64,6 +67,7 @@ def field_text(value: Column, names: Column, typed_line: Column) -> Column:
         .when(value.startswith('{"$date":"'), let(_wrapped_time(value).cast("string"), time_text))
         .when(value == "true", "True")
         .when(value == "false", "False")
+        .when(value.isin(*_OVERFLOWED), float_text(F.btrim(value, F.lit('"'))))
     )
     is_json_with_doubles = value.contains("E") & value.rlike(r"^(?:[{\[]|-?\d\.\d+E-?\d+\z)")
     return F.coalesce(

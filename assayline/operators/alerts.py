@@ -27,6 +27,11 @@ def runs_in_window(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     return logged_runs(log.where(_checked_between(time_literal(start), end)))
 
 
+def latest_runs(log: DataFrame) -> DataFrame:
+    """Each source's newest run and its ``difference_count``."""
+    return logged_runs(log).groupBy("source").agg(*_newest_run())
+
+
 def latest_differences(log: DataFrame) -> DataFrame:
     """The rows of each source's newest run."""
     newest = log.groupBy("source").agg(F.max("timestamp_checked").alias("timestamp_checked"))
@@ -101,8 +106,11 @@ def _checked_between(start: Column, end: datetime) -> Column:
 
 
 def _window_summary(start: Column, end: datetime) -> list[Column]:
+    return [F.count_if(_checked_between(start, end)).alias("runs_in_window"), *_newest_run()]
+
+
+def _newest_run() -> list[Column]:
     return [
-        F.count_if(_checked_between(start, end)).alias("runs_in_window"),
         F.max("timestamp_checked").alias("timestamp_checked"),
         F.max_by("difference_count", "timestamp_checked").alias("difference_count"),
     ]

@@ -15,6 +15,7 @@ _DEFAULT_BROADCAST_BYTES = 64 << 20
 # A key with at least this share of the rows is hot. There can be at most a thousand of them.
 _HOT_SHARE = 0.001
 _SALTS = 512
+_HASHABLE = (T.NumericType, T.StringType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 class Lookup:
@@ -48,8 +49,10 @@ class Lookup:
         key_hash = F.xxhash64(*map(column_named, self.keys))
         hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
         is_hot = key_hash.isin(hot_hashes)
-        # The salt comes from where a row lies and not from what it holds, so that it parts identical copies too.
-        salted = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % _SALTS).otherwise(0))
+        # Where a row lies goes into its salt, which parts identical copies too. A repeated task salts its rows alike.
+        content = [column_named(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE)]
+        salt = F.pmod(F.hash(F.spark_partition_id(), *content), F.lit(_SALTS))
+        salted = rows.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
         every_salt = F.sequence(F.lit(0), F.when(is_hot, _SALTS - 1).otherwise(0))
         copies = self.frame.withColumn("_salt", F.explode(every_salt))
         return join_null_safe(salted, copies, [*self.keys, "_salt"], how).drop("_salt")

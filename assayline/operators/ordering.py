@@ -86,7 +86,8 @@ def order_breaks(
     ranged = _split_ranges(rows.withColumn("_origin", F.spark_partition_id()), [*groups, *sequence, F.col("_origin")])
     inside = Window.partitionBy(*groups, _RANGE).orderBy(*sequence)
     parts = (
-        ranged.withColumns({"_previous": F.lag(current).over(inside), "_next": F.lead(current).over(inside)})
+        _one_range_per_task(ranged)
+        .withColumns({"_previous": F.lag(current).over(inside), "_next": F.lead(current).over(inside)})
         .groupBy(*groups, _RANGE)
         .agg(
             F.count("*").alias("_rows"),
@@ -117,6 +118,11 @@ def _split_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
 
 
+def _one_range_per_task(ranged: DataFrame) -> DataFrame:
+    """Left to itself a window would hash the range numbers, giving some tasks several ranges and others none."""
+    return ranged.repartitionById(int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions")), _RANGE)
+
+
 def _ranges_with_offsets(
     frame: DataFrame, groups: Sequence[Column], order: Sequence[str], amounts: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:

@@ -38,6 +38,11 @@ def daily_reconcile_and_alert(spark: SparkSession, folder: str) -> DataFrame:
     return outcome.sources.select("source", "window_start", "fired", *if_fired, "log_rows")
 
 
+def latest_difference_count(spark: SparkSession, folder: str) -> DataFrame:
+    """When each source last logged differences and how many, which also shows the sources that have gone quiet."""
+    return alerts.latest_runs(Warehouse(spark, folder).table("difference_log"))
+
+
 def latest_differences(spark: SparkSession, folder: str) -> DataFrame:
     """The logged cells of each source's newest run, which are what an alert asks its reader to look at."""
     return alerts.latest_differences(Warehouse(spark, folder).table("difference_log"))

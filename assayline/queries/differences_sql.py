@@ -31,6 +31,10 @@ SELECT source, window_start,
 FROM watched LEFT JOIN grown USING (source) GROUP BY source, window_start
 """
 
+LATEST_DIFFERENCE_COUNT = f"""
+SELECT * FROM ({LOGGED_RUNS}) QUALIFY timestamp_checked = max(timestamp_checked) OVER (PARTITION BY source)
+"""
+
 LATEST_DIFFERENCES = """
 SELECT * FROM difference_log QUALIFY timestamp_checked = max(timestamp_checked) OVER (PARTITION BY source)
 """

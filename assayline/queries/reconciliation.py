@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from assayline import schemas
 from assayline.operators import comparison_reports
-from assayline.operators.compare import key_coverage
+from assayline.operators.compare import KEY, column_text, key_coverage
 from assayline.operators.documents import field_census
 from assayline.plans import cleaning, setup
 from assayline.plans.reconciliation import mark_finished
-from assayline.queries.warehouse import RUN_TIME, Warehouse, union_all
+from assayline.queries.warehouse import COPIED_COLLECTIONS, RUN_TIME, Warehouse, union_all
 from assayline.session import fresh_folder
 from assayline.sources.exports import read_json_lines, write_json_lines
 from assayline.sources.tables import literal_table, spread
@@ -59,6 +59,13 @@ def reconcile_collection(spark: SparkSession, folder: str) -> DataFrame:
     return reconciler.log.read()
 
 
+def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile each copied collection, and report its number of differences and of unreadable lines."""
+    reports = Warehouse(spark, folder).new_reconciler().run_all([(name, name) for name in COPIED_COLLECTIONS], RUN_TIME)
+    rows = [(report.collection, report.status, report.difference_count, report.unreadable_lines) for report in reports]
+    return literal_table(spark, rows, "source string, status string, difference_count bigint, unreadable_lines bigint")
+
+
 def reconcile_daily_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Make all of a day's reconciliations into one log, and report how each ended."""
     reports = Warehouse(spark, folder).new_reconciler().run_all(_DAILY_CALLS, RUN_TIME)
@@ -135,6 +142,12 @@ def load_documents(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.load_documents(read_json_lines(spark, export), mapping, fresh_folder(spark, "landed")).accepted
 
 
+def stringify_copy(spark: SparkSession, folder: str) -> DataFrame:
+    """The key and the same columns of the vouchers' copy in text form, which is what the documents are held against."""
+    vouchers = Warehouse(spark, folder).table("vouchers")
+    return vouchers.select(*(column_text(vouchers, name).alias(name) for name in (KEY, *_FLAT_VOUCHER_COLUMNS)))
+
+
 def document_field_census(spark: SparkSession, folder: str) -> DataFrame:
     """The fields and types that each collection really holds, and which of them no mapping checks."""
     warehouse = Warehouse(spark, folder)

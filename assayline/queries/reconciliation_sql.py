@@ -1,6 +1,6 @@
 """DuckDB SQL for reconciling the exported collections with their copies."""
 
-from assayline.queries.shared_sql import NULL_LIKE, PAIRS, equivalent, field_text, normalized, time_text, utc
+from assayline.queries.shared_sql import NULL_LIKE, PAIRS, equivalent, field_text, normalized, parsed, time_text, utc
 
 INIT_TABLES = """
 SELECT stage, 'differences' AS table_name,
@@ -28,6 +28,19 @@ RECONCILE_INCREMENTAL = f"""{RECONCILE_COLLECTION} AND object_id IN (
     WHERE source = 'vouchers' AND coalesce(changed > TIMESTAMP '2024-03-25 09:00:00', true))
 """
 
+RECONCILE_SUMMARY = f"""
+WITH {PAIRS},
+exports AS (
+    SELECT collection_name AS source, count(*) AS line_count,
+        count(*) FILTER (json_type({parsed("document")}) = 'OBJECT') AS document_count
+    FROM collection_docs GROUP BY ALL HAVING document_count > 0),
+found AS (SELECT source, count(object_id) AS cell_count FROM exports LEFT JOIN differences USING (source) GROUP BY ALL)
+SELECT source,
+    CASE WHEN cell_count > 0 THEN 'differences' WHEN cell_count = 0 THEN 'clean' ELSE 'empty_source' END AS status,
+    cell_count AS difference_count, line_count - document_count AS unreadable_lines
+FROM unnest(['vouchers', 'taxonomies']) AS copied(source) LEFT JOIN (exports JOIN found USING (source)) USING (source)
+"""
+
 RECONCILE_DAILY_CALLS = f"""
 WITH {PAIRS},
 calls(collection_name, target_table) AS (VALUES
@@ -133,9 +146,10 @@ SELECT object_id, column_difference, value_source, value_target, CASE
 FROM differences JOIN versions USING (source, object_id, column_difference) WHERE source = 'vouchers'
 """
 
+_FLAT_COLUMNS = "code status quantity face_value is_active expires_at owner_email taxonomy_id tags note".split()
+_FLAT_CELLS = ", ".join(f"coalesce(cells['{column.upper()}'], 'None') AS {column}" for column in _FLAT_COLUMNS)
 _FLAT_FIELDS = ", ".join(
-    f"""{field_text(f"json_extract(body, '$.' || paths['{column}'])")} AS {column}"""
-    for column in "code status quantity face_value is_active expires_at owner_email taxonomy_id tags note".split()
+    f"""{field_text(f"json_extract(body, '$.' || paths['{column}'])")} AS {column}""" for column in _FLAT_COLUMNS
 )
 
 LOAD_DOCUMENTS = f"""
@@ -145,6 +159,8 @@ FROM docs JOIN (SELECT source, map(list(lower(target_column)), list(source_colum
     FROM mappings WHERE source = 'vouchers' GROUP BY source) USING (source)
 """
 
+STRINGIFY_COPY = f"WITH {PAIRS} SELECT object_id, {_FLAT_CELLS} FROM copies WHERE source = 'vouchers'"
+
 DOCUMENT_FIELD_CENSUS = f"""
 WITH RECURSIVE {PAIRS},
 fields(source, field_path, json_type, body) AS (

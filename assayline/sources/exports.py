@@ -10,7 +10,8 @@ def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_json_lines(lines: DataFrame, path: str) -> None:
-    lines.select("document").write.text(path, lineSep="\n")
+    """A line feed inside a document is written as a carriage return, which JSON treats alike but which ends no line."""
+    lines.select(F.replace("document", F.lit("\n"), F.lit("\r"))).write.text(path, lineSep="\n")
 
 
 def collection_lines(export: DataFrame, collection: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from assayline.operators.compare import DIFFERENCE
 from assayline.operators.comparison_reports import compare_few
+from assayline.operators.lookup import Lookup
 from assayline.operators.mappings import load_mapping
 from assayline.plans.flattening import catch_up
 from assayline.plans.reconciliation import stamp
@@ -33,7 +34,6 @@ def reconcile_arrivals(
 ) -> None:
     """Compare arriving documents with the ``copies`` of their collections, and log the differences that are new."""
     routes = {name: load_mapping(mappings, name).require_columns(copy.columns) for name, copy in copies.items()}
-    identity = ["source", *DIFFERENCE]
 
     def compare(batch: DataFrame, collection: str) -> DataFrame:
         comparison = compare_few(collection_lines(batch, collection), copies[collection], routes[collection])
@@ -41,7 +41,15 @@ def reconcile_arrivals(
 
     def log_new_differences(batch: DataFrame, _: int) -> None:
         found = reduce(DataFrame.union, side_by_side(log.spark, [partial(compare, batch, name) for name in routes]))
-        logged = log.read().where(F.col("source").isin(*routes)).select(*identity).distinct()
-        log.append(unique_batch_name(), found.join(logged, identity, "left_anti"))
+        if log.batches():
+            found = _not_yet_logged(found, log.read().where(F.col("source").isin(*routes)))
+        log.append(unique_batch_name(), found)
 
     drain(export, checkpoint, log_new_differences)
+
+
+def _not_yet_logged(differences: DataFrame, logged: DataFrame) -> DataFrame:
+    """The log is probed with the batch's differences, so that a small batch does not shuffle a large log."""
+    found = Lookup(differences, ["source", *DIFFERENCE])
+    repeats = found.join(logged.select(*found.keys), "left_semi").distinct()
+    return found.frame.join(repeats, found.keys, "left_anti")

@@ -12,7 +12,7 @@ from tests.support import assert_rows, lines, table
 
 # Made up for the test: values of every kind, and strings that deliberately look like each of them.
 VALUES = [
-    *'null true false 5 -0.0 5.0 1.50 1e7 2.5E-4 123456789012345678901234567890 "" [] {}'.split(),
+    *'null true false 5 -0.0 5.0 1.50 1e7 2.5E-4 -1e999 123456789012345678901234567890 "" [] {}'.split(),
     '" Ab\\u00e9\\n"',
     '{"$oid": "65a000000000000000000001"}',
     '{"$oid": "a", "b": "c"}',
@@ -23,7 +23,7 @@ VALUES = [
     '[1.0, 1e7, "1.0E7", null, {"z": 1, "a": "\\u00e9"}]',
     '{"inner": true, "a": null}',
 ]
-VALUES += [json.dumps(value) for value in [*VALUES, "1.0E7", '{"$oid":"65a000000000000000000001"}']]
+VALUES += [json.dumps(value) for value in [*VALUES, "1.0E7", '"Infinity"', '{"$oid":"65a000000000000000000001"}']]
 VALUES += ['"tru\\u0065"', '"\\u007b\\"inner\\":1}"']
 
 # Made up for the test: lines that are deliberately not JSON objects.

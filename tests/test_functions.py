@@ -158,6 +158,8 @@ def test_iso_times_are_read_as_utc_in_any_time_zone(spark):
         "2024-03-09T23:30:00-03:00": datetime(2024, 3, 10, 2, 30),
         "2024-03-10T02:30:00.25Z": datetime(2024, 3, 10, 2, 30, 0, 250000),
         "2024-03-10T02:30:00": datetime(2024, 3, 10, 2, 30),
+        "2024-03-10T08:00+0530": datetime(2024, 3, 10, 2, 30),
+        "2024-03-10T02:30Z": datetime(2024, 3, 10, 2, 30),
         "2024-02-30T00:00:00Z": None,
         "2024": None,
     }
