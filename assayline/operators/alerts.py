@@ -13,7 +13,9 @@ from assayline.functions.dates import time_literal
 from assayline.functions.expressions import sum_or_zero
 from assayline.operators.lookup import Lookup
 
+# The subject line of every alert, on which recipients filter their mail.
 SUBJECT = "DQ issues"
+
 RUN = ["source", "timestamp_checked"]
 
 

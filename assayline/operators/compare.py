@@ -22,7 +22,7 @@ CELL = [KEY, "column_difference"]
 DIFFERENCE = [KEY, "value_source", "value_target", "column_difference"]
 AGREEMENT_CLASSES = ["identical", "same_normalized", "both_null_like", "different"]
 
-# A key with more pairs or rows than this is crowded. Up to it, a join makes at most 16 pairs per row it reads.
+# A key with more pairs than this is crowded. Up to it, a join makes at most 16 pairs per row it reads.
 _MAX_PAIRS_PER_KEY = 1024
 # How many distinct texts of each side one task compares within a crowded cell.
 _TILE_SIDE = 4096
@@ -43,17 +43,18 @@ def row_texts(table: DataFrame, columns: Sequence[str], keep: Sequence[Column] =
 
 
 class Comparison:
-    """Two sides that are ready to be compared. Building it counts their keys, so each side is read more than once.
+    """Two sides that are ready to be compared. Each is read twice, so the documents should be parsed and stored.
 
-    Ordinary keys take one join of whole rows. Crowded keys, such as a missing id that a third of the rows share, are
-    never joined row by row: each of their cells is first reduced to its distinct texts and their counts.
+    The first pass shuffles only keys and 64-bit digests, and settles every key whose documents and rows are all the
+    same. Only the others are compared cell by cell; as long as they are few, no other row's texts are ever shuffled.
+
+    Crowded keys, such as a missing id that a third of the rows share, are not joined row by row. Each of their cells
+    is first reduced to its distinct texts and their counts.
     """
 
     def __init__(self, documents: DataFrame, rows: DataFrame, columns: Sequence[str]):
         self.documents, self.rows = documents.select(KEY, "texts"), rows.select(KEY, "texts")
         self.columns = list(columns)
-        pairs = F.greatest("source_count", F.lit(1.0)) * F.greatest("target_count", F.lit(1.0))
-        self._crowded = Lookup(key_counts(documents, rows).where(pairs > _MAX_PAIRS_PER_KEY).select(KEY), [KEY])
 
     @classmethod
     def of(cls, lines: DataFrame, table: DataFrame, mapping: ColumnMapping) -> "Comparison":
@@ -63,73 +64,87 @@ class Comparison:
 
     def differences(self) -> DataFrame:
         """Every distinct key, column and two texts of a pair that are not equivalent."""
+        pairs, crowded = self._unsettled(self._paired_keys())
         differs = ~values_equivalent(F.col("value_source"), F.col("value_target"))
-        unequal = self._ordinary_pairs().where(F.col("value_source") != F.col("value_target"))
-        found = self._paired_cells(unequal).where(differs).select(*DIFFERENCE).distinct()
-        if self._crowded.is_empty:
+        found = pairs.where(differs).select(*DIFFERENCE).distinct()
+        if crowded is None:
             return found
-        return found.union(_text_combinations(self._crowded_texts()).where(differs).select(*DIFFERENCE))
+        return found.union(_text_combinations(crowded).where(differs).select(*DIFFERENCE))
 
     def agreement(self) -> DataFrame:
         """Rows of key, column and a count per agreement class, which add up to the pairs of that cell."""
+        keys = materialize(self._paired_keys())
+        pairs, crowded = self._unsettled(keys)
         source, target = F.col("value_source"), F.col("value_target")
-        agreement_class = (
+        pair_class = (
             F.when(source == target, "identical")
             .when(normalize_text(source) == normalize_text(target), "same_normalized")
             .when(values_equivalent(source, target), "both_null_like")
             .otherwise("different")
         )
-        cells = self._paired_cells(self._ordinary_pairs()).withColumn("class", agreement_class)
-        counts = [(F.col("class") == name).cast("bigint").alias(name) for name in AGREEMENT_CLASSES]
-        tallies = cells.select(*CELL, *counts)
-        return tallies if self._crowded.is_empty else tallies.union(_count_agreement(self._crowded_texts()))
+        compared = pairs.select(*CELL, pair_class.alias("class"), F.lit(1).alias("pairs"))
+        settled = keys.where("is_settled").select(
+            KEY, F.explode(F.lit(self.columns)), F.lit("identical"), F.col("pairs").cast("bigint")
+        )
+        counts = [F.when(F.col("class") == name, F.col("pairs")).otherwise(0).alias(name) for name in AGREEMENT_CLASSES]
+        tallies = compared.union(settled).select(*CELL, *counts)
+        return tallies if crowded is None else tallies.union(_count_agreement(crowded))
 
     def differing_columns(self) -> DataFrame:
         """One row per paired key, with the mapped columns in which any of its pairs differs."""
         differs = F.col("different") > 0
+        # One cell of each key is kept in any case, so that a key without differences still gets its row.
         cells = self.agreement().where(differs | (F.col("column_difference") == self.columns[0]))
         return cells.groupBy(KEY).agg(F.collect_set(F.when(differs, F.col("column_difference"))).alias("differing"))
 
     def cells(self, side: DataFrame) -> DataFrame:
         """One side with a row per cell: its key, its column and its ``text``."""
-        named = F.arrays_zip(F.lit(self.columns).alias("column_difference"), F.col("texts").alias("text"))
-        return side.select(KEY, F.inline(named))
+        return self._by_column(side, F.col("texts").alias("text"))
 
-    def _ordinary_pairs(self) -> DataFrame:
-        documents, rows = self.documents, self.rows
-        if not self._crowded.is_empty:
-            documents, rows = (self._crowded.join(side, "left_anti") for side in (documents, rows))
-        return documents.toDF(KEY, "value_source").join(rows.toDF(KEY, "value_target"), KEY)
+    def _by_column(self, frame: DataFrame, *arrays: Column) -> DataFrame:
+        return frame.select(KEY, F.inline(F.arrays_zip(F.lit(self.columns).alias("column_difference"), *arrays)))
 
-    def _paired_cells(self, pairs: DataFrame) -> DataFrame:
-        named = F.arrays_zip(F.lit(self.columns).alias("column_difference"), "value_source", "value_target")
-        return pairs.select(KEY, F.inline(named))
+    def _paired_keys(self) -> DataFrame:
+        """The keys that both sides have, with their number of ``pairs`` and whether each ``is_settled``."""
+        digest = F.xxhash64("texts").alias("digest")
+        documents, rows = self.documents.select(KEY, digest), self.rows.select(KEY, digest)
+        keys = _side_counts(documents, rows, [KEY], (F.min("digest") == F.max("digest")).alias("is_settled"))
+        # Billions of rows on both sides of one key have more pairs than a bigint can count.
+        pairs = F.col("source_count").cast("decimal(18,0)") * F.col("target_count").cast("decimal(18,0)")
+        return keys.where("source_count > 0 AND target_count > 0").select(KEY, pairs.alias("pairs"), "is_settled")
 
-    def _crowded_texts(self) -> DataFrame:
-        """How many documents and rows hold each text in each cell of a crowded key."""
-        documents, rows = (self.cells(self._crowded.join(side, "left_semi")) for side in (self.documents, self.rows))
-        return _side_counts(documents, rows, [*CELL, "text"])
+    def _unsettled(self, keys: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The cells of each pair of the ordinary keys, and the counted texts of the crowded ones, if there are any."""
+        is_crowded = F.col("pairs") > _MAX_PAIRS_PER_KEY
+        open_keys = Lookup(keys.where("NOT is_settled").select(KEY, "pairs"), [KEY], crowded=F.count_if(is_crowded))
+        documents, rows = open_keys.join(self.documents), open_keys.join(self.rows)
 
+        def ordinary(side: DataFrame, name: str) -> DataFrame:
+            return side.where(~is_crowded).select(KEY, F.col("texts").alias(name))
 
-def key_counts(documents: DataFrame, rows: DataFrame) -> DataFrame:
-    """Each key's ``source_count`` of documents and ``target_count`` of rows."""
-    return _side_counts(documents, rows, [KEY])
+        pairs = ordinary(documents, "value_source").join(ordinary(rows, "value_target"), KEY)
+        paired_cells = self._by_column(pairs, F.col("value_source"), F.col("value_target"))
+        if not open_keys.measures["crowded"]:
+            return paired_cells, None
+        crowded = (self.cells(side.where(is_crowded)) for side in (documents, rows))
+        return paired_cells, _side_counts(*crowded, [*CELL, "text"])
 
 
 def key_coverage(lines: DataFrame, table: DataFrame) -> DataFrame:
     """The keys that a comparison of cells hides: those that one side lacks and those that repeat."""
-    documents = document_texts(lines, []).where(F.col(KEY).isNotNull())
+    documents = document_texts(lines, []).select(KEY).dropna()
     in_source, in_target = F.col("source_count"), F.col("target_count")
     status = F.when(in_target == 0, "missing_in_target").when(in_source == 0, "missing_in_source").otherwise("repeated")
-    counts = key_counts(documents, table.select(column_text(table, KEY).alias(KEY)))
+    counts = _side_counts(documents, table.select(column_text(table, KEY).alias(KEY)), [KEY])
     return counts.where((in_source != 1) | (in_target != 1)).withColumn("status", status)
 
 
-def _side_counts(documents: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    both = documents.select(*keys, F.lit(True).alias("is_source")).union(rows.select(*keys, F.lit(False)))
+def _side_counts(documents: DataFrame, rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
+    """Each group's ``source_count`` of documents and ``target_count`` of rows, and any other aggregates."""
+    both = documents.withColumn("is_source", F.lit(True)).unionByName(rows.withColumn("is_source", F.lit(False)))
     is_source = F.col("is_source")
     return both.groupBy(*keys).agg(
-        F.count_if(is_source).alias("source_count"), F.count_if(~is_source).alias("target_count")
+        F.count_if(is_source).alias("source_count"), F.count_if(~is_source).alias("target_count"), *others
     )
 
 
@@ -167,8 +182,7 @@ def _count_agreement(texts: DataFrame) -> DataFrame:
     spellings = merge(texts, [normalized.alias("text")], "identical", [])
     meaning = F.when(F.col("text").isin(*NULL_LIKE), "").otherwise(F.col("text"))
     meanings = merge(spellings, [meaning.alias("text")], "alike", ["identical"])
-    cells = merge(meanings, [], "equivalent", ["identical", "alike"])
-    return cells.where(pairs > 0).select(
+    return merge(meanings, [], "equivalent", ["identical", "alike"]).select(
         *CELL,
         "identical",
         (F.col("alike") - F.col("identical")).alias("same_normalized"),

@@ -37,7 +37,9 @@ def compare_few(lines: DataFrame, table: DataFrame, mapping: ColumnMapping) -> C
     """Compare a small part of a collection. If its keys can be broadcast, the rest of the table is never shuffled."""
     documents, rows = parse_export(lines, mapping.fields).documents, row_texts(table, mapping.columns)
     keys = Lookup(documents.select(KEY).distinct(), [KEY])
-    return Comparison(documents, keys.join(rows, "left_semi") if keys.is_small else rows, mapping.columns)
+    if keys.is_small:
+        rows = materialize(keys.join(rows, "left_semi"))
+    return Comparison(documents, rows, mapping.columns)
 
 
 def sampled_rates(lines: DataFrame, table: DataFrame, mapping: ColumnMapping, fraction: float) -> DataFrame:

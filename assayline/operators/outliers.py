@@ -28,7 +28,7 @@ def trim_outliers(frame: DataFrame, column: str, by: str, threshold: float = 3.0
     values = frame.select(column_named(by).alias("group"), finite(column_named(column)).alias("value"))
     values = values.where(value.isNotNull())
 
-    remaining = values.withColumn("state", _state(F.lit(float("-inf")), F.lit(float("inf")), F.lit(0), F.lit("cut")))
+    remaining = values.withColumn("state", _first_state())
     finished = []
     while True:
         groups = Lookup(_advance(remaining, threshold), ["group"], open=F.count_if(state["status"] != "done"))
@@ -59,6 +59,8 @@ def _advance(remaining: DataFrame, threshold: float) -> DataFrame:
     histograms = (
         remaining.groupBy("group", "state", F.width_bucket(value, low, high, _BINS))
         .agg(summary.alias("bin"))
+        # Histograms are small but costly to work through, so Spark must not merge their partitions.
+        .repartition(remaining.sparkSession.sparkContext.defaultParallelism, "group")
         .groupBy("group", "state")
         .agg(F.sort_array(F.collect_list("bin")).alias("bins"))
     )
@@ -94,25 +96,25 @@ def _cut(state: Column, kept: Column, threshold: float) -> Column:
     )
 
 
-def _state(
-    lower: Column, upper: Column, cuts: Column, status: Column, total: Column | None = None, kept: Column | None = None
-) -> Column:
-    """Values strictly between ``lower`` and ``upper`` remain. ``kept`` describes those that the last cut judged."""
-    nothing = F.lit(None)
-    return F.struct(
-        lower.alias("lower"),
-        upper.alias("upper"),
-        cuts.alias("cuts"),
-        status.alias("status"),
-        (nothing if total is None else total).cast("bigint").alias("total"),
-        (_moments(*[nothing] * 5) if kept is None else kept).alias("kept"),
-    )
+def _state(lower: Column, upper: Column, cuts: Column, status: Column, total: Column, kept: Column) -> Column:
+    """Values strictly between ``lower`` and ``upper`` remain. ``kept`` describes those that the last cut judged.
+
+    ``status`` says what comes next: another ``cut``, a ``rescan``, or nothing because the group is ``done``.
+    """
+    parts = {"lower": lower, "upper": upper, "cuts": cuts, "status": status, "total": total, "kept": kept}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
+
+
+def _first_state() -> Column:
+    no_number, no_count = F.lit(None).cast("double"), F.lit(None).cast("bigint")
+    unknown = _moments(no_number, no_number, no_count, no_number, no_number)
+    return _state(F.lit(float("-inf")), F.lit(float("inf")), F.lit(0), F.lit("cut"), no_count, unknown)
 
 
 def _moments(least: Column, greatest: Column, count: Column, mean: Column, squares: Column) -> Column:
     """A summary of some values. ``squares`` is the sum of their squared distances from their mean."""
-    layout = "struct<least:double, greatest:double, count:bigint, mean:double, squares:double>"
-    return F.struct(least, greatest, count, mean, squares).cast(layout)
+    parts = {"least": least, "greatest": greatest, "count": count, "mean": mean, "squares": squares}
+    return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def _merge(left: Column, right: Column) -> Column:

@@ -15,6 +15,7 @@ from assayline.session import materialize
 from assayline.sources.logs import Log, batch_name
 from assayline.sources.tables import literal_table
 
+# The times of the daily schedule, in its own time zone.
 RECONCILE_AT = time(9, 0)
 ALERT_AT = time(9, 30)
 

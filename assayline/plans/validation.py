@@ -62,7 +62,8 @@ class Suite:
             for rule in self._measures
         ]
         layout = "check_id int, expectation string, column_name string, kwargs string"
-        return results.join(F.broadcast(literal_table(results.sparkSession, rows, layout)), "check_id")
+        one_row_per_rule = literal_table(results.sparkSession, rows, layout)
+        return results.join(F.broadcast(one_row_per_rule), "check_id")
 
 
 class TableValidation:

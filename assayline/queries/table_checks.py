@@ -129,8 +129,8 @@ def check_most_common_value(spark: SparkSession, folder: str) -> DataFrame:
     def with_modes(table: DataFrame, checks: dict[int, Check]) -> DataFrame:
         columns = [check.arguments[0] for check in checks.values()]
         column_name = F.map_from_arrays(F.lit(list(checks)), F.lit(columns))[F.col("check_id")]
-        verdicts = evaluate(table, checks).select("check_id", column_name.alias("column_name"), "success")
-        return most_common_values(table, columns).join(F.broadcast(verdicts), "column_name")
+        one_row_per_check = evaluate(table, checks).select("check_id", column_name.alias("column_name"), "success")
+        return most_common_values(table, columns).join(F.broadcast(one_row_per_check), "column_name")
 
     warehouse = Warehouse(spark, folder)
     modes = union_all(with_modes(warehouse.table(name), checks) for name, checks in suites.items())

@@ -118,8 +118,8 @@ def test_crowded_keys_give_what_pairing_every_row_would(spark, as_if_large, monk
         return [dict(zip(names, map(chance.choice, (keys, codes, range(9))), strict=True)) for _ in range(count)]
 
     documents = records(["_id", "code", "qty"], 90)
-    documents += [{"_id": "unpaired", "qty": 1}] * 1100
-    rows = records(["object_id", "code", "quantity"], 80)
+    documents += [{"_id": "unpaired", "qty": 1}] * 1100 + [{"_id": "same", "qty": 1}] * 40
+    rows = records(["object_id", "code", "quantity"], 80) + [{"object_id": "same", "code": None, "quantity": 1}] * 40
     copy = table(spark, COPY, map(dict.values, rows))
     comparison = Comparison.of(lines(spark, map(json.dumps, documents)), copy, MAPPING)
 

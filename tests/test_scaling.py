@@ -1,6 +1,7 @@
 """The building blocks that spread long sequences and hot keys over tasks, and the shape of the main plans."""
 
 import random
+import re
 from collections import Counter
 from itertools import accumulate, pairwise
 
@@ -100,10 +101,11 @@ def test_uniqueness_checks_share_one_shuffle_of_counted_values(spark, small_tabl
     assert "partial_count" in plan
 
 
-def test_a_comparison_takes_one_join_however_many_columns_it_has(spark, small_tables, as_if_large, capsys):
-    plan = plan_of(Warehouse(spark, small_tables).comparison("vouchers").differences(), capsys)
-    assert plan.count("Join") == 1
-    assert plan.count("Exchange hashpartitioning") == 2
+def test_a_comparison_shuffles_only_unsettled_keys_and_pairs_them_once(spark, small_tables, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_of(Warehouse(spark, small_tables).comparison("vouchers").differences(), capsys)
+    steps = re.findall(r"\w+Join|Exchange hashpartitioning", plan)
+    assert steps == ["SortMergeJoin", *["Exchange hashpartitioning", "BroadcastHashJoin"] * 2]
     assert "Python" not in plan
 
 
