@@ -13,7 +13,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from assayline.functions.dates import iso_time
 from assayline.functions.expressions import any_of, let
-from assayline.functions.json_text import members, respell_scientific, strict_json, strict_parse
+from assayline.functions.json_text import members, respell_scientific, strict_json, strict_parse, unescape_surrogates
 from assayline.functions.text import NULL_TEXT, float_text, time_text
 
 # Signs of a string that looks like a boolean, an object, an array or a double, or of an escape that could hide one.
@@ -69,11 +69,12 @@ def field_text(value: Column, names: Column, typed_line: Column) -> Column:
         .when(value == "false", "False")
         .when(value.isin(*_OVERFLOWED), float_text(F.btrim(value, F.lit('"'))))
     )
-    is_json_with_doubles = value.contains("E") & value.rlike(r"^(?:[{\[]|-?\d\.\d+E-?\d+\z)")
+    is_nested = value.startswith("{") | value.startswith("[")
+    is_scientific = value.contains("E") & value.rlike(r"^-?\d\.\d+E-?\d+\z")
     return F.coalesce(
         F.when(typed_line.isNotNull(), let(_type_at(typed_line, names), lambda kind: _text_by_type(value, kind))),
         by_look,
-        F.when(is_json_with_doubles, respell_scientific(value, float_text)),
+        F.when(is_nested | is_scientific, respell_scientific(unescape_surrogates(value), float_text)),
         value,
         F.lit(NULL_TEXT),
     )

@@ -90,16 +90,28 @@ def plain_decimal(scientific: Column) -> Column:
 def respell_scientific(json: Column, respell: Callable[[Column], Column]) -> Column:
     """Apply ``respell`` to each number in scientific notation within JSON that Spark wrote, but not inside strings."""
 
+    def respell_token(token: Column) -> Column:
+        return F.when(token.rlike(f"^{_SCIENTIFIC}"), respell(token)).otherwise(token)
+
     def rewrite(text: Column) -> Column:
-        tokens = F.transform(
-            F.regexp_extract_all(text, F.lit(_TOKEN), 0),
-            lambda token: F.when(token.rlike(f"^{_SCIENTIFIC}"), respell(token)).otherwise(token),
-        )
-        return F.when(text.rlike(r"\.\d+E"), F.array_join(tokens, "")).otherwise(text)
+        return F.when(text.contains("E") & text.rlike(r"\.\d+E"), _map_tokens(text, respell_token)).otherwise(text)
 
     return let(json, rewrite)
 
 
+def unescape_surrogates(json: Column) -> Column:
+    """Write out the characters beyond the basic plane, such as emoji, which ``from_json`` escapes in nested JSON."""
+
+    def unescape(token: Column) -> Column:
+        return F.when(token.contains(r"\uD"), F.to_json(F.parse_json(token))).otherwise(token)
+
+    return F.when(json.contains(r"\uD"), _map_tokens(json, unescape)).otherwise(json)
+
+
+def _map_tokens(json: Column, change: Callable[[Column], Column]) -> Column:
+    return F.array_join(F.transform(F.regexp_extract_all(json, F.lit(_TOKEN), 0), change), "")
+
+
 def compact_json(value: Column) -> Column:
     """A variant, or a map or array of them, as JSON without white space, with sorted keys and plain decimals.
 

@@ -21,6 +21,7 @@ VALUES = [
     '{"$date": "2024-01-02T03:04:05+02:00"}',
     '{"$date": "soon"}',
     '[1.0, 1e7, "1.0E7", null, {"z": 1, "a": "\\u00e9"}]',
+    '{"\U0001f39f": ["\\ud83c\\udf9f", "\\\\uD83C"]}',
     '{"inner": true, "a": null}',
 ]
 VALUES += [json.dumps(value) for value in [*VALUES, "1.0E7", '"Infinity"', '{"$oid":"65a000000000000000000001"}']]

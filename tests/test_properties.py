@@ -2,7 +2,7 @@
 
 import json
 
-from hypothesis import given, settings
+from hypothesis import Phase, given, settings
 from hypothesis import strategies as st
 
 from assayline.functions.json_text import compact_json, strict_json
@@ -13,7 +13,7 @@ from tests import brute_force
 from tests.support import apply, assert_rows, lines, table
 
 # Each example starts Spark jobs, so there are few examples with many rows each.
-few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True)
+few_large_examples = settings(max_examples=5, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
 
 texts = st.text(st.characters(codec="utf-8", min_codepoint=32), max_size=6) | st.sampled_from(["true", "{}", "1.0E7"])
 doubles = st.floats(1e-4, 1e15) | st.floats(-1e15, -1e-4)
