@@ -2,7 +2,7 @@
 
 Checks that need the same kind of work share one pass, however many there are: a scan for plain conditions and
 statistics, a scan for those that search or parse text, a shuffle for value counts and one for sorted order. Each pass
-reads only the columns it uses. A single pass stays a lazy plan; several are run at once, side by side.
+reads only the columns it uses. More than two passes are run at once, as jobs side by side.
 """
 
 from collections import defaultdict
@@ -60,8 +60,8 @@ def evaluate_measures(table: CheckedTable, measures: Mapping[CheckId, Measure],
     for check_id, measure in measures.items():
         passes[(_scan,) if grouped.isStreaming else _pass_for(measure)][check_id] = measure
     plans = [partial(take, grouped, shared, list(groups)) for (take, *_), shared in passes.items()]
-    if len(plans) == 1:
-        results = [plans[0]()]
+    if len(plans) <= 2:
+        results = [plan() for plan in plans]
     else:
         # As one query, all passes would be planned again whenever a stage of any of them ends.
         results = side_by_side(grouped.sparkSession, [lambda plan=plan: materialize(plan()) for plan in plans])

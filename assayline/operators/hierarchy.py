@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.expressions import column_named
 from assayline.operators.lookup import Lookup
+from assayline.session import shuffle_partitions
 
 
 def ancestry(table: DataFrame, key: str, parent: str) -> DataFrame:
@@ -32,6 +33,8 @@ def ancestry(table: DataFrame, key: str, parent: str) -> DataFrame:
             break
         open_before = known.measures["open"]
         paths = known.frame.where(~is_open).union(_extend(known.frame.where(is_open), known))
+        # A union adds up partitions, which would otherwise double with every pass.
+        paths = paths.coalesce(shuffle_partitions(table.sparkSession))
 
     return known.frame.select(
         F.col("node").alias(key),

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from assayline.functions.expressions import all_of, column_named, sum_or_zero
 from assayline.session import materialize_and_measure
+from assayline.sources.tables import in_few_tasks
 
 BROADCAST_SETTING = "spark.assayline.broadcastBytes"
 _DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -47,7 +48,7 @@ class Lookup:
             return join_null_safe(rows, F.broadcast(self.frame), self.keys, how)
 
         key_hash = F.xxhash64(*map(column_named, self.keys))
-        hot_hashes = rows.select(key_hash.alias("hash")).freqItems(["hash"], _HOT_SHARE).first()[0]
+        hot_hashes = in_few_tasks(rows.select(key_hash.alias("hash"))).freqItems(["hash"], _HOT_SHARE).first()[0]
         is_hot = key_hash.isin(hot_hashes)
         # Where a row lies goes into its salt, which parts identical copies too. A repeated task salts its rows alike.
         content = [column_named(field.name) for field in rows.schema if isinstance(field.dataType, _HASHABLE)]

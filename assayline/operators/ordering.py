@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.expressions import any_of, column_named, sum_or_zero
 from assayline.operators.lookup import Lookup, join_null_safe
-from assayline.session import materialize
+from assayline.session import materialize, shuffle_partitions
 
 _RANGE = "_range"
 
@@ -120,7 +120,7 @@ def _split_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def _one_range_per_task(ranged: DataFrame) -> DataFrame:
     """Left to itself a window would hash the range numbers, giving some tasks several ranges and others none."""
-    return ranged.repartitionById(int(ranged.sparkSession.conf.get("spark.sql.shuffle.partitions")), _RANGE)
+    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), _RANGE)
 
 
 def _ranges_with_offsets(

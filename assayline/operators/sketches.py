@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.checks.fields import NUMBER, CheckedTable
+from assayline.sources.tables import in_few_tasks
 
 # 2^14 registers give a standard error of 0.8 percent.
 _HLL_PRECISION = 14
-_MIN_SKETCHING_TASKS = 4096
 
 
 def approx_cardinality(frame: DataFrame) -> DataFrame:
@@ -101,6 +101,4 @@ def _distinct_sketch(value: Column) -> Column:
 
 
 def _one_row_each(frame: DataFrame, entries: list[Column]) -> DataFrame:
-    # One task merges the sketches of all the others, so their number must follow the cluster and not the input.
-    tasks = max(_MIN_SKETCHING_TASKS, frame.sparkSession.sparkContext.defaultParallelism)
-    return frame.coalesce(tasks).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))
+    return in_few_tasks(frame).agg(F.array(*entries).alias("entries")).select(F.inline("entries"))

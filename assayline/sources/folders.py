@@ -1,10 +1,11 @@
-"""The few file-system calls that the logs need, on whichever file system the session is configured for."""
+"""The few file-system calls that the library needs, on whichever file system the session is configured for."""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -32,8 +33,15 @@ class Folder:
 
     def names(self) -> list[str]:
         """The entries that Spark's readers see, sorted."""
-        entries = self._files.listStatus(self._location) if self.exists() else []
-        names = (entry.getPath().getName() for entry in entries)
+        if not self.exists():
+            return []
+        # The listing crosses over from the JVM as one text. Entry by entry, a large folder would take minutes.
+        apache = self.spark._jvm.org.apache
+        paths = apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._location))
+        listing = apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        names = f",{listing}".split(f",{self.uri()}/")[1:]
+        if len(names) != len(paths):
+            names = [path.getName() for path in paths]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def move_to(self, destination: "Folder") -> None:
@@ -49,3 +57,9 @@ class Folder:
             yield staged
         finally:
             self._files.delete(staged._location, True)
+
+
+def input_sizes(frame: DataFrame, limit: int) -> list[int]:
+    """The sizes of the files that a frame reads; empty if there are more than ``limit``, which are then not listed."""
+    files = frame._jdf.inputFiles()
+    return [Folder(frame.sparkSession, unquote(path)).size() for path in files] if len(files) <= limit else []

@@ -2,17 +2,17 @@
 
 import json
 from collections.abc import Iterable, Sequence
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from assayline.sources.folders import Folder
+from assayline.sources.folders import input_sizes
 
 # Parquet cannot be read in smaller pieces than a row group, which is about this large by default.
 _ROW_GROUP_BYTES = 128 << 20
 _FEW_FILES = 16
+_ENOUGH_TASKS = 4096
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,13 +29,17 @@ def spread(frame: DataFrame) -> DataFrame:
 
     It pays before costly work on each row, such as parsing JSON. A large input is never shuffled for this.
     """
-    spark = frame.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    files = [] if frame.isStreaming else frame.inputFiles()
-    are_few = 0 < len(files) <= min(cores // 2, _FEW_FILES)
-    if are_few and all(Folder(spark, unquote(path)).size() <= _ROW_GROUP_BYTES for path in files):
-        return frame.repartition(cores)
-    return frame
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    sizes = [] if frame.isStreaming else input_sizes(frame, limit=min(cores // 2, _FEW_FILES))
+    return frame.repartition(cores) if sizes and max(sizes) <= _ROW_GROUP_BYTES else frame
+
+
+def in_few_tasks(frame: DataFrame) -> DataFrame:
+    """Read a huge input in as many tasks as the cluster needs, without a shuffle.
+
+    It pays before sketching: a single task merges the sketches of all the others.
+    """
+    return frame.coalesce(max(_ENOUGH_TASKS, frame.sparkSession.sparkContext.defaultParallelism))
 
 
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

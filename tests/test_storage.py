@@ -29,6 +29,14 @@ def test_a_read_keeps_the_rows_of_its_moment(spark, tmp_path):
     assert_rows(before.agg(F.count("*")).union(log.read().agg(F.count("*"))), [(1,), (3,)])
 
 
+def test_a_log_may_lie_in_a_folder_with_an_odd_name(spark, tmp_path):
+    log = Log(spark, str(tmp_path / "é, 100% odd"), "id long")
+    assert log.batches() == []
+    for name in ("b", "a,c"):
+        log.append(name, spark.range(1))
+    assert (log.batches(), log.read().count()) == (["a,c", "b"], 2)
+
+
 def test_batch_names_tell_similar_labels_apart():
     names = {batch_name(datetime(2024, 1, 1), label).lower() for label in ("a b", "a_b", "A_b", "a/b")}
     assert len(names) == 4
