@@ -1,4 +1,4 @@
-"""The scheduled jobs as commands. Each exits with 1 if a rule failed or a collection could not be reconciled."""
+"""The scheduled jobs as commands. Each exits with 1 if it found a failed or broken rule, or could not reconcile."""
 
 import argparse
 from collections.abc import Sequence
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from assayline import schemas
 from assayline.plans import alerting, setup
+from assayline.plans.flattening import flatten_run
 from assayline.plans.reconciliation import Reconciler, ReconcileReport
-from assayline.plans.validation import validate_table
+from assayline.plans.validation import lint_stored_rules, validate_table
 from assayline.session import build_session
 from assayline.sources.catalog import TableLog
 from assayline.sources.exports import read_json_lines
@@ -31,6 +32,23 @@ def _validate(spark: SparkSession, options: argparse.Namespace) -> bool:
     return report.passed
 
 
+def _lint(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """List the stored rules of a schema that no validation would evaluate."""
+    rules = lint_stored_rules(spark, options.database, options.schema, options.log_schema)
+    is_sound = True
+    for rule in rules.dropna(subset=["problem"]).orderBy("table_name", "rule_id").toLocalIterator():
+        print(f"{rule.table_name} rule {rule.rule_id}, {rule.expectation} on {rule.column_name}: {rule.problem}")
+        is_sound = False
+    return is_sound
+
+
+def _flatten(spark: SparkSession, options: argparse.Namespace) -> bool:
+    """Append the results of one run of a raw log to a clean log."""
+    clean = TableLog(spark, options.namespace, options.clean_table, schemas.CLEAN_RESULTS)
+    print(f"{flatten_run(spark.table(options.raw_table), clean, options.run)} rows were appended to {clean.name}.")
+    return True
+
+
 def _init(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Create the difference log and the mapping table, and load the mappings."""
     mappings = spark.read.csv(options.mappings, schemas.MAPPINGS, header=True, enforceSchema=False, mode="FAILFAST")
@@ -109,7 +127,11 @@ def _parser() -> argparse.ArgumentParser:
 
     validate = add(_validate, "database", "schema", "table")
     validate.add_argument("--order-by", help="the column along which values must rise or fall")
-    validate.add_argument("--log-schema", default="validation", help="the schema that holds the rules and the logs")
+
+    lint = add(_lint, "database", "schema")
+
+    flatten = add(_flatten, "raw_table", "namespace", "clean_table")
+    flatten.add_argument("--run", choices=["latest", "first"], default="latest")
 
     init = add(_init, "namespace")
     init.add_argument("mappings", help="a CSV file with the header collection_name,source_column,target_column")
@@ -129,6 +151,8 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("day", type=date.fromisoformat)
     daily.add_argument("--zone", type=ZoneInfo, default=UTC, help="the time zone of the schedule")
 
+    for command in (validate, lint):
+        command.add_argument("--log-schema", default="validation", help="the schema that holds the rules and the logs")
     for command in (validate, reconcile):
         command.add_argument("--run-time", type=moment, default=datetime.now(UTC), help="repeat it to resume a run")
     for command in (reconcile, daily):

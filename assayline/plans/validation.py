@@ -2,6 +2,7 @@
 
 import json
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -14,13 +15,15 @@ from assayline.errors import RuleError
 from assayline.functions.json_text import json_number
 from assayline.operators import run_records
 from assayline.operators.evaluate import evaluate_measures
-from assayline.operators.rules import Rule, load_rules
+from assayline.operators.rules import Rule, lint, load_rules
 from assayline.sources.catalog import TableLog, qualified
 from assayline.sources.logs import batch_name
 from assayline.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
 
+_RAW_SUFFIX, _CLEAN_SUFFIX = "_validation_raw", "_validation_clean"
+
 
 @dataclass(frozen=True)
 class ValidationReport:
@@ -54,9 +57,10 @@ class Suite:
             except RuleError as error:
                 self.skipped[rule] = str(error)
 
-    def evaluate(self) -> DataFrame:
-        """The evaluated checks, with the rule id as ``check_id`` and each rule's name, column and ``kwargs``."""
-        results = evaluate_measures(self._table, {rule.rule_id: measure for rule, measure in self._measures.items()})
+    def evaluate(self, by: Sequence[str] = ()) -> DataFrame:
+        """The results for the table or for each group, with each rule's id as ``check_id``, its name and ``kwargs``."""
+        measures = {rule.rule_id: measure for rule, measure in self._measures.items()}
+        results = evaluate_measures(self._table, measures, by)
         rows = [
             (rule.rule_id, rule.expectation, rule.column_name, json.dumps(rule.check().kwargs()))
             for rule in self._measures
@@ -84,10 +88,10 @@ class TableValidation:
     ):
         self.spark, self.table, self.order_by = spark, table, order_by
         self.target = qualified(database, schema, table)
-        self.rule_table = qualified(database, log_schema, f"{schema}_expectations")
+        self.rule_table = _rule_table(database, schema, log_schema)
         namespace = qualified(database, log_schema)
-        self.raw = TableLog(spark, namespace, f"{schema}_{table}_validation_raw", schemas.RAW_RUNS)
-        self.clean = TableLog(spark, namespace, f"{schema}_{table}_validation_clean", schemas.CLEAN_RESULTS)
+        self.raw = TableLog(spark, namespace, f"{schema}_{table}{_RAW_SUFFIX}", schemas.RAW_RUNS)
+        self.clean = TableLog(spark, namespace, f"{schema}_{table}{_CLEAN_SUFFIX}", schemas.CLEAN_RESULTS)
 
     def run(self, run_time: datetime) -> ValidationReport:
         """Validate and log. A second call with the same time completes what is missing and doubles nothing."""
@@ -122,6 +126,30 @@ def validate_table(
     return TableValidation(spark, database, schema, table, order_by, log_schema).run(run_time)
 
 
+def lint_stored_rules(spark: SparkSession, database: str, schema: str, log_schema: str = "validation") -> DataFrame:
+    """Every stored rule of a schema with its ``problem``, if any, judged against the tables that the schema has now."""
+    listed = spark.catalog.listTables(qualified(database, schema))
+    names = [table.name for table in listed if not table.isTemporary]
+    columns = {name: spark.table(qualified(database, schema, name)).columns for name in names}
+    return lint(spark.table(_rule_table(database, schema, log_schema)), columns)
+
+
+def pooled_raw_runs(spark: SparkSession, database: str, log_schema: str = "validation") -> DataFrame:
+    """The raw logs of all validated tables together, as the history reports take them.
+
+    ``table_name`` is the upper-cased ``<schema>_<table>``.
+    """
+    pooled = literal_table(spark, [], schemas.POOLED_RAW_RUNS)
+    for log in spark.catalog.listTables(qualified(database, log_schema), f"*{_RAW_SUFFIX}"):
+        table_name = F.lit(log.name.removesuffix(_RAW_SUFFIX).upper()).alias("table_name")
+        pooled = pooled.unionByName(spark.table(qualified(database, log_schema, log.name)).select(table_name, "*"))
+    return pooled
+
+
+def _rule_table(database: str, schema: str, log_schema: str) -> str:
+    return qualified(database, log_schema, f"{schema}_expectations")
+
+
 def _outcomes(results: DataFrame, skipped: dict[Rule, str]) -> DataFrame:
     evaluated = results.select(
         "result.meta.rule_id",

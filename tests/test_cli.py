@@ -26,3 +26,14 @@ def test_validation_exits_with_its_verdict(spark, namespace):
     for name, value, exit_code in [("good", 1, 0), ("bad", None, 1)]:
         table(spark, "n int", [(value,)]).write.saveAsTable(f"{namespace}.{name}")
         assert main(["validate", "spark_catalog", namespace, name, "--log-schema", namespace]) == exit_code
+    assert main(["flatten", f"{namespace}.{namespace}_bad_validation_raw", namespace, "again"]) == 0
+    clean = spark.table(f"{namespace}.{namespace}_bad_validation_clean")
+    assert_rows(spark.table(f"{namespace}.again"), clean.collect())
+
+
+def test_lint_names_the_rules_that_cannot_take_effect(spark, namespace, capsys):
+    rules = [(name, "ID", "expect_column_values_to_be_unique", "{}") for name in ("USERS", "users")]
+    table(spark, schemas.RULES, rules).write.saveAsTable(f"{namespace}.{namespace}_expectations")
+    spark.range(1).write.saveAsTable(f"{namespace}.users")
+    assert main(["lint", "spark_catalog", namespace, "--log-schema", namespace]) == 1
+    assert capsys.readouterr().out == "users rule 1, expect_column_values_to_be_unique on ID: unknown_table\n"

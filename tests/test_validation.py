@@ -6,7 +6,8 @@ import pytest
 
 from assayline import schemas, validate_table
 from assayline.operators.rules import bind_arguments, load_rules
-from assayline.plans.validation import TableValidation
+from assayline.operators.run_history import run_statistics
+from assayline.plans.validation import Suite, TableValidation, pooled_raw_runs
 from assayline.queries import validation
 from assayline.queries.warehouse import Warehouse
 from tests import brute_force
@@ -95,6 +96,21 @@ def test_a_table_without_rules_passes_with_an_empty_run(spark, namespace, users)
     assert spark.table(report.clean_table).isEmpty()
 
 
+def test_the_logs_of_several_tables_feed_the_history_reports(spark, namespace, users):
+    spark.range(1).write.saveAsTable(f"{namespace}.unruled")
+    for name in ("users", "unruled"):
+        validate_table(*users[:3], name, NOW, log_schema=namespace)
+    statistics = run_statistics(pooled_raw_runs(spark, "spark_catalog", namespace))
+    expected = [(f"{namespace}_users".upper(), 2, True), (f"{namespace}_unruled".upper(), 0, True)]
+    assert_rows(statistics.select("table_name", "evaluated", "matches_status"), expected)
+
+
+def test_a_stored_suite_can_judge_each_group(spark):
+    frame = table(spark, "team string, age int", [("a", 30), ("b", 200)])
+    results = Suite(frame, table(spark, schemas.RULES, RULES[:1]), "users").evaluate(by=["team"])
+    assert_rows(results.select("team", "column_name", "success"), [("a", "AGE", True), ("b", "AGE", False)])
+
+
 @pytest.mark.parametrize(
     ("query", "name", "skipped"),
     [(validation.validate_table, "app_users", 5), (validation.validate_full_catalogue, "redemptions", 3)],
