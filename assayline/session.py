@@ -1,4 +1,4 @@
-"""Session defaults, and intermediate storage that outlives any one executor."""
+"""Session defaults, concurrent jobs, and intermediate storage that outlives any one executor."""
 
 import tempfile
 import uuid
@@ -16,7 +16,7 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording a Python call site for every column expression makes large suites several times slower to plan.
+    # Recording a Python call site for every column expression slows down the planning of large suites.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -16,6 +16,7 @@ LAYOUT = (
     "id bigint, shop string, size int, price double, paid decimal(6,2), label string, typed string, body string, "
     "seen timestamp_ntz, due date, done boolean"
 )
+# Made up for the test: odd values of every column, among them deliberately broken dates and JSON.
 CHOICES = {
     "id": [None, *range(60)],
     "shop": ["a", "a", "a", "b", None],

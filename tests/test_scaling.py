@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from assayline import Check, evaluate
 from assayline.operators.lookup import BROADCAST_SETTING, Lookup
 from assayline.operators.ordering import order_breaks, order_statistics, running_totals
+from assayline.queries.diagnostics import increasing_per_key
+from assayline.queries.reconciliation import reconcile_column_agreement
+from assayline.queries.run_logs import rule_stability
+from assayline.queries.table_checks import check_median
 from assayline.queries.warehouse import REDEMPTION_CHECKS, Warehouse
 from assayline.session import settings
 from assayline.sources.tables import spread
@@ -86,6 +90,16 @@ def test_order_breaks_are_found_inside_and_between_ranges(spark, as_if_large, di
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("query", [check_median, increasing_per_key, rule_stability, reconcile_column_agreement])
+def test_results_are_rebuilt_after_all_shuffle_output_is_lost(spark, medium_tables, as_if_large, query):
+    result = query(spark, medium_tables)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before
+    assert_rows(result, before)
+
+
 def test_row_checks_and_statistics_share_one_pruned_scan(spark, small_tables, capsys):
     checks = REDEMPTION_CHECKS | {"mean": Check("expect_column_mean_to_be_between", "amount", 20, 80)}
     plan = plan_of(evaluate(Warehouse(spark, small_tables).table("redemptions"), checks), capsys)
