@@ -22,7 +22,7 @@ _DEFAULT_LISTED_BYTES = 16 << 20
 def _bounded(field: Field, statistic: Column, data_type: T.DataType, bounds: Bounds) -> Aggregate:
     missing_count = F.count_if(field.value.isNull())
     outcome = Outcome(bounds.hold(statistic, data_type), missing_count, observed=statistic)
-    return Aggregate(outcome, is_costly=field.family == TEXT)
+    return Aggregate(outcome, holds_text=field.family == TEXT)
 
 
 @check

@@ -31,14 +31,12 @@ class Outcome:
 class RowCondition:
     """A test of each row by itself. ``needs`` are table-wide aggregates that the test reads as columns.
 
-    A row in which all the fields are null is skipped, unless the test ``judges_nulls``. A test ``is_costly`` if it
-    searches or parses text.
+    A row in which all the fields are null is skipped, unless the test ``judges_nulls``.
     """
 
     fields: Sequence[Field]
     passes: Column
     judges_nulls: bool = False
-    is_costly: bool = False
     needs: Mapping[str, Column] = field(default_factory=dict)
 
     @cached_property
@@ -56,10 +54,10 @@ class RowCondition:
 
 @dataclass(frozen=True, eq=False)
 class Aggregate:
-    """A statistic that one scan yields. It ``is_costly`` if its running value is text."""
+    """A statistic that one scan yields. It ``holds_text`` if its running value is text."""
 
     outcome: Outcome
-    is_costly: bool = False
+    holds_text: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,6 +96,31 @@ class ValueListing(Frequencies):
     """Frequencies whose rows also carry a summary of their column; see ``ValueCounts.with_summary``."""
 
 
+@dataclass(frozen=True, eq=False, kw_only=True)
+class TextCondition(RowCondition):
+    """A costly test that searches or parses the text of one field. ``test`` builds it for any column of that text."""
+
+    test: Callable[[Column], Column]
+
+    @classmethod
+    def of(cls, checked: Field, test: Callable[[Column], Column]) -> "TextCondition":
+        return cls([checked], test(checked.as_text()), test=test)
+
+    def once_per_value(self) -> "TestedValues":
+        """The same outcome from testing each distinct value once and weighing it by its number of rows."""
+
+        def judge(values: CountedValues) -> Outcome:
+            fails = values.present & ~F.coalesce(self.test(values.field.as_text()), F.lit(False))
+            return Outcome.of_rows(values.rows_where(values.absent), values.rows_where(fails))
+
+        return TestedValues(self.fields, judge)
+
+
+@dataclass(frozen=True, eq=False)
+class TestedValues(Frequencies):
+    """Frequencies whose verdict searches or parses each distinct value."""
+
+
 @dataclass(frozen=True, eq=False)
 class Ranks:
     """A verdict from the values at given places in sorted order. ``judge`` returns the verdict and the observation."""

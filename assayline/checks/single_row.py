@@ -3,7 +3,6 @@
 A row is skipped when all the checked columns are null, except by the two checks that are about nulls.
 """
 
-from dataclasses import replace
 from functools import reduce
 from itertools import combinations
 
@@ -12,13 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.checks.fields import BOOLEAN, NUMBER, TEXT, Bounds, Field, as_list, as_number, as_texts, flag
-from assayline.checks.measures import RowCondition
+from assayline.checks.measures import RowCondition, TextCondition
 from assayline.checks.registry import check
 from assayline.errors import RuleError
 from assayline.functions.dates import fits_format, is_common_date
 from assayline.functions.expressions import all_of, any_of
 from assayline.functions.json_schema import matches_schema
-from assayline.functions.json_text import strict_json
+from assayline.functions.json_text import is_json, strict_json
 from assayline.functions.patterns import contains_pattern
 
 
@@ -81,39 +80,39 @@ def expect_column_values_to_not_match_regex(table, column, regex):
 def expect_column_values_to_match_regex_list(table, column, regex_list, match_on="any"):
     if match_on not in ("any", "all", None):
         raise RuleError(f"match_on must be 'any' or 'all', not {match_on!r}")
-    field = table.field(column)
-    matches = [contains_pattern(field.as_text(), regex) for regex in as_list(regex_list, allow_empty=False)]
-    return RowCondition([field], all_of(matches) if match_on == "all" else any_of(matches), is_costly=True)
+    combine = all_of if match_on == "all" else any_of
+    return TextCondition.of(table.field(column), lambda text: combine(_matches(text, regex_list)))
 
 
 @check
 def expect_column_values_to_not_match_regex_list(table, column, regex_list):
-    matching = expect_column_values_to_match_regex_list(table, column, regex_list)
-    return replace(matching, passes=~matching.passes)
+    return TextCondition.of(table.field(column), lambda text: ~any_of(_matches(text, regex_list)))
+
+
+def _matches(text: Column, regex_list: object) -> list[Column]:
+    return [contains_pattern(text, regex) for regex in as_list(regex_list, allow_empty=False)]
 
 
 @check
 def expect_column_values_to_match_strftime_format(table, column, strftime_format):
-    field = table.field(column).require(TEXT)
-    return RowCondition([field], fits_format(field.value, *as_texts([strftime_format])), is_costly=True)
+    (date_format,) = as_texts([strftime_format])
+    return TextCondition.of(table.field(column).require(TEXT), lambda text: fits_format(text, date_format))
 
 
 @check
 def expect_column_values_to_be_dateutil_parseable(table, column):
-    field = table.field(column).require(TEXT)
-    return RowCondition([field], is_common_date(field.value), is_costly=True)
+    return TextCondition.of(table.field(column).require(TEXT), is_common_date)
 
 
 @check
 def expect_column_values_to_be_json_parseable(table, column):
-    field = table.field(column).require(TEXT)
-    return RowCondition([field], strict_json(field.value).isNotNull(), is_costly=True)
+    return TextCondition.of(table.field(column).require(TEXT), is_json)
 
 
 @check
 def expect_column_values_to_match_json_schema(table, column, json_schema):
     field = table.field(column).require(TEXT)
-    return RowCondition([field], matches_schema(strict_json(field.value), json_schema), is_costly=True)
+    return TextCondition.of(field, lambda text: matches_schema(strict_json(text), json_schema))
 
 
 @check

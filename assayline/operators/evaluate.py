@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.checks import Check
-from assayline.checks.fields import CheckedTable
+from assayline.checks.fields import TEXT, CheckedTable
 from assayline.checks.measures import (
+    Aggregate,
     Frequencies,
     Measure,
     Monotonic,
@@ -22,11 +23,13 @@ from assayline.checks.measures import (
     Ranks,
     RowCondition,
     SchemaFact,
+    TestedValues,
+    TextCondition,
     ValueListing,
 )
 from assayline.functions.expressions import column_named, percent, sum_or_zero
 from assayline.functions.json_text import compact_json, json_number, member
-from assayline.operators.frequencies import ValueCounts, stack_numbers
+from assayline.operators.frequencies import ValueCounts, repetitive_fields, stack_numbers
 from assayline.operators.lookup import with_group_aggregates
 from assayline.operators.ordering import order_breaks, order_statistics
 from assayline.session import materialize, side_by_side
@@ -57,8 +60,11 @@ def evaluate_measures(table: CheckedTable, measures: Mapping[CheckId, Measure],
     groups = {f"_group_{index}": name for index, name in enumerate(by)}
     grouped = table.frame.withColumns({alias: column_named(name) for alias, name in groups.items()})
     passes = defaultdict(dict)
-    for check_id, measure in measures.items():
-        passes[(_scan,) if grouped.isStreaming else _pass_for(measure)][check_id] = measure
+    if grouped.isStreaming:
+        passes[(_scan,)] = measures
+    else:
+        for check_id, measure in _without_repeated_tests(table, measures).items():
+            passes[_pass_for(measure)][check_id] = measure
     plans = [partial(take, grouped, shared, list(groups)) for (take, *_), shared in passes.items()]
     if len(plans) <= 2:
         results = [plan() for plan in plans]
@@ -86,19 +92,33 @@ def observed_double(path: str = "$") -> Column:
     return member(F.parse_json("observed_value"), path, "double")
 
 
+def _without_repeated_tests(table: CheckedTable, measures: Mapping[CheckId, Measure]) -> dict[CheckId, Measure]:
+    """Where a column repeats its values, as days and codes do, counting them is far cheaper than testing each row."""
+    tests = {
+        check_id: measure
+        for check_id, measure in measures.items()
+        if isinstance(measure, TextCondition) and measure.fields[0].family == TEXT
+    }
+    repetitive = repetitive_fields(table.frame, list(dict.fromkeys(test.fields[0] for test in tests.values())))
+    counted = {check_id: test.once_per_value() for check_id, test in tests.items() if test.fields[0] in repetitive}
+    return {**measures, **counted}
+
+
 def _pass_for(measure: Measure) -> tuple:
     """The function that takes a measure, and whatever else must be equal for two measures to share its work."""
     match measure:
         case Monotonic():
             return _compare_neighbours, measure.field, measure.descending
-        case ValueListing():
-            return _count_values, "listed"
+        case ValueListing() | TestedValues():
+            return _count_values, type(measure)
         case Frequencies():
             return (_count_values,)
         case Ranks():
             return (_find_ranks,)
-    # Spark generates no code for a stage that parses JSON or aggregates text, which would slow all the other checks.
-    return _scan, measure.is_costly
+        case TextCondition() | Aggregate(holds_text=True):
+            # Spark generates no code for a stage that parses JSON or aggregates text, which would slow the rest.
+            return _scan, "text"
+    return (_scan,)
 
 
 def _scan(frame: DataFrame, measures: Mapping[CheckId, Measure], groups: list[str]) -> DataFrame:
@@ -106,7 +126,7 @@ def _scan(frame: DataFrame, measures: Mapping[CheckId, Measure], groups: list[st
     needs = {name: aggregate for condition in conditions for name, aggregate in condition.needs.items()}
     if needs:
         frame = with_group_aggregates(frame, groups, needs)
-    if any(condition.is_costly for condition in conditions):
+    if any(isinstance(condition, TextCondition) for condition in conditions):
         frame = spread(frame)
     if not groups and all(isinstance(measure, SchemaFact) for measure in measures.values()):
         frame = frame.limit(0)

@@ -11,6 +11,8 @@ from assayline.checks.measures import CountedValues
 from assayline.functions.expressions import any_of, column_named
 from assayline.operators.lookup import Lookup
 
+_ROWS_TO_GUESS_FROM = 4096
+
 
 class ValueCounts:
     """How often each value of several subjects occurs. A subject is one field or a combination of fields.
@@ -88,6 +90,12 @@ class ValueCounts:
         return places
 
 
+def repetitive_fields(frame: DataFrame, fields: Sequence[Field]) -> list[Field]:
+    """The fields whose values seem to repeat a lot. It is a guess for choosing between plans with the same result."""
+    hashes = frame.select(*(F.hash(field.value) for field in fields)).take(_ROWS_TO_GUESS_FROM) if fields else []
+    return [field for place, field in enumerate(fields) if 3 * len({row[place] for row in hashes}) < len(hashes)]
+
+
 def stack_numbers(frame: DataFrame, fields: Sequence[Field], by: Sequence[str] = ()) -> DataFrame:
     """One row per row and field: the ``by`` columns, the field's ``slot`` in ``fields`` and its ``number``."""
     entries = [

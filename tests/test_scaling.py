@@ -108,6 +108,14 @@ def test_row_checks_and_statistics_share_one_pruned_scan(spark, small_tables, ca
     assert "hashpartitioning" not in plan
 
 
+def test_text_is_tested_once_per_value_only_where_values_repeat(spark, capsys):
+    frame = spark.range(3000).selectExpr("string(id) AS serial", "string(id div 1000) AS code")
+    for name, is_counted, unexpected in [("serial", False, 2999), ("code", True, 2000)]:
+        result = evaluate(frame, {1: Check("expect_column_values_to_match_regex", name, "^1$")})
+        assert ("hashpartitioning" in plan_of(result, capsys)) == is_counted
+        assert result.first().unexpected_count == unexpected
+
+
 def test_uniqueness_checks_share_one_shuffle_of_counted_values(spark, small_tables, capsys):
     checks = {name: Check("expect_column_values_to_be_unique", name) for name in ("voucher_id", "user_id", "amount")}
     plan = plan_of(evaluate(Warehouse(spark, small_tables).table("redemptions"), checks), capsys)
