@@ -1,6 +1,7 @@
 """Running a stream to the end of what is available."""
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -17,13 +18,23 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
 
-def drain(stream: DataFrame, checkpoint: str, handle: Callable[[DataFrame, int], object], mode: str = "append") -> None:
+
+def drain(
+    stream: DataFrame,
+    checkpoint: str,
+    handle: Callable[[DataFrame, int], object],
+    mode: str = "append",
+    own_settings: Mapping[str, str] | None = None,
+) -> None:
     """Give ``handle`` each batch that ``checkpoint`` has not seen. After a stop it may get the last one again."""
-    # A stream works in a copy of the session, which does not see settings that are made once it has started.
-    accept_repeated_json_keys(stream.sparkSession)
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
-    writer.trigger(availableNow=True).start().awaitTermination()
+    # A stream works in a copy of the session that is taken as it starts, so its settings must be in place just then.
+    accept_repeated_json_keys(stream.sparkSession)
+    with _STARTING, settings(stream.sparkSession, own_settings or {}):
+        running = writer.trigger(availableNow=True).start()
+    running.awaitTermination()
 
 
 def keep_current(aggregate: DataFrame, table: KeyedLog, checkpoint: str, many_keys: bool) -> None:
@@ -43,5 +54,4 @@ def keep_current(aggregate: DataFrame, table: KeyedLog, checkpoint: str, many_ke
         else:
             table.upsert(batch_id, changed)
 
-    with settings(aggregate.sparkSession, _STATE_ON_DISK if many_keys else {}):
-        drain(aggregate, checkpoint, upsert, mode="update")
+    drain(aggregate, checkpoint, upsert, "update", _STATE_ON_DISK if many_keys else None)

@@ -12,6 +12,8 @@ def spark(tmp_path_factory):
     options = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        # Thousands of tiny queries never run long enough to repay the optimising compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

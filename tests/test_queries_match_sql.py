@@ -3,6 +3,7 @@
 import inspect
 import pkgutil
 import random
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from pathlib import Path
 
@@ -59,22 +60,31 @@ def empty_tables(small_tables, tmp_path_factory) -> str:
     return rewritten(small_tables, tmp_path_factory.mktemp("empty"), lambda _, rows: rows.slice(0, 0))
 
 
-def assert_matches(spark, folder, query, sql):
-    expected = duckdb_over(folder).execute(sql)
-    actual = query(spark, folder)
-    assert actual.columns == [column[0] for column in expected.description]
-    assert_rows(actual, expected.fetchall())
+@pytest.fixture(scope="module", params=["rough_tables", "empty_tables"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
+
 
+@pytest.fixture(scope="module")
+def answers(request, spark, folder):
+    """The pending columns and rows of each selected query. They are too small to fill the cores one at a time."""
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_on_rough_tables(spark, rough_tables, query, sql):
-    assert_matches(spark, rough_tables, query, sql)
+    def answer(query):
+        result = query(spark, folder)
+        return result.columns, result.collect()
 
+    selected = [test.callspec.params["query"] for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(answer, query) for query in dict.fromkeys(selected)}
 
-@pytest.mark.parametrize(("query", "sql"), queries_with_sql())
-def test_on_empty_tables(spark, empty_tables, query, sql):
-    if query.__name__ in ("reconcile_collection", "reconcile_incremental"):
+
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_a_query_returns_what_its_sql_returns(folder, empty_tables, answers, query, sql):
+    if folder == empty_tables and query.__name__ in ("reconcile_collection", "reconcile_incremental"):
         with pytest.raises(EmptySourceError):
-            query(spark, empty_tables)
-    else:
-        assert_matches(spark, empty_tables, query, sql)
+            answers[query].result()
+        return
+    columns, rows = answers[query].result()
+    expected = duckdb_over(folder).execute(sql)
+    assert columns == [column[0] for column in expected.description]
+    assert_rows(rows, expected.fetchall())
