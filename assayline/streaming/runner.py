@@ -3,9 +3,9 @@
 import threading
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from assayline.session import accept_repeated_json_keys, settings
+from assayline.session import accept_repeated_json_keys, settings, shuffle_partitions
 from assayline.sources.folders import Folder
 from assayline.sources.logs import KeyedLog
 
@@ -17,6 +17,7 @@ _STATE_ON_DISK = {
     # Counting the entries would cost a read for every write.
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_SMALL_STATE_PARTITIONS = 64
 
 _STARTING = threading.Lock()
 
@@ -44,7 +45,8 @@ def keep_current(aggregate: DataFrame, table: KeyedLog, checkpoint: str, many_ke
     and the checkpoint belong together: to start over, take a new one of each. ``many_keys`` says that the number of
     keys grows with the number of rows.
     """
-    if not table.is_empty() and not (Folder(aggregate.sparkSession, checkpoint) / "offsets").exists():
+    spark = aggregate.sparkSession
+    if not table.is_empty() and not (Folder(spark, checkpoint) / "offsets").exists():
         raise ValueError(f"the table already has rows, but {checkpoint} is not the checkpoint that wrote them")
 
     def upsert(changed: DataFrame, batch_id: int) -> None:
@@ -54,4 +56,10 @@ def keep_current(aggregate: DataFrame, table: KeyedLog, checkpoint: str, many_ke
         else:
             table.upsert(batch_id, changed)
 
-    drain(aggregate, checkpoint, upsert, "update", _STATE_ON_DISK if many_keys else None)
+    drain(aggregate, checkpoint, upsert, "update", _STATE_ON_DISK if many_keys else _small_state(spark))
+
+
+def _small_state(spark: SparkSession) -> dict[str, str]:
+    """Every partition of a stream's state writes files in every batch, so a few keys get only a few partitions."""
+    partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, _SMALL_STATE_PARTITIONS)
+    return {"spark.sql.shuffle.partitions": str(partitions)}
