@@ -28,6 +28,21 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._location)
 
+    def create_temporary(self) -> None:
+        """Make a new folder that is removed when the application ends."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+        self._files.deleteOnExit(self._location)
+
+    def write(self, content: bytes) -> None:
+        """Make a small new file at this path."""
+        stream = self._files.create(self._location, False)
+        try:
+            stream.write(content)
+        finally:
+            stream.close()
+
     def size(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 
