@@ -9,7 +9,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import let
@@ -91,18 +91,19 @@ def passages_from_labels(docs: DataFrame, labels: DataFrame, sample_size: int =
     """Line labels from document labels (``doc_id``, ``quality``), for :func:`fit_line_labeller`.
 
     Each of up to ``sample_size`` labelled documents gives a run of up to ``run_lines`` lines, which inherit its
-    label. A few runs are spliced into each passage, so that the model also sees content and boilerplate meet.
+    label. Three runs are spliced into each passage, so that the model also sees content and boilerplate meet.
     """
     draw = F.xxhash64("text")
 
     def some_run(lines: Column) -> Column:
-        starts = F.greatest(F.size(lines) - run_lines + 1, F.lit(1))
-        return F.slice(lines, F.pmod(draw, starts) + 1, run_lines)
+        length = F.pmod(F.hash(draw), F.lit(run_lines)) + 1
+        return F.slice(lines, F.pmod(draw, F.greatest(F.size(lines) - length + 1, F.lit(1))) + 1, length)
 
     run = let(F.filter(F.split("text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]")), some_run)
     runs = labelled_sample(docs, labels, "quality", sample_size).select(draw.alias("draw"), run.alias("lines"), "label")
     runs = runs.withColumn("is_content", F.array_repeat(F.col("label") == 1, F.size("lines")))
-    passages = runs.groupBy(F.pmod("draw", F.lit(max(1, sample_size // 3))))
+    # The window holds the bounded sample.
+    passages = runs.withColumn("passage", F.floor(F.row_number().over(Window.orderBy("draw")) / 3)).groupBy("passage")
     spliced = passages.agg(F.sort_array(F.collect_list(F.struct("draw", "lines", "is_content"))).alias("runs"))
     return spliced.select(
         F.array_join(F.flatten("runs.lines"), "\n").alias("text"), F.flatten("runs.is_content").alias("is_content")
