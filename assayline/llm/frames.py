@@ -122,22 +122,30 @@ def join_aggregate(rows: DataFrame, aggregate: DataFrame, key: str, how: str = "
     return rows.join(aggregate.withColumn(key, computed_once(F.col(key))), key, how)
 
 
+def lowest_draws(frame: DataFrame, draw: str, size: int) -> DataFrame:
+    """One row for each of the ``size`` lowest values of the 64-bit hash in the column ``draw``.
+
+    A plain top-k would take that many rows from every task. So an estimate of the number of hashes first rules out
+    all but about twice as many as are wanted.
+    """
+    share = min(1.0, (2 * size + 50) / max(frame.agg(F.approx_count_distinct(draw)).first()[0], 1))
+    low = frame.where(F.col(draw) <= min(int(share * 2**64), 2**64 - 1) - 2**63)
+    return low.dropDuplicates([draw]).orderBy(draw).limit(size)
+
+
 def sample_texts(docs: DataFrame, size: int) -> DataFrame:
-    """One row for each of up to ``size`` different texts, chosen by hash. Copies do not make a text more likely."""
-    draw = F.xxhash64(whole_text())
-    lowest = docs.select(draw.alias("draw")).distinct().orderBy("draw").limit(size)
-    last = lowest.agg(F.max("draw")).first()[0]
-    name = unused_name(docs, "draw")
-    return docs.withColumn(name, draw).where(F.col(name) <= F.lit(last)).dropDuplicates([name]).drop(name)
+    """Up to ``size`` different values of ``text``, chosen by hash. Copies do not make a text more likely."""
+    drawn = docs.select("text", F.xxhash64(whole_text()).alias("draw"))
+    return lowest_draws(drawn, "draw", size).repartition(docs.sparkSession.sparkContext.defaultParallelism).drop("draw")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, size: int) -> DataFrame:
-    """``text`` and the 0/1 ``label`` of up to ``size`` labelled documents, chosen by the hash of their ids.
+    """``text`` and the 0/1 ``label`` of up to ``size`` labelled documents, chosen by hash.
 
     Rows without an id or a label are left out. Each text appears once, with the smallest of its labels.
     """
     known = labels.select(doc_id(), F.col(label).cast("int").alias("label")).dropna()
-    chosen = known.orderBy(F.xxhash64("doc_id"), "label").limit(size)
+    chosen = lowest_draws(known.withColumn("draw", F.xxhash64("doc_id", "label")), "draw", size)
     found = docs.select(doc_id(), whole_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     return found.groupBy("text").agg(F.min("label").alias("label"))
 

@@ -96,7 +96,7 @@ def fit_quality_classifier(docs: DataFrame, sample_size: int = 4000) -> QualityC
     tally = np.array(sorted(voted.distinct().groupBy("ballot").count().collect()), np.int64).reshape(-1, 2)
     labels = fit_label_model(_votes(tally[:, 0]), tally[:, 1])
 
-    sample = annotate(sample_texts(docs.select("text"), sample_size), _examples, "ballot long, features binary")
+    sample = annotate(sample_texts(docs, sample_size), _examples, "ballot long, features binary")
     examples = sorted(sample.select("ballot", "features").collect())
     targets = labels.posterior(_votes(np.array([ballot for ballot, _ in examples], np.int64)))
     return QualityClassifier(labels, _fit_scorer([features for _, features in examples], targets))

@@ -80,7 +80,7 @@ def labelled_strings(docs: DataFrame, sample_size: int = 500, keys_per_encoding:
         return F.transform(starts, lambda at: _identifier(F.array(*(F.get(words, at + k) for k in (-1, 0, 1))), at))
 
     words = F.regexp_extract_all(whole_text(), F.lit(word), 0)
-    names = sample_texts(docs.select("text"), sample_size).select(F.explode(let(words, identifiers)).alias("sample"))
+    names = sample_texts(docs, sample_size).select(F.explode(let(words, identifiers)).alias("sample"))
 
     draws = docs.sparkSession.range(keys_per_encoding, numPartitions=1)
     numbers = draws.select(F.abs(F.shiftright(F.xxhash64("id"), 1)).cast("string"))
