@@ -8,16 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.checks.fields import BOOLEAN, NUMBER, TEXT, Bounds, Field, as_list, as_number, exact, family_of, flag
-from assayline.checks.measures import Aggregate, CountedValues, Frequencies, Outcome, Ranks, ValueListing
+from assayline.checks.measures import Aggregate, CountedValues, Frequencies, Modes, Outcome, Ranks
 from assayline.checks.registry import check
 from assayline.errors import RuleError
 from assayline.functions.expressions import all_of, array_total, finite, kl_divergence
 
-# An observed value is one cell of one row, so a longer list cannot be shown there. It is then left out as a whole,
-# never cut. Verdicts and counts stay exact, and ``operators.profile`` gives any number of values as rows.
-LISTING_SETTING = "spark.assayline.maxListedBytes"
-_DEFAULT_LISTED_BYTES = 16 << 20
-
 
 def _bounded(field: Field, statistic: Column, data_type: T.DataType, bounds: Bounds) -> Aggregate:
     missing_count = F.count_if(field.value.isNull())
@@ -138,10 +133,9 @@ def expect_column_most_common_value_to_be_in_set(table, column, value_set, ties_
         is_mode = values.present & (values.frequency == F.col("top_frequency"))
         mode_count = F.count_if(is_mode)
         success = (F.count_if(is_mode & values.field.is_in(expected)) > 0) & (F.lit(ties_okay) | (mode_count == 1))
-        modes = _listed(table, values, is_mode, F.col("mode_bytes"))
-        return _counted(values, success, modes, mode_count=mode_count)
+        return _counted(values, success, _listed(values, is_mode), mode_count=mode_count)
 
-    return ValueListing([table.field(column).require(NUMBER, TEXT, BOOLEAN)], judge)
+    return Modes([table.field(column).require(NUMBER, TEXT, BOOLEAN)], judge)
 
 
 @check
@@ -159,7 +153,7 @@ def expect_column_distinct_values_to_equal_set(table, column, value_set):
     return _distinct_values(table, column, value_set, forbidden=["extra_count", "absent_count"])
 
 
-def _distinct_values(table, column, value_set, forbidden: list[str]) -> ValueListing:
+def _distinct_values(table, column, value_set, forbidden: list[str]) -> Frequencies:
     """Count the values outside the set and the members that never occur. The ``forbidden`` counts must be zero."""
     expected = [member for member in as_list(value_set) if member is not None]
     set_size = len({exact(member) if family_of(member) == NUMBER else repr(member) for member in expected})
@@ -167,10 +161,10 @@ def _distinct_values(table, column, value_set, forbidden: list[str]) -> ValueLis
     def judge(values: CountedValues) -> Outcome:
         shared = F.count_if(values.present & values.field.is_in(expected))
         counts = {"extra_count": F.count_if(values.present) - shared, "absent_count": set_size - shared}
-        observed = _listed(table, values, values.present, F.col("distinct_bytes"))
+        observed = _listed(values, values.present)
         return _counted(values, all_of(counts[name] == 0 for name in forbidden), observed, **counts)
 
-    return ValueListing([table.field(column).require(NUMBER, TEXT, BOOLEAN)], judge)
+    return Frequencies([table.field(column).require(NUMBER, TEXT, BOOLEAN)], judge)
 
 
 def _counted(values: CountedValues, success: Column, observed: Column, **details: Column) -> Outcome:
@@ -178,11 +172,9 @@ def _counted(values: CountedValues, success: Column, observed: Column, **details
     return Outcome(success, values.rows_where(values.absent), observed=observed, details=details)
 
 
-def _listed(table, values: CountedValues, wanted: Column, size: Column) -> Column:
-    """The wanted values in order, gathered only if their size, which is known beforehand, allows it."""
-    limit = int(table.frame.sparkSession.conf.get(LISTING_SETTING, str(_DEFAULT_LISTED_BYTES)))
-    gathered = F.collect_list(F.when(wanted & (size <= limit), values.field.value))
-    return F.when(F.count_if(wanted & (size > limit)) == 0, F.sort_array(gathered))
+def _listed(values: CountedValues, wanted: Column) -> Column:
+    """All wanted values, in order. For more than one cell can hold, ``operators.profile`` gives them as rows."""
+    return F.sort_array(F.collect_list(F.when(wanted, values.field.value)))
 
 
 @check

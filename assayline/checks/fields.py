@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from assayline.errors import RuleError
-from assayline.functions.dates import day_text
+from assayline.functions.dates import utc_day
 from assayline.functions.expressions import all_of, column_named
 from assayline.functions.text import text_form
 
@@ -31,11 +31,15 @@ _TIME_TYPES = (T.DateType, T.TimestampType, T.TimestampNTZType)
 
 @dataclass(frozen=True, eq=False)
 class Field:
-    """An expression together with its type, which decides what it can be compared with."""
+    """An expression together with its type, which decides what it can be compared with.
+
+    A field that ``holds_days`` has few distinct values, however many rows there are.
+    """
 
     name: str
     value: Column
     data_type: T.DataType
+    holds_days: bool = False
 
     @property
     def type_name(self) -> str:
@@ -143,12 +147,13 @@ class CheckedTable:
         converted = {}
         for position, (name, declared) in enumerate(self._declared.items()):
             value, data_type, alias = column_named(declared.name), declared.dataType, f"_checked_{position}"
-            if isinstance(data_type, _TIME_TYPES):
-                converted[alias], data_type = day_text(value), T.StringType()
+            holds_days = isinstance(data_type, _TIME_TYPES)
+            if holds_days:
+                converted[alias], data_type = utc_day(value, data_type).cast("string"), T.StringType()
             elif isinstance(data_type, (T.FloatType, T.DoubleType)):
                 # Adding zero turns a negative zero into the ordinary one.
                 converted[alias], data_type = F.when(~F.isnan(value), value + 0.0), T.DoubleType()
-            self._fields[name] = Field(name, F.col(alias) if alias in converted else value, data_type)
+            self._fields[name] = Field(name, F.col(alias) if alias in converted else value, data_type, holds_days)
         self.frame = table.withColumns(converted)
 
     def field(self, name: object) -> Field:

@@ -92,7 +92,7 @@ class Uniqueness(Frequencies):
 
 
 @dataclass(frozen=True, eq=False)
-class ValueListing(Frequencies):
+class Modes(Frequencies):
     """Frequencies whose rows also carry a summary of their column; see ``ValueCounts.with_summary``."""
 
 
@@ -106,19 +106,14 @@ class TextCondition(RowCondition):
     def of(cls, checked: Field, test: Callable[[Column], Column]) -> "TextCondition":
         return cls([checked], test(checked.as_text()), test=test)
 
-    def once_per_value(self) -> "TestedValues":
+    def once_per_value(self) -> Frequencies:
         """The same outcome from testing each distinct value once and weighing it by its number of rows."""
 
         def judge(values: CountedValues) -> Outcome:
             fails = values.present & ~F.coalesce(self.test(values.field.as_text()), F.lit(False))
             return Outcome.of_rows(values.rows_where(values.absent), values.rows_where(fails))
 
-        return TestedValues(self.fields, judge)
-
-
-@dataclass(frozen=True, eq=False)
-class TestedValues(Frequencies):
-    """Frequencies whose verdict searches or parses each distinct value."""
+        return Frequencies(self.fields, judge)
 
 
 @dataclass(frozen=True, eq=False)

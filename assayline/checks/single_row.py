@@ -16,8 +16,8 @@ from assayline.checks.registry import check
 from assayline.errors import RuleError
 from assayline.functions.dates import fits_format, is_common_date
 from assayline.functions.expressions import all_of, any_of
-from assayline.functions.json_schema import matches_schema
-from assayline.functions.json_text import is_json, strict_json
+from assayline.functions.json_schema import text_matches_schema
+from assayline.functions.json_text import is_json
 from assayline.functions.patterns import contains_pattern
 
 
@@ -112,7 +112,7 @@ def expect_column_values_to_be_json_parseable(table, column):
 @check
 def expect_column_values_to_match_json_schema(table, column, json_schema):
     field = table.field(column).require(TEXT)
-    return TextCondition.of(field, lambda text: matches_schema(strict_json(text), json_schema))
+    return TextCondition.of(field, lambda text: text_matches_schema(text, json_schema))
 
 
 @check

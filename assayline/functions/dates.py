@@ -6,6 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from assayline.errors import RuleError
 
@@ -102,9 +103,14 @@ def iso_time(text: Column) -> Column:
     return F.when(is_utc, text.try_cast("timestamp_ntz")).when(has_offset, utc_clock(complete.try_cast("timestamp")))
 
 
-def day_text(moment: Column) -> Column:
-    """A date or timestamp as ``YYYY-MM-DD``."""
-    return moment.cast("date").cast("string")
+def as_clock(moment: Column, data_type: DataType) -> Column:
+    """A date or time of any type as a zone-less UTC timestamp."""
+    return utc_clock(moment) if data_type == TimestampType() else moment.try_cast("timestamp_ntz")
+
+
+def utc_day(moment: Column, data_type: DataType) -> Column:
+    """The date of a date or timestamp. That of a zoned one is taken in UTC."""
+    return (utc_clock(moment) if data_type == TimestampType() else moment).cast("date")
 
 
 def fits_format(text: Column, date_format: str) -> Column:

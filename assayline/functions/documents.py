@@ -2,18 +2,30 @@
 
 Fields are read as Spark reads any JSON into a string: a string decoded, and everything else as compact JSON in stored
 order. That takes one parse, and a value's look tells its type, unless a string imitates another type. Only the few
-lines that may hold such a string are parsed a second time, into a variant that knows the types.
+lines that may hold such a string are parsed a second time, into a variant that knows the types. The even fewer valid
+lines that Spark refuses, or in which it would leave a key repeated, are read in Python.
 """
 
+import math
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from assayline.functions import exact_json
 from assayline.functions.dates import iso_time
 from assayline.functions.expressions import any_of, let
-from assayline.functions.json_text import members, respell_scientific, strict_json, strict_parse, unescape_surrogates
+from assayline.functions.json_text import (
+    is_json,
+    members,
+    respell_scientific,
+    strict_json,
+    strict_parse,
+    unescape_surrogates,
+)
+from assayline.functions.python_text import in_python
 from assayline.functions.text import NULL_TEXT, float_text, time_text
 
 # Signs of a string that looks like a boolean, an object, an array or a double, or of an escape that could hide one.
@@ -56,8 +68,27 @@ def object_entries(value: Column) -> Column:
 
 def true_types(line: Column) -> Column:
     """The line as a variant if it may hold a string that imitates another type, else null."""
-    signs = [*map(line.contains, _IMITATION_TEXTS), *map(line.rlike, _IMITATION_PATTERNS)]
-    return F.when(any_of(signs), strict_json(line))
+    return F.when(may_imitate(line), strict_json(line))
+
+
+def may_imitate(line: Column) -> Column:
+    return any_of([*map(line.contains, _IMITATION_TEXTS), *map(line.rlike, _IMITATION_PATTERNS)])
+
+
+def read_again(line: Column, paths: Sequence[Sequence[str]], values: Column, lacks_types: Column) -> Column:
+    """For a document whose ``values`` Spark could not read properly: the right ``values``, and which are ``strings``.
+
+    Null for all other lines.
+    """
+
+    def repeats_a_key(value: Column) -> Column:
+        has_two_keys = (value.startswith("{") | value.startswith("[")) & value.contains('":') & value.contains(',"')
+        keys, kept = (F.regexp_count(json, F.lit('":')) for json in (value, F.to_json(F.try_parse_json(value))))
+        return has_two_keys & ~keys.eqNullSafe(kept)
+
+    is_in_doubt = values.isNull() | lacks_types | F.exists(values, repeats_a_key)
+    wanted = F.when(is_in_doubt, F.when(line.rlike(r"^\s*+\{") & is_json(line), line))
+    return in_python(partial(_read_exactly, paths), wanted, "values array<string>, strings array<string>")
 
 
 def field_text(value: Column, names: Column, typed_line: Column) -> Column:
@@ -86,6 +117,25 @@ def field_time(value: Column, names: Column, typed_line: Column) -> Column:
     return F.when(is_object, _wrapped_time(value))
 
 
+def _read_exactly(paths: Sequence[Sequence[str]], line: str) -> tuple[list, list]:
+    document = exact_json.parse(line)
+    found = [exact_json.child(document, *path) for path in paths]
+    values = [value if value is None or isinstance(value, str) else exact_json.write(value, _number) for value in found]
+    return values, [value if isinstance(value, str) else None for value in found]
+
+
+def _number(written: str) -> str:
+    """A JSON number in a spelling that :func:`field_text` takes like Spark's own."""
+    if written.lstrip("-").isdigit():
+        return "0" if written == "-0" else written
+    number = float(written)
+    if math.isinf(number):
+        return _OVERFLOWED[number < 0]
+    digits, _, exponent = repr(number).partition("e")
+    fraction = "" if "." in digits else ".0"
+    return f"{digits}{fraction}E{int(exponent)}" if exponent else digits
+
+
 def _strings(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 

@@ -2,14 +2,21 @@
 
 import json
 import operator
+import re
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from assayline.errors import RuleError
+from assayline.functions import exact_json
 from assayline.functions.expressions import all_of, any_of, let
-from assayline.functions.json_text import elements, member, members
-from assayline.functions.patterns import contains_pattern
+from assayline.functions.json_text import elements, is_json, member, members, readable_json, strict_json
+from assayline.functions.patterns import contains_pattern, needs_python
+from assayline.functions.python_text import in_python
+
+Search = Callable[[Column, str], Column]
 
 _JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 _EVERY_TYPE = ["object", "array", "string", "number", "boolean", "null"]
@@ -44,7 +51,29 @@ _ANNOTATIONS = {"$schema", "$id", "$comment", "title", "description", "default",
 _COMPARISONS = {"min": operator.ge, "max": operator.le, "exclusiveMin": operator.gt, "exclusiveMax": operator.lt}
 
 
-def matches_schema(variant: Column, schema: object) -> Column:
+def text_matches_schema(text: Column, schema: object) -> Column:
+    """Whether a text is one JSON value that meets ``schema``."""
+    delegated = []
+
+    def judge(matching: Column) -> Column:
+        def search(value: Column, pattern: str) -> Column:
+            if not needs_python(pattern):
+                return contains_pattern(value, pattern)
+            delegated.append(pattern)
+            return F.array_contains(matching["strings"][delegated.index(pattern)], value)
+
+        return matches_schema(strict_json(matching["text"]), schema, search)
+
+    readable = readable_json(text).alias("text")
+    verdict = let(F.struct(readable), judge)
+    if not delegated:
+        return verdict
+    # Python cannot be called from inside a value, so it lists beforehand the strings that each of its patterns finds.
+    found = in_python(partial(_matching_strings, list(delegated)), F.when(is_json(text), text), "array<array<string>>")
+    return let(F.struct(readable, found.alias("strings")), judge)
+
+
+def matches_schema(variant: Column, schema: object, search: Search = contains_pattern) -> Column:
     """Whether a variant meets ``schema``; false for a missing one. An unsupported keyword raises ``RuleError``."""
     if isinstance(schema, bool):
         return variant.isNotNull() & F.lit(schema)
@@ -56,12 +85,17 @@ def matches_schema(variant: Column, schema: object) -> Column:
             raise RuleError(f"unsupported JSON schema keyword or value: {keyword!r}")
 
     def judge(value: Column) -> Column:
-        has_an_allowed_form = any_of(_matches_as(value, json_type, schema) for json_type in _allowed_types(schema))
-        return all_of([has_an_allowed_form, *_combinations(value, schema)])
+        has_an_allowed_form = any_of(_matches_as(value, kind, schema, search) for kind in _allowed_types(schema))
+        return all_of([has_an_allowed_form, *_combinations(value, schema, search)])
 
     return let(variant, judge)
 
 
+def _matching_strings(patterns: list[str], text: str) -> list[list[str]]:
+    strings = exact_json.strings(text)
+    return [list(filter(re.compile(pattern).search, strings)) for pattern in patterns]
+
+
 def _allowed_types(schema: dict) -> list[str]:
     """The types that ``type``, ``enum`` and ``const`` leave possible. No row is tested for any other."""
     named = schema.get("type", _EVERY_TYPE)
@@ -79,7 +113,7 @@ def _choices(schema: dict, json_type: str) -> list[list]:
     return [[item for item in items if _JSON_TYPES.get(type(item), "null") == wanted] for items in lists]
 
 
-def _matches_as(variant: Column, json_type: str, schema: dict) -> Column:
+def _matches_as(variant: Column, json_type: str, schema: dict, search: Search) -> Column:
     base_type = "number" if json_type == "integer" else json_type
 
     def judge(value: Column) -> Column:
@@ -94,7 +128,7 @@ def _matches_as(variant: Column, json_type: str, schema: dict) -> Column:
                 spellings = (F.to_json(F.parse_json(F.lit(json.dumps(item)))) for item in constants)
                 conditions.append(F.to_json(variant).isin(*spellings))
         applicable = (keyword for keyword in schema if _KEYWORDS[keyword][0] == base_type)
-        return all_of([*conditions, *(_meets(value, keyword, schema) for keyword in applicable)])
+        return all_of([*conditions, *(_meets(value, keyword, schema, search) for keyword in applicable)])
 
     return let(_read_as(variant, base_type), judge)
 
@@ -115,28 +149,28 @@ def _read_as(variant: Column, json_type: str) -> Column:
     return F.when(spark_type == ("BOOLEAN" if json_type == "boolean" else "VOID"), variant)
 
 
-def _meets(value: Column, keyword: str, schema: dict) -> Column:
-    argument = schema[keyword]
+def _meets(value: Column, keyword: str, schema: dict, search: Search) -> Column:
+    argument, matches = schema[keyword], partial(matches_schema, search=search)
     match keyword:
         case "required":
             return all_of(value[str(name)].isNotNull() for name in argument)
         case "properties":
-            return all_of(value[name].isNull() | matches_schema(value[name], inner) for name, inner in argument.items())
+            return all_of(value[name].isNull() | matches(value[name], inner) for name, inner in argument.items())
         case "additionalProperties":
             others = F.map_filter(value, lambda name, _: ~name.isin(list(schema.get("properties", {}))))
-            return F.forall(F.map_values(others), lambda other: matches_schema(other, argument))
+            return F.forall(F.map_values(others), lambda other: matches(other, argument))
         case "items":
-            return F.forall(value, lambda item: matches_schema(item, argument))
+            return F.forall(value, lambda item: matches(item, argument))
         case "pattern":
-            return contains_pattern(value, argument)
+            return search(value, argument)
     size = F.size(value) if keyword.endswith("Items") else F.length(value) if keyword.endswith("Length") else value
     compare = next(compare for prefix, compare in _COMPARISONS.items() if keyword.startswith(prefix))
     return compare(size, float(str(argument)))
 
 
-def _combinations(value: Column, schema: dict) -> list[Column]:
+def _combinations(value: Column, schema: dict, search: Search) -> list[Column]:
     def each(keyword: str) -> list[Column]:
-        return [matches_schema(value, inner) for inner in schema.get(keyword, [])]
+        return [matches_schema(value, inner, search) for inner in schema.get(keyword, [])]
 
     conditions = each("allOf")
     if "anyOf" in schema:
@@ -144,5 +178,5 @@ def _combinations(value: Column, schema: dict) -> list[Column]:
     if "oneOf" in schema:
         conditions.append(sum((matches.cast("int") for matches in each("oneOf")), F.lit(0)) == 1)
     if "not" in schema:
-        conditions.append(~matches_schema(value, schema["not"]))
+        conditions.append(~matches_schema(value, schema["not"], search))
     return conditions

@@ -1,21 +1,31 @@
 """Strict parsing of JSON text, and one canonical way to write it back."""
 
+import hashlib
 import secrets
 from collections.abc import Callable
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, MapType, StringType, StructField, StructType, VariantType
 
+from assayline.functions import exact_json
 from assayline.functions.expressions import finite, let
-from assayline.session import accept_repeated_json_keys
+from assayline.functions.python_text import in_python
+
+# Spark builds values by recursion, and so only down to this depth. It also refuses longer keys than this.
+_MAX_DEPTH, _MAX_KEY_LENGTH = 1000, 50_000
+_UNLIMITED = str(2**31 - 1)
 
 _STRICT_OPTIONS = {
+    "maxNestingDepth": str(_MAX_DEPTH + 2),
+    "maxNumLen": _UNLIMITED,
+    "maxStringLen": _UNLIMITED,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "corrupt",
 }
 _SEAL = secrets.token_hex(8)
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
 
 # Spark spells very large and very small doubles like 1.25E7.
 _SCIENTIFIC = r"-?\d\.\d+E-?\d+"
@@ -23,19 +33,60 @@ _TOKEN = rf'(?s)"(?:[^"\\]++|\\.)*+"|{_SCIENTIFIC}|.'
 
 
 def strict_parse(text: Column, layout: DataType) -> Column:
-    """``text`` read as ``layout``; null unless it is exactly one JSON value that fits. A repeated key's last counts."""
+    """``text`` read as ``layout``; null unless it is exactly one JSON value that fits, within Spark's limits.
+
+    Those are 1,000 levels and keys of 50,000 characters; inside a variant, a repeated key is refused as well. So
+    where this gives null and :func:`is_json` holds, the text needs a second reading with ``exact_json``.
+    """
     return _read_sealed(text, layout, lambda value: value)
 
 
+def strict_json(text: Column) -> Column:
+    """:func:`strict_parse` into a variant."""
+    return strict_parse(text, VariantType())
+
+
 def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON value by RFC 8259."""
-    return _read_sealed(text, StringType(), lambda _: F.lit(True)).isNotNull()
+    """Whether ``text`` is exactly one JSON value by RFC 8259, of any size and depth."""
 
+    # Spark passes over an unwanted field at any depth. Only one value can stand both after a key and in an array.
+    def can_be_skipped(value: Column) -> Column:
+        sealed = F.concat(F.lit('{"member":'), value, F.lit(',"array":['), value, F.lit(f'],"{_SEAL}":true}}'))
+        options = _STRICT_OPTIONS | {"maxNestingDepth": _UNLIMITED}
+        parsed = F.from_json(sealed, f"`{_SEAL}` boolean, corrupt string", options)
+        return let(parsed, lambda found: found[_SEAL] & found["corrupt"].isNull())
 
-def strict_json(text: Column) -> Column:
-    """``text`` as a variant if it is exactly one JSON value, else null. Of a repeated key the last counts."""
-    accept_repeated_json_keys(SparkSession.active())
-    return strict_parse(text, VariantType())
+    by_skipping = let(F.regexp_replace(text, _VALID_STRING, '""'), can_be_skipped)
+    by_reading = _read_sealed(text, StringType(), lambda _: F.lit(True))
+    return F.coalesce(by_reading, (F.octet_length(text) > _MAX_DEPTH) & by_skipping, F.lit(False))
+
+
+def readable_json(text: Column) -> Column:
+    """``text``, rewritten if it is valid but too much for :func:`strict_json`. It suits looking into a value.
+
+    Of a repeated key the last counts, an overlong key becomes its digest, and the thousandth level is left empty.
+    """
+    is_refused = F.try_parse_json(text).isNull() & is_json(text)
+    return F.coalesce(in_python(lambda valid: within_limits(exact_json.parse(valid)), F.when(is_refused, text)), text)
+
+
+def within_limits(value: object) -> str:
+    """A value of ``exact_json`` as the text that :func:`readable_json` describes."""
+
+    def short(key: str) -> str:
+        return key if len(key) < _MAX_KEY_LENGTH // 2 else hashlib.sha256(key.encode()).hexdigest()
+
+    def entries(found: dict) -> list[tuple]:
+        return [(short(key), item) for key, item in found.items()]
+
+    return exact_json.write(value, entries=entries, max_depth=_MAX_DEPTH - 1)
+
+
+def changes_as_variant(text: Column) -> Column:
+    """Whether a variant might round a number of the text, or order its keys otherwise than by code point."""
+    has_rare_characters = (F.octet_length(text) > F.length(text)) | text.contains(r"\u")
+    sorts_otherwise = has_rare_characters & text.rlike(r"[\x{e000}-\x{ffff}]|\\u[efEF]")
+    return text.rlike(r"[:,\[]\s*+-?+(?:[\d.]{39}|[\d.]++[eE])") | sorts_otherwise
 
 
 def _read_sealed(text: Column, layout: DataType, take: Callable[[Column], Column]) -> Column:
@@ -115,6 +166,6 @@ def _map_tokens(json: Column, change: Callable[[Column], Column]) -> Column:
 def compact_json(value: Column) -> Column:
     """A variant, or a map or array of them, as JSON without white space, with sorted keys and plain decimals.
 
-    Equal values get equal text. A missing value reads ``null``.
+    A missing value reads ``null``. Unless its source :func:`changes_as_variant`, this is ``exact_json.compact``.
     """
     return F.coalesce(respell_scientific(F.to_json(value), plain_decimal), F.lit("null"))

@@ -1,4 +1,8 @@
-"""Rules hold regular expressions in Python's dialect; Spark runs Java's. This bridges the places where they differ."""
+"""Rules hold regular expressions in Python's dialect; Spark runs Java's. This bridges the places where they differ.
+
+Java takes a stack frame for every repetition of a group, so that a long text would end the whole executor. Patterns
+that repeat a group are therefore left to Python.
+"""
 
 import re
 import unicodedata
@@ -9,6 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, SparkSession
 
 from assayline.errors import RuleError
+from assayline.functions.python_text import in_python
 
 # Unicode classes and case folding, and only the line feed as a line end.
 _UNICODE_FLAGS = "(?Ud)"
@@ -37,24 +42,30 @@ _SYNTAX = re.compile(
     r"|\{",
     re.DOTALL,
 )
+_DEEP_REPEAT = re.compile(r"\)(?:\s|#.*\n)*+[*+{]|,\d{4,}\}")
 
 
 def contains_pattern(text: Column, pattern: object) -> Column:
     """Whether a Python-style regular expression occurs anywhere in the text."""
-    if not isinstance(pattern, str):
-        raise RuleError(f"a pattern must be text, not {pattern!r}")
+    if needs_python(pattern):
+        compiled = _compile(pattern)
+        return in_python(lambda value: compiled.search(value) is not None, text, "boolean")
     return text.rlike(java_pattern(pattern))
 
 
+def needs_python(pattern: object) -> bool:
+    """Whether the pattern repeats a group, or anything up to thousands of times. A bad one raises ``RuleError``."""
+
+    def structure(match: re.Match) -> str:
+        return {"escape": "x", "members": "x", "comment": ""}.get(match.lastgroup, match.group())
+
+    return _DEEP_REPEAT.search(_SYNTAX.sub(structure, _compile(pattern).pattern)) is not None
+
+
 @lru_cache(maxsize=1024)
 def java_pattern(pattern: str) -> str:
     """The Java spelling of ``pattern``. It is tried out first, so a bad one cannot fail a scan that rules share."""
-    try:
-        with warnings.catch_warnings(action="ignore", category=FutureWarning):
-            compiled = re.compile(pattern)
-    except (re.error, OverflowError) as error:
-        raise RuleError(f"invalid pattern {pattern!r}: {error}") from error
-    translated = _translate(compiled)
+    translated = _translate(_compile(pattern))
     try:
         SparkSession.active().sql("SELECT '' RLIKE :pattern FROM VALUES (0)", args={"pattern": translated}).first()
     except PySparkException as error:
@@ -62,6 +73,16 @@ def java_pattern(pattern: str) -> str:
     return translated
 
 
+def _compile(pattern: object) -> re.Pattern:
+    if not isinstance(pattern, str):
+        raise RuleError(f"a pattern must be text, not {pattern!r}")
+    try:
+        with warnings.catch_warnings(action="ignore", category=FutureWarning):
+            return re.compile(pattern)
+    except (re.error, OverflowError, RecursionError) as error:
+        raise RuleError(f"invalid pattern {pattern!r}: {error}") from error
+
+
 def _translate(compiled: re.Pattern) -> str:
     ascii_only = compiled.flags & re.ASCII
     escapes = _OTHER_ESCAPES if ascii_only else _OTHER_ESCAPES | _UNICODE_ESCAPES

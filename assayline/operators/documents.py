@@ -5,10 +5,21 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from assayline.functions.documents import field_text, field_time, object_entries, read_fields, true_types
-from assayline.functions.expressions import computed_once, let
-from assayline.functions.json_text import members, strict_json
+from pyspark.sql import types as T
+
+from assayline.functions.dates import as_clock
+from assayline.functions.documents import (
+    field_text,
+    field_time,
+    may_imitate,
+    object_entries,
+    read_again,
+    read_fields,
+    true_types,
+)
+from assayline.functions.expressions import column_named, computed_once, let
+from assayline.functions.json_text import members, readable_json, strict_json
+from assayline.functions.text import text_form
 from assayline.operators.lookup import Lookup
 from assayline.session import materialize, materialize_and_measure
 
@@ -25,15 +36,31 @@ def document_texts(lines: DataFrame, fields: Sequence[str], time_field: str | No
     """Add each ``document``'s id as ``object_id`` and its ``fields``, names or dotted paths, as the array ``texts``.
 
     All are in text form, and both columns are null for a line that is not a JSON object. With a ``time_field``, the
-    time it holds is added as ``time``.
+    time it holds is added as ``time``. A frame with an ``_id`` column is a typed source, whose rows are the documents;
+    only the wanted fields of it are read, and only the new columns are returned.
     """
     paths = [field.split(".") for field in (ID_FIELD, *fields)]
     time_paths = [time_field.split(".")] if time_field else []
-    line, values, typed = F.col("document"), F.col("_values"), F.col("_typed")
-    parsed = lines.withColumns({"_values": read_fields(line, paths + time_paths), "_typed": true_types(line)})
+    if ID_FIELD in lines.columns:
+        key, *texts = (text_form(*_typed_field(lines, path)) for path in paths)
+        times = [as_clock(*_typed_field(lines, path)).alias("time") for path in time_paths]
+        return lines.select(key.alias("object_id"), F.array(*texts).cast("array<string>").alias("texts"), *times)
+
+    line, wanted, again = F.col("document"), paths + time_paths, F.col("_again")
+    lacks_types = F.col("_imitates") & F.col("_typed").isNull()
+    parsed = (
+        lines.withColumns({"_values": read_fields(line, wanted), "_imitates": may_imitate(line)})
+        .withColumn("_typed", F.when(F.col("_imitates"), strict_json(line)))
+        .withColumn("_again", computed_once(read_again(line, wanted, F.col("_values"), lacks_types)))
+    )
+    values, typed = F.coalesce(again["values"], "_values"), F.when(again.isNull(), F.col("_typed"))
+
+    def text(value: Column, index: Column) -> Column:
+        return F.coalesce(again["strings"][index], field_text(value, F.lit(wanted)[index], typed))
 
-    texts = F.transform(values, lambda value, index: field_text(value, F.lit(paths + time_paths)[index], typed))
-    times = [field_time(values[len(paths)], F.lit(names), typed).alias("time") for names in time_paths]
+    texts = F.transform(values, text)
+    stamp = F.when(again["strings"][len(paths)].isNull(), values[len(paths)])
+    times = [field_time(stamp, F.lit(names), typed).alias("time") for names in time_paths]
     return parsed.withColumn("_texts", computed_once(F.when(values.isNotNull(), texts))).select(
         *lines.columns, F.col("_texts")[0].alias("object_id"), F.slice("_texts", 2, len(fields)).alias("texts"), *times
     )
@@ -41,7 +68,7 @@ def document_texts(lines: DataFrame, fields: Sequence[str], time_field: str | No
 
 def parse_export(lines: DataFrame, fields: Sequence[str], time_field: str | None = None) -> ParsedExport:
     """Parse an export once and keep the result, so that later passes read only the wanted texts."""
-    parsed = document_texts(lines.select("document"), fields, time_field).drop("document")
+    parsed = document_texts(lines, fields, time_field).select("object_id", "texts", *(["time"] if time_field else []))
     stored, counts = materialize_and_measure(parsed, lines=F.count("*"), documents=F.count("object_id"))
     documents = stored.where(F.col("object_id").isNotNull())
     return ParsedExport(documents, counts["documents"], counts["lines"] - counts["documents"])
@@ -68,7 +95,7 @@ def shallow_fields(lines: DataFrame) -> DataFrame:
 
     fields = let(F.filter(object_entries(line), lambda entry: entry["key"] != ID_FIELD), two_levels)
     return (
-        document_texts(lines, [])
+        document_texts(lines.withColumn("document", computed_once(readable_json(line))), [])
         .where(F.col("object_id").isNotNull())
         .withColumn("typed", true_types(line))
         .select("object_id", "typed", F.inline(fields))
@@ -85,7 +112,8 @@ def field_census(export: DataFrame, mappings: DataFrame) -> DataFrame:
     # A shape does not tell a very long integer from a very long double, so such documents stand for themselves.
     long_number = F.when(line.rlike(r":\s*+-?\d{19}"), line)
     shapes = (
-        export.withColumn("shape", computed_once(F.schema_of_variant(strict_json(line))))
+        export.withColumn("document", computed_once(readable_json(line)))
+        .withColumn("shape", computed_once(F.schema_of_variant(strict_json(line))))
         .where(F.col("shape").startswith("OBJECT"))
         .groupBy("collection_name", "shape", long_number)
         .agg(F.count("*").alias("documents"), F.any_value(line).alias("document"))
@@ -117,6 +145,19 @@ def field_census(export: DataFrame, mappings: DataFrame) -> DataFrame:
     )
 
 
+def _typed_field(rows: DataFrame, path: Sequence[str]) -> tuple[Column, T.DataType]:
+    """The value at a path of exact names through structs and maps, with its type; null if there is no such field."""
+    value, data_type = None, rows.schema
+    for name in path:
+        if isinstance(data_type, T.StructType) and name in data_type.names:
+            value, data_type = column_named(name) if value is None else value[name], data_type[name].dataType
+        elif isinstance(data_type, T.MapType) and data_type.keyType == T.StringType():
+            value, data_type = value[name], data_type.valueType
+        else:
+            return F.lit(None).cast("string"), T.StringType()
+    return value, data_type
+
+
 def _field(names: Column, value: Column) -> Column:
     return F.struct(names.alias("names"), value.alias("value"))
 

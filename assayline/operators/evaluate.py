@@ -1,11 +1,11 @@
 """Evaluating a suite of checks against a frame, as a whole or group by group.
 
-Checks that need the same kind of work share one pass, however many there are: a scan for plain conditions and
-statistics, a scan for those that search or parse text, a shuffle for value counts and one for sorted order. Each pass
-reads only the columns it uses. More than two passes are run at once, as jobs side by side.
+Checks that need the same kind of work share one pass, a few hundred at a time: a scan for plain conditions and
+statistics, a scan for those that search or parse text, a shuffle for value counts, one for ranks and one for row
+order. Each pass reads only the columns it uses. More than two passes are run at once, as jobs side by side.
 """
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
@@ -13,30 +13,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.checks import Check
-from assayline.checks.fields import TEXT, CheckedTable
+from assayline.checks.fields import CheckedTable
 from assayline.checks.measures import (
     Aggregate,
     Frequencies,
     Measure,
+    Modes,
     Monotonic,
     Outcome,
     Ranks,
     RowCondition,
     SchemaFact,
-    TestedValues,
     TextCondition,
-    ValueListing,
 )
 from assayline.functions.expressions import column_named, percent, sum_or_zero
 from assayline.functions.json_text import compact_json, json_number, member
-from assayline.operators.frequencies import ValueCounts, repetitive_fields, stack_numbers
+from assayline.operators.frequencies import ValueCounts, stack_numbers
 from assayline.operators.lookup import with_group_aggregates
-from assayline.operators.ordering import order_breaks, order_statistics
+from assayline.operators.ordering import order_breaks_of, order_statistics
 from assayline.session import materialize, side_by_side
 from assayline.sources.tables import spread
 
 CheckId = int | str
 
+# The time that Spark takes to plan an aggregate grows faster than its width.
+_CHECKS_PER_PASS = 250
+
 
 def evaluate(
     frame: DataFrame, checks: Mapping[CheckId, Check], by: Sequence[str] = (), order_by: str | None = None
@@ -63,8 +65,11 @@ def evaluate_measures(table: CheckedTable, measures: Mapping[CheckId, Measure],
     if grouped.isStreaming:
         passes[(_scan,)] = measures
     else:
-        for check_id, measure in _without_repeated_tests(table, measures).items():
-            passes[_pass_for(measure)][check_id] = measure
+        taken = Counter()
+        for check_id, measure in zip(measures, map(_cheapest_form, measures.values()), strict=True):
+            kind = _pass_for(measure)
+            passes[(*kind, taken[kind] // _CHECKS_PER_PASS)][check_id] = measure
+            taken[kind] += 1
     plans = [partial(take, grouped, shared, list(groups)) for (take, *_), shared in passes.items()]
     if len(plans) <= 2:
         results = [plan() for plan in plans]
@@ -92,25 +97,16 @@ def observed_double(path: str = "$") -> Column:
     return member(F.parse_json("observed_value"), path, "double")
 
 
-def _without_repeated_tests(table: CheckedTable, measures: Mapping[CheckId, Measure]) -> dict[CheckId, Measure]:
-    """Where a column repeats its values, as days and codes do, counting them is far cheaper than testing each row."""
-    tests = {
-        check_id: measure
-        for check_id, measure in measures.items()
-        if isinstance(measure, TextCondition) and measure.fields[0].family == TEXT
-    }
-    repetitive = repetitive_fields(table.frame, list(dict.fromkeys(test.fields[0] for test in tests.values())))
-    counted = {check_id: test.once_per_value() for check_id, test in tests.items() if test.fields[0] in repetitive}
-    return {**measures, **counted}
+def _cheapest_form(measure: Measure) -> Measure:
+    """Days are few, so counting them is far cheaper than searching or parsing the text of each row."""
+    return measure.once_per_value() if isinstance(measure, TextCondition) and measure.fields[0].holds_days else measure
 
 
 def _pass_for(measure: Measure) -> tuple:
     """The function that takes a measure, and whatever else must be equal for two measures to share its work."""
     match measure:
         case Monotonic():
-            return _compare_neighbours, measure.field, measure.descending
-        case ValueListing() | TestedValues():
-            return _count_values, type(measure)
+            return (_compare_neighbours,)
         case Frequencies():
             return (_count_values,)
         case Ranks():
@@ -135,10 +131,10 @@ def _scan(frame: DataFrame, measures: Mapping[CheckId, Measure], groups: list[st
 
 def _count_values(frame: DataFrame, measures: Mapping[CheckId, Frequencies], groups: list[str]) -> DataFrame:
     counts = ValueCounts(frame, (measure.fields for measure in measures.values()), groups)
-    lists_values = any(isinstance(measure, ValueListing) for measure in measures.values())
+    needs_modes = any(isinstance(measure, Modes) for measure in measures.values())
     outcomes = {check_id: measure.judge(counts.of(measure.fields)) for check_id, measure in measures.items()}
     row_count = sum_or_zero(F.when(F.col("slot") == 0, F.col("frequency")))
-    return _report(counts.with_summary() if lists_values else counts.frame, groups, row_count, outcomes)
+    return _report(counts.with_summary() if needs_modes else counts.frame, groups, row_count, outcomes)
 
 
 def _find_ranks(frame: DataFrame, measures: Mapping[CheckId, Ranks], groups: list[str]) -> DataFrame:
@@ -157,14 +153,20 @@ def _find_ranks(frame: DataFrame, measures: Mapping[CheckId, Ranks], groups: lis
 
 
 def _compare_neighbours(frame: DataFrame, measures: Mapping[CheckId, Monotonic], groups: list[str]) -> DataFrame:
-    shared = next(iter(measures.values()))
-    breaks = order_breaks(frame, groups, shared.order, shared.field.value, shared.descending)
-    missing_count = F.sum(F.col("row_count") - F.col("value_count"))
-    outcomes = {
-        check_id: Outcome.of_rows(missing_count, F.sum("reversals") + (F.sum("ties") if measure.strictly else 0))
-        for check_id, measure in measures.items()
-    }
-    return _report(breaks, groups, F.sum("row_count"), outcomes)
+    subjects = list(dict.fromkeys((measure.field, measure.descending) for measure in measures.values()))
+    order = next(iter(measures.values())).order
+    breaks = order_breaks_of(frame, groups, order, [(field.value, descending) for field, descending in subjects])
+
+    def total(slot: int, count: Column) -> Column:
+        return sum_or_zero(F.when(F.col("_slot") == slot, count))
+
+    outcomes = {}
+    for check_id, measure in measures.items():
+        slot = subjects.index((measure.field, measure.descending))
+        missing_count = total(slot, F.col("row_count") - F.col("value_count"))
+        failing = F.col("reversals") + (F.col("ties") if measure.strictly else 0)
+        outcomes[check_id] = Outcome.of_rows(missing_count, total(slot, failing))
+    return _report(breaks, groups, total(0, F.col("row_count")), outcomes)
 
 
 def _report(frame: DataFrame, groups: list[str], row_count: Column, outcomes: Mapping[CheckId, Outcome]) -> DataFrame:

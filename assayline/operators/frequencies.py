@@ -11,8 +11,6 @@ from assayline.checks.measures import CountedValues
 from assayline.functions.expressions import any_of, column_named
 from assayline.operators.lookup import Lookup
 
-_ROWS_TO_GUESS_FROM = 4096
-
 
 class ValueCounts:
     """How often each value of several subjects occurs. A subject is one field or a combination of fields.
@@ -56,21 +54,12 @@ class ValueCounts:
         return CountedValues(first, F.col("frequency"), present=own & has_value, absent=own & ~has_value)
 
     def with_summary(self) -> DataFrame:
-        """``frame`` with a summary of each subject on all its rows.
-
-        That is its ``top_frequency``, the ``mode_count`` of values that reach it, and about how many bytes a list
-        would take of those values (``mode_bytes``) or of all its values (``distinct_bytes``).
-        """
+        """``frame`` with each subject's ``top_frequency``, and the ``mode_count`` of values that reach it."""
         keys = [*self.by, "slot"]
         groups = [column_named(name) for name in keys]
         frequency = F.when(self.has_value, F.col("frequency")).alias("frequency")
-        size = 16 + F.octet_length(F.concat_ws("", *self._holders.values()))
-        spectrum = self.frame.groupBy(*groups, frequency).agg(
-            F.count_if(self.has_value).alias("value_count"), F.sum(size).alias("bytes")
-        )
+        spectrum = self.frame.groupBy(*groups, frequency).agg(F.count_if(self.has_value).alias("value_count"))
         summary = spectrum.groupBy(*groups).agg(
-            F.sum("bytes").alias("distinct_bytes"),
-            F.max_by("bytes", "frequency").alias("mode_bytes"),
             F.max("frequency").alias("top_frequency"),
             F.max_by("value_count", "frequency").alias("mode_count"),
         )
@@ -90,12 +79,6 @@ class ValueCounts:
         return places
 
 
-def repetitive_fields(frame: DataFrame, fields: Sequence[Field]) -> list[Field]:
-    """The fields whose values seem to repeat a lot. It is a guess for choosing between plans with the same result."""
-    hashes = frame.select(*(F.hash(field.value) for field in fields)).take(_ROWS_TO_GUESS_FROM) if fields else []
-    return [field for place, field in enumerate(fields) if 3 * len({row[place] for row in hashes}) < len(hashes)]
-
-
 def stack_numbers(frame: DataFrame, fields: Sequence[Field], by: Sequence[str] = ()) -> DataFrame:
     """One row per row and field: the ``by`` columns, the field's ``slot`` in ``fields`` and its ``number``."""
     entries = [

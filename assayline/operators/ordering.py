@@ -8,12 +8,15 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from assayline.functions.expressions import any_of, column_named, sum_or_zero
+from assayline.functions.expressions import any_of, column_named, let, sum_or_zero
 from assayline.operators.lookup import Lookup, join_null_safe
 from assayline.session import materialize, shuffle_partitions
 
 _RANGE = "_range"
+_SAMPLES_PER_RANGE = 100
+_WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 Position = Callable[[Column], Column]
 
@@ -74,53 +77,102 @@ def order_breaks(
     keys, ``row_count``, ``value_count``, ``reversals`` (steps against the direction), ``ties`` (equal neighbours),
     ``first_reversal_at`` (a value of ``order``) and ``largest_reversal``, the greatest ``distance(previous, value)``.
     """
-    groups = [column_named(key) for key in keys]
-    usable = order.isNotNull() & value.isNotNull()
-    rows = frame.select(*groups, F.when(usable, order).alias("_at"), F.when(usable, value).alias("_value"))
-    current, previous = F.col("_value"), F.col("_previous")
-    sequence = [F.col("_at"), current.desc() if descending else current]
-    reverses = current > previous if descending else current < previous
-    step = F.when(reverses, distance(previous, current)) if distance else F.lit(None).cast("bigint")
+    return order_breaks_of(frame, keys, order, [(value, descending)], distance).drop("_slot")
+
+
+def order_breaks_of(
+    frame: DataFrame,
+    keys: Sequence[str],
+    order: Column,
+    subjects: Sequence[tuple[Column, bool]],
+    distance: Callable[[Column, Column], Column] | None = None,
+) -> DataFrame:
+    """:func:`order_breaks` for several pairs of value and ``descending``, numbered by ``_slot``, in one shuffle."""
+    groups = [*map(column_named, keys), F.col("_slot")]
+    falls = {f"_value_{slot}": descending for slot, (_, descending) in enumerate(subjects)}
 
+    def entry(slot: int, value: Column) -> Column:
+        usable = order.isNotNull() & value.isNotNull()
+        held = [(F.when(usable, value) if own == slot else F.lit(None)).alias(name) for own, name in enumerate(falls)]
+        return F.struct(F.lit(slot).alias("_slot"), F.when(usable, order).alias("_at"), *held)
+
+    entries = F.array(*(entry(slot, value) for slot, (value, _) in enumerate(subjects)))
     # Copies of a row can stand in any order, so their origin may cut a long stretch of them into several ranges.
-    ranged = _split_ranges(rows.withColumn("_origin", F.spark_partition_id()), [*groups, *sequence, F.col("_origin")])
-    inside = Window.partitionBy(*groups, _RANGE).orderBy(*sequence)
+    rows = frame.select(*groups[:-1], F.spark_partition_id().alias("_origin"), F.inline(entries))
+    rising = [F.col("_at"), *(F.col(name) for name in falls if not falls[name])]
+    falling = [F.col(name) for name in falls if falls[name]]
+    ranged = _one_range_per_task(rows, frame.count() * len(subjects), groups + rising, [*falling, F.col("_origin")])
+
+    pairs = {name: (F.col(f"{name}_previous"), F.col(name)) for name in falls}
+    reverses = any_of(now > before if falls[name] else now < before for name, (before, now) in pairs.items())
+    ties = any_of(now == before for before, now in pairs.values())
+    distances = [distance(*pair) for pair in pairs.values()] if distance else [F.lit(None).cast("bigint")]
+    step = F.when(reverses, F.coalesce(*distances))
+
+    inside = Window.partitionBy(*groups, _RANGE).orderBy(*rising, *map(F.desc, falling))
     parts = (
-        _one_range_per_task(ranged)
-        .withColumns({"_previous": F.lag(current).over(inside), "_next": F.lead(current).over(inside)})
+        ranged.withColumns({f"{name}_previous": F.lag(name).over(inside) for name in falls})
+        .withColumn("_is_last", F.lead("_at").over(inside).isNull())
         .groupBy(*groups, _RANGE)
         .agg(
             F.count("*").alias("_rows"),
-            F.count(current).alias("_values"),
+            F.count("_at").alias("_values"),
             F.count_if(reverses).alias("_reversals"),
-            F.count_if(current == previous).alias("_ties"),
+            F.count_if(ties).alias("_ties"),
             F.min(F.when(reverses, F.col("_at"))).alias("_first_reversal"),
             F.max(step).alias("_largest"),
-            F.max(F.when(F.col("_next").isNull(), current)).alias("_last"),
-            F.max(F.when(previous.isNull(), current)).alias("_value"),
             F.min("_at").alias("_at"),
+            *(F.max(F.when(F.col("_is_last"), F.col(name))).alias(f"{name}_last") for name in falls),
+            *(F.max(F.when(before.isNull(), now)).alias(name) for name, (before, now) in pairs.items()),
         )
     )
 
     # What remains is the step from the last value of each range to the first of the next.
-    edges = parts.withColumn("_previous", F.lag("_last").over(Window.partitionBy(*groups).orderBy(_RANGE)))
+    across = Window.partitionBy(*groups).orderBy(_RANGE)
+    edges = parts.withColumns({f"{name}_previous": F.lag(f"{name}_last").over(across) for name in falls})
     return edges.groupBy(*groups).agg(
         sum_or_zero("_rows").alias("row_count"),
         sum_or_zero("_values").alias("value_count"),
         (sum_or_zero("_reversals") + F.count_if(reverses)).alias("reversals"),
-        (sum_or_zero("_ties") + F.count_if(current == previous)).alias("ties"),
+        (sum_or_zero("_ties") + F.count_if(ties)).alias("ties"),
         F.min(F.least("_first_reversal", F.when(reverses, F.col("_at")))).alias("first_reversal_at"),
         F.max(F.greatest("_largest", step)).alias("largest_reversal"),
     )
 
 
-def _split_ranges(frame: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    return frame.repartitionByRange(*order).withColumn(_RANGE, F.spark_partition_id())
+def _one_range_per_task(rows: DataFrame, row_count: int, rising: list[Column], falling: list[Column]) -> DataFrame:
+    """Number each row's range in the order of ``rising`` and then ``falling``, and shuffle by that number.
+
+    The bounds come from a sample and are searched by an expression. After Spark's own range shuffle, a window over
+    the ranges would shuffle every row again. Whatever the bounds, a later row never gets an earlier range.
+    """
+    ranges = shuffle_partitions(rows.sparkSession)
+
+    def part(columns: list[Column]) -> Column:
+        return F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+
+    def precedes(left: Column, right: Column) -> Column:
+        return (left["up"] < right["up"]) | ((left["up"] == right["up"]) & (left["down"] > right["down"]))
+
+    def compare(left: Column, right: Column) -> Column:
+        return precedes(right, left).cast("int") - precedes(left, right).cast("int")
+
+    def evenly(ordered: Column) -> Column:
+        shares = F.sequence(F.lit(1).cast("bigint"), F.lit(max(1, ranges - 1)))
+        return F.transform(shares, lambda share: F.get(ordered, (share * F.size(ordered) / ranges).cast("int")))
 
+    placed = rows.withColumn("_place", F.struct(part(rising).alias("up"), part(falling).alias("down")))
+    sample = placed.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(row_count, 1)), seed=0)
+    in_order = F.array_sort(F.collect_list("_place"), compare)
+    written = sample.agg(F.to_json(let(in_order, evenly), _WHOLE_TIMES)).first()[0]
+    bounds = F.from_json(F.lit(written), ArrayType(placed.schema["_place"].dataType), _WHOLE_TIMES)
 
-def _one_range_per_task(ranged: DataFrame) -> DataFrame:
-    """Left to itself a window would hash the range numbers, giving some tasks several ranges and others none."""
-    return ranged.repartitionById(shuffle_partitions(ranged.sparkSession), _RANGE)
+    ranged = placed.withColumn(_RANGE, F.lit(0))
+    for bit in reversed(range((ranges - 1).bit_length())):
+        further = F.col(_RANGE) + (1 << bit)
+        is_beyond = precedes(F.get(bounds, further - 1), F.col("_place"))
+        ranged = ranged.withColumn(_RANGE, F.when(is_beyond, further).otherwise(F.col(_RANGE)))
+    return ranged.drop("_place").repartitionById(ranges, _RANGE)
 
 
 def _ranges_with_offsets(
@@ -128,7 +180,7 @@ def _ranges_with_offsets(
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their range, and per key and range each amount's sum ``_here``, ``_before`` and in ``_total``."""
     # Range bounds come from a sample, so they are stored: both uses must see the same cut.
-    ranged = materialize(_split_ranges(frame, [*groups, *order]))
+    ranged = materialize(frame.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
     parts = ranged.groupBy(*groups, _RANGE).agg(*(F.sum(name).alias(f"{name}_here") for name in amounts))
     in_order = Window.partitionBy(*groups).orderBy(_RANGE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

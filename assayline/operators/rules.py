@@ -3,70 +3,82 @@
 import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.checks import CATALOGUE, Check
 from assayline.errors import RuleError
-from assayline.functions.json_text import compact_json, elements, members, strict_json
+from assayline.functions import exact_json
+from assayline.functions.json_text import is_json
+from assayline.functions.python_text import in_python
 
 # Stands in ``column_name`` for a rule that is about the whole table or names its columns in its parameters.
 NO_COLUMN = "NONE"
 
-# A suite becomes one query plan, so a table with more rules than this points to a fault in the rule table.
-_MAX_RULES_PER_TABLE = 10_000
+_RULE_ORDER = ["expectation", "column_name", "parameters"]
 
 
 @dataclass(frozen=True)
 class Rule:
+    """A rule that is stored ``copies`` times, under consecutive ids from ``rule_id`` on."""
+
     rule_id: int
     expectation: str | None
     column_name: str | None
     arguments: str | None
+    copies: int = 1
 
     def check(self) -> Check:
         if self.arguments is None:
             raise RuleError("the parameters are not a JSON object of the expected shape")
-        return Check(self.expectation, *json.loads(self.arguments))
+        try:
+            return Check(self.expectation, *json.loads(self.arguments))
+        except (RecursionError, ValueError) as error:
+            raise RuleError(f"no check can use such arguments: {error}") from error
 
 
 def bind_arguments(rules: DataFrame) -> DataFrame:
-    """Number each table's rules and work out their positional ``arguments``, a JSON array; null if malformed.
+    """Number each table's rules and add their ``arguments``; see :func:`positional_arguments`."""
+    position = Window.partitionBy("table_name").orderBy(*_RULE_ORDER)
+    rule = F.to_json(F.array("column_name", _valid_parameters()))
+    arguments = in_python(lambda pair: positional_arguments(*json.loads(pair)), rule).alias("arguments")
+    numbered = rules.withColumn("rule_id", F.row_number().over(position))
+    return numbered.select("table_name", "rule_id", "expectation", "column_name", arguments)
+
+
+def positional_arguments(column_name: str | None, parameters: str | None) -> str | None:
+    """A rule's arguments as a compact JSON array; None if the parameters, which are valid JSON, have the wrong shape.
 
     The column comes first. Then the first of these keys that ``expectedValues`` holds adds the rest: ``value`` its
     elements, or itself if it is no array; ``between`` its elements; ``list`` the whole array, unless empty or null.
     """
-    position = Window.partitionBy("table_name").orderBy("expectation", "column_name", "parameters")
-    parameters, expected = F.col("_parameters"), F.col("_expected")
-    value, between, listed = expected["value"], expected["between"], expected["list"]
-    nothing = F.array().cast("array<variant>")
-    column = F.col("column_name")
-    leading = F.when(column == NO_COLUMN, nothing).otherwise(F.array(column.cast("variant")))
-    following = (
-        F.when(parameters.isNotNull() & parameters["expectedValues"].isNull(), nothing)
-        .when(expected.isNull(), None)
-        .when(value.isNotNull(), F.coalesce(elements(value), F.array(value)))
-        .when(between.isNotNull(), elements(between))
-        .when(listed.isNull() | F.to_json(listed).isin("null", "[]"), nothing)
-        .when(elements(listed).isNotNull(), F.array(listed))
-    )
-    return (
-        rules.withColumn("rule_id", F.row_number().over(position))
-        .withColumn("_parameters", members(strict_json(F.col("parameters"))))
-        .withColumn("_expected", members(parameters["expectedValues"]))
-        .withColumn("arguments", F.nullif(compact_json(F.concat(leading, following)), F.lit("null")))
-        .select("table_name", "rule_id", "expectation", "column_name", "arguments")
-    )
+    settings = exact_json.parse(parameters or "null")
+    match settings.get("expectedValues", {}) if isinstance(settings, dict) else None:
+        case {"value": value}:
+            following = value if isinstance(value, list) else [value]
+        case {"between": ends}:
+            following = ends
+        case {"list": listed} if listed not in (None, []):
+            following = [listed] if isinstance(listed, list) else None
+        case expected:
+            following = [] if isinstance(expected, dict) else None
+    if not isinstance(following, list):
+        return None
+    return exact_json.compact(following if column_name == NO_COLUMN else [column_name, *following])
 
 
 def load_rules(rules: DataFrame, table_name: str) -> list[Rule]:
-    """The rules stored under exactly the upper-cased ``table_name``, in the order of their ids."""
-    own = bind_arguments(rules.where(F.col("table_name") == table_name.upper()))
-    rows = own.drop("table_name").orderBy("rule_id").take(_MAX_RULES_PER_TABLE + 1)
-    if len(rows) > _MAX_RULES_PER_TABLE:
-        raise ValueError(f"{table_name} has more than {_MAX_RULES_PER_TABLE} rules")
-    return [Rule(*row) for row in rows]
+    """The distinct rules stored under exactly the upper-cased ``table_name``, in the order of their ids."""
+    own = rules.where(F.col("table_name") == table_name.upper()).groupBy(*_RULE_ORDER).count()
+    rows = own.withColumn("valid", _valid_parameters()).collect()
+    rows.sort(key=lambda row: [(row[name] is not None, row[name]) for name in _RULE_ORDER])
+    ids = accumulate((row["count"] for row in rows), initial=1)
+    return [
+        Rule(rule_id, row.expectation, row.column_name, positional_arguments(row.column_name, row.valid), row["count"])
+        for rule_id, row in zip(ids, rows, strict=False)
+    ]
 
 
 def lint(rules: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -81,3 +93,7 @@ def lint(rules: DataFrame, tables: Mapping[str, Sequence[str]]) -> DataFrame:
         .when(~names_a_column.eqNullSafe(True), "unknown_column")
     )
     return bind_arguments(rules).withColumn("problem", problem)
+
+
+def _valid_parameters() -> Column:
+    return F.when(is_json(F.col("parameters")), F.col("parameters"))

@@ -13,9 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from assayline.functions import exact_json
 from assayline.functions.dates import as_utc, iso_time
 from assayline.functions.expressions import computed_once, let, percent
-from assayline.functions.json_text import compact_json, member, members, strict_json, strict_parse
+from assayline.functions.json_text import (
+    changes_as_variant,
+    compact_json,
+    is_json,
+    member,
+    members,
+    strict_json,
+    strict_parse,
+    within_limits,
+)
+from assayline.functions.python_text import in_python
+from assayline.operators.lookup import Lookup
 from assayline.operators.rules import NO_COLUMN
 
 RUN_KEY = ["table_name", "run_id"]
@@ -23,9 +35,13 @@ RULE_KEY = ["table_name", "expectation_type", "column_name"]
 PLACE_IN_RUN = ["validation_index", "result_index"]
 CLEAN_COLUMNS = ["expectation_type", "runtime", "expectation_config", "observed_value", "success_status"]
 
+# A second reading of a record leaves each result's config and observed value under this key, as compact JSON.
+_EXACT = "assayline_exact_texts"
+
 # The parts of a result that are read: all that matter, or only its verdict.
 _RESULT = (
     "struct<success: variant, expectation_config: struct<expectation_type: string, kwargs: variant>, "
+    f"{_EXACT}: struct<config: string, observed: string>, "
     "result: struct<observed_value: variant, unexpected_count: bigint>, "
     "meta: struct<rule_id: int, column_name: string>>"
 )
@@ -33,63 +49,72 @@ _VERDICT = "struct<success: variant>"
 
 
 def pack_run(results: DataFrame, run_time: datetime) -> DataFrame:
-    """One raw-log row from one suite's evaluated checks and their ``expectation``, ``column_name`` and ``kwargs``."""
+    """One raw-log row from one suite's evaluated checks and their ``expectation``, ``column_name`` and ``kwargs``.
+
+    Arguments and observed values are JSON already, and go into the record as they are written.
+    """
     moment = as_utc(run_time).replace(tzinfo=UTC)
     run_id = F.lit(json.dumps({"run_name": f"{moment:%Y%m%d-%H%M%S}", "run_time": moment.isoformat()}))
-    counts = ["element_count", "missing_count", "unexpected_count", "unexpected_percent", "details"]
-    entry = F.struct(
-        F.struct(F.col("expectation").alias("expectation_type"), F.parse_json("kwargs").alias("kwargs")).alias(
-            "expectation_config"
-        ),
-        F.struct(F.col("check_id").alias("rule_id"), "column_name").alias("meta"),
-        F.struct(*counts, F.parse_json("observed_value").alias("observed_value")).alias("result"),
+    counts = F.to_json(F.struct("element_count", "missing_count", "unexpected_count", "unexpected_percent", "details"))
+    with_observation = F.concat(F.lit('{"observed_value":'), "observed_value", F.overlay(counts, F.lit(","), 1))
+    entry = F.format_string(
+        '{"expectation_config":{"expectation_type":%s,"kwargs":%s},"meta":%s,"result":%s,"success":%s}',
+        F.to_json(F.col("expectation").cast("variant")),
+        "kwargs",
+        F.to_json(F.struct(F.col("check_id").alias("rule_id"), "column_name")),
+        F.coalesce(with_observation, counts),
         "success",
     )
     evaluated, successful = F.count("*"), F.count_if("success")
-    validation = F.struct(
-        F.struct(F.parse_json(run_id).alias("run_id")).alias("meta"),
-        F.array_sort(F.collect_list(entry), lambda a, b: a["meta"]["rule_id"] - b["meta"]["rule_id"]).alias("results"),
-        F.struct(
-            evaluated.alias("evaluated_expectations"),
-            successful.alias("successful_expectations"),
-            (evaluated - successful).alias("unsuccessful_expectations"),
-            percent(successful, evaluated).alias("success_percent"),
-        ).alias("statistics"),
-        (successful == evaluated).alias("success"),
+    statistics = F.struct(
+        evaluated.alias("evaluated_expectations"),
+        successful.alias("successful_expectations"),
+        (evaluated - successful).alias("unsuccessful_expectations"),
+        percent(successful, evaluated).alias("success_percent"),
     )
-    return results.agg(validation.alias("validation")).select(
-        F.col("validation.success").alias("run_status"),
-        run_id.alias("run_id"),
-        F.to_json(F.array("validation")).alias("run_validation"),
+    record = F.format_string(
+        '[{"meta":{"run_id":%s},"results":[%s],"statistics":%s,"success":%s}]',
+        run_id,
+        F.array_join(F.sort_array(F.collect_list(F.struct("check_id", entry.alias("entry"))))["entry"], ","),
+        F.to_json(statistics),
+        successful == evaluated,
     )
+    status = (successful == evaluated).alias("run_status")
+    return results.agg(status, run_id.alias("run_id"), record.alias("run_validation"))
+
+
+def run_time_of(run_id: Column) -> Column:
+    """The time in a run's id, in UTC; null if it is unreadable."""
+    return let(strict_parse(run_id, DataType.fromDDL("run_time string"))["run_time"], iso_time)
 
 
 def runs(raw: DataFrame) -> DataFrame:
     """The records that are runs, with their ``run_time`` in UTC. Repeated records stay repeated."""
-    written = strict_parse(F.col("run_id"), DataType.fromDDL("run_time string"))["run_time"]
-    return raw.withColumn("run_time", computed_once(let(written, iso_time))).where(F.col("run_time").isNotNull())
+    return raw.withColumn("run_time", computed_once(run_time_of(F.col("run_id")))).where(F.col("run_time").isNotNull())
 
 
 def select_runs(raw: DataFrame, which: Literal["latest", "first"]) -> DataFrame:
     """One run per table, by run time and then by the text of the run id."""
     if which not in ("latest", "first"):
         raise ValueError(f"which must be 'latest' or 'first', not {which!r}")
-    pick = F.max_by if which == "latest" else F.min_by
-    record = F.struct("run_status", "run_id", "run_validation", "run_time")
-    chosen = runs(raw).groupBy("table_name").agg(pick(record, F.struct("run_time", "run_id")).alias("record"))
-    return chosen.select("table_name", "record.*")
+    pick = F.max if which == "latest" else F.min
+    # The choice needs only the ids, so that no other record than a chosen one is ever sorted or shuffled.
+    best = runs(raw.select(*RUN_KEY)).groupBy("table_name").agg(pick(F.struct("run_time", "run_id")).alias("run"))
+    records = raw.select(*RUN_KEY, "run_status", "run_validation")
+    return Lookup(best.select("table_name", "run.*"), RUN_KEY).join(records).dropDuplicates(["table_name"])
 
 
 def validations(run_rows: DataFrame, result_layout: str = _VERDICT) -> DataFrame:
     """One row per validation of each run, with its ``validation_index`` and the ``validation`` as a struct."""
-    exploded = F.posexplode(_validations(result_layout)).alias("validation_index", "validation")
-    return run_rows.select(*RUN_KEY, "run_time", exploded)
+    exploded = F.posexplode("validations").alias("validation_index", "validation")
+    return _with_validations(run_rows, result_layout).select(*RUN_KEY, "run_time", exploded)
 
 
 def results(run_rows: DataFrame) -> DataFrame:
     """One row per result of each run: its place, the rule it belongs to and the columns of the clean log."""
     written_time, kwargs = F.col("written_time"), F.col("result.expectation_config.kwargs")
-    settings = F.map_filter(members(kwargs), lambda name, _: name != "batch_id")
+    settings = F.coalesce(F.map_filter(members(kwargs), lambda name, _: name != "batch_id"), F.create_map())
+    exact = F.col("result")[_EXACT]
     return (
         validations(run_rows, _RESULT)
         .withColumn("written_time", F.col("validation.meta.run_id.run_time"))
@@ -103,8 +128,8 @@ def results(run_rows: DataFrame) -> DataFrame:
             F.coalesce(member(kwargs, "$.column", "string"), F.lit(NO_COLUMN)).alias("column_name"),
             "runtime",
             "written_time",
-            compact_json(F.coalesce(settings, F.create_map())).alias("expectation_config"),
-            compact_json(F.col("result.result.observed_value")).alias("observed_value"),
+            F.coalesce(exact["config"], compact_json(settings)).alias("expectation_config"),
+            F.coalesce(exact["observed"], compact_json(F.col("result.result.observed_value"))).alias("observed_value"),
             _succeeded(F.col("result")).alias("success_status"),
             "result",
         )
@@ -127,9 +152,9 @@ def run_totals(raw: DataFrame) -> DataFrame:
     def verdicts(validation: Column) -> Column:
         return F.coalesce(F.transform(validation["results"], _succeeded), F.array())
 
-    every_verdict = F.coalesce(F.flatten(F.transform(_validations(_VERDICT), verdicts)), F.array())
+    every_verdict = F.coalesce(F.flatten(F.transform("validations", verdicts)), F.array())
     return (
-        runs(raw)
+        _with_validations(runs(raw), _VERDICT)
         .withColumn("verdicts", every_verdict)
         .select(
             *RUN_KEY,
@@ -142,14 +167,36 @@ def run_totals(raw: DataFrame) -> DataFrame:
     )
 
 
-def _validations(result_layout: str) -> Column:
-    """A record with a part of the wrong type takes the slower way through a variant, which nulls only that part."""
+def _with_validations(run_rows: DataFrame, result_layout: str) -> DataFrame:
+    """Add the parsed ``validations`` of each record.
+
+    A valid record that Spark refuses, or whose values it would alter, is rewritten in Python. It then takes the
+    slower way through a variant, which nulls only those parts that have the wrong type.
+    """
     layout = (
         "array<struct<meta: struct<run_id: struct<run_time: variant>>, "
         f"statistics: struct<evaluated_expectations: bigint>, results: array<{result_layout}>>>"
     )
-    text = F.col("run_validation")
-    return F.coalesce(strict_parse(text, DataType.fromDDL(layout)), member(strict_json(text), "$", layout))
+    text, at_once = F.col("run_validation"), F.col("validations")
+    is_plain = F.lit(True) if result_layout == _VERDICT else ~changes_as_variant(text)
+    parsed = run_rows.withColumn("validations", F.when(is_plain, strict_parse(text, DataType.fromDDL(layout))))
+    rewritten = in_python(_with_exact_texts, F.when(at_once.isNull() & is_json(text), text))
+    either = F.coalesce(at_once, member(strict_json(rewritten), "$", layout))
+    return parsed.withColumn("validations", computed_once(either))
+
+
+def _with_exact_texts(record: str) -> str:
+    def objects(items: object) -> list[dict]:
+        return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
+
+    document = exact_json.parse(record)
+    for validation in objects(document):
+        for result in objects(validation.get("results")):
+            kwargs = exact_json.child(result, "expectation_config", "kwargs")
+            config = {name: kwargs[name] for name in kwargs if name != "batch_id"} if isinstance(kwargs, dict) else {}
+            observed = exact_json.child(result, "result", "observed_value")
+            result[_EXACT] = {"config": exact_json.compact(config), "observed": exact_json.compact(observed)}
+    return within_limits(document)
 
 
 def _succeeded(result: Column) -> Column:

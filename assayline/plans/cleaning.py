@@ -33,7 +33,8 @@ def load_documents(lines: DataFrame, mapping: ColumnMapping, destination: str) -
     """Write an export's keys and mapped fields as a flat table of text, and its unreadable lines to a quarantine."""
     is_readable = F.col(KEY).isNotNull()
     parsed = document_texts(lines, mapping.fields)
-    parsed = materialize(parsed.select(KEY, "texts", F.when(~is_readable, F.col("document")).alias("document")))
+    line = F.col("document") if "document" in parsed.columns else F.lit("")
+    parsed = materialize(parsed.select(KEY, "texts", F.when(~is_readable, line).alias("document")))
     fields = [F.col("texts")[index].alias(column) for index, column in enumerate(mapping.columns)]
     return Split(
         store(parsed.where(is_readable).select(KEY, *fields), destination, "documents"),

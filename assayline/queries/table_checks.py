@@ -9,6 +9,8 @@ from assayline.checks.fields import NUMBER, Bounds, CheckedTable
 from assayline.operators.evaluate import evaluate, observed_double
 from assayline.operators.profile import most_common_values
 from assayline.queries.warehouse import CHANNELS, Warehouse, union_all
+from assayline.session import materialize
+from assayline.sources.tables import literal_table
 
 _CURRENCIES = ["BRL", "EUR", "JPY", "MXN", "USD"]
 _TAXONOMY_COLUMNS = "OBJECT_ID PARENT_ID TITLE SLUG SORT_RANK WEIGHT VALID_FROM STYLE LOADED_AT".split()
@@ -127,10 +129,13 @@ def check_most_common_value(spark: SparkSession, folder: str) -> DataFrame:
     }
 
     def with_modes(table: DataFrame, checks: dict[int, Check]) -> DataFrame:
-        columns = [check.arguments[0] for check in checks.values()]
-        column_name = F.map_from_arrays(F.lit(list(checks)), F.lit(columns))[F.col("check_id")]
-        one_row_per_check = evaluate(table, checks).select("check_id", column_name.alias("column_name"), "success")
-        return most_common_values(table, columns).join(F.broadcast(one_row_per_check), "column_name")
+        modes = materialize(most_common_values(table, [check.arguments[0] for check in checks.values()]))
+        settings = [(key, *check.arguments, check.options.get("ties_okay", False)) for key, check in checks.items()]
+        layout = "check_id int, column_name string, expected array<string>, ties_okay boolean"
+        judged = modes.join(F.broadcast(literal_table(spark, settings, layout)), "column_name")
+        accepted = F.array_contains("expected", F.col("value")) & (F.col("ties_okay") | (F.col("mode_count") == 1))
+        one_row_per_check = judged.groupBy("check_id", "column_name").agg((F.count_if(accepted) > 0).alias("success"))
+        return modes.join(F.broadcast(one_row_per_check), "column_name")
 
     warehouse = Warehouse(spark, folder)
     modes = union_all(with_modes(warehouse.table(name), checks) for name, checks in suites.items())

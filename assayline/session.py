@@ -55,11 +55,6 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(name, value)
 
 
-def accept_repeated_json_keys(spark: SparkSession) -> None:
-    """Make variant parsing keep the last of a repeated key. By default it rejects the whole document."""
-    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -1,8 +1,10 @@
-"""Exports of a document store. Each reader gives one column, ``document``, with one line of the export per row."""
+"""The documents of a store: as lines of an export, in one column named ``document``, or as typed rows."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from assayline.errors import EmptySourceError
+
 
 def read_json_lines(spark: SparkSession, path: str) -> DataFrame:
     """A file or folder of JSON lines, plain or compressed. Lines stay text, so that broken ones can be set aside."""
@@ -20,6 +22,11 @@ def collection_lines(export: DataFrame, collection: str) -> DataFrame:
 
 
 def read_connector(spark: SparkSession, source_format: str, **options: str) -> DataFrame:
-    """Documents from any Spark data source, such as a document store's connector. ``options`` say how to reach it."""
+    """Typed documents from any Spark data source, such as a document store's connector, reached with ``options``.
+
+    A comparison selects only ``_id`` and the mapped fields, so the source need not deliver any other.
+    """
     documents = spark.read.format(source_format).options(**options).load()
-    return documents.select(F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("document"))
+    if "_id" not in documents.columns:
+        raise EmptySourceError(f"the {source_format} source has no documents with an _id")
+    return documents

@@ -12,6 +12,7 @@ from assayline.checks import Check
 from assayline.checks.fields import CheckedTable
 from assayline.checks.measures import Aggregate, RowCondition
 from assayline.errors import RuleError
+from assayline.functions.dates import utc_day
 from assayline.functions.expressions import column_named
 from assayline.operators.alerts import RUN, logged_runs, with_message
 from assayline.operators.difference_history import LOGGED_CELL, cell_register
@@ -41,7 +42,8 @@ def update_daily_results(
     rows: DataFrame, destination: str, checkpoint: str, checks: Mapping[str, Check], time_column: str
 ) -> KeyedLog:
     """The result of each check for each day of ``time_column``. The checks must need no more than a single scan."""
-    table = CheckedTable(rows.withColumn("_day", column_named(time_column).cast("date")))
+    moment = column_named(time_column)
+    table = CheckedTable(rows.withColumn("_day", utc_day(moment, rows.select(moment).schema[0].dataType)))
     measures = {name: check.bind(table) for name, check in checks.items()}
     for name, measure in measures.items():
         if not isinstance(measure, Aggregate) and not (isinstance(measure, RowCondition) and not measure.needs):

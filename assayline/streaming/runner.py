@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayline.session import accept_repeated_json_keys, settings, shuffle_partitions
+from assayline.session import settings, shuffle_partitions
 from assayline.sources.folders import Folder
 from assayline.sources.logs import KeyedLog
 
@@ -32,7 +32,6 @@ def drain(
     """Give ``handle`` each batch that ``checkpoint`` has not seen. After a stop it may get the last one again."""
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(handle)
     # A stream works in a copy of the session that is taken as it starts, so its settings must be in place just then.
-    accept_repeated_json_keys(stream.sparkSession)
     with _STARTING, settings(stream.sparkSession, own_settings or {}):
         running = writer.trigger(availableNow=True).start()
     running.awaitTermination()

@@ -1,12 +1,11 @@
 import json
 import random
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 from decimal import Decimal
 
 import pytest
 
 from assayline import CATALOGUE, Check, RuleError, evaluate
-from assayline.checks.distribution import LISTING_SETTING
 from assayline.session import settings
 from tests import brute_force
 from tests.support import assert_rows, table
@@ -161,12 +160,21 @@ def test_infinite_values_leave_no_mean_and_no_z_scores(spark):
     assert_rows(results.select(*FINDINGS), expected)
 
 
-def test_a_list_too_long_for_one_cell_is_left_out_but_still_judged_exactly(spark):
-    check = Check("expect_column_distinct_values_to_contain_set", "n", [0, 9])
-    with settings(spark, {LISTING_SETTING: "5"}):
-        result = one(spark, "n int", [(n,) for n in range(10)], check)
-    assert (result.success, result.observed_value) == (True, None)
-    assert result.details == {"distinct_count": 10, "extra_count": 8, "absent_count": 0}
+def test_every_distinct_value_is_listed_however_many_there_are(spark):
+    checks = {
+        "values": Check("expect_column_distinct_values_to_contain_set", "id", [0, 9]),
+        "modes": Check("expect_column_most_common_value_to_be_in_set", "id", [0], True),
+    }
+    results = evaluate(spark.range(800_000), checks).collect()
+    assert [(row.success, json.loads(row.observed_value)) for row in results] == [(True, list(range(800_000)))] * 2
+
+
+@pytest.mark.parametrize("zone", ["UTC", "America/Los_Angeles", "Pacific/Kiritimati"])
+def test_the_day_of_an_instant_is_the_same_in_every_session_zone(spark, zone):
+    instants = [(datetime(2024, 1, 2, hour, tzinfo=UTC),) for hour in (1, 23)]
+    with settings(spark, {"spark.sql.session.timeZone": zone}):
+        result = one(spark, "at timestamp", instants, Check("expect_column_values_to_be_in_set", "at", ["2024-01-02"]))
+    assert result.unexpected_count == 0
 
 
 def test_columns_may_have_any_name(spark):

@@ -23,6 +23,7 @@ VALUES = [
     '[1.0, 1e7, "1.0E7", null, {"z": 1, "a": "\\u00e9"}]',
     '{"\U0001f39f": ["\\ud83c\\udf9f", "\\\\uD83C"]}',
     '{"inner": true, "a": null}',
+    '[{"z": "red", "z": "blue", "a": {"n": 1, "n": 1.50}}, {"z": true}]',
 ]
 VALUES += [json.dumps(value) for value in [*VALUES, "1.0E7", '"Infinity"', '{"$oid":"65a000000000000000000001"}']]
 VALUES += ['"tru\\u0065"', '"\\u007b\\"inner\\":1}"']

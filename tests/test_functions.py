@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from assayline.functions.dates import fits_format, is_common_date, iso_time
-from assayline.functions.json_schema import matches_schema
-from assayline.functions.json_text import compact_json, is_json, strict_json
+from assayline.functions.json_schema import text_matches_schema
+from assayline.functions.json_text import compact_json, is_json, readable_json, strict_json
 from assayline.functions.patterns import contains_pattern
 from assayline.functions.text import from_text_form, text_form, values_equivalent
 from assayline.session import settings
@@ -77,7 +77,7 @@ def test_only_exactly_one_json_value_is_json(spark):
     for text in chance.choices(valid, k=3000):
         place = chance.randrange(len(text) + 1)
         texts.append(text[:place] + chance.choice(["", *'{}[],:"\\ x1.']) + text[place + chance.randrange(2) :])
-    found = apply(spark, lambda text: F.array(is_json(text), strict_json(text).isNotNull()), texts)
+    found = apply(spark, lambda text: F.array(is_json(text), strict_json(readable_json(text)).isNotNull()), texts)
     assert dict(zip(texts, found, strict=True)) == {text: [bool(brute_force.parse_json(text))] * 2 for text in texts}
 
 
@@ -88,7 +88,8 @@ def test_compact_json_has_one_spelling_per_value(spark):
         '{"a":1,"a":2}': '{"a":2}',
         "{": "null",
     }
-    assert apply(spark, lambda text: compact_json(strict_json(text)), spellings) == list(spellings.values())
+    written = apply(spark, lambda text: compact_json(strict_json(readable_json(text))), spellings)
+    assert written == list(spellings.values())
 
 
 @pytest.mark.parametrize(
@@ -108,7 +109,7 @@ def test_compact_json_has_one_spelling_per_value(spark):
 )
 def test_json_schema_keywords(spark, schema, accepted, refused):
     texts = [*map(json.dumps, accepted + refused), "{"]
-    found = apply(spark, lambda text: matches_schema(strict_json(text), schema), texts)
+    found = apply(spark, lambda text: text_matches_schema(text, schema), texts)
     assert found == [True] * len(accepted) + [False] * (len(refused) + 1)
 
 

@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta, timezone
 
 import pyarrow.parquet as pq
@@ -117,7 +118,8 @@ def test_a_stored_suite_can_judge_each_group(spark):
 )
 def test_stored_suites_agree_with_brute_force(spark, small_tables, query, name, skipped):
     rows = pq.read_table(f"{small_tables}/{name}.parquet").to_pylist()
-    rules = load_rules(Warehouse(spark, small_tables).table("expectation_rules"), name)
+    distinct = load_rules(Warehouse(spark, small_tables).table("expectation_rules"), name)
+    rules = [replace(rule, rule_id=rule.rule_id + copy) for rule in distinct for copy in range(rule.copies)]
     outcomes = sorted(query(spark, small_tables).collect())
     assert [row[:3] for row in outcomes] == [(rule.rule_id, rule.expectation, rule.column_name) for rule in rules]
     assert sum(outcome.outcome == "skipped" for outcome in outcomes) == skipped
