@@ -13,8 +13,8 @@ from assayline.plans.flattening import flatten_run
 from assayline.plans.reconciliation import Reconciler, ReconcileReport
 from assayline.plans.validation import lint_stored_rules, validate_table
 from assayline.session import build_session
-from assayline.sources.catalog import TableLog
-from assayline.sources.exports import read_json_lines
+from assayline.sources.catalog import ExistingTable, TableLog, open_log
+from assayline.sources.exports import read_connector, read_json_lines
 from assayline.sources.tables import spread
 
 
@@ -44,7 +44,7 @@ def _lint(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _flatten(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Append the results of one run of a raw log to a clean log."""
-    clean = TableLog(spark, options.namespace, options.clean_table, schemas.CLEAN_RESULTS)
+    clean = open_log(spark, options.namespace, options.clean_table, schemas.CLEAN_RESULTS)
     print(f"{flatten_run(spark.table(options.raw_table), clean, options.run)} rows were appended to {clean.name}.")
     return True
 
@@ -70,7 +70,7 @@ def _watch(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _alert(spark: SparkSession, options: argparse.Namespace) -> bool:
     """Write an alert for each collection that logged differences in a window."""
-    log = setup.open_tables(spark, options.namespace).differences.read()
+    log = setup.open_tables(spark, options.namespace).differences.read_since(options.start)
     outbox = _outbox(spark, options)
     raised = alerting.raise_alerts(log, outbox, options.start, options.end, options.recipient, options.collection)
     print(f"{raised.count()} alerts for this window are in {outbox.name}.")
@@ -86,18 +86,21 @@ def _daily(spark: SparkSession, options: argparse.Namespace) -> bool:
 
 def _reconciler(spark: SparkSession, options: argparse.Namespace) -> Reconciler:
     def read_collection(name: str) -> DataFrame:
-        return spread(read_json_lines(spark, f"{options.exports}/{name}"))
+        if options.exports:
+            return spread(read_json_lines(spark, f"{options.exports}/{name}"))
+        settings = {key: value.replace("{collection}", name) for key, value in options.option}
+        return read_connector(spark, options.format, **settings)
 
     tables = setup.open_tables(spark, options.namespace)
     return Reconciler(tables.mappings.read(), tables.differences, read_collection, spark.table)
 
 
-def _evaluations(spark: SparkSession, options: argparse.Namespace) -> TableLog:
-    return TableLog(spark, options.namespace, "alert_evaluations", schemas.ALERT_EVALUATIONS)
+def _evaluations(spark: SparkSession, options: argparse.Namespace) -> TableLog | ExistingTable:
+    return open_log(spark, options.namespace, "alert_evaluations", schemas.ALERT_EVALUATIONS)
 
 
-def _outbox(spark: SparkSession, options: argparse.Namespace) -> TableLog:
-    return TableLog(spark, options.namespace, "alerts", schemas.ALERTS)
+def _outbox(spark: SparkSession, options: argparse.Namespace) -> TableLog | ExistingTable:
+    return open_log(spark, options.namespace, "alerts", schemas.ALERTS)
 
 
 def _print_reports(reports: list[ReconcileReport]) -> bool:
@@ -106,11 +109,11 @@ def _print_reports(reports: list[ReconcileReport]) -> bool:
     return not any(report.error for report in reports)
 
 
-def _call(text: str) -> tuple[str, str]:
-    collection, _, table = text.partition("=")
-    if not (collection and table):
-        raise argparse.ArgumentTypeError("expected COLLECTION=TABLE")
-    return collection, table
+def _pair(text: str) -> tuple[str, str]:
+    name, _, value = text.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError("expected two parts joined by =")
+    return name, value
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -156,8 +159,12 @@ def _parser() -> argparse.ArgumentParser:
     for command in (validate, reconcile):
         command.add_argument("--run-time", type=moment, default=datetime.now(UTC), help="repeat it to resume a run")
     for command in (reconcile, daily):
-        command.add_argument("calls", type=_call, nargs="+", metavar="COLLECTION=TABLE")
-        command.add_argument("--exports", required=True, help="a folder with a subfolder of JSON lines per collection")
+        command.add_argument("calls", type=_pair, nargs="+", metavar="COLLECTION=TABLE")
+        origin = command.add_mutually_exclusive_group(required=True)
+        origin.add_argument("--exports", help="a folder with a subfolder of JSON lines per collection")
+        origin.add_argument("--format", help="a Spark data source that holds the collections")
+        about = "a setting of that source, in which {collection} stands for the collection's name"
+        command.add_argument("--option", type=_pair, action="append", default=[], metavar="KEY=VALUE", help=about)
     for command in (alert, daily):
         command.add_argument("--recipient", required=True)
     return parser

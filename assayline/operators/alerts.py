@@ -42,7 +42,9 @@ def latest_differences(log: DataFrame) -> DataFrame:
 
 def window_alerts(log: DataFrame, start: datetime, end: datetime) -> DataFrame:
     """The sources with a run from ``start`` to ``end``, each with its newest run, even if that is a later one."""
-    sources = logged_runs(log).groupBy("source").agg(*_window_summary(time_literal(start), end))
+    # A source that has a run in the window cannot have its newest one before it.
+    recent = log.where(F.col("timestamp_checked") >= time_literal(start))
+    sources = logged_runs(recent).groupBy("source").agg(*_window_summary(time_literal(start), end))
     return sources.where(F.col("runs_in_window") > 0)
 
 

@@ -5,15 +5,15 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from assayline.functions.dates import time_literal, utc_clock
+from assayline.functions.dates import as_clock, time_literal
 from assayline.functions.expressions import column_named, sum_or_zero
 from assayline.operators.compare import AGREEMENT_CLASSES, CELL, KEY, Comparison, row_texts
 from assayline.operators.documents import document_texts, parse_export
 from assayline.operators.lookup import Lookup
 from assayline.operators.mappings import ColumnMapping
 from assayline.session import materialize
+from assayline.sources.scratch import store
 from assayline.sources.tables import literal_table
 
 
@@ -25,21 +25,27 @@ def compare_changed(
     An unknown time counts as a change. All documents and rows of a changed key take part, older ones too.
     """
     row_time = column_named(time_column)
-    if table.select(row_time).schema[0].dataType == T.TimestampType():
-        row_time = utc_clock(row_time)
-    rows = row_texts(table, columns, keep=[row_time.try_cast("timestamp_ntz").alias("time")])
+    rows = row_texts(table, columns, keep=[as_clock(row_time, table.select(row_time).schema[0].dataType).alias("time")])
     is_recent = F.coalesce(F.col("time") > time_literal(since), F.lit(True))
     changed = Lookup(documents.unionByName(rows).where(is_recent).select(KEY).distinct(), [KEY])
     return Comparison(*(materialize(changed.join(side, "left_semi")) for side in (documents, rows)), columns)
 
 
-def compare_few(lines: DataFrame, table: DataFrame, mapping: ColumnMapping) -> Comparison:
-    """Compare a small part of a collection. If its keys can be broadcast, the rest of the table is never shuffled."""
-    documents, rows = parse_export(lines, mapping.fields).documents, row_texts(table, mapping.columns)
-    keys = Lookup(documents.select(KEY).distinct(), [KEY])
-    if keys.is_small:
-        rows = materialize(keys.join(rows, "left_semi"))
-    return Comparison(documents, rows, mapping.columns)
+def prepare_copy(table: DataFrame, mapping: ColumnMapping) -> DataFrame:
+    """The copy's texts, stored in key order within each file, for any number of calls of :func:`compare_few`."""
+    return store(row_texts(table, mapping.columns).sortWithinPartitions(KEY))
+
+
+def compare_few(lines: DataFrame, prepared: DataFrame, mapping: ColumnMapping) -> Comparison:
+    """Compare a small part of a collection.
+
+    Only the stretch of the copy between its least and greatest key is read, which is short for recent object ids.
+    If its keys can be broadcast, no other row of that stretch is ever shuffled.
+    """
+    documents = parse_export(lines, mapping.fields).documents
+    keys = Lookup(documents.select(KEY).distinct(), [KEY], first=F.min(KEY), last=F.max(KEY))
+    rows = prepared.where(F.col(KEY).between(keys.measures["first"], keys.measures["last"]))
+    return Comparison(documents, materialize(keys.join(rows, "left_semi")) if keys.is_small else rows, mapping.columns)
 
 
 def sampled_rates(lines: DataFrame, table: DataFrame, mapping: ColumnMapping, fraction: float) -> DataFrame:

@@ -1,6 +1,6 @@
 """Which field of a collection's documents feeds which column of its copy."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,9 +8,6 @@ from pyspark.sql import functions as F
 
 from assayline.errors import BadMappingsError, NoMappingsError
 
-# Far more than a table has columns. It keeps a faulty mapping table from being pulled into memory.
-_MAX_MAPPINGS = 10_000
-
 
 @dataclass(frozen=True)
 class ColumnMapping:
@@ -20,13 +17,6 @@ class ColumnMapping:
     fields: tuple[str, ...]
     columns: tuple[str, ...]
 
-    def require_columns(self, available: Iterable[str]) -> "ColumnMapping":
-        """Raise ``BadMappingsError`` unless every mapped column is available."""
-        known = {name.lower() for name in available}
-        if missing := [column for column in self.columns if column.lower() not in known]:
-            raise BadMappingsError(f"{self.collection} is mapped to columns that its copy lacks: {missing}")
-        return self
-
     def select(self, columns: Iterable[str]) -> "ColumnMapping":
         """The mappings that feed ``columns``, in that order and spelling."""
         columns = tuple(columns)
@@ -36,16 +26,27 @@ class ColumnMapping:
         return ColumnMapping(self.collection, tuple(feeding[column.lower()] for column in columns), columns)
 
 
-def load_mapping(mappings: DataFrame, collection: str) -> ColumnMapping:
-    """The distinct, complete mappings of exactly this collection. Raises if there are none or they conflict."""
+def load_mapping(mappings: DataFrame, collection: str, available: Sequence[str] | None = None) -> ColumnMapping:
+    """The distinct, complete mappings of exactly this collection, whose copy has the ``available`` columns.
+
+    Raises if there are none, if they conflict, or if they feed a column that is not available.
+    """
     own = mappings.where(F.col("collection_name") == collection).select("source_column", "target_column").dropna()
-    rows = own.take(_MAX_MAPPINGS + 1)
+    field, column = F.col("source_column"), F.lower("target_column")
+    is_known = F.lit(True) if available is None else column.isin([name.lower() for name in available])
+    # One row for each available column, and one for all the others.
+    feeds = own.groupBy(F.when(is_known, column).alias("column")).agg(
+        F.min(field).alias("field"),
+        (F.min(field) < F.max(field)).alias("is_contested"),
+        F.collect_set(F.when(is_known, F.col("target_column"))).alias("spellings"),
+        F.min("target_column").alias("example"),
+    )
+    rows = feeds.collect()
     if not rows:
         raise NoMappingsError(f"the collection {collection} has no column mappings")
-    if len(rows) > _MAX_MAPPINGS:
-        raise BadMappingsError(f"the collection {collection} has more than {_MAX_MAPPINGS} mappings")
-    fields, columns = zip(*sorted(set(rows)), strict=True)
-    links = {(field, column.lower()) for field, column in rows}
-    if not len(links) == len(set(fields)) == len({column for _, column in links}):
+    if unknown := [row.example for row in rows if row.column is None]:
+        raise BadMappingsError(f"{collection} is mapped to columns that its copy lacks, such as {unknown[0]}")
+    if any(row.is_contested for row in rows) or len({row.field for row in rows}) < len(rows):
         raise BadMappingsError(f"{collection} maps a field to two columns, or two fields to one column")
+    fields, columns = zip(*sorted((row.field, name) for row in rows for name in row.spellings), strict=True)
     return ColumnMapping(collection, fields, columns)

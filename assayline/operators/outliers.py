@@ -15,6 +15,7 @@ from assayline.operators.lookup import Lookup
 
 _BINS = 32_768
 _CUTS_PER_SCAN = 100
+_OCTAVES_PER_UNIT = 300
 
 
 def trim_outliers(frame: DataFrame, column: str, by: str, threshold: float = 3.0) -> DataFrame:
@@ -55,9 +56,14 @@ def _advance(remaining: DataFrame, threshold: float) -> DataFrame:
     """Scan once, and make as many cuts as the histograms allow."""
     value, state = F.col("value"), F.col("state")
     low, high = F.greatest(state["lower"], state["kept"]["least"]), F.least(state["upper"], state["kept"]["greatest"])
-    summary = _moments(F.min(value), F.max(value), F.count("*"), F.avg(value), F.var_pop(value) * F.count("*"))
+    # Values whose squares would overflow or vanish get bins of their own, and are measured in a power of two.
+    exponent = F.when(value == 0, 0).otherwise((F.log2(F.abs(value)) / _OCTAVES_PER_UNIT).cast("int"))
+    unit = F.col("unit")
+    mean, spread = F.avg(value / unit) * unit, F.stddev_pop(value / unit) * unit
+    summary = _moments(F.min(value), F.max(value), F.count("*"), mean, spread)
     histograms = (
-        remaining.groupBy("group", "state", F.width_bucket(value, low, high, _BINS))
+        remaining.withColumn("unit", F.pow(2.0, exponent * _OCTAVES_PER_UNIT))
+        .groupBy("group", "state", "unit", F.width_bucket(value, low, high, _BINS))
         .agg(summary.alias("bin"))
         # Histograms are small but costly to work through, so Spark must not merge their partitions.
         .repartition(remaining.sparkSession.sparkContext.defaultParallelism, "group")
@@ -111,23 +117,25 @@ def _first_state() -> Column:
     return _state(F.lit(float("-inf")), F.lit(float("inf")), F.lit(0), F.lit("cut"), no_count, unknown)
 
 
-def _moments(least: Column, greatest: Column, count: Column, mean: Column, squares: Column) -> Column:
-    """A summary of some values. ``squares`` is the sum of their squared distances from their mean."""
-    parts = {"least": least, "greatest": greatest, "count": count, "mean": mean, "squares": squares}
+def _moments(least: Column, greatest: Column, count: Column, mean: Column, spread: Column) -> Column:
+    """A summary of some values. ``spread`` is the root of their mean squared distance from their mean."""
+    parts = {"least": least, "greatest": greatest, "count": count, "mean": mean, "spread": spread}
     return F.struct(*(part.alias(name) for name, part in parts.items()))
 
 
 def _merge(left: Column, right: Column) -> Column:
-    """The pairwise update of Chan, Golub and LeVeque, which stays accurate far from zero."""
-    count, shift = left["count"] + right["count"], right["mean"] - left["mean"]
+    """The pairwise update of Chan, Golub and LeVeque, which stays accurate far from zero, without any square."""
+    count, half_shift = left["count"] + right["count"], right["mean"] / 2 - left["mean"] / 2
+    left_share, right_share = left["count"] / count, right["count"] / count
+    within = F.hypot(left["spread"] * F.sqrt(left_share), right["spread"] * F.sqrt(right_share))
     return _moments(
         F.least(left["least"], right["least"]),
         F.greatest(left["greatest"], right["greatest"]),
         count,
-        left["mean"] + shift * right["count"] / count,
-        left["squares"] + right["squares"] + shift * shift * left["count"] * right["count"] / count,
+        (left["mean"] / 2 + half_shift * right_share) * 2,
+        F.hypot(within, half_shift * F.sqrt(4 * left_share * right_share)),
     )
 
 
 def _deviation(moments: Column) -> Column:
-    return F.sqrt(F.try_divide(moments["squares"], moments["count"] - 1))
+    return moments["spread"] * F.sqrt(F.try_divide(moments["count"], moments["count"] - 1))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from datetime import UTC, date, datetime, time, tzinfo
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline import schemas
@@ -12,7 +12,7 @@ from assayline.functions.dates import as_utc, time_literal
 from assayline.operators.alerts import scheduled_alerts, window_alerts, with_message
 from assayline.plans.reconciliation import Reconciler, ReconcileReport
 from assayline.session import materialize
-from assayline.sources.logs import Log, batch_name
+from assayline.sources.logs import Log
 from assayline.sources.tables import literal_table
 
 # The times of the daily schedule, in its own time zone.
@@ -29,9 +29,10 @@ def raise_alerts(
     log: DataFrame, alerts: Log, start: datetime, end: datetime, recipient: str, source: str | None = None
 ) -> DataFrame:
     """Append and return an alert for each source, or just for ``source``, that logged from ``start`` to ``end``."""
-    watched = log if source is None else log.where(F.col("source") == source)
-    fired = with_message(window_alerts(watched, start, end), recipient)
-    batch = batch_name(end, as_utc(start).isoformat(), recipient, *([] if source is None else [source]))
+    is_watched = F.lit(True) if source is None else F.col("source") == source
+    fired = with_message(window_alerts(log.where(is_watched), start, end), recipient)
+    own_rows = _scheduled_at(end) & (F.col("recipient") == recipient) & is_watched
+    batch = alerts.batch_of(own_rows, end, as_utc(start).isoformat(), recipient, *([] if source is None else [source]))
     alerts.append(batch, fired.withColumn("scheduled_time", time_literal(end)))
     return alerts.read(batch)
 
@@ -39,7 +40,7 @@ def raise_alerts(
 def watch(evaluations: Log, source: str, since: datetime) -> None:
     """Put a source on the alert schedule. Its first evaluation covers the time from ``since``."""
     row = literal_table(evaluations.spark, [(source, as_utc(since), True)], schemas.ALERT_EVALUATIONS)
-    evaluations.append(batch_name(since, "watch", source), row)
+    evaluations.append(evaluations.batch_of(_scheduled_at(since), since, "watch", source), row)
 
 
 def evaluate_schedule(log: DataFrame, evaluations: Log, alerts: Log, now: datetime, recipient: str) -> DataFrame:
@@ -49,8 +50,8 @@ def evaluate_schedule(log: DataFrame, evaluations: Log, alerts: Log, now: dateti
     """
     sources = with_message(scheduled_alerts(log, evaluations.read(), now), recipient)
     sources = materialize(sources.withColumn("scheduled_time", time_literal(now)))
-    alerts.append(batch_name(now), sources.where("fired"))
-    evaluations.append(batch_name(now), sources.withColumn("succeeded", F.lit(True)))
+    alerts.append(alerts.batch_of(_scheduled_at(now), now), sources.where("fired"))
+    evaluations.append(evaluations.batch_of(_scheduled_at(now), now), sources.withColumn("succeeded", F.lit(True)))
     return sources
 
 
@@ -63,7 +64,14 @@ def run_day(
     recipient: str,
     zone: tzinfo = UTC,
 ) -> DailyOutcome:
-    """Reconcile under the run time 09:00, then evaluate the alerts for 09:30. Running a day again adds nothing."""
+    """Reconcile under the run time 09:00, then evaluate the alerts for 09:30. Running a day again adds nothing.
+
+    A failed call stops neither the other calls nor the alerts, so look at ``reconciliations`` or ``require_success``.
+    """
     reports = reconciler.run_all(calls, datetime.combine(day, RECONCILE_AT, zone))
     alert_time = datetime.combine(day, ALERT_AT, zone)
     return DailyOutcome(reports, evaluate_schedule(reconciler.log.read(), evaluations, alerts, alert_time, recipient))
+
+
+def _scheduled_at(moment: datetime) -> Column:
+    return F.col("scheduled_time") == time_literal(moment)

@@ -27,7 +27,7 @@ def catch_up(raw: DataFrame, history: Log) -> int:
 
     Runs that it already has are dropped before their records are parsed.
     """
-    if history.batches():
+    if not history.is_empty():
         # Run ids begin with their time, so for a recent delivery this range skips nearly all files of the history.
         first, last = raw.agg(F.min("run_id"), F.max("run_id")).first()
         known = history.read().where(F.col("run_id").between(first, last)).select(*RUN_KEY).distinct()

@@ -45,6 +45,12 @@ class ReconcileReport:
         return f"{self.collection} and {self.target_table} {found}.{unreadable}"
 
 
+def require_success(reports: Iterable[ReconcileReport]) -> None:
+    """Raise ``ReconcileError`` if any call failed, since a call that logged nothing would pass for a clean one."""
+    if failures := [report.message for report in reports if report.error is not None]:
+        raise ReconcileError("\n".join(failures))
+
+
 def stamp(differences: DataFrame, collection: str, run_time: datetime) -> DataFrame:
     """Differences as rows of the log."""
     return differences.withColumns({"timestamp_checked": time_literal(run_time), "source": F.lit(collection)})
@@ -72,13 +78,13 @@ class Reconciler:
 
         Raises ``ReconcileError`` for missing or bad mappings and for an export without documents.
         """
-        batch = batch_name(run_time, collection, target_table)
-        if self.log.has(batch):
-            return ReconcileReport(collection, target_table, "differences", self.log.read(batch).count())
+        own_rows = (F.col("source") == collection) & (F.col("timestamp_checked") == time_literal(run_time))
+        batch = self.log.batch_of(own_rows, run_time, collection, target_table)
+        if note := self.log.note(batch):
+            return ReconcileReport(collection, target_table, "differences", self.log.read(batch).count(), **note)
 
-        mapping = load_mapping(self.mappings, collection)
         table = self.read_table(target_table)
-        mapping.require_columns(table.columns)
+        mapping = load_mapping(self.mappings, collection, table.columns)
         export = parse_export(self.read_collection(collection), mapping.fields, self.changed_field if since else None)
         if not export.document_count:
             raise EmptySourceError(f"the export holds no document of {collection}")
@@ -87,9 +93,9 @@ class Reconciler:
         else:
             comparison = Comparison(export.documents, row_texts(table, mapping.columns), mapping.columns)
 
-        count = self.log.append(batch, stamp(comparison.differences(), collection, run_time))
-        status = "differences" if count else "clean"
-        report = ReconcileReport(collection, target_table, status, count, export.unreadable_count)
+        note = {"unreadable_lines": export.unreadable_count}
+        count = self.log.append(batch, stamp(comparison.differences(), collection, run_time), note=note)
+        report = ReconcileReport(collection, target_table, "differences" if count else "clean", count, **note)
         logger.info("%s", report.message)
         return report
 

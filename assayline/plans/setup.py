@@ -5,19 +5,19 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from assayline import schemas
-from assayline.sources.catalog import TableLog, create_namespace
+from assayline.sources.catalog import ExistingTable, TableLog, create_namespace, open_log
 
 
 class ReconcileTables(NamedTuple):
-    differences: TableLog
-    mappings: TableLog
+    differences: TableLog | ExistingTable
+    mappings: TableLog | ExistingTable
 
 
 def open_tables(spark: SparkSession, namespace: str, replace: bool = False) -> ReconcileTables:
     """The tables ``differences`` and ``mappings`` of a namespace, created empty if they do not exist."""
     return ReconcileTables(
-        TableLog(spark, namespace, "differences", schemas.DIFFERENCES, replace),
-        TableLog(spark, namespace, "mappings", schemas.MAPPINGS, replace),
+        open_log(spark, namespace, "differences", schemas.DIFFERENCES, replace),
+        open_log(spark, namespace, "mappings", schemas.MAPPINGS, replace),
     )
 
 
@@ -25,6 +25,6 @@ def init_tables(spark: SparkSession, namespace: str, mappings: DataFrame, replac
     """Create both tables and load the mappings once. Tables that exist are kept as they are, unless ``replace``."""
     create_namespace(spark, namespace)
     tables = open_tables(spark, namespace, replace)
-    if not tables.mappings.batches():
+    if tables.mappings.is_empty():
         tables.mappings.append("initial", mappings)
     return tables

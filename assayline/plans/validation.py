@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from assayline import schemas
 from assayline.checks.fields import CheckedTable
 from assayline.errors import RuleError
+from assayline.functions.dates import time_literal
 from assayline.functions.json_text import json_number
 from assayline.operators import run_records
 from assayline.operators.evaluate import evaluate_measures
 from assayline.operators.rules import Rule, lint, load_rules
-from assayline.sources.catalog import TableLog, qualified
-from assayline.sources.logs import batch_name
+from assayline.sources.catalog import open_log, qualified
 from assayline.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -45,7 +45,10 @@ class ValidationReport:
 
 
 class Suite:
-    """A table's stored rules, bound to its columns. A broken rule is set aside in ``skipped`` and stops nothing."""
+    """A table's stored rules, bound to its columns. A broken rule is set aside in ``skipped`` and stops nothing.
+
+    A rule that is stored several times is evaluated once and reported under each of its ids.
+    """
 
     def __init__(self, frame: DataFrame, rules: DataFrame, table_name: str, order_by: str | None = None):
         self._table = CheckedTable(frame, order_by)
@@ -62,12 +65,12 @@ class Suite:
         measures = {rule.rule_id: measure for rule, measure in self._measures.items()}
         results = evaluate_measures(self._table, measures, by)
         rows = [
-            (rule.rule_id, rule.expectation, rule.column_name, json.dumps(rule.check().kwargs()))
+            (rule.rule_id, rule.copies, rule.expectation, rule.column_name, json.dumps(rule.check().kwargs()))
             for rule in self._measures
         ]
-        layout = "check_id int, expectation string, column_name string, kwargs string"
+        layout = "check_id int, _copies int, expectation string, column_name string, kwargs string"
         one_row_per_rule = literal_table(results.sparkSession, rows, layout)
-        return results.join(F.broadcast(one_row_per_rule), "check_id")
+        return _each_copy(results.join(F.broadcast(one_row_per_rule), "check_id"), "check_id")
 
 
 class TableValidation:
@@ -90,16 +93,15 @@ class TableValidation:
         self.target = qualified(database, schema, table)
         self.rule_table = _rule_table(database, schema, log_schema)
         namespace = qualified(database, log_schema)
-        self.raw = TableLog(spark, namespace, f"{schema}_{table}{_RAW_SUFFIX}", schemas.RAW_RUNS)
-        self.clean = TableLog(spark, namespace, f"{schema}_{table}{_CLEAN_SUFFIX}", schemas.CLEAN_RESULTS)
+        self.raw = open_log(spark, namespace, f"{schema}_{table}{_RAW_SUFFIX}", schemas.RAW_RUNS)
+        self.clean = open_log(spark, namespace, f"{schema}_{table}{_CLEAN_SUFFIX}", schemas.CLEAN_RESULTS)
 
     def run(self, run_time: datetime) -> ValidationReport:
         """Validate and log. A second call with the same time completes what is missing and doubles nothing."""
         skipped = self.record(run_time)
-        batch = batch_name(run_time)
-        record = self.raw.read(batch).withColumn("table_name", F.lit(self.table.upper()))
+        record = self.raw.read(self._raw_batch(run_time)).withColumn("table_name", F.lit(self.table.upper()))
         results = run_records.results(run_records.runs(record))
-        self.clean.append(batch, results)
+        self.clean.append(self.clean.batch_of(F.col("runtime") == time_literal(run_time), run_time), results)
         report = ValidationReport(self.raw.name, self.clean.name, skipped, _outcomes(results, skipped))
         logger.info("%s", report.message)
         return report
@@ -107,11 +109,14 @@ class TableValidation:
     def record(self, run_time: datetime) -> dict[Rule, str]:
         """The first half of a run: evaluate the rules and append the raw record. Returns the skipped rules."""
         suite = Suite(self.spark.table(self.target), self.spark.table(self.rule_table), self.table, self.order_by)
-        batch = batch_name(run_time)
+        batch = self._raw_batch(run_time)
         if not self.raw.has(batch):
             self.raw.append(batch, run_records.pack_run(suite.evaluate(), run_time))
         return suite.skipped
 
+    def _raw_batch(self, run_time: datetime) -> str:
+        return self.raw.batch_of(run_records.run_time_of(F.col("run_id")) == time_literal(run_time), run_time)
+
 
 def validate_table(
     spark: SparkSession,
@@ -160,6 +165,12 @@ def _outcomes(results: DataFrame, skipped: dict[Rule, str]) -> DataFrame:
         F.nullif(F.col("observed_value"), F.lit("null")).alias("observed_value"),
         json_number(F.col("result.result.observed_value")).alias("observed_number"),
     )
-    rows = [(rule.rule_id, rule.expectation, rule.column_name, "skipped", why) for rule, why in skipped.items()]
-    layout = "rule_id int, expectation string, column_name string, outcome string, reason string"
-    return evaluated.unionByName(literal_table(results.sparkSession, rows, layout), allowMissingColumns=True)
+    rows = [(rule.rule_id, rule.copies, rule.expectation, rule.column_name, why) for rule, why in skipped.items()]
+    layout = "rule_id int, _copies int, expectation string, column_name string, reason string"
+    set_aside = _each_copy(literal_table(results.sparkSession, rows, layout), "rule_id")
+    return evaluated.unionByName(set_aside.withColumn("outcome", F.lit("skipped")), allowMissingColumns=True)
+
+
+def _each_copy(rules: DataFrame, id_column: str) -> DataFrame:
+    ids = F.sequence(F.col(id_column), F.col(id_column) + F.col("_copies") - 1)
+    return rules.withColumn(id_column, F.explode(ids)).drop("_copies")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayline import schemas
 from assayline.operators import alerts, difference_history
 from assayline.plans.alerting import raise_alerts, run_day
+from assayline.plans.reconciliation import require_success
 from assayline.queries.warehouse import RECIPIENT, RUN_TIME, Warehouse
 
 _ALERT_WINDOW = (datetime(2024, 3, 29, 9, 30), datetime(2024, 3, 30, 9, 30))
@@ -34,6 +35,7 @@ def daily_reconcile_and_alert(spark: SparkSession, folder: str) -> DataFrame:
     evaluations.append("earlier", warehouse.table("alert_evaluations"))
     outbox = warehouse.new_log("alerts", schemas.ALERTS)
     outcome = run_day(RUN_TIME.date(), reconciler, [("taxonomies", "taxonomies")], evaluations, outbox, RECIPIENT)
+    require_success(outcome.reconciliations)
     if_fired = [F.when(F.col("fired"), F.col(name)).alias(name) for name in ("difference_count", "subject")]
     return outcome.sources.select("source", "window_start", "fired", *if_fired, "log_rows")
 

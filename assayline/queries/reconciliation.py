@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline import schemas
+from assayline.errors import ReconcileError
 from assayline.operators import comparison_reports
 from assayline.operators.compare import KEY, column_text, key_coverage
 from assayline.operators.documents import field_census
 from assayline.plans import cleaning, setup
-from assayline.plans.reconciliation import mark_finished
+from assayline.plans.reconciliation import mark_finished, require_success
 from assayline.queries.warehouse import COPIED_COLLECTIONS, RUN_TIME, Warehouse, union_all
 from assayline.session import fresh_folder
 from assayline.sources.exports import read_json_lines, write_json_lines
@@ -69,6 +70,8 @@ def reconcile_summary(spark: SparkSession, folder: str) -> DataFrame:
 def reconcile_daily_calls(spark: SparkSession, folder: str) -> DataFrame:
     """Make all of a day's reconciliations into one log, and report how each ended."""
     reports = Warehouse(spark, folder).new_reconciler().run_all(_DAILY_CALLS, RUN_TIME)
+    # Bad mappings and empty exports are outcomes to report. A failure of the job itself is not.
+    require_success(report for report in reports if report.status == ReconcileError.status)
     rows = [(report.collection, report.target_table, report.status, report.difference_count) for report in reports]
     layout = "collection_name string, target_table string, status string, difference_count bigint"
     return literal_table(spark, rows, layout)

@@ -21,7 +21,7 @@ from assayline.sources.logs import Log
 from assayline.sources.tables import read_table, spread
 
 RUN_TIME = datetime(2024, 4, 1, 9)
-RECIPIENT = "data-quality@example.com"
+RECIPIENT = "alerts@example.com"
 
 # The collections that have a copy of the same name.
 COPIED_COLLECTIONS = ("vouchers", "taxonomies")
@@ -61,7 +61,7 @@ class Warehouse:
         return spread(collection_lines(self.table("collection_docs"), collection))
 
     def mapping(self, collection: str) -> ColumnMapping:
-        return load_mapping(self.table("column_mappings"), collection)
+        return load_mapping(self.table("column_mappings"), collection, self.table(collection).columns)
 
     def comparison(self, collection: str) -> Comparison:
         return Comparison.of(self.lines(collection), self.table(collection), self.mapping(collection))

@@ -1,15 +1,18 @@
 """Logs that are also catalog tables, so that people and dashboards can query them by name."""
 
-import json
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType, VariantType
 
-from assayline.functions.expressions import quote
+from assayline.functions.dates import epoch_micros, utc_clock
+from assayline.functions.expressions import any_of, column_named, quote
 from assayline.sources.folders import Folder
-from assayline.sources.logs import Log
+from assayline.sources.logs import Log, batch_name, typed_columns
+from assayline.sources.scratch import store, store_and_measure
 
 
 def qualified(*names: str) -> str:
@@ -23,33 +26,114 @@ def create_namespace(spark: SparkSession, namespace: str, location: str | None =
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}" + (f" LOCATION '{escaped}'" if location else ""))
 
 
-class TableLog(Log):
-    """A log that is registered as an external table. Opening it creates it if need be.
+def open_log(
+    spark: SparkSession, namespace: str, table: str, schema: str, replace: bool = False
+) -> "TableLog | ExistingTable":
+    """The log under a table name, created if need be. A table that was made elsewhere is appended to as it is.
 
-    With ``replace`` the name is pointed at a new, empty folder. The old files are left where they are.
+    With ``replace`` the name is pointed at a new, empty folder, and the old files are left where they are. Only this
+    library's own tables are ever replaced.
     """
+    name = f"{namespace}.{qualified(table)}"
+    if spark.catalog.tableExists(name):
+        path = _own_location(spark, name)
+        if not replace:
+            return TableLog(spark, name, path, schema) if path else ExistingTable(spark, name, schema)
+        if not path:
+            raise ValueError(f"{name} exists but is not a log table of this library, so it is not replaced")
+        spark.sql(f"DROP TABLE {name}")
+    path = f"{spark.catalog.getDatabase(namespace).locationUri}/{table.lower()}-{uuid.uuid4().hex}"
+    Folder(spark, path).create()
+    spark.catalog.createTable(name, path, "parquet", StructType.fromDDL(schema), recursiveFileLookup="true")
+    return TableLog(spark, name, path, schema)
+
+
+class TableLog(Log):
+    """A log that is registered as an external table."""
 
-    def __init__(self, spark: SparkSession, namespace: str, table: str, schema: str, replace: bool = False):
-        self.name = f"{namespace}.{qualified(table)}"
-        path = _location(spark, self.name) if spark.catalog.tableExists(self.name) else None
-        if path and replace:
-            spark.sql(f"DROP TABLE {self.name}")
-        if replace or not path:
-            path = f"{spark.catalog.getDatabase(namespace).locationUri}/{table.lower()}-{uuid.uuid4().hex}"
-            Folder(spark, path).create()
-            layout = StructType.fromDDL(schema)
-            spark.catalog.createTable(self.name, path, "parquet", layout, recursiveFileLookup="true")
+    def __init__(self, spark: SparkSession, name: str, path: str, schema: str):
         super().__init__(spark, path, schema)
+        self.name = name
+
+    def append(self, batch: str, rows: DataFrame, split_by: Sequence[str] = (), note: Mapping | None = None) -> int:
+        row_count = super().append(batch, rows, split_by, note)
+        self.spark.catalog.refreshTable(self.name)
+        return row_count
+
+
+class ExistingTable:
+    """Any catalog table in the role of a :class:`Log`. It is written by plain inserts, so no folder is renamed.
+
+    Columns are matched by name, ignoring case and underscores, or else by position. Others are left null, and JSON
+    may be kept as a variant. A batch is known by the condition given to :meth:`batch_of`, and appending it inserts
+    only the rows that are not there yet, so a repeated or half-written run is completed and never doubled.
+    """
 
-    def append(self, batch: str, rows: DataFrame, split_by: Sequence[str] = ()) -> int:
-        row_count = super().append(batch, rows, split_by)
+    def __init__(self, spark: SparkSession, name: str, schema: str):
+        self.spark, self.name, self.schema = spark, name, StructType.fromDDL(schema)
+        self._stored = spark.table(name).schema
+        self._conditions: dict[str, Column] = {}
+        by_name = {_loosely(field.name): field for field in self._stored}
+        matches = [by_name.get(_loosely(field.name)) for field in self.schema]
+        if None in matches:
+            misplaced = any(match not in (None, field) for match, field in zip(matches, self._stored, strict=False))
+            if misplaced or len(self._stored) != len(self.schema):
+                raise ValueError(f"{name} is not a log table: it lacks the columns {self.schema.names}")
+            matches = list(self._stored)
+        self._pairs = list(zip(self.schema, matches, strict=True))
+
+    def batch_of(self, own_rows: Column, moment: datetime, *labels: str) -> str:
+        self._conditions[batch := batch_name(moment, *labels)] = own_rows
+        return batch
+
+    def has(self, batch: str) -> bool:
+        return not self.read(batch).isEmpty()
+
+    def is_empty(self) -> bool:
+        return self.read().isEmpty()
+
+    def note(self, batch: str) -> None:
+        """A table has no place for notes."""
+
+    def read(self, *batches: str) -> DataFrame:
         self.spark.catalog.refreshTable(self.name)
+        rows = self.spark.table(self.name).select(*(_converted(theirs, ours) for ours, theirs in self._pairs))
+        return rows.where(any_of(self._conditions.get(batch, F.lit(False)) for batch in batches)) if batches else rows
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """All rows. The reader's own filter on time is what prunes a table."""
+        return self.read()
+
+    def append(self, batch: str, rows: DataFrame, note: Mapping | None = None) -> int:
+        typed, row_count = store_and_measure(rows.select(*typed_columns(self.schema)), F.count("*"))
+        missing = store(typed.exceptAll(self.read(batch))) if self.has(batch) else typed
+        values = {theirs.name: _converted(ours, theirs) for ours, theirs in self._pairs}
+        columns = [values.get(field.name, F.lit(None).cast(field.dataType)) for field in self._stored]
+        if not missing.isEmpty():
+            missing.select(*columns).write.insertInto(self.name, overwrite=False)
         return row_count
 
 
-def _location(spark: SparkSession, name: str) -> str:
-    description = json.loads(spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON").first()[0])
-    options = {key.lower(): value for key, value in description.get("storage_properties", {}).items()}
-    if description.get("type") != "EXTERNAL" or options.get("recursivefilelookup") != "true":
-        raise ValueError(f"{name} exists but is not a log table; choose another name or namespace")
-    return description["location"]
+def _converted(source: StructField, target: StructField) -> Column:
+    value, types = column_named(source.name), (source.dataType, target.dataType)
+    if types == (StringType(), VariantType()):
+        value = F.parse_json(value)
+    elif types == (VariantType(), StringType()):
+        value = F.to_json(value)
+    elif types == (TimestampNTZType(), TimestampType()):
+        value = F.timestamp_micros(epoch_micros(value))
+    elif types == (TimestampType(), TimestampNTZType()):
+        value = utc_clock(value)
+    return value.cast(target.dataType).alias(target.name)
+
+
+def _loosely(name: str) -> str:
+    return name.lower().replace("_", "")
+
+
+def _own_location(spark: SparkSession, name: str) -> str | None:
+    """The folder of a table that :func:`open_log` created; None for any other table."""
+    description = {row[0]: row[1] for row in spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+    options = description.get("Storage Properties", "").lower()
+    is_own = description.get("Type") == "EXTERNAL" and "recursivefilelookup=true" in options
+    return description["Location"] if is_own else None

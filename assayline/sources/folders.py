@@ -43,6 +43,14 @@ class Folder:
         finally:
             stream.close()
 
+    def read(self) -> bytes:
+        """The content of the small file at this path."""
+        stream = self._files.open(self._location)
+        try:
+            return bytes(self.spark._jvm.org.apache.hadoop.io.IOUtils.readFullyToByteArray(stream))
+        finally:
+            stream.close()
+
     def size(self) -> int:
         return self._files.getContentSummary(self._location).getLength()
 

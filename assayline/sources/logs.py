@@ -1,12 +1,13 @@
 """Parquet logs that a stopped job can safely write to again."""
 
 import hashlib
+import json
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +15,10 @@ from assayline.functions.dates import as_utc
 from assayline.functions.expressions import column_named, quote
 from assayline.sources.folders import Folder
 
+_NOTE_FILE = "_note.json"
+_RUN_STAMP = re.compile(r"\d{8}T\d{12}")
+_CHANGES_PER_SNAPSHOT = 16
+
 
 def batch_name(moment: datetime, *labels: str) -> str:
     """A folder name for the output of one run. The digest keeps apart labels that differ only in case or symbols."""
@@ -24,8 +29,12 @@ def batch_name(moment: datetime, *labels: str) -> str:
 
 
 def unique_batch_name() -> str:
-    """A folder name for an append that has its own way of avoiding repeats."""
-    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:12]}"
+    """A folder name for an append that has its own way of avoiding repeats, and may hold rows of any run."""
+    return f"added-{batch_name(datetime.now(UTC))}-{uuid.uuid4().hex[:12]}"
+
+
+def typed_columns(schema: StructType) -> list[Column]:
+    return [column_named(field.name).cast(field.dataType).alias(field.name) for field in schema]
 
 
 class Log:
@@ -45,35 +54,50 @@ class Log:
     def path(self) -> str:
         return self.folder.path
 
+    def batch_of(self, own_rows: Column, moment: datetime, *labels: str) -> str:
+        """Name the batch of a run. ``own_rows`` tells its rows from all others, in a log that has no folders."""
+        return batch_name(moment, *labels)
+
     def has(self, batch: str) -> bool:
         return (self.folder / batch).exists()
 
     def batches(self) -> list[str]:
         return self.folder.names()
 
-    def append(self, batch: str, rows: DataFrame, split_by: Sequence[str] = ()) -> int:
+    def is_empty(self) -> bool:
+        return not self.batches()
+
+    def note(self, batch: str) -> dict | None:
+        """The note that was appended with a batch, if any."""
+        file = self.folder / batch / _NOTE_FILE
+        return json.loads(file.read()) if file.exists() else None
+
+    def append(self, batch: str, rows: DataFrame, split_by: Sequence[str] = (), note: Mapping | None = None) -> int:
         """Store ``rows`` as ``batch`` unless it exists, and return its number of rows. No rows leave no batch.
 
-        ``split_by`` names extra columns that become subfolders of the batch.
+        ``split_by`` names extra columns that become subfolders of the batch. A ``note`` is published with the rows.
         """
         if self.has(batch):
             return self.read(batch).count()
         written = Observation()
-        columns = [column_named(field.name).cast(field.dataType).alias(field.name) for field in self.schema]
-        typed = rows.select(*columns, *split_by).observe(written, F.count("*").alias("rows"))
+        typed = rows.select(*typed_columns(self.schema), *split_by).observe(written, F.count("*").alias("rows"))
         with self.folder.staging() as staged:
             typed.write.partitionBy(list(split_by)).parquet(staged.path)
             row_count = written.get["rows"]
+            if note is not None:
+                (staged / _NOTE_FILE).write(json.dumps(note).encode())
             if row_count:
                 staged.move_to(self.folder / batch)
         return row_count
 
     def read(self, *batches: str) -> DataFrame:
         """The rows of the named batches, or of the whole log, as of now."""
-        # Batches are listed one by one because Spark takes two scans of the same folder to hold the same rows.
-        present = [batch for batch in batches if self.has(batch)] if batches else self.batches()
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(f"{self.path}/{batch}" for batch in present))
+        return self._scan([batch for batch in batches if self.has(batch)] if batches else self.batches())
+
+    def read_since(self, moment: datetime) -> DataFrame:
+        """At least the rows of all runs from ``moment`` on. The folders of earlier runs are not even listed."""
+        first = batch_name(moment)
+        return self._scan([batch for batch in self.batches() if batch >= first or not _RUN_STAMP.match(batch)])
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The log as a stream: what it holds, and then each batch as it is appended."""
@@ -85,6 +109,11 @@ class Log:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.parquet(self.path)
 
+    def _scan(self, batches: Sequence[str]) -> DataFrame:
+        # Batches are listed one by one because Spark takes two scans of the same folder to hold the same rows.
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
+        return reader.parquet(*(f"{self.path}/{batch}" for batch in batches))
+
 
 def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write ``rows`` as the table ``folder/name`` unless it exists, and return what that table holds."""
@@ -96,8 +125,8 @@ def store(rows: DataFrame, folder: str, name: str) -> DataFrame:
 class KeyedLog:
     """A table with one current row per key, kept as a log of numbered changes.
 
-    An upsert writes only the changed rows, so its cost does not grow with the table. A read keeps the newest version
-    of each key, starting from the last snapshot that :meth:`compact` took.
+    An upsert writes only the changed rows. A read keeps the newest version of each key, starting from the last
+    snapshot. Every sixteenth upsert takes one, so reads do not slow down as changes pile up.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str]):
@@ -106,14 +135,17 @@ class KeyedLog:
         self._log = Log(spark, path, StructType(list(fields)).add("_version", "long"))
 
     def is_empty(self) -> bool:
-        return not self._log.batches()
+        return self._log.is_empty()
 
     def has(self, version: int) -> bool:
         return self._log.has(f"{version:012d}")
 
     def upsert(self, version: int, rows: DataFrame) -> int:
         """Insert or replace ``rows``, one per key. Versions must rise; repeating one changes nothing."""
-        return self._log.append(f"{version:012d}", rows.withColumn("_version", F.lit(version)))
+        row_count = self._log.append(f"{version:012d}", rows.withColumn("_version", F.lit(version)))
+        if len(self._live_batches()) > _CHANGES_PER_SNAPSHOT:
+            self.compact()
+        return row_count
 
     def read(self) -> DataFrame:
         return self._newest(self._live_batches()).drop("_version")

@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 from datetime import datetime
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.operators.compare import DIFFERENCE
-from assayline.operators.comparison_reports import compare_few
+from assayline.operators.compare import DIFFERENCE, KEY
+from assayline.operators.comparison_reports import compare_few, prepare_copy
 from assayline.operators.lookup import Lookup
 from assayline.operators.mappings import load_mapping
 from assayline.plans.flattening import catch_up
@@ -32,24 +32,32 @@ def reconcile_arrivals(
     mappings: DataFrame,
     run_time: datetime,
 ) -> None:
-    """Compare arriving documents with the ``copies`` of their collections, and log the differences that are new."""
-    routes = {name: load_mapping(mappings, name).require_columns(copy.columns) for name, copy in copies.items()}
+    """Compare arriving documents with the ``copies`` of their collections, and log the differences that are new.
+
+    Each copy is read once, when the first batch arrives, and all batches of this call are held against that state.
+    """
+    routes = {name: load_mapping(mappings, name, copy.columns) for name, copy in copies.items()}
+
+    @cache
+    def prepared(collection: str) -> DataFrame:
+        return prepare_copy(copies[collection], routes[collection])
 
     def compare(batch: DataFrame, collection: str) -> DataFrame:
-        comparison = compare_few(collection_lines(batch, collection), copies[collection], routes[collection])
+        comparison = compare_few(collection_lines(batch, collection), prepared(collection), routes[collection])
         return stamp(comparison.differences(), collection, run_time)
 
     def log_new_differences(batch: DataFrame, _: int) -> None:
         found = reduce(DataFrame.union, side_by_side(log.spark, [partial(compare, batch, name) for name in routes]))
-        if log.batches():
+        if not log.is_empty():
             found = _not_yet_logged(found, log.read().where(F.col("source").isin(*routes)))
-        log.append(unique_batch_name(), found)
+        log.append(unique_batch_name(), found.sortWithinPartitions("source", KEY))
 
     drain(export, checkpoint, log_new_differences)
 
 
 def _not_yet_logged(differences: DataFrame, logged: DataFrame) -> DataFrame:
-    """The log is probed with the batch's differences, so that a small batch does not shuffle a large log."""
-    found = Lookup(differences, ["source", *DIFFERENCE])
-    repeats = found.join(logged.select(*found.keys), "left_semi").distinct()
+    """Only the batch's range of keys is read from the log, and probed with its differences rather than shuffled."""
+    found = Lookup(differences, ["source", *DIFFERENCE], first=F.min(KEY), last=F.max(KEY))
+    nearby = logged.where(F.col(KEY).between(found.measures["first"], found.measures["last"]))
+    repeats = found.join(nearby.select(*found.keys), "left_semi").distinct()
     return found.frame.join(repeats, found.keys, "left_anti")

@@ -57,7 +57,7 @@ def test_a_run_logs_its_differences_once(spark, tmp_path):
     job = reconciler(spark, tmp_path, {"vouchers": DOCUMENTS}, table(spark, COPY, ROWS))
     report = job.run("vouchers", "copy", NOW)
     assert (report.status, report.difference_count, report.unreadable_lines) == ("differences", 3, 1)
-    assert job.run("vouchers", "copy", NOW).difference_count == 3
+    assert job.run("vouchers", "copy", NOW) == report
     assert_rows(job.log.read(), [(*difference, NOW, "vouchers") for difference in DIFFERENCES])
 
 

@@ -3,18 +3,22 @@
 import random
 import re
 from collections import Counter
+from datetime import datetime
 from itertools import accumulate, pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayline import Check, evaluate
+from assayline.operators.alerts import window_alerts
 from assayline.operators.lookup import BROADCAST_SETTING, Lookup
 from assayline.operators.ordering import order_breaks, order_statistics, running_totals
+from assayline.operators.run_records import select_runs
 from assayline.queries.diagnostics import increasing_per_key
 from assayline.queries.reconciliation import reconcile_column_agreement
+from assayline.queries.row_checks import check_monotonic
 from assayline.queries.run_logs import rule_stability
-from assayline.queries.table_checks import check_median
+from assayline.queries.table_checks import check_median, check_most_common_value
 from assayline.queries.warehouse import REDEMPTION_CHECKS, Warehouse
 from assayline.session import settings
 from assayline.sources.tables import spread
@@ -26,6 +30,11 @@ def plan_of(frame, capsys) -> str:
     return capsys.readouterr().out
 
 
+def final_plan_of(frame, capsys) -> str:
+    frame.collect()
+    return plan_of(frame, capsys).partition("== Initial Plan ==")[0]
+
+
 def uneven_rows(count: int) -> list[tuple]:
     chance = random.Random(3)
     keys = chance.choices(["hot", "cold", None], weights=[8, 1, 1], k=count)
@@ -108,12 +117,47 @@ def test_row_checks_and_statistics_share_one_pruned_scan(spark, small_tables, ca
     assert "hashpartitioning" not in plan
 
 
-def test_text_is_tested_once_per_value_only_where_values_repeat(spark, capsys):
-    frame = spark.range(3000).selectExpr("string(id) AS serial", "string(id div 1000) AS code")
-    for name, is_counted, unexpected in [("serial", False, 2999), ("code", True, 2000)]:
-        result = evaluate(frame, {1: Check("expect_column_values_to_match_regex", name, "^1$")})
+def test_the_schema_alone_decides_whether_text_is_tested_once_per_value(spark, capsys):
+    frame = spark.range(3000).selectExpr("string(id div 1000) AS code", "date_from_unix_date(int(id div 1000)) AS day")
+    for name, is_counted in [("code", False), ("day", True)]:
+        result = evaluate(frame, {1: Check("expect_column_values_to_match_regex", name, "1$")})
         assert ("hashpartitioning" in plan_of(result, capsys)) == is_counted
-        assert result.first().unexpected_count == unexpected
+        assert result.first().unexpected_count == 2000
+
+
+def test_all_checks_of_frequencies_share_one_count_of_values(spark, small_tables, capsys):
+    checks = {
+        1: Check("expect_column_values_to_be_unique", "voucher_id"),
+        2: Check("expect_column_most_common_value_to_be_in_set", "country", ["US"]),
+        3: Check("expect_column_distinct_values_to_be_in_set", "channel", ["web"]),
+        4: Check("expect_column_values_to_match_strftime_format", "settled_on", "%Y-%m-%d"),
+    }
+    plan = final_plan_of(evaluate(Warehouse(spark, small_tables).table("redemptions"), checks), capsys)
+    assert plan.count("FileScan") == 1
+
+
+def test_all_checks_of_order_share_one_shuffle_of_the_rows(spark, small_tables, capsys):
+    plan = plan_of(check_monotonic(spark, small_tables), capsys)
+    # The other exchanges come after the first aggregate, and move one row for each range.
+    of_rows = plan.rpartition("Aggregate")[2]
+    assert plan.count("FileScan") == of_rows.count("Exchange") == 1
+
+
+def test_modes_are_judged_without_counting_again(spark, small_tables, capsys):
+    assert "FileScan" not in plan_of(check_most_common_value(spark, small_tables), capsys)
+
+
+def test_an_alert_reads_nothing_from_before_its_window(spark, small_tables, capsys):
+    log = Warehouse(spark, small_tables).table("difference_log")
+    window_alerts(log, datetime(2024, 3, 29), datetime(2024, 3, 30)).explain("formatted")
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(timestamp_checked,2024-03-29", capsys.readouterr().out)
+
+
+def test_only_the_chosen_runs_records_are_sorted_or_shuffled(spark, small_tables, capsys):
+    plan = plan_of(select_runs(Warehouse(spark, small_tables).table("validation_raw"), "latest"), capsys)
+    before_the_choice = plan.partition("BroadcastHashJoin")[2]
+    assert "FileScan" in before_the_choice
+    assert not re.search("Sort|Exchange hash", before_the_choice)
 
 
 def test_uniqueness_checks_share_one_shuffle_of_counted_values(spark, small_tables, capsys):

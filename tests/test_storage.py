@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline import Log, init_tables, schemas
 from assayline.session import shared_folder
-from assayline.sources.logs import KeyedLog, batch_name
+from assayline.sources.logs import KeyedLog, batch_name, unique_batch_name
 from tests.support import assert_rows, table
 
 
@@ -55,6 +55,22 @@ def test_a_keyed_log_keeps_the_newest_row_of_each_key_across_compaction(spark, t
     assert not any("/000000000000/" in path for path in keyed.read().inputFiles())
 
 
+def test_a_keyed_log_compacts_itself(spark, tmp_path):
+    keyed = KeyedLog(spark, str(tmp_path), "key int, n int", ["key"])
+    for version in range(18):
+        keyed.upsert(version, table(spark, "key int, n int", [(version % 2, version)]).coalesce(1))
+    assert_rows(keyed.read(), [(0, 16), (1, 17)])
+    assert len({path.rpartition("/")[0] for path in keyed.read().inputFiles()}) == 2
+
+
+def test_the_folders_of_earlier_runs_can_be_skipped(spark, tmp_path):
+    log = Log(spark, str(tmp_path), "id long")
+    names = [*(batch_name(datetime(2999, 1, day), "c") for day in (1, 2, 3)), unique_batch_name(), "0-imported"]
+    for number, name in enumerate(names):
+        log.append(name, spark.range(number, number + 1))
+    assert_rows(log.read_since(datetime(2999, 1, 2)), [(1,), (2,), (3,), (4,)])
+
+
 def test_set_up_keeps_tables_unless_asked_and_never_deletes_their_files(spark, namespace):
     mappings = table(spark, schemas.MAPPINGS, [("c", "a", "A"), ("c", "a", "A"), (None, None, None)])
     first = init_tables(spark, namespace, mappings)
