@@ -6,7 +6,7 @@ predicts the class of the next token; the token within its class follows the cor
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,8 +16,9 @@ from numpy.lib.stride_tricks import sliding_window_view
 from assayline.llm.arrays import offsets, ragged_range, segment_sums
 from assayline.llm.optimizer import Adam
 
-_WINDOWS_PER_BATCH = 96
-_SAFE_LOGIT = 30
+_WINDOWS_PER_STEP, _WINDOWS_SCORED_AT_ONCE = 96, 256
+_SAFE_SUM = 2.0**80
+_LN_2 = math.log(2)
 
 
 @dataclass(frozen=True)
@@ -30,25 +31,42 @@ class Shape:
     classes: int = 48
     embeddings: int = 2048
 
+    def __post_init__(self):
+        if self.width % 2 or not 0 < self.stride <= self.context:
+            raise ValueError("the width must be even, and the stride from 1 to the context")
+
 
 class Windows(NamedTuple):
-    """The ids that each window sees, the ids that it predicts, and which of those belong to a text."""
+    """The embeddings that each window sees, the classes that it predicts, and which of those belong to a text."""
 
-    seen: np.ndarray
-    targets: np.ndarray
+    rows: np.ndarray
+    classes: np.ndarray
     real: np.ndarray
 
-    def batches(self, order: np.ndarray) -> Iterator["Windows"]:
-        for start in range(0, len(order), _WINDOWS_PER_BATCH):
-            yield Windows(*(field[order[start : start + _WINDOWS_PER_BATCH]] for field in self))
+    def batches(self, size: int) -> Iterator["Windows"]:
+        for start in range(0, len(self.rows), size):
+            yield Windows(*[field[start : start + size] for field in self])
 
 
 class _Weights(NamedTuple):
+    """Scores are logarithms to base 2, whose powers are the cheapest to take. ``output`` ends with the bias."""
+
     embedding: np.ndarray
     query: np.ndarray
     distance: np.ndarray
     output: np.ndarray
-    bias: np.ndarray
+
+
+class _Activations(NamedTuple):
+    """``state`` has a row for each scored place, and ``odds`` a column, whose sum is in ``totals``."""
+
+    tokens: np.ndarray
+    keys: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    state: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
 
 
 class AttentionModel:
@@ -65,21 +83,25 @@ class AttentionModel:
         ranks = np.argsort(order)
         # Classes of about equal probability; the commonest tokens have one each.
         below = np.cumsum(chances[order]) - chances[order]
-        self._class = np.unique((below * shape.classes).astype(np.int64), return_inverse=True)[1][ranks]
+        self._class = np.unique(np.floor(below * shape.classes), return_inverse=True)[1][ranks].astype(np.int32)
         class_chances = np.bincount(self._class, chances)
         self._within_class = np.log(chances / class_chances[self._class])
         # The rarer tokens share the last quarter of the embeddings.
         own, shared = shape.embeddings - shape.embeddings // 4, shape.embeddings // 4
-        self._row = np.where(ranks < own, ranks, own + ranks % shared)
+        self._row = np.where(ranks < own, ranks, own + ranks % shared).astype(np.int32)
+        self._cells = np.arange(shape.embeddings * shape.width // 2).reshape(shape.embeddings, -1)
 
         classes, width = len(class_chances), shape.width
-        self._shapes = [(shape.embeddings, width), (width, width), (shape.context,), (2 * width, classes), (classes,)]
-        self.parameters = np.zeros(sum(map(math.prod, self._shapes)), np.float32)
+        shapes = [(shape.embeddings, width), (width, width), (shape.context,), (classes, 2 * width + 1)]
+        bounds = offsets(list(map(math.prod, shapes))).tolist()
+        self._layout = list(zip(map(slice, bounds, bounds[1:]), shapes, strict=True))
+        self.parameters = np.zeros(bounds[-1], np.float32)
         weights, random = self._named(self.parameters), np.random.default_rng(0)
         weights.embedding[:] = random.normal(0, 0.3, weights.embedding.shape)
         weights.query[:] = random.normal(0, 1 / width, weights.query.shape)
-        weights.bias[:] = np.log(class_chances)
-        self._distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        weights.output[:, -1] = np.log2(class_chances)
+        distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        self._distances, self._visible = np.maximum(distances, 0), (distances >= 0).astype(np.float32)
 
     def windows(self, texts: Sequence[np.ndarray]) -> Windows:
         """Cover texts with windows so that each token, and each text's end, is predicted by exactly one."""
@@ -90,81 +112,102 @@ class AttentionModel:
         stream = np.full(bounds[-1], self.end, np.int32)
         stream[ragged_range(bounds[:-1] + lead_in, sizes)] = np.concatenate(texts)
         before = ragged_range(np.zeros_like(counts), counts) * stride
-        spans = sliding_window_view(stream, context + 1)[np.repeat(bounds[:-1], counts) + before]
-        real = np.arange(stride) <= (np.repeat(sizes, counts) - before)[:, None]
-        return Windows(spans[:, :-1], spans[:, -stride:], real)
+        starts = np.repeat(bounds[:-1], counts) + before
+        return Windows(
+            sliding_window_view(self._row.take(stream), context)[starts],
+            sliding_window_view(self._class.take(stream), stride)[starts + lead_in],
+            np.arange(stride) <= (np.repeat(sizes, counts) - before)[:, None],
+        )
 
     def log_probabilities(self, texts: Sequence[np.ndarray]) -> np.ndarray:
         """The natural log of the probability of each text, with its end."""
-        windows, per_token = self.windows(texts), []
-        for batch in windows.batches(np.arange(len(windows.seen))):
-            *_, odds, totals = self._forward(batch.seen)
-            targets = batch.targets.ravel()
-            of_class = np.log(odds[np.arange(len(targets)), self._class[targets]] / totals, dtype=np.float64)
-            per_token.append((of_class + self._within_class[targets])[batch.real.ravel()])
-        return segment_sums(np.concatenate(per_token), offsets([len(ids) + 1 for ids in texts]))
+        weights, of_classes = self._named(self.parameters), []
+        for batch in self.windows(texts).batches(_WINDOWS_SCORED_AT_ONCE):
+            found = self._forward(weights, batch.rows)
+            of_classes.append((found.odds.take(_target_cells(batch)) / found.totals)[batch.real.ravel()])
+        bounds = offsets([len(ids) + 1 for ids in texts])
+        within = [self._within_class.take(ids).sum() + self._within_class[self.end] for ids in texts]
+        return segment_sums(np.log(np.concatenate(of_classes), dtype=np.float64), bounds) + within
 
     def train(self, texts: Sequence[np.ndarray], optimizer: Adam, random: np.random.Generator) -> None:
         """One pass over all windows of the texts, in random order."""
         windows = self.windows(texts)
-        for batch in windows.batches(random.permutation(len(windows.seen))):
+        order = random.permutation(len(windows.rows))
+        for batch in Windows(*(field.take(order, axis=0) for field in windows)).batches(_WINDOWS_PER_STEP):
             optimizer.descend(self.gradient(batch))
 
     def gradient(self, batch: Windows) -> np.ndarray:
         """The gradient of the mean negative log probability of the batch's real targets."""
         width, stride = self.shape.width, self.shape.stride
-        gradient = np.zeros_like(self.parameters)
+        gradient = np.zeros(len(self.parameters), self.parameters.dtype)
         weights, of = self._named(self.parameters), self._named(gradient)
-        rows, tokens, queries, attention, state, odds, totals = self._forward(batch.seen)
+        tokens, keys, queries, attention, state, by_logits, totals = self._forward(weights, batch.rows)
 
-        shares = (batch.real.ravel() / batch.real.sum()).astype(odds.dtype)
-        by_logits = odds * (shares / totals)[:, None]
-        by_logits[np.arange(len(shares)), self._class[batch.targets.ravel()]] -= shares
-        of.bias[:], of.output[:] = np.ones_like(shares) @ by_logits, state.T @ by_logits
+        shares = batch.real.ravel() * gradient.dtype.type(_LN_2 / np.count_nonzero(batch.real))
+        by_logits *= shares / totals
+        np.subtract.at(by_logits.reshape(-1), _target_cells(batch), shares)
+        np.matmul(by_logits, state, out=of.output)
 
-        by_mixture = (by_logits @ weights.output[width:].T).reshape(-1, stride, width)
-        by_scores = by_mixture @ _transposed(tokens)
+        by_window = by_logits.reshape(len(by_logits), -1, stride).transpose(1, 2, 0)
+        by_mixture = by_window @ weights.output[:, width:-1]
+        by_scores = (by_mixture * _LN_2) @ keys
         by_scores -= np.einsum("wtc,wtc->wt", by_scores, attention)[:, :, None]
         by_scores *= attention
-        visible = self._distances >= 0
-        of.distance[:] = np.bincount(self._distances[visible], by_scores.sum(axis=0)[visible])
-        by_queries = (by_scores @ tokens).reshape(-1, width)
-        of.query[:] = state[:, :width].T @ by_queries
-
-        by_tokens = attention.transpose(0, 2, 1) @ by_mixture + by_scores.transpose(0, 2, 1) @ queries
-        by_own = by_logits @ weights.output[:width].T + by_queries @ weights.query.T
-        by_tokens[:, -stride:] += by_own.reshape(-1, stride, width)
-        cells = np.arange(of.embedding.size).reshape(-1, width).take(rows, axis=0)
-        np.add.at(of.embedding.reshape(-1), cells.ravel(), by_tokens.ravel())
+        of.distance[:] = np.bincount(self._distances.ravel(), _row_sums(by_scores.reshape(len(keys), -1).T))
+        by_queries = by_scores @ tokens
+        np.matmul(state[:, :width].T, by_queries.reshape(-1, width), out=of.query)
+
+        by_tokens = attention.transpose(0, 2, 1) @ by_mixture
+        by_tokens += by_scores.transpose(0, 2, 1) @ queries
+        by_tokens[:, -stride:] += by_window @ weights.output[:, :width] + by_queries @ weights.query.T.copy()
+        # Scattering costs the same for an element of any size, so two numbers go together as one complex number.
+        pair, cells = np.result_type(gradient.dtype, np.complex64), self._cells.take(batch.rows, axis=0)
+        np.add.at(of.embedding.reshape(-1).view(pair), cells.ravel(), by_tokens.ravel().view(pair))
         return gradient
 
-    def _forward(self, seen: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Masked attention over a batch of windows. Ends with each scored place's odds of the classes and their sum."""
-        weights, stride = self._named(self.parameters), self.shape.stride
-        rows = self._row[seen]
+    def _forward(self, weights: _Weights, rows: np.ndarray) -> _Activations:
+        """Masked attention over a batch of windows."""
+        width, stride = self.shape.width, self.shape.stride
         tokens = weights.embedding.take(rows, axis=0)
-        queries = tokens[:, -stride:] @ weights.query
-        causal_mask = np.where(self._distances >= 0, weights.distance[self._distances], -np.inf)
-        attention, sums = _exponentials(queries @ _transposed(tokens), causal_mask)
+        keys, queries = tokens.transpose(0, 2, 1).copy(), tokens[:, -stride:] @ weights.query
+        causal_mask = self._visible * np.exp2(weights.distance).take(self._distances)
+        attention, sums = _softmax_parts(lambda: queries @ keys, causal_mask)
         attention *= (1 / sums).reshape(-1, stride, 1)
-        state = np.concatenate([tokens[:, -stride:], attention @ tokens], axis=2).reshape(len(sums), -1)
-        return rows, tokens, queries, attention, state, *_exponentials(state @ weights.output, weights.bias)
+
+        state = np.empty((len(rows), stride, 2 * width + 1), tokens.dtype)
+        state[:, :, :width], state[:, :, -1] = tokens[:, -stride:], 1
+        np.matmul(attention, tokens, out=state[:, :, width:-1])
+        state = state.reshape(-1, 2 * width + 1)
+        odds, totals = _softmax_parts(lambda: (weights.output @ state.T).T)
+        return _Activations(tokens, keys, queries, attention, state, odds.T, totals)
 
     def _named(self, flat: np.ndarray) -> _Weights:
-        parts = np.split(flat, np.cumsum([math.prod(shape) for shape in self._shapes[:-1]]))
-        return _Weights(*(part.reshape(shape) for part, shape in zip(parts, self._shapes, strict=True)))
+        return _Weights(*[flat[part].reshape(shape) for part, shape in self._layout])
+
+
+def _softmax_parts(scores: Callable[[], np.ndarray], mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The numerators of a softmax over the last axis, each multiplied by ``mask``, and the denominators."""
+
+    def parts(powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        np.exp2(powers, out=powers)
+        if mask is not None:
+            powers *= mask
+        return powers, _row_sums(powers.reshape(-1, powers.shape[-1]))
+
+    # Shifting each row by its maximum changes no result and is slow, so it is done only if the sums demand it.
+    with np.errstate(over="ignore", invalid="ignore"):
+        numerators, sums = parts(scores())
+    if 1 / _SAFE_SUM < sums.min() <= sums.max() < _SAFE_SUM:
+        return numerators, sums
+    visible = scores() if mask is None else np.where(mask > 0, scores(), -np.inf)
+    visible -= visible.max(axis=-1, keepdims=True)
+    return parts(visible)
 
 
-def _exponentials(scores: np.ndarray, bias: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators of a softmax over the last axis, in place, and its denominators."""
-    # Shifting each row by its maximum changes no result and is slow, so it is done only where it prevents overflow.
-    extreme = max(scores.max(), -scores.min()) > _SAFE_LOGIT
-    scores += bias
-    if extreme:
-        scores -= scores.max(axis=-1, keepdims=True)
-    np.exp(scores, out=scores)
-    return scores, scores.reshape(-1, scores.shape[-1]) @ np.ones(scores.shape[-1], scores.dtype)
+def _row_sums(matrix: np.ndarray) -> np.ndarray:
+    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
 
 
-def _transposed(matrices: np.ndarray) -> np.ndarray:
-    return np.ascontiguousarray(matrices.transpose(0, 2, 1))
+def _target_cells(batch: Windows) -> np.ndarray:
+    """Where each place's own class lies in the flattened odds."""
+    return batch.classes.ravel() * np.intp(batch.classes.size) + np.arange(batch.classes.size)

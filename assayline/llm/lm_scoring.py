@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import sum_or_zero
-from assayline.llm.arrays import TextBlock, Words, in_blocks, offsets, ragged_range
+from assayline.llm.arrays import TextBlock, Words, in_blocks, offsets
 from assayline.llm.attention import AttentionModel, Shape
-from assayline.llm.frames import BATCH_BYTES, annotate, doc_id, map_batches, rows_of, text_bytes
+from assayline.llm.frames import BATCH_BYTES, annotate, doc_id, lowest_draws, map_batches, rows_of, text_bytes
 from assayline.llm.optimizer import Adam
 from assayline.llm.vocabulary import Vocabulary
 from assayline.sources.scratch import store
@@ -71,7 +71,7 @@ def score_documents(
     train_tokens, distinct_words = known.agg(sum_or_zero("learned"), F.count("*")).first()
 
     subwords = context.broadcast(vocabulary)
-    common = context.broadcast(counts.orderBy(F.desc("uses"), "word").limit(common_words).drop("uses").toArrow())
+    common = context.broadcast(_commonest(counts, common_words, subwords))
     encoded = annotate(texts, partial(_encode, subwords, common), _ENCODED, BATCH_BYTES)
     encoded = store(encoded.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
@@ -116,23 +116,40 @@ def _tally_words(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         yield [distinct, np.bincount(learned, minlength=len(distinct)), np.bincount(codes)]
 
 
-def _spelled(vocabulary: Vocabulary, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Subword ids, with where those of each word start and how many they are. The end has none."""
-    ids, bounds = vocabulary.encode_words(words)
-    return ids, bounds[:-1], np.diff(bounds) * np.fromiter(map(bool, words), bool, len(words))
+def _commonest(counts: DataFrame, size: int, subwords: Broadcast) -> pa.Table:
+    """Up to ``size`` of the most used words, with their counts and ids. A histogram says where to draw the line."""
+    level, lowest, taken = F.floor(F.log2("uses") * 8), math.inf, 0
+    for candidate, words in sorted(counts.groupBy(level).count().collect(), reverse=True):
+        taken += words
+        lowest = candidate if taken <= size else lowest
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        return ([*batch.columns, _spelled(subwords.value, batch["word"])] for batch in batches)
+
+    chosen = counts.where(level >= lowest).select("word", "learned")
+    return map_batches(chosen, spell, "word binary, learned long, ids binary").toArrow().combine_chunks()
+
+
+def _spelled(vocabulary: Vocabulary, words: pa.Array) -> pa.Array:
+    """The subword ids of each word, as bytes. The end has none."""
+    ids, bounds = vocabulary.encode_words(words.to_pylist())
+    ids = ids.astype(np.min_scalar_type(len(vocabulary)))
+    buffers = [None, pa.py_buffer((bounds * ids.itemsize).astype(np.int32)), pa.py_buffer(ids)]
+    return pc.if_else(pc.equal(words, _END), b"", pa.Array.from_buffers(pa.binary(), len(words), buffers))
 
 
 def _encode(subwords: Broadcast, common: Broadcast, texts: list[bytes]) -> list:
     """For each text: what its common words add to the baseline, its other words, and its subword ids."""
     tokens, distinct, codes = _words(texts)
-    learned = common.value["learned"].take(pc.index_in(distinct, common.value["word"])).fill_null(-1).to_numpy()
+    entries = common.value.drop_columns("word").take(pc.index_in(distinct, common.value["word"]))
+    learned = entries["learned"].fill_null(-1).to_numpy()
     gains = np.log10(2 * np.maximum(learned, 0) + 1)
     is_rare = (learned < 0)[codes]
     rare_words = pa.ListArray.from_arrays(offsets(tokens.per_text(is_rare)), distinct.take(codes[is_rare]))
 
-    ids, starts, sizes = _spelled(subwords.value, distinct.to_pylist())
-    ids = ids.astype(np.min_scalar_type(len(subwords.value)))[ragged_range(starts[codes], sizes[codes])]
-    per_text = [own.tobytes() for own in np.split(ids, np.cumsum(tokens.per_text(sizes[codes]))[:-1])]
+    others = _spelled(subwords.value, distinct.filter(learned < 0))
+    spellings = pc.replace_with_mask(entries["ids"].combine_chunks(), learned < 0, others)
+    per_text = pc.binary_join(pa.ListArray.from_arrays(tokens.bounds, spellings.take(codes)), b"")
     return [tokens.counts, tokens.per_text((learned > 0)[codes]), tokens.per_text(gains[codes]), rare_words, per_text]
 
 
@@ -143,10 +160,10 @@ def _subword_counts(known: DataFrame, subwords: Broadcast) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         totals = np.zeros(end + 1, np.int64)
         for batch in batches:
-            words, uses = batch["word"].to_pylist(), batch["learned"].to_numpy()
-            ids, starts, sizes = _spelled(subwords.value, words)
-            np.add.at(totals, ids[ragged_range(starts, sizes)], np.repeat(uses, sizes))
-            totals[end] += uses[words.index(_END)] if _END in words else 0
+            uses, is_end = batch["learned"].to_numpy(), np.asarray(pc.equal(batch["word"], _END))
+            ids, bounds = subwords.value.encode_words(batch["word"].filter(~is_end).to_pylist())
+            np.add.at(totals, ids, np.repeat(uses[~is_end], np.diff(bounds)))
+            totals[end] += uses[is_end].sum()
         yield [np.flatnonzero(totals), totals[totals > 0]]
 
     summed = map_batches(known, tally, "id long, uses long").groupBy("id").sum("uses").toArrow()
@@ -160,7 +177,7 @@ def _train(model: AttentionModel, texts: DataFrame, training: Training) -> None:
     draw, size = F.xxhash64("ids"), training.warm_up_tokens * id_bytes
     start = F.pmod(draw, F.floor(F.length("ids") / size) + 1) * size
     passages = texts.select(draw.alias("draw"), F.substring("ids", start.cast("int") + 1, size).alias("ids"))
-    sample = [row.ids for row in passages.orderBy("draw").limit(training.warm_up_texts).collect()]
+    sample = [row.ids for row in lowest_draws(passages, "draw", training.warm_up_texts).collect()]
     if sample:
         model.train(_id_arrays(model, sample), Adam(model.parameters, training.warm_up_rate), np.random.default_rng(0))
 

@@ -2,23 +2,33 @@
 
 import numpy as np
 
+_MOMENTUM, _MEMORY = 0.9, 0.99
+
 
 class Adam:
     """Adam (Kingma and Ba, 2015), updating one array of parameters in place."""
 
     def __init__(self, parameters: np.ndarray, rate: float, damping: float = 1e-8):
         self.parameters, self.rate, self._damping = parameters, rate, damping
-        self._mean, self._square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self._sum, self._squares = np.zeros_like(parameters), np.zeros_like(parameters)
         self._steps = 0
 
     def descend(self, gradient: np.ndarray) -> None:
-        # Without the tiny offset, the averages of an unused parameter decay into subnormal numbers, which are slow.
-        gradient = gradient + 1e-15
+        # Without the tiny offset, the sums of an unused parameter decay into subnormal numbers, which are slow.
+        step = gradient + 1e-15
         self._steps += 1
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
-        spread = np.sqrt(self._square / (1 - 0.99**self._steps)) + self._damping
-        self.parameters -= self.rate / (1 - 0.9**self._steps) * self._mean / spread
+        self._sum *= _MOMENTUM
+        self._sum += step
+        self._squares *= _MEMORY
+        self._squares += np.square(step, out=step)
+        # The decaying sums become means through two factors, which spares passes over the arrays.
+        to_mean = (1 - _MOMENTUM) / (1 - _MOMENTUM**self._steps)
+        to_spread = ((1 - _MEMORY) / (1 - _MEMORY**self._steps)) ** 0.5
+        np.sqrt(self._squares, out=step)
+        step += self._damping / to_spread
+        np.divide(self._sum, step, out=step)
+        step *= self.rate * to_mean / to_spread
+        self.parameters -= step
 
 
 def sigmoid(log_odds: np.ndarray) -> np.ndarray:

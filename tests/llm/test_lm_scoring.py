@@ -26,18 +26,18 @@ def random_model(scale: float = 0.7) -> AttentionModel:
 @pytest.mark.parametrize("scale", [0.7, 3.0])
 def test_windows_score_each_token_once_from_only_the_tokens_before_it(scale):
     model = random_model(scale)
-    embedding, query, distance, output, bias = np.split(model.parameters, np.cumsum([48, 16, 5, 48]))
-    embedding, query, output = embedding.reshape(12, 4), query.reshape(4, 4), output.reshape(8, 6)
+    embedding, query, distance, output = np.split(model.parameters, np.cumsum([48, 16, 5]))
+    embedding, query, output = embedding.reshape(12, 4), query.reshape(4, 4), output.reshape(6, 9)
 
     def log_softmax(scores: np.ndarray) -> np.ndarray:
-        return scores - np.logaddexp.reduce(scores)
+        return (scores - np.logaddexp2.reduce(scores)) * math.log(2)
 
     def token_by_token(ids: list[int]) -> float:
         total = 0.0
         for place, target in enumerate([*ids, model.end]):
             seen = embedding[([model.end] * 3 + ids[:place])[-(3 + place % 3) :]]
             attention = np.exp(log_softmax(seen @ (seen[-1] @ query) + distance[: len(seen)][::-1]))
-            total += log_softmax(np.concatenate([seen[-1], attention @ seen]) @ output + bias)[target]
+            total += log_softmax(output @ np.concatenate([seen[-1], attention @ seen, [1]]))[target]
         return total
 
     assert model.log_probabilities(TEXTS) == pytest.approx([token_by_token(ids.tolist()) for ids in TEXTS])
