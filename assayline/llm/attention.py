@@ -17,6 +17,7 @@ from assayline.llm.arrays import offsets, ragged_range, segment_sums
 from assayline.llm.optimizer import Adam
 
 _WINDOWS_PER_STEP, _WINDOWS_SCORED_AT_ONCE = 96, 256
+_REGROUPINGS = 6
 _SAFE_SUM = 2.0**80
 _LN_2 = math.log(2)
 
@@ -73,24 +74,24 @@ class AttentionModel:
     """Made from the count of each id in the training texts. The last id ends a text, and stands for what precedes it.
 
     With one head, the key projection folds into the query's and the value projection into the output layer. Before
-    any training the model is the smoothed unigram distribution.
+    any training the model is the smoothed unigram distribution. A ``sample`` of texts helps to form the classes.
     """
 
-    def __init__(self, counts: np.ndarray, shape: Shape = Shape()):
+    def __init__(self, counts: np.ndarray, shape: Shape = Shape(), sample: Sequence[np.ndarray] = ()):
         self.shape, self.end = shape, len(counts) - 1
         chances = (counts + 0.5) / (counts + 0.5).sum()
         order = np.argsort(-counts, kind="stable")
         ranks = np.argsort(order)
-        # Classes of about equal probability; the commonest tokens have one each.
-        below = np.cumsum(chances[order]) - chances[order]
-        self._class = np.unique(np.floor(below * shape.classes), return_inverse=True)[1][ranks].astype(np.int32)
-        class_chances = np.bincount(self._class, chances)
-        self._within_class = np.log(chances / class_chances[self._class])
         # The rarer tokens share the last quarter of the embeddings.
         own, shared = shape.embeddings - shape.embeddings // 4, shape.embeddings // 4
         self._row = np.where(ranks < own, ranks, own + ranks % shared).astype(np.int32)
         self._cells = np.arange(shape.embeddings * shape.width // 2).reshape(shape.embeddings, -1)
 
+        equally_likely = ((np.cumsum(chances[order]) - chances[order]) * shape.classes).astype(np.int64)[ranks]
+        self._class = np.unique(self._regrouped(equally_likely, sample), return_inverse=True)[1].astype(np.int32)
+        class_chances = np.bincount(self._class, chances)
+        self._within_class = np.log(chances / class_chances[self._class])
+
         classes, width = len(class_chances), shape.width
         shapes = [(shape.embeddings, width), (width, width), (shape.context,), (classes, 2 * width + 1)]
         bounds = offsets(list(map(math.prod, shapes))).tolist()
@@ -181,6 +182,20 @@ class AttentionModel:
         odds, totals = _softmax_parts(lambda: (weights.output @ state.T).T)
         return _Activations(tokens, keys, queries, attention, state, odds.T, totals)
 
+    def _regrouped(self, classes: np.ndarray, sample: Sequence[np.ndarray]) -> np.ndarray:
+        """Repeatedly move each token of the sample to the class whose members follow the same tokens as it does."""
+        ids = np.concatenate([[self.end], *(np.append(text, self.end) for text in sample)]).astype(np.int64)
+        pairs, uses = np.unique(ids[1:] * self.shape.embeddings + self._row[ids[:-1]], return_counts=True)
+        tokens, before = np.divmod(pairs, self.shape.embeddings)
+        seen, firsts = np.unique(tokens, return_index=True)
+        for _ in range(_REGROUPINGS if sample else 0):
+            follows = np.full((self.shape.embeddings, self.shape.classes), 0.1, np.float32)
+            np.add.at(follows, (before, classes[tokens]), uses)
+            fits = np.log(follows / follows.sum(axis=0))[before]
+            fits *= uses[:, None]
+            classes[seen] = np.add.reduceat(fits, firsts).argmax(axis=1)
+        return classes
+
     def _named(self, flat: np.ndarray) -> _Weights:
         return _Weights(*[flat[part].reshape(shape) for part, shape in self._layout])
 

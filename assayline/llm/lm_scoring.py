@@ -75,8 +75,7 @@ def score_documents(
     encoded = annotate(texts, partial(_encode, subwords, common), _ENCODED, BATCH_BYTES)
     encoded = store(encoded.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    model = AttentionModel(_subword_counts(known, subwords), shape)
-    _train(model, encoded.where(~F.col("held_out")).select("ids"), training)
+    model = _train(encoded.where(~F.col("held_out")).select("ids"), _subword_counts(known, subwords), shape, training)
     carried = encoded.drop("ids", "rare_words")
     scored = map_batches(
         encoded.select(*carried.columns, "ids"),
@@ -172,20 +171,23 @@ def _subword_counts(known: DataFrame, subwords: Broadcast) -> np.ndarray:
     return counts
 
 
-def _train(model: AttentionModel, texts: DataFrame, training: Training) -> None:
-    id_bytes = np.min_scalar_type(model.end).itemsize
-    draw, size = F.xxhash64("ids"), training.warm_up_tokens * id_bytes
+def _train(texts: DataFrame, counts: np.ndarray, shape: Shape, training: Training) -> AttentionModel:
+    id_type = np.min_scalar_type(len(counts) - 1)
+    draw, size = F.xxhash64("ids"), training.warm_up_tokens * id_type.itemsize
     start = F.pmod(draw, F.floor(F.length("ids") / size) + 1) * size
     passages = texts.select(draw.alias("draw"), F.substring("ids", start.cast("int") + 1, size).alias("ids"))
-    sample = [row.ids for row in lowest_draws(passages, "draw", training.warm_up_texts).collect()]
+    drawn = lowest_draws(passages, "draw", training.warm_up_texts).collect()
+    sample = [np.frombuffer(row.ids, id_type) for row in drawn]
+    model = AttentionModel(counts, shape, sample)
     if sample:
-        model.train(_id_arrays(model, sample), Adam(model.parameters, training.warm_up_rate), np.random.default_rng(0))
+        model.train(sample, Adam(model.parameters, training.warm_up_rate), np.random.default_rng(0))
 
     for epoch in range(training.epochs if sample else 0):
         train = partial(_train_copy, texts.sparkSession.sparkContext.broadcast(model), training.rate, epoch)
         copies = map_batches(texts, train, "place long, weighted double, tokens long")
         mean = copies.groupBy("place").agg(F.sum("weighted") / F.sum("tokens")).toArrow()
         model.parameters[mean[0].to_numpy()] = mean[1].to_numpy()
+    return model
 
 
 def _train_copy(shipped: Broadcast, rate: float, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
