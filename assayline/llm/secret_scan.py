@@ -21,7 +21,7 @@ from assayline.llm.frames import sample_texts, whole_text, with_fields
 BASE_KINDS = ("assign", "access", "hex")
 KINDS = (*BASE_KINDS, "random")
 
-# The patterns of the base kinds. In an assignment the secret is the value, the second group.
+# The patterns of the base kinds. The second group of an assignment is its value.
 _ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _SHORTEST_VALUE = 8
 _ACCESS_KEY = "AKIA[A-Z0-9]{12,}"
@@ -92,27 +92,31 @@ def labelled_strings(docs: DataFrame, sample_size: int = 500, keys_per_encoding:
     return names.union(numbers).withColumn("is_secret", F.lit(False)).union(keys)
 
 
-def find_secrets(docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_score: float = 0.5) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, model: RandomnessModel, min_length: int = 20, min_score: float = 0.5, values_only: bool = False
+) -> DataFrame:
     """Add or replace ``secrets``: the ``kind``, ``start`` and ``end`` of each, in code points, by start and kind.
 
-    The kinds are ``assign``, the value of eight or more characters given to a password, secret, token or API key;
+    The kinds are ``assign``, a password, secret, token or API key that is given a value of eight or more characters;
     ``access``, a cloud access key id; ``hex``, 32 or more hex digits; and ``random``, a run of ``min_length`` or more
     key characters that scores above ``min_score`` nats a character and is not exactly the span of another kind.
-    Spans of one kind never overlap; those of different kinds may.
+    Spans of one kind never overlap; those of different kinds may. That of an assignment starts at its keyword, or at
+    its value if ``values_only``.
 
     Null and empty texts have no secrets, and long ones are scanned whole. Every row is judged by its text alone, so
     nulls elsewhere and repeated rows pass through, and no rows give no rows.
     """
     text = whole_text()
 
-    def value_length(match: Column) -> Column:
-        return let(F.length(F.regexp_extract(match, _ASSIGNMENT, 2)), lambda n: F.when(n >= _SHORTEST_VALUE, n))
+    def length_if_assigned(match: Column) -> Column:
+        value = F.length(F.regexp_extract(match, _ASSIGNMENT, 2))
+        return F.when(value >= _SHORTEST_VALUE, value if values_only else F.length(match))
 
     def length_if_random(match: Column) -> Column:
         return F.when(model.score(match) > min_score, F.length(match))
 
     finders = [
-        (_ASSIGNMENT, value_length),
+        (_ASSIGNMENT, length_if_assigned),
         (_ACCESS_KEY, F.length),
         (_HEX, F.length),
         (f"(?<!{_KEY_CHARACTER}){_KEY_CHARACTER}{{{max(min_length, 2)},}}", length_if_random),

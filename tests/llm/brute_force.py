@@ -23,11 +23,11 @@ def repeats(docs: list[tuple[int, str | None]], length: int) -> dict[int, tuple[
     return result
 
 
-def base_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def base_secrets(text: str | None, values_only: bool = False) -> list[tuple[str, int, int]]:
     assignment = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     kinds = [("assign", assignment, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(group if values_only else 0))
         for kind, pattern, group, shortest in kinds
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest

@@ -26,15 +26,17 @@ def redacted(text: str | None, spans: list) -> str | None:
     return text and "".join(shown)
 
 
-def test_patterns_are_located_and_redacted_by_code_point_in_any_text(spark, model):
+@pytest.mark.parametrize("values_only", [False, True])
+def test_patterns_are_located_and_redacted_by_code_point_in_any_text(spark, model, values_only):
     chance = random.Random(0)
     rows = [*ODD_ROWS, *((n, "".join(chance.choices(FRAGMENTS, k=25))) for n in range(10, 300))]
     rows += [(300 + n, "é token=abcdefgh " * n) for n in (127, 128, 129, 20_000)]
-    scanned = find_secrets(documents(spark, rows, ["secrets", "result"]), model)
+    scanned = find_secrets(documents(spark, rows, ["secrets", "result"]), model, values_only=values_only)
     result = scanned.withColumn("safe", redact(F.col("text"), F.col("secrets"))).collect()
     assert len(result) == len(rows)
     for row in result:
-        assert [tuple(span) for span in row.secrets if span.kind != "random"] == brute_force.base_secrets(row.text)
+        by_pattern = [tuple(span) for span in row.secrets if span.kind != "random"]
+        assert by_pattern == brute_force.base_secrets(row.text, values_only)
         assert row.safe == redacted(row.text, row.secrets)
     assert {span.kind for row in result for span in row.secrets} == {"assign", "access", "hex", "random"}
 
