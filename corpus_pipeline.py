@@ -44,7 +44,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace every secret by a marker, and correct ``n_chars`` where there was one. All rows stay."""
     docs = spread(docs)
-    scanned = find_secrets(_boxed(docs), fit_randomness_model(labelled_strings(docs)))
+    scanned = find_secrets(_boxed(docs), fit_randomness_model(labelled_strings(docs)), values_only=True)
     cleaned = scanned.withColumn("text", redact(F.col("text"), F.col("secrets")))
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
