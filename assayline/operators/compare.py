@@ -54,6 +54,7 @@ class Comparison:
 
     def __init__(self, documents: DataFrame, rows: DataFrame, columns: Sequence[str]):
         self.documents, self.rows = documents.select(KEY, "texts"), rows.select(KEY, "texts")
+        self._digests = [_digests(documents), _digests(rows)]
         self.columns = list(columns)
 
     @classmethod
@@ -106,9 +107,7 @@ class Comparison:
 
     def _paired_keys(self) -> DataFrame:
         """The keys that both sides have, with their number of ``pairs`` and whether each ``is_settled``."""
-        digest = F.xxhash64("texts").alias("digest")
-        documents, rows = self.documents.select(KEY, digest), self.rows.select(KEY, digest)
-        keys = _side_counts(documents, rows, [KEY], (F.min("digest") == F.max("digest")).alias("is_settled"))
+        keys = _side_counts(*self._digests, [KEY], (F.min("digest") == F.max("digest")).alias("is_settled"))
         # Billions of rows on both sides of one key have more pairs than a bigint can count.
         pairs = F.col("source_count").cast("decimal(18,0)") * F.col("target_count").cast("decimal(18,0)")
         return keys.where("source_count > 0 AND target_count > 0").select(KEY, pairs.alias("pairs"), "is_settled")
@@ -139,6 +138,11 @@ def key_coverage(lines: DataFrame, table: DataFrame) -> DataFrame:
     return counts.where((in_source != 1) | (in_target != 1)).withColumn("status", status)
 
 
+def _digests(side: DataFrame) -> DataFrame:
+    """Each key with a hash of its texts. A side that has stored the hash need not have its texts read."""
+    return side.select(KEY, "digest" if "digest" in side.columns else F.xxhash64("texts").alias("digest"))
+
+
 def _side_counts(documents: DataFrame, rows: DataFrame, keys: Sequence[str], *others: Column) -> DataFrame:
     """Each group's ``source_count`` of documents and ``target_count`` of rows, and any other aggregates."""
     both = documents.withColumn("is_source", F.lit(True)).unionByName(rows.withColumn("is_source", F.lit(False)))

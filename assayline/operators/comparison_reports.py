@@ -26,6 +26,7 @@ def compare_changed(
     """
     row_time = column_named(time_column)
     rows = row_texts(table, columns, keep=[as_clock(row_time, table.select(row_time).schema[0].dataType).alias("time")])
+    documents = documents.select(*rows.columns)
     is_recent = F.coalesce(F.col("time") > time_literal(since), F.lit(True))
     changed = Lookup(documents.unionByName(rows).where(is_recent).select(KEY).distinct(), [KEY])
     return Comparison(*(materialize(changed.join(side, "left_semi")) for side in (documents, rows)), columns)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,7 +21,8 @@ from assayline.functions.expressions import column_named, computed_once, let
 from assayline.functions.json_text import members, readable_json, strict_json
 from assayline.functions.text import text_form
 from assayline.operators.lookup import Lookup
-from assayline.session import materialize, materialize_and_measure
+from assayline.session import materialize
+from assayline.sources.scratch import store
 
 ID_FIELD = "_id"
 
@@ -67,10 +68,12 @@ def document_texts(lines: DataFrame, fields: Sequence[str], time_field: str | No
 
 
 def parse_export(lines: DataFrame, fields: Sequence[str], time_field: str | None = None) -> ParsedExport:
-    """Parse an export once and keep the result, so that later passes read only the wanted texts."""
+    """Parse an export once and keep the result, so that later passes read only the texts or their ``digest``."""
     parsed = document_texts(lines, fields, time_field).select("object_id", "texts", *(["time"] if time_field else []))
-    stored, counts = materialize_and_measure(parsed, lines=F.count("*"), documents=F.count("object_id"))
-    documents = stored.where(F.col("object_id").isNotNull())
+    seen = Observation()
+    counted = parsed.observe(seen, F.count("*").alias("lines"), F.count("object_id").alias("documents"))
+    documents = store(counted.withColumn("digest", F.xxhash64("texts"))).where(F.col("object_id").isNotNull())
+    counts = seen.get
     return ParsedExport(documents, counts["documents"], counts["lines"] - counts["documents"])
 
 
