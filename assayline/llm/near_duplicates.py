@@ -3,8 +3,9 @@
 Exact copies collapse into one *node* first. Nodes that share a sketch meet in a *bucket*, and the classes are the
 connected components of all verified links within buckets. No bucket is capped, and yet its pairs are never listed:
 
-1. Every node is aligned with the most central node that it meets. That settles most groups in one linear step.
-2. Members of crowded buckets that have too many shingles of their own to link with anyone are set aside. That empties
+1. A bucket's centre is its member that meets the most nodes overall. Every node is aligned with the centre that it
+   meets most often, which settles most groups in one linear step.
+2. Members of crowded buckets that share too few shingles with other classes are set aside. That empties
    the buckets which a common passage fills with unrelated documents.
 3. While it pays, the members outside a crowded bucket's largest class meet one block of that class each.
 4. Whatever is still unconnected is compared with the whole of its bucket, in tiles of two bounded blocks.
@@ -134,10 +135,11 @@ class _Linker:
 
     def _links_to_centres(self, members: DataFrame) -> DataFrame:
         centres = members.groupBy("bucket").agg(F.max(F.struct("centrality", "node")).alias("centre"))
-        met = join_aggregate(members, centres, "bucket").groupBy("node").agg(F.max("centre")["node"].alias("label"))
+        meetings = join_aggregate(members, centres, "bucket").where(F.col("node") != F.col("centre.node"))
+        likeliest = F.max(F.struct("count", "centre"))["centre"]["node"].alias("label")
+        chosen = meetings.groupBy("node", "centre").count().groupBy("node").agg(likeliest)
         words = self.nodes.select("node", "words")
-        pairs = met.where(F.col("node") != F.col("label")).join(words, "node")
-        pairs = pairs.join(words.toDF("label", "centre_words"), "label")
+        pairs = chosen.join(words, "node").join(words.toDF("label", "centre_words"), "label")
         return map_rows(pairs.select("node", "label", "words", "centre_words"), partial(_verify, self.method), _LINKS)
 
     def _unsettled(self, members: DataFrame) -> tuple[DataFrame, int]:
@@ -166,19 +168,15 @@ class _Linker:
         return store_and_measure(planned, F.count_if(F.col("crowded") & ~F.col("inside")))
 
     def _without_loners(self, members: DataFrame) -> DataFrame:
-        """Take out of crowded buckets each node with more shingles unique among their members than edits allowed."""
-        crowd = self.nodes.select("node", "words").join(members.where("crowded"), "node", "left_semi")
-        shingled = map_rows(crowd, partial(_shingled, self.method), "node long, allowed int, shingles array<long>")
-        uses = shingled.select("node", "allowed", F.explode("shingles").alias("shingle")).groupBy("shingle")
-        holders = uses.agg(
-            F.min("node").alias("node"),
-            F.max("node").alias("last"),
-            F.max("allowed").alias("allowed"),
-            F.count("*").alias("uses"),
-        )
-        own = holders.where(F.col("node") == F.col("last")).groupBy("node", "allowed").agg(F.sum("uses").alias("own"))
-        loners = own.where(F.col("own") > F.col("allowed")).select("node", F.lit(True).alias("crowded"))
-        return store(members.join(loners, ["node", "crowded"], "left_anti"))
+        """Take out of crowded buckets each node that shares too few shingles with all their other labels together."""
+        crowd = members.where("crowded").select("node", "label").distinct().join(self.nodes, "node")
+        schema = "node long, label long, needed int, shingles array<long>"
+        shingled = map_rows(crowd.select("node", "label", "words"), partial(_shingled, self.method), schema)
+        uses = store(shingled).select("node", "label", "needed", F.explode("shingles").alias("shingle"))
+        shared = uses.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("shared")).where("shared")
+        tallies = join_aggregate(uses, shared, "shingle").groupBy("node", "needed").count()
+        hopeful = members.where("crowded").join(tallies.where(F.col("count") >= F.col("needed")), "node", "left_semi")
+        return store(members.where("NOT crowded").unionByName(hopeful))
 
     def _links_in_tiles(self, members: DataFrame, turn: int, exhaustive: bool) -> DataFrame:
         """Pair each block of outsiders with every later block or, if not exhaustive, with one block of insiders."""
@@ -207,9 +205,9 @@ def _verify(method: OrderMinHash, pairs: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _shingled(method: OrderMinHash, nodes: Iterator[tuple]) -> Iterator[tuple]:
-    for node, words in nodes:
+    for node, label, words in nodes:
         shingles = method.shingles(words)
-        yield node, method.allowed_edits(len(shingles)), shingles.view(np.int64)
+        yield node, label, len(shingles) - method.allowed_edits(len(shingles)), shingles.view(np.int64)
 
 
 def _link_tiles(method: OrderMinHash, seats: Iterator[tuple]) -> Iterator[tuple]:
