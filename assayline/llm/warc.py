@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from assayline.llm.arrays import in_blocks
 from assayline.llm.frames import map_rows, text_bytes
 from assayline.llm.seekable import create_bundle, open_bundle
+from assayline.session import shuffle_partitions
 from assayline.sources.folders import Folder
 from assayline.sources.scratch import store
 
@@ -37,7 +38,6 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _NO_URL = "about:blank"
 _URL_ESCAPES = {code: quote(chr(code)) for code in [*range(0x21), 0x7F]}
 _BLANK_LINE = b"\r\n\r\n"
-_FRAMES_PER_READ = 16
 
 
 @dataclass(frozen=True)
@@ -57,7 +57,9 @@ class Archive:
         return self._read(self.index().join(wanted, "record_id", "left_semi"))
 
     def _read(self, entries: DataFrame) -> DataFrame:
-        neighbours = entries.repartition("bundle", F.floor(F.col("frame") / _FRAMES_PER_READ))
+        # Index rows are tiny beside their records, so Spark must not be left to merge their partitions.
+        tasks = max(shuffle_partitions(self.spark), self.spark.sparkContext.defaultParallelism)
+        neighbours = entries.repartitionByRange(tasks, "bundle", "frame", "offset")
         ordered = neighbours.select("bundle", "frame", "offset", "length").sortWithinPartitions("bundle", "frame")
         return map_rows(ordered, partial(_read_records, Folder(self.spark, f"{self.path}/bundles").uri()), RECORDS)
 
