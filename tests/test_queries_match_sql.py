@@ -12,12 +12,17 @@ import pyarrow.parquet as pq
 import pytest
 
 from assayline import queries
-from assayline.errors import EmptySourceError
+from assayline.errors import EmptySourceError, ReconcileError
 from tests.support import assert_rows, duckdb_over
 
 CONFIGURATION = {"column_mappings", "expectation_rules"}
 NULLABLE = {"redemptions", "app_users", "vouchers", "taxonomies"}
 WITHOUT_REPEATS = {"alert_evaluations"}
+REFUSING_AN_EMPTY_EXPORT = {
+    "reconcile_collection": EmptySourceError,
+    "reconcile_incremental": EmptySourceError,
+    "daily_reconcile_and_alert": ReconcileError,
+}
 
 
 def queries_with_sql():
@@ -80,8 +85,8 @@ def answers(request, spark, folder):
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_a_query_returns_what_its_sql_returns(folder, empty_tables, answers, query, sql):
-    if folder == empty_tables and query.__name__ in ("reconcile_collection", "reconcile_incremental"):
-        with pytest.raises(EmptySourceError):
+    if folder == empty_tables and query.__name__ in REFUSING_AN_EMPTY_EXPORT:
+        with pytest.raises(REFUSING_AN_EMPTY_EXPORT[query.__name__], match="holds no document"):
             answers[query].result()
         return
     columns, rows = answers[query].result()
