@@ -17,6 +17,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -113,10 +114,16 @@ class ItemIndex:
         return both / math.sqrt(of_left * of_right)
 
     def _matches(self, shingles: np.ndarray, hits: np.ndarray) -> Iterator[tuple]:
+        searched = set()
         for size, places in self._windows(shingles, hits):
             # A window may hang over an end of the document, which then holds only a part of the item.
             starts, ends = np.maximum(places, 0), np.minimum(places + size, len(shingles))
             stretch = shingles[starts[0] : ends[-1]]
+            # A repetitive text holds the same windows over and over, and only their first occurrence can be the best.
+            content = size, len(places), places[0] - starts[0], xxhash.xxh3_128_digest(stretch.tobytes())
+            if content in searched:
+                continue
+            searched.add(content)
             fingerprints = simhashes(stretch, self._amplitude(stretch), starts - starts[0], ends - starts[0])
             for window, item, distance in zip(*self._fingerprints.search(fingerprints), strict=True):
                 if self._sizes[item] != size:

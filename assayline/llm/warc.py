@@ -87,7 +87,8 @@ def write_archive(
         raise FileExistsError(path)
     (folder / "bundles").create()
 
-    rows = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_bytes("html").alias("body"))
+    url = F.make_valid_utf8(F.col("url").cast("string")).alias("url")
+    rows = pages.select(F.col("page_id").cast("bigint"), url, text_bytes("html").alias("body"))
     rows = rows.withColumn("content", F.unhex(F.sha2("body", 256)))
     first = F.min(F.when(F.col("page_id").isNotNull(), F.struct("page_id", "url")))
     groups = rows.where(F.length("body") >= min_revisit_bytes).groupBy("content")

@@ -46,6 +46,13 @@ def test_pages_come_back_and_equal_payloads_are_stored_once(spark, tmp_path, as_
     assert {"about:blank", "http://a%0D%0AWARC-Type:%20revisit"} < {row.url for row in records}
 
 
+def test_bytes_that_are_not_text_survive_in_the_payload(spark, tmp_path):
+    # Made up for the test: deliberately invalid UTF-8.
+    pages = spark.sql("SELECT 1 AS page_id, string(x'61FF') AS url, string(x'FFC3') AS html")
+    records = write_archive(pages, str(tmp_path / "archive"), NOW).records()
+    assert_rows(records.select("url", "payload"), [("a\ufffd", b"\xff\xc3")])
+
+
 def test_small_payloads_can_be_exempt_from_revisits(spark, tmp_path):
     rows = [(n, "http://a", html) for n, html in enumerate(["ab", "ab", "abc", "abc"])]
     records = archive_of(spark, tmp_path, rows, min_revisit_bytes=3).records()
