@@ -1,5 +1,6 @@
 from datetime import datetime
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 
@@ -73,6 +74,18 @@ def test_a_difference_found_again_is_not_logged_again(spark, deliver):
     assert_rows(log, [("k", "1", "0", "N", MONDAY, "c"), ("k", "true", "0", "N", MONDAY, "c")])
 
 
+def test_a_copy_is_prepared_once_for_all_batches_of_a_call(spark, tmp_path):
+    inbox = Log(spark, str(tmp_path / "inbox"), schemas.EXPORT)
+    log = Log(spark, str(tmp_path / "log"), schemas.DIFFERENCES)
+    for key in "ab":
+        inbox.append(key, table(spark, schemas.EXPORT, [("c", f'{{"_id":"{key}","n":1}}')]).coalesce(1))
+    copies = {"c": table(spark, "object_id string, n int", [("a", 0), ("b", 0)])}
+    mappings = table(spark, schemas.MAPPINGS, [("c", "n", "N")])
+    with patch.object(appending, "prepare_copy", wraps=appending.prepare_copy) as prepare:
+        appending.reconcile_arrivals(inbox.stream(1), log, str(tmp_path / "checkpoint"), copies, mappings, MONDAY)
+    assert (prepare.call_count, len(log.batches())) == (1, 2)
+
+
 def test_a_table_refuses_a_checkpoint_that_is_not_its_own(spark, tmp_path):
     inbox = Log(spark, str(tmp_path / "inbox"), schemas.DIFFERENCES)
     inbox.append("0", table(spark, schemas.DIFFERENCES, [("k", "a", "b", "CODE", MONDAY, "s")]))
