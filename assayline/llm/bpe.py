@@ -26,13 +26,17 @@ from assayline.sources.scratch import ship_library
 _HASHED_BYTES = 16
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 1024) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int = 1024, decode: bool = False
+) -> DataFrame:
     """Encode every text. ``chunk_bytes`` is the mean size of a chunk, and has no effect on the ids.
 
     Returns a row for each input row: ``doc_id``, ``ids``, and ``shared_bytes``, the part of the text whose ids were
     computed once for several documents. Null and empty texts have no ids, and no text is truncated. Bytes that are
     not UTF-8 read as U+FFFD. Null or repeated ids and repeated rows are encoded like any other. Other columns are
     ignored, and no rows give no rows.
+
+    ``decode`` adds the ``text`` of :func:`decode_documents` in the same pass, which spares a second Python worker.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(vocabulary)
     texts = docs.select(doc_id(), row_key().alias("key"), "text")
@@ -48,7 +52,14 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_bytes: int =
     supplies = uses.join(encoded, "chunk").groupBy("key").agg(F.collect_list(F.struct("chunk", "ids")).alias("known"))
     supplied = packed.join(supplies.hint("shuffle_hash"), "key", "left").select("doc_id", "packed", "known")
     schema = "doc_id long, ids array<int>, shared_bytes long"
-    return map_rows(supplied, partial(_assemble, shipped, chunk_bytes), schema)
+    assemble = partial(_assemble, shipped, chunk_bytes)
+    if not decode:
+        return map_rows(supplied, assemble, schema)
+
+    def round_trip(documents: Iterator[tuple]) -> Iterator[tuple]:
+        return ((*row, _decoded(shipped.value, row[1])) for row in assemble(documents))
+
+    return map_rows(supplied, round_trip, f"{schema}, text string")
 
 
 def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -63,8 +74,7 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode_ids(lists: pa.Array) -> pa.Array:
         ids = lists.flatten().fill_null(-1).to_numpy()
         rows = np.split(ids, np.cumsum(lists.value_lengths().fill_null(0).to_numpy()))[:-1]
-        known = (row[(row >= 0) & (row < len(shipped.value))] for row in rows)
-        return pa.array([shipped.value.decode(row).decode(errors="replace") for row in known], pa.string())
+        return pa.array([_decoded(shipped.value, row) for row in rows], pa.string())
 
     return encoded.withColumn("text", F.arrow_udf(decode_ids, "string")("ids"))
 
@@ -116,6 +126,10 @@ def _repair(
         words *= 2
 
 
+def _decoded(vocabulary: Vocabulary, ids: np.ndarray) -> str:
+    return vocabulary.decode(ids[(ids >= 0) & (ids < len(vocabulary))]).decode(errors="replace")
+
+
 def _fingerprinted(text: bytes, chunk_bytes: int) -> list[tuple[bytes, bytes]]:
     valid = text if text.isascii() else text.decode(errors="replace").encode()
     return [(xxhash.xxh3_128_digest(chunk), chunk) for chunk in cut_into_chunks(valid, chunk_bytes)]
