@@ -9,7 +9,7 @@ read whole.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from assayline.llm.bpe import decode_documents, encode_documents
+from assayline.llm.bpe import encode_documents
 from assayline.llm.decontamination import find_contamination
 from assayline.llm.frames import limit_batches
 from assayline.llm.near_duplicates import drop_near_duplicates
@@ -56,8 +56,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Give each row's ``doc_id``, BPE ``ids``, their number, and the ``text`` they decode to; null reads as empty."""
     limit_batches(spark)
-    vocabulary = Vocabulary()
-    decoded = decode_documents(encode_documents(spread(docs), vocabulary), vocabulary)
+    decoded = encode_documents(spread(docs), Vocabulary(), decode=True)
     return decoded.select("doc_id", "ids", F.size("ids").cast("bigint").alias("n_tokens"), "text")
 
 
