@@ -98,10 +98,12 @@ def order_breaks_of(
 
     entries = F.array(*(entry(slot, value) for slot, (value, _) in enumerate(subjects)))
     # Copies of a row can stand in any order, so their origin may cut a long stretch of them into several ranges.
-    rows = frame.select(*groups[:-1], F.spark_partition_id().alias("_origin"), F.inline(entries))
+    columns = [*groups[:-1], F.spark_partition_id().alias("_origin"), F.inline(entries)]
+    share = _SAMPLES_PER_RANGE * shuffle_partitions(frame.sparkSession) / max(frame.count() * len(subjects), 1)
+    rows, sample = frame.select(*columns), frame.sample(min(1.0, share), seed=0).select(*columns)
     rising = [F.col("_at"), *(F.col(name) for name in falls if not falls[name])]
     falling = [F.col(name) for name in falls if falls[name]]
-    ranged = _one_range_per_task(rows, frame.count() * len(subjects), groups + rising, [*falling, F.col("_origin")])
+    ranged = _one_range_per_task(rows, sample, groups + rising, [*falling, F.col("_origin")])
 
     pairs = {name: (F.col(f"{name}_previous"), F.col(name)) for name in falls}
     reverses = any_of(now > before if falls[name] else now < before for name, (before, now) in pairs.items())
@@ -110,20 +112,27 @@ def order_breaks_of(
     step = F.when(reverses, F.coalesce(*distances))
 
     inside = Window.partitionBy(*groups, _RANGE).orderBy(*rising, *map(F.desc, falling))
+    is_last = F.lead("_at").over(inside).isNull()
+    ends = {f"{name}_first": F.when(before.isNull(), now) for name, (before, now) in pairs.items()}
+    ends |= {f"{name}_last": F.when(F.col("_is_last"), F.col(name)) for name in falls}
+    tallies = {
+        "_rows": (F.sum, F.lit(1)),
+        "_values": (F.sum, F.when(F.col("_at").isNotNull(), 1)),
+        "_reversals": (F.sum, F.when(reverses, 1)),
+        "_ties": (F.sum, F.when(ties, 1)),
+        "_first_reversal": (F.min, F.when(reverses, F.col("_at"))),
+        "_largest": (F.max, step),
+        "_at": (F.min, F.col("_at")),
+    }
+    # A range's end values pass through the first aggregate as keys: aggregating text would make Spark sort all rows.
     parts = (
-        ranged.withColumns({f"{name}_previous": F.lag(name).over(inside) for name in falls})
-        .withColumn("_is_last", F.lead("_at").over(inside).isNull())
+        ranged.withColumns({f"{name}_previous": F.lag(name).over(inside) for name in falls} | {"_is_last": is_last})
+        .groupBy(*groups, _RANGE, *(value.alias(name) for name, value in ends.items()))
+        .agg(*(combine(value).alias(name) for name, (combine, value) in tallies.items()))
         .groupBy(*groups, _RANGE)
         .agg(
-            F.count("*").alias("_rows"),
-            F.count("_at").alias("_values"),
-            F.count_if(reverses).alias("_reversals"),
-            F.count_if(ties).alias("_ties"),
-            F.min(F.when(reverses, F.col("_at"))).alias("_first_reversal"),
-            F.max(step).alias("_largest"),
-            F.min("_at").alias("_at"),
-            *(F.max(F.when(F.col("_is_last"), F.col(name))).alias(f"{name}_last") for name in falls),
-            *(F.max(F.when(before.isNull(), now)).alias(name) for name, (before, now) in pairs.items()),
+            *(combine(name).alias(name) for name, (combine, _) in tallies.items()),
+            *(F.max(name).alias(name.removesuffix("_first")) for name in ends),
         )
     )
 
@@ -140,16 +149,16 @@ def order_breaks_of(
     )
 
 
-def _one_range_per_task(rows: DataFrame, row_count: int, rising: list[Column], falling: list[Column]) -> DataFrame:
+def _one_range_per_task(rows: DataFrame, sample: DataFrame, rising: list[Column], falling: list[Column]) -> DataFrame:
     """Number each row's range in the order of ``rising`` and then ``falling``, and shuffle by that number.
 
-    The bounds come from a sample and are searched by an expression. After Spark's own range shuffle, a window over
+    The bounds come from the sample and are searched by an expression. After Spark's own range shuffle, a window over
     the ranges would shuffle every row again. Whatever the bounds, a later row never gets an earlier range.
     """
     ranges = shuffle_partitions(rows.sparkSession)
 
     def part(columns: list[Column]) -> Column:
-        return F.struct(*(column.alias(f"_{place}") for place, column in enumerate(columns)))
+        return F.struct(*(column.alias(f"_{number}") for number, column in enumerate(columns)))
 
     def precedes(left: Column, right: Column) -> Column:
         return (left["up"] < right["up"]) | ((left["up"] == right["up"]) & (left["down"] > right["down"]))
@@ -161,9 +170,8 @@ def _one_range_per_task(rows: DataFrame, row_count: int, rising: list[Column], f
         shares = F.sequence(F.lit(1).cast("bigint"), F.lit(max(1, ranges - 1)))
         return F.transform(shares, lambda share: F.get(ordered, (share * F.size(ordered) / ranges).cast("int")))
 
-    placed = rows.withColumn("_place", F.struct(part(rising).alias("up"), part(falling).alias("down")))
-    sample = placed.sample(min(1.0, _SAMPLES_PER_RANGE * ranges / max(row_count, 1)), seed=0)
-    in_order = F.array_sort(F.collect_list("_place"), compare)
+    place = F.struct(part(rising).alias("up"), part(falling).alias("down"))
+    placed, in_order = rows.withColumn("_place", place), F.array_sort(F.collect_list(place), compare)
     written = sample.agg(F.to_json(let(in_order, evenly), _WHOLE_TIMES)).first()[0]
     bounds = F.from_json(F.lit(written), ArrayType(placed.schema["_place"].dataType), _WHOLE_TIMES)
 
