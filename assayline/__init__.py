@@ -6,7 +6,7 @@ from assayline.operators.evaluate import evaluate
 from assayline.plans.alerting import raise_alerts, run_day
 from assayline.plans.reconciliation import Reconciler
 from assayline.plans.setup import init_tables
-from assayline.plans.validation import validate_table
+from assayline.plans.validation import validate_groups, validate_table
 from assayline.session import build_session
 from assayline.sources.logs import Log
 
@@ -22,5 +22,6 @@ __all__ = [
     "init_tables",
     "raise_alerts",
     "run_day",
+    "validate_groups",
     "validate_table",
 ]

@@ -6,6 +6,7 @@ records with a ``table_name``, so that the logs of many tables can be read toget
 """
 
 import json
+from collections.abc import Sequence
 from datetime import UTC, datetime
 from typing import Literal
 
@@ -42,16 +43,17 @@ _EXACT = "assayline_exact_texts"
 _RESULT = (
     "struct<success: variant, expectation_config: struct<expectation_type: string, kwargs: variant>, "
     f"{_EXACT}: struct<config: string, observed: string>, "
-    "result: struct<observed_value: variant, unexpected_count: bigint>, "
+    "result: struct<observed_value: variant, element_count: bigint, unexpected_count: bigint>, "
     "meta: struct<rule_id: int, column_name: string>>"
 )
 _VERDICT = "struct<success: variant>"
 
 
-def pack_run(results: DataFrame, run_time: datetime) -> DataFrame:
+def pack_run(results: DataFrame, run_time: datetime, by: Sequence[str] = ()) -> DataFrame:
     """One raw-log row from one suite's evaluated checks and their ``expectation``, ``column_name`` and ``kwargs``.
 
-    Arguments and observed values are JSON already, and go into the record as they are written.
+    Arguments and observed values are JSON already, and go into the record as they are written. With ``by``, each
+    group of those columns gets a row.
     """
     moment = as_utc(run_time).replace(tzinfo=UTC)
     run_id = F.lit(json.dumps({"run_name": f"{moment:%Y%m%d-%H%M%S}", "run_time": moment.isoformat()}))
@@ -80,7 +82,7 @@ def pack_run(results: DataFrame, run_time: datetime) -> DataFrame:
         successful == evaluated,
     )
     status = (successful == evaluated).alias("run_status")
-    return results.agg(status, run_id.alias("run_id"), record.alias("run_validation"))
+    return results.groupBy(*by).agg(status, run_id.alias("run_id"), record.alias("run_validation"))
 
 
 def run_time_of(run_id: Column) -> Column:

@@ -6,18 +6,19 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayline import schemas
 from assayline.checks.fields import CheckedTable
 from assayline.errors import RuleError
 from assayline.functions.dates import time_literal
+from assayline.functions.expressions import column_named, quote
 from assayline.functions.json_text import json_number
 from assayline.operators import run_records
 from assayline.operators.evaluate import evaluate_measures
 from assayline.operators.rules import Rule, lint, load_rules
-from assayline.sources.catalog import open_log, qualified
+from assayline.sources.catalog import ExistingTable, TableLog, open_log, qualified
 from assayline.sources.tables import literal_table
 
 logger = logging.getLogger(__name__)
@@ -77,7 +78,8 @@ class TableValidation:
     """The rules and the two logs of the table ``database.schema.table``.
 
     They lie in ``database.log_schema``, as ``<schema>_expectations``, ``<schema>_<table>_validation_raw`` and
-    ``<schema>_<table>_validation_clean``. ``order_by`` is the column along which values must rise or fall.
+    ``<schema>_<table>_validation_clean``. ``logs`` gives the two logs other names, such as those of tables that exist
+    already. ``order_by`` is the column along which values must rise or fall.
     """
 
     def __init__(
@@ -88,35 +90,35 @@ class TableValidation:
         table: str,
         order_by: str | None = None,
         log_schema: str = "validation",
+        logs: tuple[str, str] | None = None,
     ):
         self.spark, self.table, self.order_by = spark, table, order_by
         self.target = qualified(database, schema, table)
         self.rule_table = _rule_table(database, schema, log_schema)
         namespace = qualified(database, log_schema)
-        self.raw = open_log(spark, namespace, f"{schema}_{table}{_RAW_SUFFIX}", schemas.RAW_RUNS)
-        self.clean = open_log(spark, namespace, f"{schema}_{table}{_CLEAN_SUFFIX}", schemas.CLEAN_RESULTS)
+        raw, clean = logs or (f"{schema}_{table}{_RAW_SUFFIX}", f"{schema}_{table}{_CLEAN_SUFFIX}")
+        self.raw = open_log(spark, namespace, raw, schemas.RAW_RUNS)
+        self.clean = open_log(spark, namespace, clean, schemas.CLEAN_RESULTS)
 
     def run(self, run_time: datetime) -> ValidationReport:
         """Validate and log. A second call with the same time completes what is missing and doubles nothing."""
         skipped = self.record(run_time)
-        record = self.raw.read(self._raw_batch(run_time)).withColumn("table_name", F.lit(self.table.upper()))
+        record = self.raw.read(_raw_batch(self.raw, run_time)).withColumn("table_name", F.lit(self.table.upper()))
         results = run_records.results(run_records.runs(record))
-        self.clean.append(self.clean.batch_of(F.col("runtime") == time_literal(run_time), run_time), results)
-        report = ValidationReport(self.raw.name, self.clean.name, skipped, _outcomes(results, skipped))
+        self.clean.append(_clean_batch(self.clean, run_time), results)
+        outcomes = _evaluated(results).unionByName(_skipped(self.spark, skipped), allowMissingColumns=True)
+        report = ValidationReport(self.raw.name, self.clean.name, skipped, outcomes)
         logger.info("%s", report.message)
         return report
 
     def record(self, run_time: datetime) -> dict[Rule, str]:
         """The first half of a run: evaluate the rules and append the raw record. Returns the skipped rules."""
         suite = Suite(self.spark.table(self.target), self.spark.table(self.rule_table), self.table, self.order_by)
-        batch = self._raw_batch(run_time)
+        batch = _raw_batch(self.raw, run_time)
         if not self.raw.has(batch):
             self.raw.append(batch, run_records.pack_run(suite.evaluate(), run_time))
         return suite.skipped
 
-    def _raw_batch(self, run_time: datetime) -> str:
-        return self.raw.batch_of(run_records.run_time_of(F.col("run_id")) == time_literal(run_time), run_time)
-
 
 def validate_table(
     spark: SparkSession,
@@ -126,9 +128,48 @@ def validate_table(
     run_time: datetime,
     order_by: str | None = None,
     log_schema: str = "validation",
+    logs: tuple[str, str] | None = None,
 ) -> ValidationReport:
     """Validate ``database.schema.table`` and append the run to its raw and clean logs; see :class:`TableValidation`."""
-    return TableValidation(spark, database, schema, table, order_by, log_schema).run(run_time)
+    return TableValidation(spark, database, schema, table, order_by, log_schema, logs).run(run_time)
+
+
+def validate_groups(
+    spark: SparkSession,
+    database: str,
+    schema: str,
+    table: str,
+    by: str,
+    run_time: datetime,
+    order_by: str | None = None,
+    log_schema: str = "validation",
+) -> ValidationReport:
+    """Validate the rows of each value of ``by``, null included, as a table of their own, and log a run for each.
+
+    The logs are named like those of :func:`validate_table`, with ``_by_<column>`` added, and start with that column.
+    The report has a row for each value and rule, with the value's ``element_count`` of rows.
+    """
+    frame, namespace = spark.table(qualified(database, schema, table)), qualified(database, log_schema)
+    group = frame.select(quote(by)).schema
+    raw, clean = (
+        open_log(spark, namespace, f"{schema}_{table}{suffix}_by_{by}", f"{group.toNullable().toDDL()}, {layout}")
+        for suffix, layout in [(_RAW_SUFFIX, schemas.RAW_RUNS), (_CLEAN_SUFFIX, schemas.CLEAN_RESULTS)]
+    )
+    suite = Suite(frame, spark.table(_rule_table(database, schema, log_schema)), table, order_by)
+    batch = _raw_batch(raw, run_time)
+    if not raw.has(batch):
+        raw.append(batch, run_records.pack_run(suite.evaluate([by]), run_time, [quote(by)]))
+    # Flattening carries a record's table name along, so the group stands in for that.
+    records = raw.read(batch).withColumn("table_name", column_named(by).cast("string"))
+    results = run_records.results(run_records.runs(records))
+    value = F.col("table_name").cast(group[0].dataType).alias(by)
+    clean.append(_clean_batch(clean, run_time), results.select(value, *run_records.CLEAN_COLUMNS))
+
+    sizes = frame.groupBy(quote(by)).agg(F.count("*").alias("element_count"))
+    set_aside = _skipped(spark, suite.skipped).agg(F.collect_list(F.struct("*"))).scalar()
+    skipped = sizes.withColumn("_rules", set_aside).select(quote(by), "element_count", F.inline("_rules"))
+    evaluated = _evaluated(results, value, "result.result.element_count")
+    return ValidationReport(raw.name, clean.name, suite.skipped, evaluated.unionByName(skipped, True))
 
 
 def lint_stored_rules(spark: SparkSession, database: str, schema: str, log_schema: str = "validation") -> DataFrame:
@@ -155,8 +196,17 @@ def _rule_table(database: str, schema: str, log_schema: str) -> str:
     return qualified(database, log_schema, f"{schema}_expectations")
 
 
-def _outcomes(results: DataFrame, skipped: dict[Rule, str]) -> DataFrame:
-    evaluated = results.select(
+def _raw_batch(log: TableLog | ExistingTable, run_time: datetime) -> str:
+    return log.batch_of(run_records.run_time_of(F.col("run_id")) == time_literal(run_time), run_time)
+
+
+def _clean_batch(log: TableLog | ExistingTable, run_time: datetime) -> str:
+    return log.batch_of(F.col("runtime") == time_literal(run_time), run_time)
+
+
+def _evaluated(results: DataFrame, *carried: Column | str) -> DataFrame:
+    return results.select(
+        *carried,
         "result.meta.rule_id",
         F.col("expectation_type").alias("expectation"),
         "result.meta.column_name",
@@ -165,10 +215,12 @@ def _outcomes(results: DataFrame, skipped: dict[Rule, str]) -> DataFrame:
         F.nullif(F.col("observed_value"), F.lit("null")).alias("observed_value"),
         json_number(F.col("result.result.observed_value")).alias("observed_number"),
     )
+
+
+def _skipped(spark: SparkSession, skipped: dict[Rule, str]) -> DataFrame:
     rows = [(rule.rule_id, rule.copies, rule.expectation, rule.column_name, why) for rule, why in skipped.items()]
     layout = "rule_id int, _copies int, expectation string, column_name string, reason string"
-    set_aside = _each_copy(literal_table(results.sparkSession, rows, layout), "rule_id")
-    return evaluated.unionByName(set_aside.withColumn("outcome", F.lit("skipped")), allowMissingColumns=True)
+    return _each_copy(literal_table(spark, rows, layout), "rule_id").withColumn("outcome", F.lit("skipped"))
 
 
 def _each_copy(rules: DataFrame, id_column: str) -> DataFrame:

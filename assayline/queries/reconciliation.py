@@ -10,6 +10,7 @@ from assayline.errors import ReconcileError
 from assayline.operators import comparison_reports
 from assayline.operators.compare import KEY, column_text, key_coverage
 from assayline.operators.documents import field_census
+from assayline.operators.freshness import load_lags
 from assayline.plans import cleaning, setup
 from assayline.plans.reconciliation import mark_finished, require_success
 from assayline.queries.warehouse import COPIED_COLLECTIONS, RUN_TIME, Warehouse, union_all
@@ -104,6 +105,17 @@ def reconcile_column_agreement(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.for_each_collection(agreement)
 
 
+def copy_freshness(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each copy takes to load an update, and which differences a pending load may explain."""
+    warehouse = Warehouse(spark, folder)
+
+    def lags(name: str) -> DataFrame:
+        sides = warehouse.lines(name), warehouse.table(name), warehouse.mapping(name)
+        return load_lags(*sides, "updatedAt", "loaded_at").select(F.lit(name).alias("source"), "*")
+
+    return warehouse.for_each_collection(lags)
+
+
 def recheck_logged_differences(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each cell that was ever logged still differs today."""
     warehouse = Warehouse(spark, folder)

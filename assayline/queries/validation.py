@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from assayline.checks import Check
 from assayline.operators import rules, run_history
 from assayline.operators.evaluate import evaluate, observed_double
-from assayline.plans.validation import TableValidation
+from assayline.plans.validation import TableValidation, validate_groups
 from assayline.queries.warehouse import REDEMPTION_CHECKS, RUN_TIME, UNIQUE_ID_CHECK, Warehouse, union_all
 from assayline.session import side_by_side
-from assayline.sources.folders import Folder
-from assayline.sources.tables import table_path
 
 _RULE_OUTCOME = ["rule_id", "expectation", "column_name", "outcome", "unexpected_count"]
 
@@ -30,6 +28,13 @@ def validate_full_catalogue(spark: SparkSession, folder: str) -> DataFrame:
     return redemptions.run(RUN_TIME).rules.select(*_RULE_OUTCOME, "observed_number")
 
 
+def validate_full_catalogue_by_tenant(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the redemptions' whole stored suite for each tenant by itself, and log each tenant's run."""
+    database, schema = spark.catalog.currentCatalog(), Warehouse(spark, folder).namespace_with_rules(["redemptions"])
+    report = validate_groups(spark, database, schema, "redemptions", "tenant_id", RUN_TIME, "redemption_id", schema)
+    return report.rules.select("tenant_id", *_RULE_OUTCOME[:3], "element_count", *_RULE_OUTCOME[3:], "observed_number")
+
+
 def validate_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Validate three tables on two days, resuming one run that stopped between its writes, and read the logs back."""
     validations = _validations(spark, folder, ["app_users", "vouchers", "taxonomies"])
@@ -79,9 +84,6 @@ def lint_rules(spark: SparkSession, folder: str) -> DataFrame:
 def _validations(
     spark: SparkSession, folder: str, tables: list[str], order_by: str | None = None
 ) -> list[TableValidation]:
-    """Register the tables and their rules, in place, in a new namespace that also takes the logs."""
-    schema = Warehouse(spark, folder).new_namespace()
-    for name, stored_as in [(f"{schema}_expectations", "expectation_rules"), *((table, table) for table in tables)]:
-        spark.catalog.createTable(f"{schema}.{name}", Folder(spark, table_path(folder, stored_as)).uri(), "parquet")
+    schema = Warehouse(spark, folder).namespace_with_rules(tables)
     database = spark.catalog.currentCatalog()
     return [TableValidation(spark, database, schema, table, order_by, log_schema=schema) for table in tables]

@@ -17,8 +17,9 @@ from assayline.plans.reconciliation import Reconciler
 from assayline.session import fresh_folder, side_by_side
 from assayline.sources.catalog import create_namespace
 from assayline.sources.exports import collection_lines
+from assayline.sources.folders import Folder
 from assayline.sources.logs import Log
-from assayline.sources.tables import read_table, spread
+from assayline.sources.tables import read_table, spread, table_path
 
 RUN_TIME = datetime(2024, 4, 1, 9)
 RECIPIENT = "alerts@example.com"
@@ -92,6 +93,14 @@ class Warehouse:
         create_namespace(self.spark, name, fresh_folder(self.spark, "namespace"))
         return name
 
+    def namespace_with_rules(self, tables: Sequence[str]) -> str:
+        """Register the tables and their rules, in place, in a new namespace that can also take their logs."""
+        schema = self.new_namespace()
+        for name, stored_as in [(f"{schema}_expectations", "expectation_rules"), *zip(tables, tables, strict=True)]:
+            location = Folder(self.spark, table_path(self.folder, stored_as)).uri()
+            self.spark.catalog.createTable(f"{schema}.{name}", location, "parquet")
+        return schema
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)

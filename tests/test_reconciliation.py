@@ -11,6 +11,7 @@ from assayline.errors import BadMappingsError, NoMappingsError
 from assayline.operators import compare
 from assayline.operators.compare import AGREEMENT_CLASSES, DIFFERENCE, Comparison
 from assayline.operators.comparison_reports import column_agreement, sampled_rates
+from assayline.operators.freshness import load_lags
 from assayline.operators.mappings import ColumnMapping, load_mapping
 from assayline.plans.cleaning import repair_copy
 from assayline.queries.reconciliation import sampled_reconcile
@@ -135,6 +136,18 @@ def test_crowded_keys_give_what_pairing_every_row_would(spark, as_if_large, monk
     assert differing == {key: {cell[3] for cell in differences if cell[0] == key} for key, *_ in cells}
 
 
+def test_load_lags_tell_pending_keys_from_loaded_ones(spark):
+    def document(key: str, seconds: int) -> str:
+        time = NOW + timedelta(seconds=seconds)
+        return json.dumps({"_id": key, "qty": 1, "at": {"$date": f"{time.isoformat()}Z"}})
+
+    documents = [document("slow", -50), *(document(key, 0) for key in ("prompt", "slow", "stale", "lost")), "{}"]
+    arrivals = [("prompt", 1, 0), ("slow", 1, -5), ("slow", 2, 2.5), ("slow", 1, 9), ("stale", 2, -1), (None, 1, 0)]
+    rows = [(key, None, quantity, NOW + timedelta(seconds=seconds)) for key, quantity, seconds in arrivals]
+    lags = load_lags(lines(spark, documents), table(spark, f"{COPY}, at timestamp_ntz", rows), MAPPING, "at", "at")
+    assert_rows(lags, [(NOW.date(), 4, 1, 2, 1, 1, 1, 1.25, 2.5), (None, 1, 0, 0, 1, 0, 1, None, None)])
+
+
 def test_a_repair_changes_only_cells_that_differ_and_are_safe(spark, tmp_path):
     documents = [
         {"_id": "fix", "code": "new", "qty": None},
