@@ -6,7 +6,7 @@ predicts the class of the next token; the token within its class follows the cor
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -15,10 +15,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from assayline.llm.arrays import offsets, ragged_range, segment_sums
 from assayline.llm.optimizer import Adam
+from assayline.llm.softmax import softmax_parts
 
-_WINDOWS_PER_STEP, _WINDOWS_SCORED_AT_ONCE = 96, 256
+_WINDOWS_PER_STEP, _WINDOWS_SCORED_AT_ONCE = 96, 150
 _REGROUPINGS = 6
-_SAFE_SUM = 2.0**80
 _LN_2 = math.log(2)
 
 
@@ -59,10 +59,9 @@ class _Weights(NamedTuple):
 
 
 class _Activations(NamedTuple):
-    """``state`` has a row for each scored place, and ``odds`` a column, whose sum is in ``totals``."""
+    """``tokens`` has a matrix for each window. The rest have a column for each scored place, so their rows are long."""
 
     tokens: np.ndarray
-    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
     state: np.ndarray
@@ -101,7 +100,7 @@ class AttentionModel:
         weights.embedding[:] = random.normal(0, 0.3, weights.embedding.shape)
         weights.query[:] = random.normal(0, 1 / width, weights.query.shape)
         weights.output[:, -1] = np.log2(class_chances)
-        distances = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
+        distances = np.arange(shape.context - shape.stride, shape.context) - np.arange(shape.context)[:, None]
         self._distances, self._visible = np.maximum(distances, 0), (distances >= 0).astype(np.float32)
 
     def windows(self, texts: Sequence[np.ndarray]) -> Windows:
@@ -142,45 +141,47 @@ class AttentionModel:
         width, stride = self.shape.width, self.shape.stride
         gradient = np.zeros(len(self.parameters), self.parameters.dtype)
         weights, of = self._named(self.parameters), self._named(gradient)
-        tokens, keys, queries, attention, state, by_logits, totals = self._forward(weights, batch.rows)
+        tokens, queries, attention, state, by_logits, totals = self._forward(weights, batch.rows, rough=True)
 
         shares = batch.real.ravel() * gradient.dtype.type(_LN_2 / np.count_nonzero(batch.real))
         by_logits *= shares / totals
         np.subtract.at(by_logits.reshape(-1), _target_cells(batch), shares)
-        np.matmul(by_logits, state, out=of.output)
+        np.matmul(by_logits, state.T, out=of.output)
+        by_state = weights.output[:, :-1].T @ by_logits
+        by_own, by_mixture = by_state[:width], by_state[width:]
 
-        by_window = by_logits.reshape(len(by_logits), -1, stride).transpose(1, 2, 0)
-        by_mixture = by_window @ weights.output[:, width:-1]
-        by_scores = (by_mixture * _LN_2) @ keys
-        by_scores -= np.einsum("wtc,wtc->wt", by_scores, attention)[:, :, None]
+        by_scores = _window_products(tokens, by_mixture)
+        by_scores -= np.einsum("fp,fp->p", by_mixture, state[width:-1])
         by_scores *= attention
-        of.distance[:] = np.bincount(self._distances.ravel(), _row_sums(by_scores.reshape(len(keys), -1).T))
-        by_queries = by_scores @ tokens
-        np.matmul(state[:, :width].T, by_queries.reshape(-1, width), out=of.query)
-
-        by_tokens = attention.transpose(0, 2, 1) @ by_mixture
-        by_tokens += by_scores.transpose(0, 2, 1) @ queries
-        by_tokens[:, -stride:] += by_window @ weights.output[:, :width] + by_queries @ weights.query.T.copy()
+        by_scores *= _LN_2
+        by_cell = np.ones(len(tokens), gradient.dtype) @ by_scores.reshape(len(by_scores), -1, stride)
+        of.distance[:] = np.bincount(self._distances.ravel(), by_cell.ravel())
+        by_queries = _window_products(tokens.mT, by_scores)
+        np.matmul(state[:width], by_queries.T, out=of.query)
+        by_own += weights.query @ by_queries
+
+        by_tokens = _by_window(attention, stride) @ _by_window(by_mixture, stride).mT
+        by_tokens += _by_window(by_scores, stride) @ _by_window(queries, stride).mT
+        by_tokens[:, -stride:] += _by_window(by_own, stride).mT.copy()
         # Scattering costs the same for an element of any size, so two numbers go together as one complex number.
         pair, cells = np.result_type(gradient.dtype, np.complex64), self._cells.take(batch.rows, axis=0)
         np.add.at(of.embedding.reshape(-1).view(pair), cells.ravel(), by_tokens.ravel().view(pair))
         return gradient
 
-    def _forward(self, weights: _Weights, rows: np.ndarray) -> _Activations:
+    def _forward(self, weights: _Weights, rows: np.ndarray, rough: bool = False) -> _Activations:
         """Masked attention over a batch of windows."""
         width, stride = self.shape.width, self.shape.stride
         tokens = weights.embedding.take(rows, axis=0)
-        keys, queries = tokens.transpose(0, 2, 1).copy(), tokens[:, -stride:] @ weights.query
-        causal_mask = self._visible * np.exp2(weights.distance).take(self._distances)
-        attention, sums = _softmax_parts(lambda: queries @ keys, causal_mask)
-        attention *= (1 / sums).reshape(-1, stride, 1)
+        state = np.empty((2 * width + 1, len(rows) * stride), tokens.dtype)
+        state[:width], state[-1] = tokens[:, -stride:].reshape(-1, width).T, 1
+        queries = weights.query.T @ state[:width]
 
-        state = np.empty((len(rows), stride, 2 * width + 1), tokens.dtype)
-        state[:, :, :width], state[:, :, -1] = tokens[:, -stride:], 1
-        np.matmul(attention, tokens, out=state[:, :, width:-1])
-        state = state.reshape(-1, 2 * width + 1)
-        odds, totals = _softmax_parts(lambda: (weights.output @ state.T).T)
-        return _Activations(tokens, keys, queries, attention, state, odds.T, totals)
+        causal_mask = self._visible * np.exp2(weights.distance).take(self._distances)
+        causal_mask = causal_mask.repeat(len(rows), axis=0).reshape(len(causal_mask), -1)
+        attention, sums = softmax_parts(_window_products(tokens, queries), causal_mask, rough)
+        attention *= 1 / sums
+        np.matmul(tokens.mT, _by_window(attention, stride), out=_by_window(state[width:-1], stride))
+        return _Activations(tokens, queries, attention, state, *softmax_parts(weights.output @ state, rough=rough))
 
     def _regrouped(self, classes: np.ndarray, sample: Sequence[np.ndarray]) -> np.ndarray:
         """Repeatedly move each token of the sample to the class whose members follow the same tokens as it does."""
@@ -200,27 +201,17 @@ class AttentionModel:
         return _Weights(*[flat[part].reshape(shape) for part, shape in self._layout])
 
 
-def _softmax_parts(scores: Callable[[], np.ndarray], mask: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The numerators of a softmax over the last axis, each multiplied by ``mask``, and the denominators."""
-
-    def parts(powers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        np.exp2(powers, out=powers)
-        if mask is not None:
-            powers *= mask
-        return powers, _row_sums(powers.reshape(-1, powers.shape[-1]))
-
-    # Shifting each row by its maximum changes no result and is slow, so it is done only if the sums demand it.
-    with np.errstate(over="ignore", invalid="ignore"):
-        numerators, sums = parts(scores())
-    if 1 / _SAFE_SUM < sums.min() <= sums.max() < _SAFE_SUM:
-        return numerators, sums
-    visible = scores() if mask is None else np.where(mask > 0, scores(), -np.inf)
-    visible -= visible.max(axis=-1, keepdims=True)
-    return parts(visible)
+def _by_window(columns: np.ndarray, stride: int) -> np.ndarray:
+    """A view of a matrix with a column for each scored place as one matrix for each window."""
+    return columns.reshape(len(columns), -1, stride).transpose(1, 0, 2)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def _window_products(matrices: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """Multiply the column of each scored place by the matrix of its window."""
+    stride = columns.shape[1] // len(matrices)
+    products = np.empty((matrices.shape[1], columns.shape[1]), columns.dtype)
+    np.matmul(matrices, _by_window(columns, stride), out=_by_window(products, stride))
+    return products
 
 
 def _target_cells(batch: Windows) -> np.ndarray:

@@ -75,7 +75,8 @@ def score_documents(
     encoded = annotate(texts, partial(_encode, subwords, common), _ENCODED, BATCH_BYTES)
     encoded = store(encoded.drop("text").withColumn("row", F.monotonically_increasing_id()))
 
-    model = _train(encoded.where(~F.col("held_out")).select("ids"), _subword_counts(known, subwords), shape, training)
+    learned = encoded.where(~F.col("held_out")).select("ids")
+    model = _train(learned, _subword_counts(learned, len(vocabulary)), shape, training)
     carried = encoded.drop("ids", "rare_words")
     scored = map_batches(
         encoded.select(*carried.columns, "ids"),
@@ -152,20 +153,18 @@ def _encode(subwords: Broadcast, common: Broadcast, texts: list[bytes]) -> list:
     return [tokens.counts, tokens.per_text((learned > 0)[codes]), tokens.per_text(gains[codes]), rare_words, per_text]
 
 
-def _subword_counts(known: DataFrame, subwords: Broadcast) -> np.ndarray:
-    """How often each subword, and last the end, occurs in all training texts."""
-    end = len(subwords.value)
+def _subword_counts(texts: DataFrame, end: int) -> np.ndarray:
+    """How often each subword, and last the end, occurs in all the encoded texts."""
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         totals = np.zeros(end + 1, np.int64)
         for batch in batches:
-            uses, is_end = batch["learned"].to_numpy(), np.asarray(pc.equal(batch["word"], _END))
-            ids, bounds = subwords.value.encode_words(batch["word"].filter(~is_end).to_pylist())
-            np.add.at(totals, ids, np.repeat(uses[~is_end], np.diff(bounds)))
-            totals[end] += uses[is_end].sum()
+            ids = np.frombuffer(b"".join(batch["ids"].to_pylist()), np.min_scalar_type(end))
+            totals += np.bincount(ids, minlength=end + 1)
+            totals[end] += len(batch)
         yield [np.flatnonzero(totals), totals[totals > 0]]
 
-    summed = map_batches(known, tally, "id long, uses long").groupBy("id").sum("uses").toArrow()
+    summed = map_batches(texts, tally, "id long, uses long").groupBy("id").sum("uses").toArrow()
     counts = np.zeros(end + 1, np.int64)
     counts[summed[0].to_numpy()] = summed[1].to_numpy()
     return counts

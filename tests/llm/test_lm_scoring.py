@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from assayline.llm.attention import AttentionModel, Shape
 from assayline.llm.lm_scoring import Training, score_documents
 from assayline.llm.optimizer import Adam
+from assayline.llm.softmax import softmax_parts
 from tests.llm import brute_force
 from tests.llm.support import ODD_ROWS, documents
 from tests.support import assert_rows
@@ -54,6 +55,24 @@ def test_the_gradient_matches_finite_differences():
     assert gradient == pytest.approx(slopes, abs=1e-6)
 
 
+@pytest.mark.parametrize(("rough", "error"), [(False, 2e-5), (True, 0.062)])
+@pytest.mark.parametrize("largest", [1, 59, 900])
+def test_the_single_precision_softmax_stays_within_its_stated_error(rough, error, largest):
+    scores = np.random.default_rng(0).uniform(-largest, largest, (6, 2000)).astype(np.float32)
+    mask = np.triu(np.ones_like(scores))
+    visible = np.where(mask > 0, scores.astype(np.float64), -np.inf)
+    numerators, sums = softmax_parts(scores, mask, rough)
+    np.testing.assert_allclose(numerators / sums, np.exp2(visible - np.logaddexp2.reduce(visible)), error, 1e-37)
+
+
+def test_single_precision_scores_and_trains_as_double_precision_does():
+    double, single = random_model(), random_model()
+    single.parameters = single.parameters.astype(np.float32)
+    assert single.log_probabilities(TEXTS) == pytest.approx(double.log_probabilities(TEXTS), rel=1e-5)
+    exact, rough = (model.gradient(model.windows(TEXTS)) for model in (double, single))
+    assert np.linalg.norm(rough - exact) < 0.03 * np.linalg.norm(exact)
+
+
 def test_shared_classes_start_from_the_unigram_distribution():
     chances = np.log((COUNTS + 0.5) / (COUNTS + 0.5).sum())
     scores = AttentionModel(COUNTS, Shape(classes=2)).log_probabilities(TEXTS)
