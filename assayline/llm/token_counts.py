@@ -3,18 +3,24 @@
 The best segmentation of a pre-token follows from those of its prefixes. So the distinct pre-tokens of a few
 megabytes of text go into a trie, whose every node computes its forward score once, for all words that pass through
 it. The node where a pre-token ends stores its token count, and a document's count is a sum of look-ups.
+
+The trie grows a whole level at a time, by array operations. Words that reach deeper than nearly all others would make
+levels of a node or two, so they have a trie of their own, which grows node by node.
 """
 
 import math
 from array import array
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayline.llm.arrays import NOT_SPACE, TextBlock, Words, flags
+from assayline.llm.arrays import NOT_SPACE, TextBlock, Words, flags, offsets, ragged_range
 from assayline.llm.frames import BATCH_BYTES, annotate
 from assayline.llm.vocabulary import Vocabulary
 
@@ -22,6 +28,9 @@ from assayline.llm.vocabulary import Vocabulary
 _UNIT = 2.0**-20
 _UNKNOWN_PENALTY = 10.0
 _UNFINISHED = 1
+# A merit is a score times this, less a token count below it. So the higher score wins, and then the fewer tokens.
+_LEVELS = 256
+_NO_MERIT = np.iinfo(np.int64).min // 2
 
 
 class UnigramModel:
@@ -46,6 +55,50 @@ class UnigramModel:
         """Every start of a piece, with its score if it is itself a piece."""
         return {piece[:end]: _UNFINISHED for piece in self.scores for end in range(1, len(piece))} | self.scores
 
+    @cached_property
+    def matcher(self) -> "PieceMatcher":
+        return PieceMatcher(self.prefixes)
+
+
+class PieceMatcher:
+    """Follows many pieces at once, byte by byte. A state stands for a start of a piece, and 0 for the empty one."""
+
+    def __init__(self, prefixes: Mapping[bytes, int]):
+        ordered = sorted(sorted(prefixes.keys() - {b""}), key=len)
+        states = {prefix: state for state, prefix in enumerate([b"", *ordered])}
+        self._steps = np.array([-1, *(states[prefix[:-1]] << 8 | prefix[-1] for prefix in ordered)])
+        scores = np.array([_UNFINISHED, *map(prefixes.get, ordered)])
+        self.merits = np.where(scores == _UNFINISHED, _NO_MERIT, scores * _LEVELS - 1)
+
+    def advance(self, states: np.ndarray, next_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The places of the states that some piece continues with their byte, and the states that those reach."""
+        steps = states << 8 | next_bytes
+        reached = np.searchsorted(self._steps, steps)
+        continued = np.flatnonzero(self._steps.take(reached, mode="clip") == steps)
+        return continued, reached[continued]
+
+
+class _Level(NamedTuple):
+    """The nodes at one depth of a trie. Those from ``bounds[i]`` up to ``bounds[i + 1]`` are node ``i``'s open pieces.
+
+    Each has its state and the merit of the text before it. A node's first is empty, and so holds the node's own merit.
+    """
+
+    bounds: np.ndarray
+    states: np.ndarray
+    merits: np.ndarray
+
+    def children(self, parents: np.ndarray, next_bytes: np.ndarray, matcher: PieceMatcher) -> "_Level":
+        sizes, nodes = np.diff(self.bounds)[parents], np.arange(len(parents))
+        inherited, owners = ragged_range(self.bounds[parents], sizes), np.repeat(nodes, sizes)
+        continued, states = matcher.advance(self.states[inherited], next_bytes[owners])
+        merits = self.merits[inherited[continued]]
+        # Every byte is a piece, so each node has at least one that ends there.
+        sizes = np.bincount(owners[continued])
+        firsts = offsets(sizes)[:-1]
+        best = np.maximum.reduceat(merits + matcher.merits[states], firsts)
+        return _Level(offsets(sizes + 1), np.insert(states, firsts, 0), np.insert(merits, firsts, best))
+
 
 class SegmentationTrie:
     """Each node holds the score and the token count of the best segmentation of its prefix; fewer tokens win a tie."""
@@ -81,6 +134,34 @@ class SegmentationTrie:
         return node
 
 
+def best_segmentations(words: pa.Array, model: UnigramModel) -> tuple[np.ndarray, np.ndarray]:
+    """The score and the token count of each word."""
+    sizes = pc.binary_length(words).to_numpy()
+    scores, counts = np.zeros((2, len(words)), np.int64)
+    short = sizes < _LEVELS
+    merits = _merits_by_level(b"".join(words.filter(short).to_pylist()), sizes[short], model.matcher)
+    scores[short], counts[short] = -(-merits // _LEVELS), -merits % _LEVELS
+
+    trie = SegmentationTrie(model)
+    terminals = np.fromiter(map(trie.insert, words.filter(~short).to_pylist()), np.int64)
+    scores[~short], counts[~short] = np.asarray(trie.scores)[terminals], np.asarray(trie.counts)[terminals]
+    return scores, counts
+
+
+def _merits_by_level(joined: bytes, sizes: np.ndarray, matcher: PieceMatcher) -> np.ndarray:
+    """Walk all words down a trie together. Each takes the merit of the node where it ends."""
+    content, starts = np.frombuffer(joined, np.uint8), offsets(sizes)
+    merits, walking = np.zeros(len(sizes), np.int64), np.flatnonzero(sizes)
+    level, nodes = _Level(np.array([0, 1]), np.array([0]), np.array([0])), np.zeros_like(walking)
+    for depth in range(sizes.max(initial=0)):
+        edges, nodes = np.unique(nodes << 8 | content[starts[walking] + depth], return_inverse=True)
+        level = level.children(edges >> 8, edges & 0xFF, matcher)
+        ends = sizes[walking] == depth + 1
+        merits[walking[ends]] = level.merits[level.bounds[nodes[ends]]]
+        walking, nodes = walking[~ends], nodes[~ends]
+    return merits
+
+
 def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     """Add or replace ``n_pretokens``, ``n_tokens`` and ``log_probability``, that of the best segmentation.
 
@@ -93,9 +174,7 @@ def count_tokens(docs: DataFrame, model: UnigramModel) -> DataFrame:
     def count(texts: list[bytes]) -> list:
         pretokens = _pretokens(TextBlock(texts))
         distinct, codes = pretokens.distinct()
-        trie = SegmentationTrie(shipped.value)
-        terminals = np.fromiter(map(trie.insert, distinct.to_pylist()), np.int64)[codes]
-        tokens, scores = (pretokens.per_text(np.asarray(column)[terminals]) for column in (trie.counts, trie.scores))
+        scores, tokens = (pretokens.per_text(column[codes]) for column in best_segmentations(distinct, shipped.value))
         return [pretokens.counts, tokens, scores * _UNIT]
 
     return annotate(docs, count, "n_pretokens long, n_tokens long, log_probability double", BATCH_BYTES)

@@ -4,12 +4,13 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from assayline.llm.bpe import cut_into_chunks, decode_documents, encode_documents, join_encodings
-from assayline.llm.token_counts import SegmentationTrie, UnigramModel, count_tokens, token_totals
+from assayline.llm.token_counts import SegmentationTrie, UnigramModel, best_segmentations, count_tokens, token_totals
 from assayline.llm.vocabulary import Vocabulary
 from tests.llm.support import ODD_ROWS, documents, prose
 from tests.support import assert_rows, table
@@ -89,6 +90,18 @@ def test_the_trie_holds_the_best_segmentation_and_one_node_per_prefix(pieces, wo
     assert len(trie.scores) == 1 + len({word[: end + 1] for word in words for end in range(len(word))})
 
 
+@settings(deadline=None)
+@given(
+    st.dictionaries(st.text("abc", min_size=1, max_size=4).map(str.encode), st.integers(-4, 0)),
+    st.lists(st.text("abcé\0", max_size=12).map(str.encode)),
+    st.lists(st.integers(253, 258), max_size=2),
+)
+def test_words_of_any_length_get_their_best_segmentation_when_walked_together(pieces, words, long_sizes):
+    model, words = UnigramModel(pieces), words + [(b"abca" * size)[:size] for size in long_sizes]
+    scores, counts = best_segmentations(pa.array(words, pa.binary()), model)
+    assert list(zip(scores, -counts, strict=True)) == [best_segmentation(word, model.scores, 4) for word in words]
+
+
 def test_token_counts_are_those_of_segmenting_each_text_by_itself(spark):
     pieces = {b"zz": -3.0, b"z": -2.0, b" the": -1.0, b" ": -2.0, b"ka": -2.5, b"kalo": -5.0, b"lo": -2.5}
     model, expected = UnigramModel(pieces), []
