@@ -87,3 +87,16 @@ def test_queries_report_the_digests_of_their_operators_results(spark, small_tabl
         queries.secret_spans(spark, small_tables).select("doc_id", "n_assign", "base_sha256"),
         [(doc_id, len(re.findall("assign", spans)), sha256(spans.encode())) for doc_id, spans in listed.items()],
     )
+
+
+@pytest.mark.parametrize(
+    "query",
+    [queries.repeated_passages, queries.bpe_round_trip, queries.duplicate_classes, queries.language_model_scores],
+)
+def test_results_are_rebuilt_after_all_shuffle_output_is_lost(spark, small_tables, as_if_large, query):
+    result = query(spark, small_tables)
+    before = result.collect()
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert before
+    assert_rows(result, before)
