@@ -2,10 +2,14 @@
 
 import operator
 from collections.abc import Callable, Iterable
+from functools import lru_cache, reduce, wraps
+from typing import TypeVar
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+Built = TypeVar("Built")
+
 
 def quote(name: str) -> str:
     """``name`` as an identifier, whatever characters it holds."""
@@ -27,6 +31,20 @@ def computed_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
+def with_steps(frame: DataFrame, steps: Iterable[dict[str, Column]]) -> DataFrame:
+    """Add the columns of each step, which may read those of the steps before."""
+    return reduce(lambda so_far, step: so_far.withColumns(step), steps, frame)
+
+
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Reuse, within one Spark application, the expressions that ``build`` makes of the same plain arguments.
+
+    A large expression takes thousands of calls into the JVM, which a job would repeat for each table or batch.
+    """
+    remembered = lru_cache(maxsize=64)(lambda application, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkSession.active().sparkContext, *arguments))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return _balanced(list(conditions) or [F.lit(False)], operator.or_)
 

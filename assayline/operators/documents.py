@@ -17,7 +17,7 @@ from assayline.functions.documents import (
     read_fields,
     true_types,
 )
-from assayline.functions.expressions import column_named, computed_once, let
+from assayline.functions.expressions import built_once, column_named, computed_once, let, with_steps
 from assayline.functions.json_text import members, readable_json, strict_json
 from assayline.functions.text import text_form
 from assayline.operators.lookup import Lookup
@@ -40,31 +40,40 @@ def document_texts(lines: DataFrame, fields: Sequence[str], time_field: str | No
     time it holds is added as ``time``. A frame with an ``_id`` column is a typed source, whose rows are the documents;
     only the wanted fields of it are read, and only the new columns are returned.
     """
-    paths = [field.split(".") for field in (ID_FIELD, *fields)]
-    time_paths = [time_field.split(".")] if time_field else []
+    paths, time_paths = _paths(fields, time_field)
     if ID_FIELD in lines.columns:
         key, *texts = (text_form(*_typed_field(lines, path)) for path in paths)
         times = [as_clock(*_typed_field(lines, path)).alias("time") for path in time_paths]
         return lines.select(key.alias("object_id"), F.array(*texts).cast("array<string>").alias("texts"), *times)
 
+    parsed = with_steps(lines, _parsing_steps(tuple(fields), time_field))
+    texts = [F.col("_texts")[0].alias("object_id"), F.slice("_texts", 2, len(fields)).alias("texts")]
+    return parsed.select(*lines.columns, *texts, *(F.col("_time").alias("time") for _ in time_paths))
+
+
+@built_once
+def _parsing_steps(fields: tuple[str, ...], time_field: str | None) -> list[dict[str, Column]]:
+    """From a ``document`` to the ``_texts`` of its id and fields, and to its ``_time``."""
+    paths, time_paths = _paths(fields, time_field)
     line, wanted, again = F.col("document"), paths + time_paths, F.col("_again")
     lacks_types = F.col("_imitates") & F.col("_typed").isNull()
-    parsed = (
-        lines.withColumns({"_values": read_fields(line, wanted), "_imitates": may_imitate(line)})
-        .withColumn("_typed", F.when(F.col("_imitates"), strict_json(line)))
-        .withColumn("_again", computed_once(read_again(line, wanted, F.col("_values"), lacks_types)))
-    )
     values, typed = F.coalesce(again["values"], "_values"), F.when(again.isNull(), F.col("_typed"))
 
     def text(value: Column, index: Column) -> Column:
         return F.coalesce(again["strings"][index], field_text(value, F.lit(wanted)[index], typed))
 
-    texts = F.transform(values, text)
     stamp = F.when(again["strings"][len(paths)].isNull(), values[len(paths)])
-    times = [field_time(stamp, F.lit(names), typed).alias("time") for names in time_paths]
-    return parsed.withColumn("_texts", computed_once(F.when(values.isNotNull(), texts))).select(
-        *lines.columns, F.col("_texts")[0].alias("object_id"), F.slice("_texts", 2, len(fields)).alias("texts"), *times
-    )
+    return [
+        {"_values": read_fields(line, wanted), "_imitates": may_imitate(line)},
+        {"_typed": F.when(F.col("_imitates"), strict_json(line))},
+        {"_again": computed_once(read_again(line, wanted, F.col("_values"), lacks_types))},
+        {"_texts": computed_once(F.when(values.isNotNull(), F.transform(values, text)))},
+        *({"_time": field_time(stamp, F.lit(names), typed)} for names in time_paths),
+    ]
+
+
+def _paths(fields: Sequence[str], time_field: str | None) -> tuple[list[list[str]], list[list[str]]]:
+    return [field.split(".") for field in (ID_FIELD, *fields)], [time_field.split(".")] if time_field else []
 
 
 def parse_export(lines: DataFrame, fields: Sequence[str], time_field: str | None = None) -> ParsedExport:

@@ -34,19 +34,17 @@ def load_mapping(mappings: DataFrame, collection: str, available: Sequence[str]
     own = mappings.where(F.col("collection_name") == collection).select("source_column", "target_column").dropna()
     field, column = F.col("source_column"), F.lower("target_column")
     is_known = F.lit(True) if available is None else column.isin([name.lower() for name in available])
-    # One row for each available column, and one for all the others.
-    feeds = own.groupBy(F.when(is_known, column).alias("column")).agg(
-        F.min(field).alias("field"),
-        (F.min(field) < F.max(field)).alias("is_contested"),
-        F.collect_set(F.when(is_known, F.col("target_column"))).alias("spellings"),
-        F.min("target_column").alias("example"),
+    # One row for each spelling of an available column, and one for all the others.
+    feeds = own.groupBy(F.when(is_known, F.col("target_column")).alias("column")).agg(
+        F.min(field).alias("field"), F.max(field).alias("last_field"), F.min("target_column").alias("example")
     )
     rows = feeds.collect()
     if not rows:
         raise NoMappingsError(f"the collection {collection} has no column mappings")
     if unknown := [row.example for row in rows if row.column is None]:
         raise BadMappingsError(f"{collection} is mapped to columns that its copy lacks, such as {unknown[0]}")
-    if any(row.is_contested for row in rows) or len({row.field for row in rows}) < len(rows):
+    pairs = {(name, row.column.lower()) for row in rows for name in (row.field, row.last_field)}
+    if any(len(set(side)) < len(pairs) for side in zip(*pairs, strict=True)):
         raise BadMappingsError(f"{collection} maps a field to two columns, or two fields to one column")
-    fields, columns = zip(*sorted((row.field, name) for row in rows for name in row.spellings), strict=True)
+    fields, columns = zip(*sorted((row.field, row.column) for row in rows), strict=True)
     return ColumnMapping(collection, fields, columns)

@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 
 from assayline.functions import exact_json
 from assayline.functions.dates import as_utc, iso_time
-from assayline.functions.expressions import computed_once, let, percent
+from assayline.functions.expressions import built_once, computed_once, let, percent, with_steps
 from assayline.functions.json_text import (
     changes_as_variant,
     compact_json,
@@ -114,30 +114,31 @@ def validations(run_rows: DataFrame, result_layout: str = _VERDICT) -> DataFrame
 
 def results(run_rows: DataFrame) -> DataFrame:
     """One row per result of each run: its place, the rule it belongs to and the columns of the clean log."""
-    written_time, kwargs = F.col("written_time"), F.col("result.expectation_config.kwargs")
-    settings = F.coalesce(F.map_filter(members(kwargs), lambda name, _: name != "batch_id"), F.create_map())
-    exact = F.col("result")[_EXACT]
     return (
         validations(run_rows, _RESULT)
         .withColumn("written_time", F.col("validation.meta.run_id.run_time"))
-        .withColumn("runtime", let(written_time.cast("string"), iso_time))
+        .withColumn("runtime", let(F.col("written_time").cast("string"), iso_time))
         .select("*", F.posexplode("validation.results").alias("result_index", "result"))
-        .select(
-            *RUN_KEY,
-            "run_time",
-            *PLACE_IN_RUN,
-            "result.expectation_config.expectation_type",
-            F.coalesce(member(kwargs, "$.column", "string"), F.lit(NO_COLUMN)).alias("column_name"),
-            "runtime",
-            "written_time",
-            F.coalesce(exact["config"], compact_json(settings)).alias("expectation_config"),
-            F.coalesce(exact["observed"], compact_json(F.col("result.result.observed_value"))).alias("observed_value"),
-            _succeeded(F.col("result")).alias("success_status"),
-            "result",
-        )
+        .select(*RUN_KEY, "run_time", *PLACE_IN_RUN, *_result_columns())
     )
 
 
+@built_once
+def _result_columns() -> list[Column | str]:
+    kwargs, exact = F.col("result.expectation_config.kwargs"), F.col("result")[_EXACT]
+    settings = F.coalesce(F.map_filter(members(kwargs), lambda name, _: name != "batch_id"), F.create_map())
+    return [
+        "result.expectation_config.expectation_type",
+        F.coalesce(member(kwargs, "$.column", "string"), F.lit(NO_COLUMN)).alias("column_name"),
+        "runtime",
+        "written_time",
+        F.coalesce(exact["config"], compact_json(settings)).alias("expectation_config"),
+        F.coalesce(exact["observed"], compact_json(F.col("result.result.observed_value"))).alias("observed_value"),
+        _succeeded(F.col("result")).alias("success_status"),
+        "result",
+    ]
+
+
 def flatten(raw: DataFrame, which: Literal["latest", "first"] = "latest") -> DataFrame:
     """The clean rows of one run per table."""
     return results(select_runs(raw, which)).select("table_name", *CLEAN_COLUMNS)
@@ -175,16 +176,21 @@ def _with_validations(run_rows: DataFrame, result_layout: str) -> DataFrame:
     A valid record that Spark refuses, or whose values it would alter, is rewritten in Python. It then takes the
     slower way through a variant, which nulls only those parts that have the wrong type.
     """
+    return with_steps(run_rows, _parsing_steps(result_layout))
+
+
+@built_once
+def _parsing_steps(result_layout: str) -> list[dict[str, Column]]:
     layout = (
         "array<struct<meta: struct<run_id: struct<run_time: variant>>, "
         f"statistics: struct<evaluated_expectations: bigint>, results: array<{result_layout}>>>"
     )
     text, at_once = F.col("run_validation"), F.col("validations")
     is_plain = F.lit(True) if result_layout == _VERDICT else ~changes_as_variant(text)
-    parsed = run_rows.withColumn("validations", F.when(is_plain, strict_parse(text, DataType.fromDDL(layout))))
+    parsed = F.when(is_plain, strict_parse(text, DataType.fromDDL(layout)))
     rewritten = in_python(_with_exact_texts, F.when(at_once.isNull() & is_json(text), text))
     either = F.coalesce(at_once, member(strict_json(rewritten), "$", layout))
-    return parsed.withColumn("validations", computed_once(either))
+    return [{"validations": parsed}, {"validations": computed_once(either)}]
 
 
 def _with_exact_texts(record: str) -> str:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from assayline.functions.dates import fits_format, is_common_date, iso_time
+from assayline.functions.expressions import built_once
 from assayline.functions.json_schema import text_matches_schema
 from assayline.functions.json_text import compact_json, is_json, readable_json, strict_json
 from assayline.functions.patterns import contains_pattern
@@ -81,6 +82,18 @@ def test_only_exactly_one_json_value_is_json(spark):
     assert dict(zip(texts, found, strict=True)) == {text: [bool(brute_force.parse_json(text))] * 2 for text in texts}
 
 
+def test_an_expression_is_built_once_for_each_argument(spark):
+    built = []
+
+    @built_once
+    def times(factor: int):
+        built.append(factor)
+        return F.col("id") * factor
+
+    assert [spark.range(5, 6).select(times(factor)).first()[0] for factor in (2, 3, 2)] == [10, 15, 10]
+    assert built == [2, 3]
+
+
 def test_compact_json_has_one_spelling_per_value(spark):
     spellings = {
         '{ "b": 1.50, "a": {"z": 5.0, "y": "\\u00e9"} }': '{"a":{"y":"é","z":5},"b":1.5}',
