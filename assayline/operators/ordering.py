suite_changes: shuffle each result once

Symptom: suite_changes wrote 74 MB of shuffle and read 78 MB for a 9 MB run log.
Evidence: Every result moved three times: to pick its config (19 MB), to get its run's number (21 MB) and, doubled, to meet the next run (24 MB). Only 14,764 changes came out of 329,570 configs.
Fix: Shuffle the results once into spans of consecutive runs and drop unchanged configs there. running_totals numbers the rest where it lies, and a long history is still cut across tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 364 -> 430 s, shuffle 0.97 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 228 -> 109 MB; at 6 GB of input CPU 998 -> 880 s, shuffle 5.88 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.68 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 522 -> 336 MB; with hot keys, at 1 GB of input CPU 340 -> 489 s, shuffle 0.97 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 228 -> 109 MB.

@@ -21,12 +21,40 @@ _WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNT
 Position = Callable[[Column], Column]
 
 
-def running_totals(frame: DataFrame, keys: Sequence[str], order: Sequence[str], **amounts: Column) -> DataFrame:
-    """Add the sum of each amount over a key's rows up to and including this one. ``order`` must have no ties."""
+def plan_ranges(frame: DataFrame) -> tuple[int, DataFrame]:
+    """How many ranges suit ``frame``, and a sample of it that is large enough to find their bounds.
+
+    Sampled ranges come out uneven. With two for each shuffle partition, even the largest holds less than a partition
+    would. A small frame gets fewer.
+    """
+    count, partitions = frame.count(), shuffle_partitions(frame.sparkSession)
+    share = _SAMPLES_PER_RANGE * partitions / max(count, 1)
+    return min(2 * partitions, count // _SAMPLES_PER_RANGE + 1), frame.sample(min(1.0, share), seed=0)
+
+
+def in_ranges(rows: DataFrame, ranges: int, sample: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Shuffle all rows into ranges of ``order`` that cut ``sample`` evenly, and number those in the column ``name``.
+
+    Tied rows share a range. Groups and windows with ``name`` among their keys need no further shuffle.
+    """
+    return _one_range_per_task(rows, ranges, sample, [*map(column_named, order)], []).withColumnRenamed(_RANGE, name)
+
+
+def running_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], cut_by: str | None = None, **amounts: Column
+) -> DataFrame:
+    """Add the sum of each amount over a key's rows up to and including this one. ``order`` must have no ties.
+
+    If :func:`in_ranges` has cut the rows along their keys and order, ``cut_by`` names its column. They are then not
+    shuffled again, and ``order`` need only hold within a range.
+    """
     groups = [column_named(key) for key in keys]
-    ranged, parts = _ranges_with_offsets(frame.withColumns(amounts), groups, order, list(amounts))
+    rows = frame.withColumns(amounts)
+    cut = rows.withColumn(_RANGE, column_named(cut_by)) if cut_by else _range_shuffled(rows, groups, order)
     so_far = Window.partitionBy(*groups, _RANGE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    totals = [(F.zeroifnull(f"{name}_before") + F.sum(name).over(so_far)).alias(name) for name in amounts]
+    inside = {f"{name}_inside": F.sum(name).over(so_far) for name in amounts}
+    ranged, parts = _ranges_with_offsets(cut.withColumns(inside), groups, list(amounts))
+    totals = [(F.zeroifnull(f"{name}_before") + F.col(f"{name}_inside")).alias(name) for name in amounts]
     # Only the first key of a range can have begun earlier, so at most one row per range has anything to carry in.
     carried = parts.where(any_of(F.col(f"{name}_before") != 0 for name in amounts))
     offset = join_null_safe(ranged, F.broadcast(carried), [*keys, _RANGE], "left")
@@ -43,7 +71,7 @@ def order_statistics(frame: DataFrame, keys: Sequence[str], value: Column, posit
     groups = [column_named(key) for key in keys]
     counts = frame.groupBy(*groups, value.alias("_value")).agg(F.count("*").alias("_rows"))
     counts = counts.withColumn("_values", F.when(F.col("_value").isNull(), 0).otherwise(F.col("_rows")))
-    ranged, parts = _ranges_with_offsets(counts, groups, ["_value"], ["_rows", "_values"])
+    ranged, parts = _ranges_with_offsets(_range_shuffled(counts, groups, ["_value"]), groups, ["_rows", "_values"])
 
     start, total = F.col("_values_before"), F.col("_values_total")
     places = [position(total) for position in positions]
@@ -99,11 +127,12 @@ def order_breaks_of(
     entries = F.array(*(entry(slot, value) for slot, (value, _) in enumerate(subjects)))
     # Copies of a row can stand in any order, so their origin may cut a long stretch of them into several ranges.
     columns = [*groups[:-1], F.spark_partition_id().alias("_origin"), F.inline(entries)]
-    share = _SAMPLES_PER_RANGE * shuffle_partitions(frame.sparkSession) / max(frame.count() * len(subjects), 1)
+    ranges = shuffle_partitions(frame.sparkSession)
+    share = _SAMPLES_PER_RANGE * ranges / max(frame.count() * len(subjects), 1)
     rows, sample = frame.select(*columns), frame.sample(min(1.0, share), seed=0).select(*columns)
     rising = [F.col("_at"), *(F.col(name) for name in falls if not falls[name])]
     falling = [F.col(name) for name in falls if falls[name]]
-    ranged = _one_range_per_task(rows, sample, groups + rising, [*falling, F.col("_origin")])
+    ranged = _one_range_per_task(rows, ranges, sample, groups + rising, [*falling, F.col("_origin")])
 
     pairs = {name: (F.col(f"{name}_previous"), F.col(name)) for name in falls}
     reverses = any_of(now > before if falls[name] else now < before for name, (before, now) in pairs.items())
@@ -149,13 +178,14 @@ def order_breaks_of(
     )
 
 
-def _one_range_per_task(rows: DataFrame, sample: DataFrame, rising: list[Column], falling: list[Column]) -> DataFrame:
+def _one_range_per_task(
+    rows: DataFrame, ranges: int, sample: DataFrame, rising: list[Column], falling: list[Column]
+) -> DataFrame:
     """Number each row's range in the order of ``rising`` and then ``falling``, and shuffle by that number.
 
     The bounds come from the sample and are searched by an expression. After Spark's own range shuffle, a window over
     the ranges would shuffle every row again. Whatever the bounds, a later row never gets an earlier range.
     """
-    ranges = shuffle_partitions(rows.sparkSession)
 
     def part(columns: list[Column]) -> Column:
         return F.struct(*(column.alias(f"_{number}") for number, column in enumerate(columns)))
@@ -183,12 +213,17 @@ def _one_range_per_task(rows: DataFrame, sample: DataFrame, rising: list[Column]
     return ranged.drop("_place").repartitionById(ranges, _RANGE)
 
 
+def _range_shuffled(frame: DataFrame, groups: Sequence[Column], order: Sequence[str]) -> DataFrame:
+    """The rows after Spark's own range shuffle, with the number of their range."""
+    return frame.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id())
+
+
 def _ranges_with_offsets(
-    frame: DataFrame, groups: Sequence[Column], order: Sequence[str], amounts: Sequence[str]
+    cut: DataFrame, groups: Sequence[Column], amounts: Sequence[str]
 ) -> tuple[DataFrame, DataFrame]:
     """The rows with their range, and per key and range each amount's sum ``_here``, ``_before`` and in ``_total``."""
     # Range bounds come from a sample, so they are stored: both uses must see the same cut.
-    ranged = materialize(frame.repartitionByRange(*groups, *order).withColumn(_RANGE, F.spark_partition_id()))
+    ranged = materialize(cut)
     parts = ranged.groupBy(*groups, _RANGE).agg(*(F.sum(name).alias(f"{name}_here") for name in amounts))
     in_order = Window.partitionBy(*groups).orderBy(_RANGE)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

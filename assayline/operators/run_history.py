@@ -1,11 +1,13 @@
 """Reports over the raw run logs of many tables. A repeated record always counts once."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayline.functions.expressions import percent
 from assayline.functions.json_text import compact_json
-from assayline.operators.ordering import running_totals
+from assayline.operators.ordering import in_ranges, plan_ranges, running_totals
 from assayline.operators.run_records import (
     PLACE_IN_RUN,
     RULE_KEY,
@@ -127,15 +129,17 @@ def rule_stability(raw: DataFrame) -> DataFrame:
 
 def suite_changes(raw: DataFrame) -> DataFrame:
     """The rules that were added, removed or given other parameters between neighbouring runs of a table."""
-    each_run = runs(raw).select(*RUN_KEY, "run_time").distinct()
-    numbered = running_totals(each_run, ["table_name"], _RUN_ORDER, place=F.lit(1))
-    configs = rule_results(raw).groupBy(*RULE_KEY, "run_id").agg(F.min("expectation_config").alias("config"))
+    # A run's own row has no type. It sorts before the run's configs, so they share its place.
+    is_run, order = F.col("expectation_type").isNull(), ["step", "expectation_type", "column_name"]
+    placed = running_totals(_runs_and_config_ends(raw), ["table_name"], order, cut_by="span", place=is_run.cast("int"))
+    numbered = placed.where(is_run).select(*RUN_KEY, "run_time", "place")
 
     # A run's config is the "after" of its own comparison and the "before" of the next run's.
     before, after, ahead = F.col("config_before"), F.col("config_after"), F.col("ahead")
     compared = (
-        configs.join(numbered, RUN_KEY)
+        placed.where(~is_run)
         .withColumn("ahead", F.explode(F.lit([0, 1])))
+        .where(F.when(ahead == 0, F.col("begins")).otherwise(F.col("ends")))
         .groupBy(*RULE_KEY, (F.col("place") + ahead).alias("place"))
         .agg(
             F.max(F.when(ahead == 1, F.col("config"))).alias("config_before"),
@@ -171,3 +175,47 @@ def daily_scorecard(raw: DataFrame, difference_log: DataFrame) -> DataFrame:
     passed = F.sum(F.col("result_count") - F.col("failed_results")).over(week)
     days = validated.join(reconciled, "day", "full").fillna(0)
     return days.withColumn("pass_rate_7d", F.try_divide(passed, F.sum("result_count").over(week)))
+
+
+def _runs_and_config_ends(raw: DataFrame) -> DataFrame:
+    """A row without a rule for each run, and a row for each rule whose config ``begins`` or ``ends`` in that run.
+
+    ``step`` numbers a table's runs within a span. Every config begins and ends at the edges of a span, since what lies
+    beyond is not known here.
+    """
+    config, step, is_run = F.col("config"), F.col("step"), F.col("expectation_type").isNull()
+    table_history = Window.partitionBy("span", "table_name").orderBy(*_RUN_ORDER)
+    rule_history = Window.partitionBy("span", *RULE_KEY).orderBy(step)
+
+    def differs(ahead: int) -> Column:
+        is_neighbour = F.lead(step, ahead).over(rule_history) == step + ahead
+        return ~config.eqNullSafe(F.when(is_neighbour, F.lead(config, ahead).over(rule_history)))
+
+    each_run = runs(raw).select(*RUN_KEY, "run_time")
+    configs = rule_results(raw).select(*RULE_KEY, *_RUN_ORDER, F.col("expectation_config").alias("config"))
+    stepped = (
+        _in_spans(configs.unionByName(each_run, allowMissingColumns=True), raw)
+        .withColumn("step", F.dense_rank().over(table_history))
+        # From here on the step stands for a config's run, which keeps the long id out of the next sort.
+        .withColumn("run_id", F.when(is_run, F.col("run_id")))
+    )
+    return (
+        _least_per_run(stepped, ["step"], config)
+        .withColumns({"begins": differs(-1), "ends": differs(1)})
+        .where(is_run | F.col("begins") | F.col("ends"))
+    )
+
+
+def _in_spans(rows: DataFrame, raw: DataFrame) -> DataFrame:
+    """Shuffle rows of ``raw``'s runs so that each task has a ``span`` of consecutive runs, table after table.
+
+    A long history is cut into several spans, but a run never is. Only run ids are read to find the cuts.
+    """
+    spans, sample = plan_ranges(raw.select(*RUN_KEY))
+    return in_ranges(rows, spans, runs(sample), ["table_name", *_RUN_ORDER], "span")
+
+
+def _least_per_run(rows: DataFrame, run: Sequence[str], value: Column) -> DataFrame:
+    """Of a rule's rows in each ``run`` of a span, the one with the least value. Later windows reuse the sort."""
+    within_run = Window.partitionBy("span", *RULE_KEY, *run).orderBy(value)
+    return rows.withColumn("rank", F.row_number().over(within_run)).where(F.col("rank") == 1).drop("rank")

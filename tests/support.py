@@ -1,7 +1,8 @@
 """Helpers that the tests share."""
 
 import math
-from collections.abc import Iterable
+import uuid
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
@@ -45,6 +46,22 @@ def alike(left, right) -> bool:
     return left == right
 
 
+def shuffle_sizes(spark, query: Callable[[], DataFrame]) -> list[int]:
+    """How many rows each shuffle moves while a query is built and collected, largest first."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        query().collect()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    sizes = [engine.statusStore().lastStageAttempt(stage).shuffleWriteRecords() for stage in stages]
+    return sorted(sizes, reverse=True)
+
+
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A connection with a view for each table of the folder."""
     connection = duckdb.connect()

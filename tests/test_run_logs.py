@@ -3,10 +3,12 @@ import random
 from datetime import datetime, timedelta
 from itertools import groupby, pairwise
 
+import pytest
+
 from assayline import Log, schemas
 from assayline.operators import run_history
 from assayline.plans.flattening import catch_up, flatten_run
-from tests.support import assert_rows, table
+from tests.support import assert_rows, shuffle_sizes, table
 
 NOON = datetime(2024, 1, 2, 12)
 
@@ -74,3 +76,65 @@ def test_a_long_history_of_one_table_is_followed_across_ranges(spark, as_if_larg
     configs = [(row[2], limit and f'{{"limit":{limit}}}') for row, (*_, limit) in zip(records, history, strict=True)]
     changes = [(run_id, before, after) for (_, before), (run_id, after) in pairwise(configs) if before != after]
     assert_rows(run_history.suite_changes(raw).select("run_id", "config_before", "config_after"), changes)
+
+
+def untidy_history() -> tuple[list[tuple], dict]:
+    """Records in random order, and by table and run what they hold: each result's rule, success and config.
+
+    Made up for the test: times tie, tables lack a name, results a type, and run ids recur with other content.
+    """
+    chance = random.Random(8)
+    times = [datetime.min, *(NOON + timedelta(hours=n) for n in range(400)), datetime.max]
+    pass_rates = {("a", "x"): 0.6, ("a", None): 0.01, ("b", "x"): 0, ("c", "x"): 1, (None, "x"): 0}
+    records, history = [], {}
+    for name in chance.choices(["long", "short", "LONG", None], weights=[14, 1, 2, 3], k=1200):
+        time = chance.choice(times)
+        held = [
+            (check, column, chance.random() < rate, 1 if chance.random() < 0.9 else 2)
+            for (check, column), rate in pass_rates.items()
+            if chance.random() < 0.9
+        ]
+        held = held if chance.random() < 0.9 else []
+        results = [result(passed, check, column=column, limit=limit) for check, column, passed, limit in held]
+        _, status, run_id, text = record(f"{time.isoformat()}Z", results, chance.choice("pq"))
+        records += [(name, status, run_id, text)] * chance.choice([1, 1, 2])
+        history.setdefault(name, {}).setdefault((time, run_id), []).extend(
+            ((check, column or "NONE"), passed, f'{{"column":{json.dumps(column)},"limit":{limit}}}')
+            for check, column, passed, limit in held
+            if check
+        )
+    return [*records, ("long", None, None, None), record("never", [result(False)])], history
+
+
+def steady_log(spark):
+    """300 runs with the same 20 rules, which makes 6,000 results. One rule fails throughout."""
+    results = [result(n > 0, column=f"c{n}") for n in range(20)]
+    return raw_log(spark, *(record(f"{(NOON + timedelta(hours=n)).isoformat()}Z", results) for n in range(300)))
+
+
+def test_suite_changes_of_an_untidy_log(spark, as_if_large):
+    records, history = untidy_history()
+    expected = []
+    for name in history.keys() - {None}:
+        suites = [
+            (run, {rule: min(config for own, _, config in held if own == rule) for rule, _, _ in held})
+            for run, held in sorted(history[name].items())
+        ]
+        for (_, before), ((time, run_id), after) in pairwise(suites):
+            for rule in {rule for rule, _ in before.items() ^ after.items()}:
+                change = "added" if rule not in before else "removed" if rule not in after else "changed"
+                expected.append((name, run_id, *rule, time, change, before.get(rule), after.get(rule)))
+    assert_rows(run_history.suite_changes(raw_log(spark, *records)), expected)
+
+
+@pytest.mark.parametrize("report", [run_history.suite_changes])
+def test_a_log_without_results_has_no_rules_to_report_on(spark, report):
+    for records in [], [record("never", [result(False)])], [record("2024-01-02T12:00:00Z", None)]:
+        assert_rows(report(raw_log(spark, *records)), [])
+
+
+@pytest.mark.parametrize("report", [run_history.suite_changes])
+def test_results_are_shuffled_only_once(spark, as_if_large, report):
+    largest, *others = shuffle_sizes(spark, lambda: report(steady_log(spark)))
+    assert 6000 <= largest <= 6300
+    assert sum(others) < 1000
