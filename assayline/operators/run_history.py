@@ -18,6 +18,7 @@ from assayline.operators.run_records import (
     select_runs,
     validations,
 )
+from assayline.session import materialize
 
 _RUN_ORDER = ["run_time", "run_id"]
 
@@ -102,15 +103,15 @@ def rule_status(raw: DataFrame) -> DataFrame:
 def rule_stability(raw: DataFrame) -> DataFrame:
     """How often each rule failed, how often its verdict flipped, and its longest and current failing streak."""
     failed = F.col("failed")
-    any_failure = F.bool_or(~F.col("success_status"))
-    verdicts = rule_results(raw).groupBy(*RULE_KEY, *_RUN_ORDER).agg(any_failure.alias("failed"))
+    # A range shuffle reads its input twice, which would otherwise fetch and sort all results again.
+    spells = materialize(_verdict_spells(raw))
     # Runs with the same number of passes so far are one pass and the failing streak after it.
     stretches = (
-        running_totals(verdicts, RULE_KEY, _RUN_ORDER, passes=(~failed).cast("int"))
+        running_totals(spells, RULE_KEY, ["span", "step"], passes=(~failed).cast("int"))
         .groupBy(*RULE_KEY, "passes")
         .agg(
-            F.count("*").alias("runs"),
-            F.count_if(failed).alias("streak"),
+            F.sum("runs").alias("runs"),
+            F.sum(F.when(failed, F.col("runs")).otherwise(0)).alias("streak"),
             F.max(F.when(failed, F.col("run_time"))).alias("last_failed_at"),
         )
     )
@@ -177,6 +178,24 @@ def daily_scorecard(raw: DataFrame, difference_log: DataFrame) -> DataFrame:
     return days.withColumn("pass_rate_7d", F.try_divide(passed, F.sum("result_count").over(week)))
 
 
+def _verdict_spells(raw: DataFrame) -> DataFrame:
+    """One row for each spell of consecutive ``runs`` in which a rule had the same verdict. A spell ends with its span.
+
+    ``run_time`` and ``step`` are those of the spell's last run. ``step`` numbers a rule's runs within a span.
+    """
+    failed, step = F.col("failed"), F.col("step")
+    rule_history = Window.partitionBy("span", *RULE_KEY).orderBy(*_RUN_ORDER)
+    outcomes = _in_spans(rule_results(raw).select(*RULE_KEY, *_RUN_ORDER, "success_status"), raw)
+    length = step - F.lag(step, default=0).over(rule_history)
+    return (
+        _least_per_run(outcomes, _RUN_ORDER, F.col("success_status"))
+        .withColumn("failed", ~F.col("success_status"))
+        .withColumns({"step": F.row_number().over(rule_history), "fails_next": F.lead(failed).over(rule_history)})
+        .where(~failed.eqNullSafe(F.col("fails_next")))
+        .select(*RULE_KEY, "span", step, "run_time", failed, length.alias("runs"))
+    )
+
+
 def _runs_and_config_ends(raw: DataFrame) -> DataFrame:
     """A row without a rule for each run, and a row for each rule whose config ``begins`` or ``ends`` in that run.
 

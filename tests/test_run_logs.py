@@ -112,6 +112,22 @@ def steady_log(spark):
     return raw_log(spark, *(record(f"{(NOON + timedelta(hours=n)).isoformat()}Z", results) for n in range(300)))
 
 
+def test_rule_stability_of_an_untidy_log(spark, as_if_large):
+    records, history = untidy_history()
+    verdicts = {}
+    for name, runs in history.items():
+        for (time, _), held in sorted(runs.items()):
+            for rule in {rule for rule, _, _ in held}:
+                failed = any(own == rule and not passed for own, passed, _ in held)
+                verdicts.setdefault((name, *rule), []).append((time, failed))
+    expected = []
+    for rule, own in verdicts.items():
+        streaks = [sum(spell) for _, spell in groupby(failed for _, failed in own)]
+        last_failure = max((time for time, failed in own if failed), default=None)
+        expected.append((*rule, len(own), sum(streaks), len(streaks) - 1, max(streaks), streaks[-1], last_failure))
+    assert_rows(run_history.rule_stability(raw_log(spark, *records)), expected)
+
+
 def test_suite_changes_of_an_untidy_log(spark, as_if_large):
     records, history = untidy_history()
     expected = []
@@ -127,13 +143,13 @@ def test_suite_changes_of_an_untidy_log(spark, as_if_large):
     assert_rows(run_history.suite_changes(raw_log(spark, *records)), expected)
 
 
-@pytest.mark.parametrize("report", [run_history.suite_changes])
+@pytest.mark.parametrize("report", [run_history.suite_changes, run_history.rule_stability])
 def test_a_log_without_results_has_no_rules_to_report_on(spark, report):
     for records in [], [record("never", [result(False)])], [record("2024-01-02T12:00:00Z", None)]:
         assert_rows(report(raw_log(spark, *records)), [])
 
 
-@pytest.mark.parametrize("report", [run_history.suite_changes])
+@pytest.mark.parametrize("report", [run_history.suite_changes, run_history.rule_stability])
 def test_results_are_shuffled_only_once(spark, as_if_large, report):
     largest, *others = shuffle_sizes(spark, lambda: report(steady_log(spark)))
     assert 6000 <= largest <= 6300
