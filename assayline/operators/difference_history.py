difference_value_patterns: shuffle by difference

Symptom: difference_value_patterns wrote and read 44 MB of shuffle for a 6.5 MB log.
Evidence: The distinct hashed on the run time too, which scattered the runs of a lasting difference. They compressed badly (30 MB), and 368,044 rows (13 MB) were left to shuffle for the object count.
Fix: Sort each task's rows and shuffle them by cell and values. Count a difference's distinct runs there, then classify it and pass it on once.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 170 -> 184 s, shuffle 0.52 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 168 -> 235 MB; at 6 GB of input CPU 494 -> 408 s, shuffle 3.28 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.54 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 738 MB; with hot keys, at 1 GB of input CPU 164 -> 197 s, shuffle 0.52 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 235 MB.

@@ -5,9 +5,11 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayline.functions.expressions import column_named
 from assayline.functions.text import NULL_LIKE, WHITE_SPACE, normalize_text
 from assayline.operators.alerts import RUN
 from assayline.operators.lookup import Lookup
+from assayline.session import shuffle_partitions
 
 LOGGED_CELL = ["source", "object_id", "column_difference"]
 
@@ -71,10 +73,10 @@ def value_patterns(log: DataFrame) -> DataFrame:
     column = ["source", "column_difference"]
     normalized = {name: normalize_text(F.col(name)) for name in ("value_source", "value_target")}
     causes = (
-        log.distinct()
+        _counted_differences(log)
         .withColumns(normalized)
         .groupBy(*column, _cause(F.col("value_source"), F.col("value_target")).alias("cause"))
-        .agg(F.count("*").alias("difference_count"), F.count_distinct("object_id").alias("object_count"))
+        .agg(F.sum("_runs").alias("difference_count"), F.count_distinct("object_id").alias("object_count"))
     )
     column_total = F.sum("difference_count").over(Window.partitionBy(*column))
     return causes.withColumn("share", F.col("difference_count") / column_total)
@@ -117,6 +119,24 @@ def _sightings(log: DataFrame) -> DataFrame:
     return sightings.withColumn("seen_before", F.lag("timestamp_checked").over(_cell_timeline()))
 
 
+def _counted_differences(log: DataFrame) -> DataFrame:
+    """One of all rows that are equal but for their time, with the number of ``_runs`` that logged them.
+
+    The values are part of the key, so a cell that differs in many ways is spread over tasks.
+    """
+    column = ["source", "column_difference"]
+    difference = [*map(column_named, column + log.drop(*column, "timestamp_checked").columns)]
+    timeline = Window.partitionBy(*difference).orderBy("timestamp_checked")
+    # Sorted rows compress far better in the shuffle. Spark would then merge partitions into larger tasks, so their
+    # number is given, and doubled because a task holds its sorted rows while it aggregates them.
+    return (
+        log.sortWithinPartitions(*difference)
+        .repartition(2 * shuffle_partitions(log.sparkSession), *difference)
+        .withColumns({"_runs": F.dense_rank().over(timeline), "_is_last": F.lead(F.lit(1)).over(timeline).isNull()})
+        .where("_is_last")
+    )
+
+
 def _cause(source: Column, target: Column) -> Column:
     def squeezed(text: Column) -> Column:
         return F.regexp_replace(text, f"[{re.escape(WHITE_SPACE)}]", "")

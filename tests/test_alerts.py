@@ -6,7 +6,7 @@ import pytest
 from assayline import Log, Reconciler, raise_alerts, run_day, schemas
 from assayline.operators.difference_history import value_patterns
 from assayline.plans.alerting import watch
-from tests.support import assert_rows, lines, table
+from tests.support import assert_rows, lines, shuffle_sizes, table
 
 
 def logged(source: str, time: datetime, count: int) -> list[tuple]:
@@ -76,3 +76,37 @@ def test_causes_are_told_apart(spark):
     log = [("k", *values, str(number), datetime(2024, 1, 1), "s") for number, values in enumerate(causes)]
     found = value_patterns(table(spark, schemas.DIFFERENCES, log)).select("column_difference", "cause")
     assert_rows(found, [(str(number), cause) for number, cause in enumerate(causes.values())])
+
+
+def test_causes_count_distinct_rows_of_an_untidy_log(spark, as_if_large):
+    first, second = datetime(2024, 1, 1), datetime(2024, 1, 2)
+    # Made up for the test: rows that repeat, differ only in case, or lack a time, key, value or name.
+    log = [
+        *[("k", "ab", "a", "C", time, "s") for time in (first, first, second, second, None, None)],
+        ("k", "AB", "a", "C", first, "s"),
+        (None, "ab", "a", "C", first, "s"),
+        ("k", None, "a", "C", first, "s"),
+        ("k", "a", None, "C", first, "s"),
+        ("j", "x", "y", "C", None, "s"),
+        *[(None,) * 6] * 2,
+    ]
+    expected = [
+        ("s", "C", "truncated", 5, 1, 5 / 8),
+        ("s", "C", "other", 3, 2, 3 / 8),
+        (None, None, "other", 1, 0, 1.0),
+    ]
+    assert_rows(value_patterns(table(spark, schemas.DIFFERENCES, log)), expected)
+    assert_rows(value_patterns(table(spark, schemas.DIFFERENCES, [])), [])
+
+
+def test_further_columns_of_a_log_tell_its_rows_apart(spark):
+    log = [("k", "x", "y", "C", datetime(2024, 1, 1), "s", job) for job in (1, 1, 2)]
+    found = value_patterns(table(spark, f"{schemas.DIFFERENCES}, `job.id` int", log))
+    assert_rows(found, [("s", "C", "other", 2, 1, 1.0)])
+
+
+def test_a_lasting_difference_is_one_row_after_the_first_shuffle(spark, as_if_large):
+    log = [(str(key), "x", "y", "C", datetime(2024, 1, day), "s") for day in range(1, 31) for key in range(200)]
+    largest, *others = shuffle_sizes(spark, lambda: value_patterns(table(spark, schemas.DIFFERENCES, log)))
+    assert largest == 6000
+    assert sum(others) < 300
