suite_changes: merge many copies of a record early

Symptom: When one record made up a fifth of the run log, a single task of suite_changes or rule_stability sorted all of its copies.
Evidence: A run is never split between spans, and nothing merged identical results before that shuffle, so the task grew with the number of copies.
Fix: Look for frequent runs in the sample that already places the spans, and merge their identical rows within each task first. All other rows go the same way as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 364 -> 430 s, shuffle 0.97 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 228 -> 109 MB; at 6 GB of input CPU 998 -> 880 s, shuffle 5.88 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.68 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 522 -> 336 MB; with hot keys, at 1 GB of input CPU 340 -> 489 s, shuffle 0.97 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.11 GB, longest task 15 -> 19 s, peak JVM execution memory of a task 228 -> 109 MB.

@@ -16,6 +16,8 @@ from assayline.session import materialize, shuffle_partitions
 
 _RANGE = "_range"
 _SAMPLES_PER_RANGE = 100
+# A key that a sample holds this often is hot. Beyond the thousand hottest, none has a thousandth of the rows.
+_HOT_SAMPLES, _HOT_KEYS = 10, 1000
 _WHOLE_TIMES = {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 Position = Callable[[Column], Column]
@@ -40,6 +42,20 @@ def in_ranges(rows: DataFrame, ranges: int, sample: DataFrame, order: Sequence[s
     return _one_range_per_task(rows, ranges, sample, [*map(column_named, order)], []).withColumnRenamed(_RANGE, name)
 
 
+def without_hot_copies(rows: DataFrame, sample: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Merge identical rows under the keys that are hot in ``sample``, so that no task has to sort all those copies.
+
+    Rows of other keys are not shuffled and keep their copies, so what follows must still count a copy once.
+    """
+    key_hash = F.xxhash64(*map(column_named, keys))
+    frequent = sample.groupBy(key_hash.alias("hash")).count().where(F.col("count") >= _HOT_SAMPLES)
+    hot_hashes = [row["hash"] for row in frequent.orderBy(F.desc("count")).take(_HOT_KEYS)]
+    if not hot_hashes:
+        return rows
+    is_hot = key_hash.isin(hot_hashes)
+    return rows.where(~is_hot).unionByName(rows.where(is_hot).distinct())
+
+
 def running_totals(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], cut_by: str | None = None, **amounts: Column
 ) -> DataFrame:

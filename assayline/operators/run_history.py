@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from assayline.functions.expressions import percent
 from assayline.functions.json_text import compact_json
-from assayline.operators.ordering import in_ranges, plan_ranges, running_totals
+from assayline.operators.ordering import in_ranges, plan_ranges, running_totals, without_hot_copies
 from assayline.operators.run_records import (
     PLACE_IN_RUN,
     RULE_KEY,
@@ -231,7 +231,9 @@ def _in_spans(rows: DataFrame, raw: DataFrame) -> DataFrame:
     A long history is cut into several spans, but a run never is. Only run ids are read to find the cuts.
     """
     spans, sample = plan_ranges(raw.select(*RUN_KEY))
-    return in_ranges(rows, spans, runs(sample), ["table_name", *_RUN_ORDER], "span")
+    sample = materialize(sample)
+    merged = without_hot_copies(rows, sample, RUN_KEY)
+    return in_ranges(merged, spans, runs(sample), ["table_name", *_RUN_ORDER], "span")
 
 
 def _least_per_run(rows: DataFrame, run: Sequence[str], value: Column) -> DataFrame:

@@ -154,3 +154,12 @@ def test_results_are_shuffled_only_once(spark, as_if_large, report):
     largest, *others = shuffle_sizes(spark, lambda: report(steady_log(spark)))
     assert 6000 <= largest <= 6300
     assert sum(others) < 1000
+
+
+@pytest.mark.parametrize("report", [run_history.suite_changes, run_history.rule_stability])
+def test_many_copies_of_a_record_are_merged_before_they_are_shuffled(spark, as_if_large, report):
+    earlier = record("2024-01-01T00:00:00Z", [result(True, limit=1)])
+    later = record("2024-01-02T00:00:00Z", [result(False, limit=2)])
+    raw = raw_log(spark, earlier, *[later] * 1000)
+    assert max(shuffle_sizes(spark, lambda: report(raw))) < 500
+    assert_rows(report(raw), report(raw_log(spark, earlier, later)).collect())
