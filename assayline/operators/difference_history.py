difference_value_patterns: merge many copies of a row early

Symptom: When one row made up a fifth of the difference log, a single task sorted and buffered all of its copies.
Evidence: The shuffle by difference has no partial aggregate before it, so that task grew with the number of copies.
Fix: Find frequent object and time pairs in a sample, and merge their identical rows within each task first. All other rows go the same way as before.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 170 -> 184 s, shuffle 0.52 -> 0.25 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 168 -> 235 MB; at 6 GB of input CPU 494 -> 408 s, shuffle 3.28 -> 1.26 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.54 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 369 -> 738 MB; with hot keys, at 1 GB of input CPU 164 -> 197 s, shuffle 0.52 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.06 -> 0.09 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 168 -> 235 MB.

@@ -9,10 +9,14 @@ from assayline.functions.expressions import column_named
 from assayline.functions.text import NULL_LIKE, WHITE_SPACE, normalize_text
 from assayline.operators.alerts import RUN
 from assayline.operators.lookup import Lookup
+from assayline.operators.ordering import without_hot_copies
 from assayline.session import shuffle_partitions
 
 LOGGED_CELL = ["source", "object_id", "column_difference"]
 
+# A sample of this share of the log shows any row that has some ten thousand copies.
+_SAMPLE_SHARE = 0.001
+
 
 def run_changes(log: DataFrame) -> DataFrame:
     """How many of each run's cells persist from the run before, come back, or are new, and how many were resolved."""
@@ -127,10 +131,11 @@ def _counted_differences(log: DataFrame) -> DataFrame:
     column = ["source", "column_difference"]
     difference = [*map(column_named, column + log.drop(*column, "timestamp_checked").columns)]
     timeline = Window.partitionBy(*difference).orderBy("timestamp_checked")
+    merged = without_hot_copies(log, log.sample(_SAMPLE_SHARE, seed=0), ["object_id", "timestamp_checked"])
     # Sorted rows compress far better in the shuffle. Spark would then merge partitions into larger tasks, so their
     # number is given, and doubled because a task holds its sorted rows while it aggregates them.
     return (
-        log.sortWithinPartitions(*difference)
+        merged.sortWithinPartitions(*difference)
         .repartition(2 * shuffle_partitions(log.sparkSession), *difference)
         .withColumns({"_runs": F.dense_rank().over(timeline), "_is_last": F.lead(F.lit(1)).over(timeline).isNull()})
         .where("_is_last")

@@ -110,3 +110,11 @@ def test_a_lasting_difference_is_one_row_after_the_first_shuffle(spark, as_if_la
     largest, *others = shuffle_sizes(spark, lambda: value_patterns(table(spark, schemas.DIFFERENCES, log)))
     assert largest == 6000
     assert sum(others) < 300
+
+
+def test_many_copies_of_a_difference_are_merged_before_they_are_shuffled(spark, as_if_large):
+    rows = [("k", "x", "y", "C", datetime(2024, 1, day), "s") for day in (1, 2)]
+    copies = spark.range(50_000).crossJoin(table(spark, schemas.DIFFERENCES, rows[:1])).drop("id")
+    log = copies.union(table(spark, schemas.DIFFERENCES, rows))
+    assert max(shuffle_sizes(spark, lambda: value_patterns(log))) < 500
+    assert_rows(value_patterns(log), [("s", "C", "other", 2, 1, 1.0)])
